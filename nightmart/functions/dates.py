@@ -8,16 +8,28 @@ MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
-_COMPACT_DAY = r"^(?!0000)\d{8}\z"
 _ISO_DAY = r"^(?!0000)\d{4}-\d\d-\d\d"
-_ISO_TIME = r"[T ]\d\d:\d\d(:\d\d(\.\d+)?)?"
+_ISO_MINUTE = _ISO_DAY + r"[T ]\d\d:\d\d"
+_ISO_SECOND = r"(:\d\d(\.\d+)?)?"
 _ISO_ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
 
 
-def compact_date(text: Column) -> Column:
-    """The date in exactly eight digits, yyyyMMdd; null for anything else."""
-    dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-    return F.when(text.rlike(_COMPACT_DAY), dashed.try_cast("date"))
+def compact_date(column: str) -> Column:
+    """The date in exactly eight digits, yyyyMMdd; null for anything else.
+
+    This runs on every event, and integer arithmetic is several times faster than a date parser.
+    BETWEEN is avoided since it adds a projection, past which nested columns are not pruned.
+    """
+    number = f"try_cast({column} AS INT)"
+    year, month, day = f"{number} div 10000", f"{number} div 100 % 100", f"{number} % 100"
+    first = f"add_months(DATE '0001-01-01', int(({year} - 1) * 12 + {month} - 1))"
+    return F.expr(
+        f"""CASE WHEN octet_length({column}) = 8
+                  AND ({number} >= 10000000 OR {column} RLIKE '^(?!0000)[0-9]{{8}}')
+                  AND {month} >= 1 AND {month} <= 12 AND {day} >= 1
+                  AND ({day} <= 28 OR {day} <= day(last_day({first})))
+             THEN date_add({first}, {day} - 1) END"""
+    )
 
 
 def iso_date(text: Column) -> Column:
@@ -27,10 +39,11 @@ def iso_date(text: Column) -> Column:
 
 def iso_instant(text: Column) -> Column:
     """The instant in ISO-8601 text, in UTC if it names no zone; null for anything else."""
-    zoned = F.when(text.rlike(_ISO_DAY + _ISO_TIME + _ISO_ZONE + r"\z"), text).when(
-        text.rlike(_ISO_DAY + _ISO_TIME + r"\z"), F.concat(text, F.lit("Z"))
+    zoned = F.when(text.rlike(_ISO_MINUTE + _ISO_SECOND + _ISO_ZONE + r"\z"), text).when(
+        text.rlike(_ISO_MINUTE + _ISO_SECOND + r"\z"), F.concat(text, F.lit("Z"))
     )
-    return zoned.try_cast("timestamp")
+    # The cast accepts a zone only after seconds.
+    return F.regexp_replace(zoned, _ISO_MINUTE + "(?!:)", "$0:00").try_cast("timestamp")
 
 
 def utc_day(instant: str | Column) -> Column:
@@ -48,7 +61,7 @@ def month_of(day: str) -> Column:
     return F.trunc(day, "month")
 
 
-def week_of(day: str) -> Column:
+def week_of(day: str | Column) -> Column:
     """The Monday of a date's week."""
     return F.trunc(day, "week")
 

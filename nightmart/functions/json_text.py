@@ -1,4 +1,10 @@
-"""Reading JSON that may be cut off, hand-edited or not JSON at all."""
+"""Reading JSON that may be cut off, hand-edited or not JSON at all.
+
+`from_json` alone ignores whatever follows the first value, and steps over broken syntax inside a
+field of the wrong type. So whole texts are parsed inside an envelope that has to close.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,37 +20,38 @@ def json_fields(text: str | Column, fields: str) -> Column:
     return F.from_json(text, fields, _STRICT)
 
 
-def whole_object(text: str, fields: str) -> Column:
-    """Like `json_fields`, but null unless the text is exactly one well-formed JSON object.
-
-    `from_json` alone ignores whatever follows the first value and steps over broken syntax
-    inside a field of the wrong type. So the text is parsed inside an envelope that must close,
-    and the few texts with a type mismatch are checked once more for syntax alone.
+def flawless_object(text: str, fields: str) -> Column:
+    """The fields of a text that is one well-formed object in which all of them fit; else null.
 
-    The result is a generator of one row, to be used in `select`. Filters cannot be pushed below
-    a generator, so the text is parsed once however often the result is used.
+    This takes a single pass, so it is the thing to try before `whole_object`.
     """
-    envelope = F.from_json(
-        _between('{"items":[', text, '],"closed":true}'),
-        f"items ARRAY<STRUCT<{fields}>>, closed BOOLEAN, mismatch STRING",
-        _STRICT | {"columnNameOfCorruptRecord": "mismatch"},
-    )
-    well_formed = json_fields(_between('{"skipped":', text, ',"closed":true}'), "closed BOOLEAN")
+    return _enveloped(text, fields, F.lit(False), lambda parsed: parsed)
+
 
-    def only_item(parsed: Column) -> Column:
-        sound = parsed["closed"] & (parsed["mismatch"].isNull() | well_formed["closed"])
-        return F.when(sound & (F.size(parsed["items"]) == 1), parsed["items"][0])
+def whole_object(
+    text: str, fields: str, then: Callable[[Column], Column] = lambda parsed: parsed
+) -> Column:
+    """`json_fields` of a text that is one well-formed object, passed through `then`; else null.
 
-    return F.explode_outer(F.transform(F.array(envelope), only_item))
+    Declare arrays as arrays of strings and go on with `object_items`, since a single stray item
+    would spoil an array of structs.
+    """
+    skipped = json_fields(_between('{"skipped":', text, ',"closed":true}'), "closed BOOLEAN")
+    return _enveloped(text, fields, skipped["closed"], then)
 
 
 def object_items(items: Column, fields: str) -> Column:
-    """Parse the objects of a JSON array that was read as an array of strings; drop other items.
+    """Parse the objects of a JSON array that was read as an array of strings; drop other items."""
+    objects = F.filter(items, lambda item: item.startswith("{"))
+    return F.transform(objects, lambda item: json_fields(item, fields))
+
 
-    Reading the array as structs directly would lose all of it to a single stray item.
+def once(value: Column) -> Column:
+    """A costly value as a generator of one row, for `select`.
+
+    The planner copies an expression into every filter that uses it, but not past a generator.
     """
-    objects = F.filter(F.coalesce(items, F.array()), lambda item: item.startswith("{"))
-    return F.transform(objects, lambda item: json_fields(item, fields))
+    return F.explode_outer(F.array(value))
 
 
 def json_object(**fields: Column) -> Column:
@@ -53,5 +60,23 @@ def json_object(**fields: Column) -> Column:
     return F.to_json(F.struct(*named), {"ignoreNullFields": "false", "timeZone": "UTC"})
 
 
+def _enveloped(
+    text: str, fields: str, despite_mismatch: Column, then: Callable[[Column], Column]
+) -> Column:
+    envelope = F.from_json(
+        _between('{"items":[', text, '],"closed":true}'),
+        f"items ARRAY<STRUCT<{fields}>>, closed BOOLEAN, mismatch STRING",
+        _STRICT | {"columnNameOfCorruptRecord": "mismatch"},
+    )
+
+    def content(parsed: Column) -> Column:
+        items = parsed["items"]
+        item = F.get(items, 0)
+        is_one_object = parsed["closed"] & (F.size(items) == 1) & item.isNotNull()
+        return F.when(is_one_object & (parsed["mismatch"].isNull() | despite_mismatch), then(item))
+
+    return F.transform(F.array(envelope), content)[0]
+
+
 def _between(opening: str, text: str, closing: str) -> Column:
     return F.concat(F.lit(opening), text, F.lit(closing))

@@ -137,6 +137,7 @@ def _regress(
     """Fit on the first `known` days; return the media effects and the misses on all days.
 
     The baseline is projected out, and the effects found by non-negative ridge coordinate descent.
+    Together they are held to no more revenue than there was.
     """
     series = np.column_stack([media, revenue])
     rest = series - baseline @ np.linalg.lstsq(baseline[:known], series[:known], rcond=None)[0]
@@ -150,4 +151,7 @@ def _regress(
             effects[index] = max(effects[index] + step, 0.0)
         if np.abs(effects - before).sum() <= 1e-7 * effects.sum():
             break
+    claimed = (media[:known] @ effects).sum()
+    if claimed > 0:
+        effects *= np.clip(revenue[:known].sum() / claimed, 0.0, 1.0)
     return effects, rest[:, -1] - rest[:, :-1] @ effects

@@ -1,14 +1,14 @@
 """An upper limit for daily spend that follows weekday and trend.
 
-Spend is first divided by a weekday factor. A day's expected level is then the median of the
-client's last four weeks, moved towards the median of its last week by a learned `trend_weight`.
-The limit lies a learned `margin` of the client's own typical deviations above that. The factors,
-the weight and the margin are shared by all clients and learned from days before any that is scored.
+Spend is first divided by a weekday `factor`. A day's expected level is the median of the client's
+last week, which follows a trend but not a spike. The limit lies a `margin` of the client's own
+typical day-to-day moves above that. Factors and margin are shared by all clients, and learned
+from days before any that is scored.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from nightmart.functions.dates import iso_weekday
@@ -16,64 +16,59 @@ from nightmart.functions.measures import totals
 from nightmart.functions.money import money
 from nightmart.marts.calendar import CLIENT
 from nightmart.marts.days import SOURCE_DAY
+from nightmart.operators.joins import join_on
 from nightmart.quality.spikes import DEFAULT_DEVIATIONS
 
 QUANTILE = 0.975
 RECENT_DAYS = 7
 USUAL_DAYS = 27
 
-# What holds until there is history to learn from.
-DEFAULT_TREND_WEIGHT = 0.5
-DEFAULT_MARGIN = 2.0
+# What holds without history, and how many client days of history it is worth.
+PRIOR_FACTOR, PRIOR_FACTOR_DAYS = 1.0, 5
+PRIOR_MARGIN, PRIOR_MARGIN_DAYS = 2.0, 400
+
+_SEASONED = f"earlier_days >= {RECENT_DAYS}"
 
 
 def daily_spend(ads: DataFrame) -> DataFrame:
-    """Exact spend per client and day, with the weekday and the number of `earlier_days`."""
-    days = ads.where("source_date IS NOT NULL").groupBy(SOURCE_DAY).agg(*totals(spend=money("spend")))
-    return days.select(
+    """Exact spend per client and day, with the count, mean and deviation of the days before."""
+    dated = ads.where("source_date IS NOT NULL")
+    days = dated.groupBy(SOURCE_DAY).agg(*totals(amount=money("spend")))
+    usual = _previous(USUAL_DAYS)
+    return days.withColumn("spend", F.col("amount").cast("double")).select(
         *SOURCE_DAY,
-        F.col("spend").cast("double"),
+        "spend",
         iso_weekday("source_date").alias("weekday"),
-        F.count("*").over(_previous(USUAL_DAYS)).alias("earlier_days"),
-        F.avg("spend").over(_previous(USUAL_DAYS)).alias("mean"),
-        F.stddev_pop("spend").over(_previous(USUAL_DAYS)).alias("deviation"),
+        F.count("*").over(usual).alias("earlier_days"),
+        F.avg("spend").over(usual).alias("mean"),
+        F.stddev_pop("spend").over(usual).alias("deviation"),
     )
 
 
 def fit(days: DataFrame, first_scored_day: date) -> DataFrame:
-    """The model, as one row per weekday."""
+    """The model: exactly one row per weekday, with its `factor` and the common `margin`."""
     history = days.where(F.col("source_date") < first_scored_day)
-    seasoned = f"earlier_days >= {RECENT_DAYS}"
-    # Quantiles are taken over values on a bounded grid: exact and repeatable in bounded memory.
-    learned = (
-        history.where(f"{seasoned} AND mean > 0")
-        .groupBy("weekday")
-        .agg(F.expr(f"median({_on_grid('spend / mean', 0.2, 5)})"))
-    )
-    factors = dict.fromkeys(range(1, 8), 1.0) | dict(learned.collect())
+    relative = _learned("spend / mean", (0.2, 5), 0.5, PRIOR_FACTOR, PRIOR_FACTOR_DAYS)
+    learned = history.where(f"{_SEASONED} AND mean > 0").groupBy("weekday").agg(relative)
+    factors = dict.fromkeys(range(1, 8), PRIOR_FACTOR) | dict(learned.collect())
     rows = ", ".join(f"({weekday}, {factor}D)" for weekday, factor in factors.items())
     weekdays = days.sparkSession.sql(f"VALUES {rows} AS weekdays(weekday, factor)")
 
-    training = _levels(history, weekdays).where(f"{seasoned} AND scale > 0")
-    followed = _on_grid("(adjusted - usual) / (recent - usual)", 0, 1)
-    moved = training.where("abs(recent - usual) > scale / 2")
-    trend_weight = moved.selectExpr(f"coalesce(median({followed}), {DEFAULT_TREND_WEIGHT}D)").first()[0]
-
-    excess = _on_grid(f"(adjusted - ({_expected(f'{trend_weight}D')})) / scale", -50, 50)
-    margin = training.selectExpr(f"coalesce(percentile({excess}, {QUANTILE}), {DEFAULT_MARGIN}D)").first()[0]
-    return weekdays.withColumns({"trend_weight": F.lit(trend_weight), "margin": F.lit(margin)})
+    excess = _learned("(adjusted - level) / scale", (-20, 20), QUANTILE, PRIOR_MARGIN, PRIOR_MARGIN_DAYS)
+    margin = _levels(history, weekdays).where("scale > 0").agg(excess).first()[0]
+    return weekdays.withColumn("margin", F.lit(margin))
 
 
 def limits(model: DataFrame, days: DataFrame, first_scored_day: date) -> DataFrame:
     """The learned limit beside the fixed rule's, for the days with a week of days before them."""
     return (
         _levels(days, model)
-        .where(f"earlier_days >= {RECENT_DAYS} AND source_date >= DATE '{first_scored_day}'")
+        .where(F.col("source_date") >= first_scored_day)
         .selectExpr(
             *SOURCE_DAY,
             "spend",
             f"mean + {DEFAULT_DEVIATIONS} * deviation AS rule_limit",
-            f"factor * ({_expected('trend_weight')} + margin * scale) AS learned_limit",
+            "factor * (level + margin * scale) AS learned_limit",
             "spend > learned_limit AS is_anomaly",
         )
     )
@@ -81,35 +76,38 @@ def limits(model: DataFrame, days: DataFrame, first_scored_day: date) -> DataFra
 
 def pinball_losses(limited: DataFrame) -> DataFrame:
     """The total quantile loss of the learned limit and of the rule's."""
-    loss = f"sum(if(spend > {{0}}, {QUANTILE} * (spend - {{0}}), (1 - {QUANTILE}) * ({{0}} - spend)))"
-    return limited.selectExpr(
-        f"{loss.format('learned_limit')} AS learned_loss", f"{loss.format('rule_limit')} AS rule_loss"
-    )
+
+    def loss(limit: str) -> Column:
+        excess = F.col("spend") - F.col(limit)
+        return F.sum(F.greatest(QUANTILE * excess, (QUANTILE - 1) * excess))
+
+    return limited.agg(loss("learned_limit").alias("learned_loss"), loss("rule_limit").alias("rule_loss"))
 
 
 def _levels(days: DataFrame, weekdays: DataFrame) -> DataFrame:
-    """Add spend without its weekday, its trailing medians, and a robust `scale` of its noise.
+    """The seasoned days, with spend `adjusted` for its weekday, its `level` and its noise `scale`.
 
-    The scale is half the spread between the quartiles plus a tenth of the level, so that a very
-    steady client still gets room.
+    The scale includes a tenth of the level, so that a very steady client still gets some room.
     """
-    quartiles = F.percentile("adjusted", [0.25, 0.5, 0.75]).over(_previous(USUAL_DAYS))
+    adjusted = F.col("adjusted")
+    move = F.abs(adjusted - F.max(adjusted).over(_previous(1)))
     return (
-        days.join(F.broadcast(weekdays), "weekday")
+        join_on(days, weekdays, ["weekday"], "inner")
         .withColumn("adjusted", F.expr("spend / factor"))
-        .withColumns({"recent": F.percentile("adjusted", 0.5).over(_previous(RECENT_DAYS)), "quartiles": quartiles})
-        .selectExpr(
-            "*", "quartiles[1] AS usual", "(quartiles[2] - quartiles[0]) / 2 + abs(recent) / 10 AS scale"
-        )
+        .withColumns({"move": move, "level": F.percentile(adjusted, 0.5).over(_previous(RECENT_DAYS))})
+        .withColumn("scale", F.avg("move").over(_previous(USUAL_DAYS)) + F.abs("level") / 10)
+        .where(_SEASONED)
     )
 
 
-def _expected(trend_weight: str) -> str:
-    return f"usual + {trend_weight} * (recent - usual)"
+def _learned(value: str, bounds: tuple[float, float], quantile: float, prior: float, prior_days: int) -> Column:
+    """A quantile of an expression, drawn towards a prior while there are few days.
 
-
-def _on_grid(value: str, low: float, high: float) -> str:
-    return f"round(greatest(least({value}, {high}), {low}), 2)"
+    Values are put on a grid of hundredths first: exact and repeatable, in bounded memory.
+    """
+    on_grid = f"round(least(greatest({value}, {bounds[0]}), {bounds[1]}), 2)"
+    observed = f"coalesce(count(*) * percentile({on_grid}, {quantile}), 0)"
+    return F.expr(f"({observed} + {prior_days * prior}) / (count(*) + {prior_days})")
 
 
 def _previous(days: int) -> WindowSpec:

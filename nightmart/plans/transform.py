@@ -4,49 +4,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from nightmart.marts.calendar import (
-    CLIENT,
-    FUNNEL,
-    PERFORMANCE,
-    RECONCILIATION,
-    SCORECARD,
-    client_calendar,
-    expecting,
-)
-from nightmart.marts.funnel import booking_funnel
-from nightmart.marts.performance import daily_performance
-from nightmart.marts.reconciliation import reconcile
-from nightmart.marts.scorecard import kpi_summary
+from nightmart.marts.calendar import client_calendar, expecting
+from nightmart.marts.derive import DerivedMarts
 from nightmart.marts.store import StoredMarts
 from nightmart.run import Run
 from nightmart.sources.inputs import DailyTables
 from nightmart.sources.warehouse import Warehouse
 
 
-def derive_marts(
-    daily: DailyTables,
-    calendar: DataFrame,
-    publish: Callable[[str, DataFrame], DataFrame] = lambda mart, rows: rows,
-) -> dict[str, DataFrame]:
-    """The four marts by name. Each passes through `publish` before a later one reads it."""
-    performance = publish(
-        PERFORMANCE, daily_performance(daily.ads, daily.web, expecting(calendar, PERFORMANCE))
-    )
-    reconciliation = publish(RECONCILIATION, reconcile(performance, calendar))
-    booking_clients = expecting(calendar, FUNNEL)
-    funnel_days = booking_funnel(performance, daily.web, daily.bookings, booking_clients)
-    funnel = publish(FUNNEL, funnel_days.join(booking_clients, CLIENT, "left_semi"))
-    scorecard = publish(
-        SCORECARD, kpi_summary(performance, reconciliation, funnel, daily.web, calendar)
-    )
-    return {
-        PERFORMANCE: performance,
-        RECONCILIATION: reconciliation,
-        FUNNEL: funnel,
-        SCORECARD: scorecard,
-    }
-
-
 def transform(
     deployments: DataFrame,
     source_tables: DataFrame,
@@ -70,5 +35,5 @@ def transform(
             after_mart(mart)
         return stored
 
-    derive_marts(daily, calendar, publish)
+    DerivedMarts(daily, calendar, publish).all()
     return calendar

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightmart.functions.dates import month_of
 from nightmart.marts.days import SOURCE_DAY
 from nightmart.operators.joins import join_on
 from nightmart.sources.schemas import conform
@@ -21,17 +22,19 @@ REFRESHED_WEB = f"{DAILY_WEB}, last_load INT"
 class DailyWebTable:
     """Exact daily web totals, stored by day and refreshed one numbered load at a time.
 
-    Distinct counts cannot be added up, so each load leaves its sessions in a ledger, by day and
-    load. The days that a load touches are then recounted from the ledger. Both writes replace
-    whole partitions with something that does not depend on what they held, so a load that was
-    stopped anywhere is simply applied again.
+    Distinct counts cannot be added up, so each load leaves its sessions in a ledger, and the days
+    that it touches are recounted from there. Both writes replace whole partitions with something
+    that does not depend on what they held, so a load that was stopped is simply applied again.
     """
 
     def __init__(self, warehouse: Warehouse, name: str = "raw/daily_web"):
-        day = F.col("source_date")
-        self._days = warehouse.table(name, REFRESHED_WEB, source_date=day)
+        self._days = warehouse.table(name, REFRESHED_WEB, source_date=F.col("source_date"))
         self._ledger = warehouse.table(
-            f"{name}_sessions", f"{SESSION_DAYS}, load INT", source_date=day, load=F.col("load")
+            f"{name}_sessions",
+            f"{SESSION_DAYS}, month DATE, load INT",
+            clustered_by=["source_date"],
+            month=month_of("source_date"),
+            load=F.col("load"),
         )
 
     def apply(self, flat_events: DataFrame, load: int) -> None:

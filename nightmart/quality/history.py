@@ -4,7 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightmart.functions.dates import iso_date, iso_instant
-from nightmart.functions.json_text import json_fields, json_object, object_items, whole_object
+from nightmart.functions.json_text import (
+    flawless_object,
+    json_fields,
+    json_object,
+    object_items,
+    once,
+    whole_object,
+)
 from nightmart.functions.money import ratio
 from nightmart.operators.ordering import has_hot_group, previous_row, scan
 from nightmart.operators.spells import failure_spells
@@ -24,23 +31,27 @@ def parse_reports(runs: DataFrame) -> DataFrame:
     those keep their `report` text. `checks` holds the objects of the report's array of that name.
     A check's severity is upper-cased and 'WARN' by default, and only JSON true has passed.
     """
-    fields = "generated_at STRING, pipeline_status STRING, checks ARRAY<STRING>"
-    items = object_items(_without_quoted_objects(F.col("parsed.checks")), _CHECK_FIELDS)
-    return (
-        runs.select("*", whole_object("report", fields).alias("parsed"))
-        .withColumn("items", items)
-        .selectExpr(
-            "* EXCEPT (report, parsed, items)",
-            "parsed IS NOT NULL AS readable",
-            """CASE WHEN report IS NULL THEN 'missing' WHEN parsed IS NULL THEN 'unreadable'
-                    ELSE parsed.pipeline_status END AS report_status""",
-            "parsed.generated_at",
-            f"""transform(items, item -> struct(
-                    item.`check` AS `check`, upper(coalesce(item.severity, '{WARN}')) AS severity,
-                    item.value AS value, item.threshold AS threshold,
-                    item.passed <=> true AS passed)) AS checks""",
-            "if(parsed IS NULL, report, NULL) AS report",
-        )
+    head = "generated_at STRING, pipeline_status STRING"
+
+    def item_by_item(loose: Column) -> Column:
+        items = object_items(_without_quoted_objects(loose["checks"]), _CHECK_FIELDS)
+        return loose.withField("checks", items)
+
+    parsed = F.coalesce(
+        flawless_object("report", f"{head}, checks ARRAY<STRUCT<{_CHECK_FIELDS}>>"),
+        whole_object("report", f"{head}, checks ARRAY<STRING>", item_by_item),
+    )
+    return runs.select("*", once(parsed).alias("parsed")).selectExpr(
+        "* EXCEPT (report, parsed)",
+        "parsed IS NOT NULL AS readable",
+        """CASE WHEN report IS NULL THEN 'missing' WHEN parsed IS NULL THEN 'unreadable'
+                ELSE parsed.pipeline_status END AS report_status""",
+        "parsed.generated_at",
+        f"""transform(array_compact(coalesce(parsed.checks, array())), item -> struct(
+                item.`check` AS `check`, upper(coalesce(item.severity, '{WARN}')) AS severity,
+                item.value AS value, item.threshold AS threshold,
+                item.passed <=> true AS passed)) AS checks""",
+        "if(parsed IS NULL, report, NULL) AS report",
     )
 
 
@@ -66,7 +77,7 @@ def reported_metadata(runs: DataFrame) -> DataFrame:
     fields = """metadata STRUCT<window_start STRING, window_end STRING,
         historical_totals STRUCT<spend_anomaly BIGINT, reconciliation_flag_count BIGINT>>"""
     flat = (
-        runs.select(*RUN, whole_object("report", fields).alias("parsed"))
+        runs.select(*RUN, once(whole_object("report", fields)).alias("parsed"))
         .where("parsed IS NOT NULL")
         .select(
             *RUN,
@@ -117,13 +128,9 @@ def check_failure_history(runs: DataFrame) -> DataFrame:
 
 def extraction_volume_drops(runs: DataFrame) -> DataFrame:
     """The loads of a raw table that brought fewer than half the rows of the load before."""
-    fields = "metadata STRUCT<extractions ARRAY<STRING>>"
-    extractions = object_items(F.col("parsed.metadata.extractions"), "tables ARRAY<STRING>")
-    entries = object_items(F.col("tables"), "table_fqn STRING, rows_loaded BIGINT")
     loads = (
-        runs.select(*RUN, whole_object("report", fields).alias("parsed"))
-        .select(*RUN, F.inline(extractions))
-        .select(*RUN, F.inline(entries))
+        runs.select(*RUN, F.inline_outer(_extractions()))
+        .select(*RUN, F.inline("tables"))
         .where("table_fqn IS NOT NULL AND rows_loaded IS NOT NULL")
         .groupBy(*RUN, "table_fqn")
         .agg(F.sum("rows_loaded").alias("rows_loaded"))
@@ -150,6 +157,23 @@ def extraction_volume_drops(runs: DataFrame) -> DataFrame:
     )
 
 
+def _extractions() -> Column:
+    """A report's extractions, each with the `tables` that it loaded."""
+    entry = "table_fqn STRING, rows_loaded BIGINT"
+
+    def item_by_item(loose: Column) -> Column:
+        sources = object_items(loose["metadata"]["extractions"], "tables ARRAY<STRING>")
+        return F.transform(
+            sources, lambda source: F.struct(object_items(source["tables"], entry).alias("tables"))
+        )
+
+    declared = f"metadata STRUCT<extractions ARRAY<STRUCT<tables ARRAY<STRUCT<{entry}>>>>>"
+    return F.coalesce(
+        flawless_object("report", declared)["metadata"]["extractions"],
+        whole_object("report", "metadata STRUCT<extractions ARRAY<STRING>>", item_by_item),
+    )
+
+
 def _without_quoted_objects(items: Column) -> Column:
     """Drop the strings that look like objects once unquoted. Few reports need the second parse."""
     typed = json_fields("report", "checks ARRAY<VARIANT>")["checks"]

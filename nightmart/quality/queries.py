@@ -12,10 +12,11 @@ from nightmart.marts.calendar import (
     client_calendar,
 )
 from nightmart.marts.days import mart_spend_days, spend_days
+from nightmart.marts.derive import DerivedMarts
 from nightmart.marts.reconciliation import matched_counts, reconcile
 from nightmart.marts.store import StoredMarts
 from nightmart.operators.combine import stack
-from nightmart.plans.transform import derive_marts, transform
+from nightmart.plans.transform import transform
 from nightmart.quality import checks, drift, figures, freshness, history, raw_rows, settings, spikes
 from nightmart.run import DEFAULT_RUN, Run
 from nightmart.sources.inputs import Inputs
@@ -182,7 +183,7 @@ class _Preview:
     def __init__(self, inputs: Inputs, run: Run):
         self._check_settings = inputs["check_settings"]
         self.calendar = calendar_of(inputs, run)
-        self.marts = derive_marts(inputs.daily(), self.calendar)
+        self.marts = DerivedMarts(inputs.daily(), self.calendar)
 
     def shape(self, mart: str) -> DataFrame:
         return figures.mart_shape(mart, self.marts[mart])

@@ -1,8 +1,10 @@
 -- uses: report_objects
-WITH entries AS (
+WITH extractions AS (
     SELECT run_id, client_id, finished_at,
-        unnest(json_extract(object, '.metadata.extractions::DECIMAL(24, 6)[*].tables[*]')) AS entry
+        unnest(try_cast(object -> 'metadata' -> 'extractions' AS JSON[])) AS extraction
     FROM report_objects
+), entries AS (
+    SELECT *, unnest(try_cast(extraction -> 'tables' AS JSON[])) AS entry FROM extractions
 ), loads AS (
     SELECT run_id, entry ->> 'table_fqn' AS table_fqn, client_id, finished_at,
         sum((entry ->> 'rows_loaded')::BIGINT)::BIGINT AS rows_loaded

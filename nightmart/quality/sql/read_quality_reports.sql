@@ -1,7 +1,7 @@
 -- uses: report_objects
 WITH listed AS (
     SELECT run_id,
-        list_filter(json_extract(object, '.checks::DECIMAL(24, 6)[*]'), lambda item: json_type(item) = 'OBJECT')
+        list_filter(try_cast(object -> 'checks' AS JSON[]), lambda item: json_type(item) = 'OBJECT')
             AS items
     FROM report_objects
 ), items AS (

@@ -17,6 +17,8 @@ TUNING = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A nightly run has many more stages than the default of 100, and they share much code.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

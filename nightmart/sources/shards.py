@@ -26,7 +26,7 @@ class EventShards:
     def replace(self, events: DataFrame) -> None:
         """Store the events in one pass. Those set aside keep their date in `unreadable_date`."""
         text = F.col("event_date")
-        readable = compact_date(text).isNotNull()
+        readable = compact_date("event_date").isNotNull()
         self._table.replace(
             events.withColumns(
                 {

@@ -7,6 +7,8 @@ A table has one writer at a time.
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +32,14 @@ class Warehouse:
         """A new, empty warehouse in the cluster's shared folder."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
-    def table(self, name: str, schema: str, **partitions: Column) -> "Table":
-        """Declare a table. Keywords name its partition columns and say how to derive them."""
-        return Table(self, name, schema, partitions)
+    def table(
+        self, name: str, schema: str, clustered_by: Sequence[str] = (), **partitions: Column
+    ) -> "Table":
+        """Declare a table. Keywords name its partition columns and say how to derive them.
+
+        Rows that agree in the `clustered_by` columns share files, which filters can then skip.
+        """
+        return Table(self, name, schema, clustered_by, partitions)
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table with rows that already have their final schema, and read it back."""
@@ -49,6 +56,10 @@ class Warehouse:
         path, file_system = self._locate(pattern)
         return [status.getPath().getName() for status in file_system.globStatus(path) or []]
 
+    def is_complete(self, name: str) -> bool:
+        """Whether the last replacement of a table ran to its end."""
+        return bool(self.find(f"{name}/_SUCCESS"))
+
     def mark(self, name: str) -> None:
         """Create an empty marker file."""
         path, file_system = self._locate(name)
@@ -66,6 +77,7 @@ class Table:
     warehouse: Warehouse
     name: str
     schema: str
+    clustered_by: Sequence[str] = ()
     partitions: Mapping[str, Column] = field(default_factory=dict)
 
     @property
@@ -83,6 +95,8 @@ class Table:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table and read it back. The rows must not come from the table."""
+        for superseded in self._pending_changes():
+            self.record_applied(superseded)
         self._write(rows, "overwrite", partitionOverwriteMode="static")
         return self.read()
 
@@ -95,16 +109,16 @@ class Table:
         self._write(without_keys(rows, self.read(), keys), "append")
 
     def touched_by(self, rows: DataFrame) -> Column:
-        """A filter that prunes the table to the leading partitions in which the rows fall.
+        """A filter that prunes the table to the rows' leading partitions and their clusters.
 
-        Leading partitions are days or months, so the calendar bounds the values fetched here.
+        Those are days or months, so the calendar bounds the values that are fetched here.
         """
         if not self.partitions:
             return F.lit(True)
-        name, derivation = next(iter(self.partitions.items()))
-        values = {row[0] for row in rows.select(derivation).distinct().collect()}
-        listed = F.col(name).isin(sorted(values - {None}))
-        return listed | F.col(name).isNull() if None in values else listed
+        leading, derivation = next(iter(self.partitions.items()))
+        touched = rows.select(derivation.alias(leading), *self.clustered_by).distinct()
+        values = touched.collect()
+        return reduce(and_, (_is_in(name, {row[name] for row in values}) for name in touched.columns))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], change: int | None = None) -> None:
         """Put rows in place of the stored rows with their keys, which must fix the partition."""
@@ -128,6 +142,8 @@ class Table:
         nothing: the next call first finishes what was staged. A numbered `change` is applied once
         however often it is offered. With `rows_move`, partitions left without rows are emptied.
         """
+        if self.clustered_by:
+            raise ValueError("a cluster is only part of a partition and cannot be replaced")
         self._publish_staged()
         label = uuid.uuid4().hex if change is None else str(change)
         if self.has_applied(label):
@@ -147,13 +163,17 @@ class Table:
     def record_applied(self, change: int | str) -> None:
         self.warehouse.mark(f"_applied/{self.name}/{change}")
 
+    def _pending_changes(self) -> list[str]:
+        """The change, if any, that is fully staged but not fully published."""
+        markers = self.warehouse.find(f"{self._staging().name}/{_STAGED}*")
+        changes = (marker.removeprefix(_STAGED) for marker in markers)
+        return [change for change in changes if not self.has_applied(change)]
+
     def _publish_staged(self) -> None:
-        for marker in self.warehouse.find(f"{self._staging().name}/{_STAGED}*"):
-            change = marker.removeprefix(_STAGED)
-            if not self.has_applied(change):
-                self.replace_partitions(self._staging().read())
-                self._empty_vacated_partitions()
-                self.record_applied(change)
+        for change in self._pending_changes():
+            self.replace_partitions(self._staging().read())
+            self._empty_vacated_partitions()
+            self.record_applied(change)
 
     def _empty_vacated_partitions(self) -> None:
         if not self._vacated().exists():
@@ -178,5 +198,10 @@ class Table:
         rows = self._shape(rows)
         if self.partitions:
             # Few files per partition, while a hot partition is still split over many tasks.
-            rows = rows.hint("rebalance", *self.partitions)
+            rows = rows.hint("rebalance", *self.partitions, *self.clustered_by)
         rows.write.mode(mode).options(**options).partitionBy(*self.partitions).parquet(self.path)
+
+
+def _is_in(column: str, values: set) -> Column:
+    listed = F.col(column).isin(sorted(values - {None}))
+    return listed | F.col(column).isNull() if None in values else listed

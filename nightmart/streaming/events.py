@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightmart.functions.dates import MICROS_PER_MINUTE, compact_date, utc_day
+from nightmart.functions.dates import MICROS_PER_MINUTE, compact_date, month_of, utc_day, week_of
 from nightmart.functions.json_text import json_object
 from nightmart.functions.measures import sums
 from nightmart.operators.combine import stack
@@ -53,17 +53,19 @@ class EventDedupStream(StreamJob):
         super().__init__(warehouse)
         self.events = warehouse.table(
             "live/unique_events",
-            f"{INPUT_SCHEMAS['web_events']}, fingerprint BINARY, day DATE, batch BIGINT",
-            day=compact_date(F.col("event_date")),
+            f"{INPUT_SCHEMAS['web_events']}, fingerprint BINARY, day DATE, month DATE, batch BIGINT",
+            clustered_by=["day"],
+            month=month_of("day"),
             batch=F.col("batch"),
         )
 
     def prepare(self, deliveries: DataFrame) -> DataFrame:
-        return deliveries.withColumn("fingerprint", _fingerprint(deliveries))
+        return deliveries.withColumn("day", compact_date("event_date"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         seen = self.events.read().where(self.events.touched_by(batch) & (F.col("batch") < batch_id))
-        unseen = batch.dropDuplicates(["fingerprint"]).join(seen, "fingerprint", "left_anti")
+        events = batch.withColumn("fingerprint", _fingerprint(batch)).dropDuplicates(["fingerprint"])
+        unseen = events.join(seen, "fingerprint", "left_anti")
         self.events.replace_partitions(unseen.withColumn("batch", F.lit(batch_id)))
 
     def result(self) -> DataFrame:
@@ -81,8 +83,8 @@ class EventDedupStream(StreamJob):
 class VisitStream(StreamJob):
     """Groups each visitor's events into visits that end after a pause of more than `pause_minutes`.
 
-    Visits are stored by the day on which they end. A batch can only change those that end no more
-    than a pause before its earliest event, so only the days from there on are rewritten.
+    Visits are stored by the week in which they end. A batch can only change those that end no more
+    than a pause before its earliest event, so only the weeks from there on are rewritten.
     """
 
     name = "visits"
@@ -91,7 +93,9 @@ class VisitStream(StreamJob):
     def __init__(self, warehouse: Warehouse, pause_minutes: int = 30):
         super().__init__(warehouse)
         self._pause = pause_minutes * MICROS_PER_MINUTE
-        self._visits = warehouse.table("live/visits", f"{VISITS}, day DATE", day=utc_day("ended_at"))
+        self._visits = warehouse.table(
+            "live/visits", f"{VISITS}, week DATE", week=week_of(utc_day("ended_at"))
+        )
 
     def prepare(self, events: DataFrame) -> DataFrame:
         timed = events.where("user_pseudo_id IS NOT NULL AND event_timestamp IS NOT NULL")
@@ -99,11 +103,11 @@ class VisitStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         reach = F.timestamp_micros(F.unix_micros(F.min("event_timestamp")) - self._pause)
-        first_day = batch.agg(utc_day(reach)).first()[0]
-        if first_day is not None:
+        first_week = batch.agg(week_of(utc_day(reach))).first()[0]
+        if first_week is not None:
             self._visits.revise(
                 lambda stored: self._join_up(stack([stored, self._stretches(batch)])),
-                F.col("day") >= first_day,
+                F.col("week") >= first_week,
                 batch_id,
                 rows_move=True,
             )

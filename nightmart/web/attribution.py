@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from nightmart.functions.dates import MICROS_PER_DAY
 from nightmart.functions.labels import DEFAULT_LABELS
-from nightmart.functions.measures import sums, totals
+from nightmart.functions.measures import totals
+from nightmart.operators.joins import restrict_to_keys
 from nightmart.operators.ordering import has_hot_group, running_sum, scan
 from nightmart.sources.schemas import conform
 from nightmart.sources.scratch import materialize
@@ -84,7 +85,8 @@ def multi_touch_attribution(flat_events: DataFrame, lookback_days: int = 28) ->
     """
     timeline = visitor_timeline(flat_events)
     split = has_hot_group(timeline, VISITOR)
-    changes = _credit_changes(_touch_ranges(timeline, lookback_days, split))
+    of_buyers = restrict_to_keys(timeline, timeline.where("purchases > 0"), VISITOR)
+    changes = _credit_changes(_touch_ranges(of_buyers, lookback_days, split))
     shares = scan(
         changes,
         VISITOR,

@@ -37,7 +37,7 @@ def flatten(events: DataFrame) -> DataFrame:
     flat = events.select(
         "client_id",
         "event_date",
-        compact_date(F.col("event_date")).alias("source_date"),
+        compact_date("event_date").alias("source_date"),
         "event_timestamp",
         "exported_at",
         "event_name",
@@ -48,7 +48,6 @@ def flatten(events: DataFrame) -> DataFrame:
         "traffic_source.medium",
         F.col("traffic_source.name").alias("campaign"),
         event_param("ga_session_id", "int_value").alias("ga_session_id"),
-        event_param("ga_session_number", "int_value").alias("session_number"),
         event_param("engagement_time_msec", "int_value").alias("engagement_msec"),
         event_param("page_location", "string_value").alias("page_location"),
         event_param("medium", "string_value").alias("channel"),

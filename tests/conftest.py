@@ -17,6 +17,8 @@ from tests.support import write_inputs
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.driver.memory": "6g",
         # Far from UTC, so that any result that depends on the session's time zone is caught.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }

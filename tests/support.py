@@ -2,8 +2,10 @@
 
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -61,13 +63,26 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(found) == len(wanted)
 
 
-def assert_matches_sql(result: DataFrame, name: str, folder: Path) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, name: str, folder: Path) -> None:
     """The result has the columns and rows of the named plain SQL."""
     expected = run_sql(plain_sql(name), folder)
-    assert result.columns == expected.column_names
+    assert result.schema.names == expected.schema.names
     assert_same_rows(result, expected)
 
 
+def final_plan(result: DataFrame) -> str:
+    """The physical plan as adaptive execution ended up running it."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def plan_of(result: DataFrame) -> str:
+    """The formatted physical plan, without running it."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Change settings of the shared session for a while."""
@@ -84,6 +99,23 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.set(key, value)
 
 
+class Stop(Exception):
+    """A simulated crash."""
+
+
+@contextmanager
+def stop_after(owner: type, method: str) -> Iterator[None]:
+    """Let a method do its work and then crash."""
+    original = getattr(owner, method)
+
+    def work_then_stop(*args, **kwargs) -> None:
+        original(*args, **kwargs)
+        raise Stop
+
+    with patch.object(owner, method, work_then_stop):
+        yield
+
+
 def _sort_key(value: object) -> tuple:
     return (value is not None, round(value, 7) if isinstance(value, float) else value)
 
