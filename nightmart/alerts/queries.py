@@ -22,12 +22,13 @@ def alert_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All issues after each client's latest run has created, updated, superseded or resolved them."""
-    inputs = Inputs(spark, data_dir)
-    desk = AlertDesk(Warehouse.scratch(spark))
-    desk.import_issues(inputs["alert_issues"])
-    desk.dispatch(inputs["deployments"], inputs["run_reports"])
-    return desk.issues.read()
+    """All issues after each client's latest run has opened, updated or closed them."""
+    return _dispatched(Inputs(spark, data_dir)).issues.read()
+
+
+def alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The issue comments and chat lines that dispatching the latest runs queues for delivery."""
+    return _dispatched(Inputs(spark, data_dir)).outbox.read()
 
 
 def incident_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +40,10 @@ def incident_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def incident_resolution_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each check opens an incident, and how long those take to resolve."""
     return resolution_times(incidents_of(Inputs(spark, data_dir)["run_reports"]))
+
+
+def _dispatched(inputs: Inputs) -> AlertDesk:
+    desk = AlertDesk(Warehouse.scratch(inputs.spark))
+    desk.import_issues(inputs["alert_issues"])
+    desk.dispatch(inputs["deployments"], inputs["run_reports"])
+    return desk

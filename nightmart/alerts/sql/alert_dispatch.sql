@@ -1,9 +1,7 @@
--- uses: alert_decisions
+-- uses: latest_decisions
 WITH latest AS (
     SELECT client_id, run_id, should_alert, 'Pipeline alert — ' || client_id AS stable
-    FROM alert_decisions JOIN run_reports USING (run_id, client_id) JOIN deployments USING (client_id)
-    WHERE issue_alerts
-    QUALIFY row_number() OVER (PARTITION BY client_id ORDER BY finished_at DESC, run_id DESC) = 1
+    FROM latest_decisions WHERE issue_alerts
 ), matches AS (
     SELECT *, first(issue_number) OVER (
         PARTITION BY client_id ORDER BY title = stable DESC, issue_number DESC) AS kept

@@ -16,7 +16,8 @@ WITH summed AS (
             AS lost_revenue
     FROM summed
 )
-SELECT *, count(no_show_rate) OVER service AS peers, median(no_show_rate) OVER service AS peer_median,
+SELECT *, count(no_show_rate) OVER service AS peers, median(no_show_rate) OVER service
+    AS peer_median,
     if(no_show_rate IS NULL, NULL, rank() OVER (service ORDER BY no_show_rate NULLS LAST))
         AS peer_rank
 FROM rated WINDOW service AS (PARTITION BY service_category)

@@ -26,7 +26,9 @@ def campaign_totals(web: DataFrame) -> DataFrame:
 
 def top_campaigns(web: DataFrame, k: int) -> DataFrame:
     """Each client's `k` campaigns with the most purchases, ties going to the first name."""
-    ranked = top_rows(campaign_totals(web), CLIENT, [F.desc("purchases"), "campaign"], k, "campaign_rank")
+    ranked = top_rows(
+        campaign_totals(web), CLIENT, [F.desc("purchases"), "campaign"], k, "campaign_rank"
+    )
     return ranked.select("client_id", "campaign_rank", "campaign", "purchases", "sessions")
 
 

@@ -39,7 +39,9 @@ def campaign_families(ads: DataFrame, web: DataFrame) -> DataFrame:
         .select(*KEY, "component")
         .distinct()
         .join(outcomes, KEY, "left")
-        .selectExpr("client_id", "component AS family_key", "1 AS match_keys", "purchases", "revenue")
+        .selectExpr(
+            "client_id", "component AS family_key", "1 AS match_keys", "purchases", "revenue"
+        )
     )
     families = align_on_spine([campaigns, keys], ["client_id", "family_key"])
     return conform(zero_fill(families, ["spend", "purchases", "revenue"]), FAMILIES)

@@ -30,7 +30,8 @@ def unmatched_spend(ads: DataFrame, web: DataFrame) -> DataFrame:
     'no_key': the ad names no campaign. 'no_traffic': it has none that day. 'unknown_key': it
     never has any.
     """
-    spend = ads.groupBy("client_id", "platform", "source_date", match_key("matched_ga4_campaign")).agg(
+    key = match_key("matched_ga4_campaign")
+    spend = ads.groupBy("client_id", "platform", "source_date", key).agg(
         F.count("*").alias("ad_rows"), *totals(spend=money("spend"))
     )
     traffic = (
@@ -85,7 +86,9 @@ def web_only_campaigns(ads: DataFrame, web: DataFrame) -> DataFrame:
         KEY_DAY,
     )
     unclaimed = F.expr("web_rows IS NOT NULL AND (ads IS NULL OR source_date IS NULL)")
-    left_out = {name: F.when(unclaimed, F.col(name)) for name in ("sessions", "purchases", "revenue")}
+    left_out = {
+        name: F.when(unclaimed, F.col(name)) for name in ("sessions", "purchases", "revenue")
+    }
     campaigns = days.groupBy("client_id", F.col("match_key").alias("campaign")).agg(
         F.bool_or(unclaimed).alias("has_unclaimed"),
         F.count(F.when(unclaimed, F.col("source_date"))).alias("days"),

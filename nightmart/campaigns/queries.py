@@ -14,7 +14,9 @@ def top_campaigns(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
     return demand.top_campaigns(Inputs(spark, data_dir)[WEB], k)
 
 
-def ranked_campaign_days(spark: SparkSession, data_dir: str, k: int = 4, offset: int = 2) -> DataFrame:
+def ranked_campaign_days(
+    spark: SparkSession, data_dir: str, k: int = 4, offset: int = 2
+) -> DataFrame:
     """Daily demand of each client's runners-up: by default the campaigns ranked 3 to 6."""
     return demand.ranked_campaign_days(Inputs(spark, data_dir)[WEB], k, offset)
 
@@ -60,7 +62,7 @@ def match_key_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def campaign_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ad campaigns grouped by shared or changed keys, so each purchase counts once against spend."""
+    """Ad campaigns grouped by shared or changed keys, so that each purchase counts once."""
     return families.campaign_families(*_ads_and_web(spark, data_dir))
 
 

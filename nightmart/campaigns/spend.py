@@ -7,7 +7,7 @@ from nightmart.functions.dates import month_of
 from nightmart.functions.labels import match_key
 from nightmart.functions.measures import sums, totals
 from nightmart.functions.money import money, ratio
-from nightmart.marts.calendar import CLIENT, join_window
+from nightmart.marts.calendar import CLIENT, observed_in_window
 from nightmart.marts.performance import KEY_DAY, web_campaign_totals
 from nightmart.operators.apportion import Leftovers, apportion
 from nightmart.operators.combine import ratio_metrics, stack
@@ -32,19 +32,13 @@ ROUNDING_DRIFT = """client_id STRING, platform STRING, month DATE, ad_rows BIGIN
 
 def campaign_scorecard(ads: DataFrame, web: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each ad campaign's totals in its client's reporting window, ranked by return on spend."""
-    # With the windows moved back to observed days, the rows need no shifting.
-    windows = calendar.selectExpr(
-        "client_id",
-        "date_sub(window_start, shift_days) AS window_start",
-        "watermark AS window_end",
-    )
     days = (
-        join_window(ads.withColumn("date", F.col("source_date")), windows)
+        observed_in_window(ads, calendar)
         .groupBy(*AD_CAMPAIGN, "source_date", match_key("matched_ga4_campaign"))
         .agg(*sums("clicks", spend=money("spend"), conversions="platform_reported_conversions"))
     )
     summed = (
-        days.join(web_campaign_totals(web), KEY_DAY, "left")
+        days.join(web_campaign_totals(observed_in_window(web, calendar)), KEY_DAY, "left")
         .groupBy(*AD_CAMPAIGN)
         .agg(
             *totals(
@@ -59,7 +53,9 @@ def campaign_scorecard(ads: DataFrame, web: DataFrame, calendar: DataFrame) -> D
     rated = materialize(
         ratio_metrics(summed, {"cpa": ("spend", "purchases", 2), "roas": ("revenue", "spend", 4)})
     )
-    ranks = value_distribution(rated, CLIENT, "roas").selectExpr(*CLIENT, "roas", "above + 1 AS roas_rank")
+    ranks = value_distribution(rated, CLIENT, "roas").selectExpr(
+        *CLIENT, "roas", "above + 1 AS roas_rank"
+    )
     return conform(join_on(rated, ranks, [*CLIENT, "roas"]), CAMPAIGN_SCORECARD)
 
 
@@ -93,7 +89,10 @@ def spend_subtotals(ads: DataFrame) -> DataFrame:
             named.agg(F.lit("all").alias("level"), *figures),
         ]
     )
-    rates = {"cost_per_click": ratio("spend", "clicks"), "click_rate": ratio("clicks", "impressions")}
+    rates = {
+        "cost_per_click": ratio("spend", "clicks"),
+        "click_rate": ratio("clicks", "impressions"),
+    }
     return conform(levels.withColumns(rates), SUBTOTALS)
 
 
@@ -113,7 +112,9 @@ def rounding_drift(ads: DataFrame) -> DataFrame:
             ),
         )
     )
-    drift = F.expr("greatest(abs(half_away_spend - exact_spend), abs(half_even_spend - exact_spend))")
+    drift = F.expr(
+        "greatest(abs(half_away_spend - exact_spend), abs(half_even_spend - exact_spend))"
+    )
     return conform(months.withColumn("max_drift", drift), ROUNDING_DRIFT)
 
 
@@ -124,6 +125,8 @@ def apportion_conversions(ads: DataFrame) -> DataFrame:
     campaigns = ads.groupBy(*day, "campaign_name").agg(
         *totals(conversions="platform_reported_conversions", weight="clicks")
     )
-    pooled = scan(campaigns, day, ["campaign_name"], split=split, total=group_sum(F.col("conversions")))
+    pooled = scan(
+        campaigns, day, ["campaign_name"], split=split, total=group_sum(F.col("conversions"))
+    )
     claims = pooled.select(*day, "campaign_name", "total", "weight")
     return apportion(claims, day, "campaign_name", Leftovers.LARGEST_FRACTION, split)

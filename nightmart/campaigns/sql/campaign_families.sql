@@ -26,7 +26,8 @@ WITH RECURSIVE ads AS (
         coalesce(sum(purchases), 0)::BIGINT AS purchases,
         coalesce(sum(purchase_revenue::DECIMAL(24, 6)), 0)::DOUBLE AS revenue
     FROM families
-    LEFT JOIN (SELECT *, lower(campaign) AS match_key FROM web_analytics) USING (client_id, match_key)
+    LEFT JOIN (SELECT *, lower(campaign) AS match_key FROM web_analytics)
+        USING (client_id, match_key)
     GROUP BY ALL
 )
 SELECT client_id, family_key, campaigns, match_keys, spend, purchases, revenue

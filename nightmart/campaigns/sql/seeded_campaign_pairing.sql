@@ -5,7 +5,8 @@ WITH hashed AS (
             AS hash_value
     FROM ad_platform WHERE platform IS NOT NULL AND campaign_name IS NOT NULL
 ), shuffled AS (
-    SELECT *, row_number() OVER (PARTITION BY client_id, platform ORDER BY hash_value, campaign_name)
+    SELECT *, row_number() OVER (
+        PARTITION BY client_id, platform ORDER BY hash_value, campaign_name)
         AS position
     FROM hashed
 )

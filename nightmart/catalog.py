@@ -50,5 +50,6 @@ def plain_sql(name: str) -> str | None:
     text = file.read_text(encoding="utf-8")
     statement = _USES.sub("", text)
     for used, alias in reversed(_USES.findall(text)):
-        statement = f"WITH {alias or used} AS (\n{plain_sql(used)}\n)\nSELECT * FROM (\n{statement}\n)"
+        table = f"{alias or used} AS (\n{plain_sql(used)}\n)"
+        statement = f"WITH {table}\nSELECT * FROM (\n{statement}\n)"
     return statement

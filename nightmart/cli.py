@@ -136,7 +136,7 @@ def _parser() -> argparse.ArgumentParser:
     alerts.add_argument(
         "--scheduler-runs",
         action="store_true",
-        help="judge the run_reports table, not the warehouse's own reports",
+        help="act on the run_reports table, not the warehouse's own reports",
     )
     alerts.add_argument(
         "--import-issues", action="store_true", help="start again from the alert_issues table"
@@ -153,6 +153,8 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", "run a named query", "data")
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--run-date", type=date.fromisoformat, default=DEFAULT_RUN.run_date)
-    query.add_argument("--output", help="write all rows to this new folder, not a few to the screen")
+    query.add_argument(
+        "--output", help="write all rows to this new folder, not a few to the screen"
+    )
     query.set_defaults(action=_query)
     return parser

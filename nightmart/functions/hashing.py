@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A hash is the first 12 hex digits of the MD5 of its parts joined by '||'; ratios have 10,000 steps.
+# A hash is the first 12 hex digits of the MD5 of its parts joined by '||'.
+# Its last four decimal digits make a ratio.
 SEPARATOR = "||"
 HEX_DIGITS = 12
 RATIO_STEPS = 10_000

@@ -129,6 +129,14 @@ def filter_window(rows: DataFrame, windows: DataFrame) -> DataFrame:
     return mark_window(rows, windows, without_window=True).where("in_window").drop("in_window")
 
 
+def observed_in_window(rows: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The raw rows that would lie in their client's window once shifted, with no need to shift."""
+    windows = calendar.selectExpr(
+        *CLIENT, "date_sub(window_start, shift_days) AS window_start", "watermark AS window_end"
+    )
+    return join_window(shift_dates(rows, None), windows)
+
+
 def window_totals(days: DataFrame, windows: DataFrame) -> DataFrame:
     """Each row of `windows` with the sums of the client's days in it; null without any."""
     measures = [name for name in days.columns if name not in CLIENT_DAY]

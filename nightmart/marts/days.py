@@ -26,7 +26,9 @@ def date_spine(daily: DailyTables) -> DataFrame:
 def web_days(web: DataFrame) -> DataFrame:
     """All web traffic per day, paid or not, with revenue in cents."""
     summed = daily_totals(
-        web, ga4_sessions="sessions", ga4_purchases="purchases", ga4_revenue=money("purchase_revenue")
+        web, ga4_sessions="sessions", ga4_purchases="purchases", ga4_revenue=money(
+            "purchase_revenue"
+        )
     )
     return summed.withColumn("ga4_revenue", F.round("ga4_revenue", 2))
 

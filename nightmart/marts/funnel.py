@@ -1,7 +1,6 @@
 """The funnel mart: spend, sessions, bookings and their revenue per client and day."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from nightmart.functions.money import money
 from nightmart.marts.calendar import CLIENT_DAY, shift_dates

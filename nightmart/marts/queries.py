@@ -1,7 +1,6 @@
 """Named queries for the marts, and for the stages inside them that explain a surprising figure."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nightmart.functions.dates import month_of, week_of
 from nightmart.functions.measures import sums
@@ -53,7 +52,9 @@ def kpi_summary(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> D
     return _with_scorecard(Inputs(spark, data_dir), run)[calendar.SCORECARD]
 
 
-def campaign_performance_from_events(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+def campaign_performance_from_events(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
+) -> DataFrame:
     """What each campaign cost per purchase, per day, straight from nested events and ad rows."""
     inputs = Inputs(spark, data_dir)
     events = flatten(inputs["web_events"].where(on_days(run.first_day, run.yesterday)))
@@ -64,7 +65,9 @@ def campaign_performance_from_events(spark: SparkSession, data_dir: str, run: Ru
 def reporting_window(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Each client's date shift, common watermark and rolling reporting window."""
     inputs = Inputs(spark, data_dir)
-    clients = calendar.client_calendar(inputs["deployments"], inputs["source_tables"], inputs.daily(), run)
+    clients = calendar.client_calendar(
+        inputs["deployments"], inputs["source_tables"], inputs.daily(), run
+    )
     return conform(clients, calendar.REPORTING_WINDOW)
 
 
@@ -88,7 +91,9 @@ def matched_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both sides of the match before rounding and zero-filling, with the key that joined them."""
     inputs = Inputs(spark, data_dir)
     ad_totals = performance.ad_campaign_totals(inputs[ADS])
-    return in_dollars(performance.match_campaigns(ad_totals, performance.web_campaign_totals(inputs[WEB])))
+    return in_dollars(
+        performance.match_campaigns(ad_totals, performance.web_campaign_totals(inputs[WEB]))
+    )
 
 
 def platform_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,11 +174,13 @@ def web_days_in_window(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RU
     """The days of web traffic that make up each client's scorecard."""
     inputs = Inputs(spark, data_dir)
     clients = calendar.calendar_of(inputs, run)
-    return in_dollars(calendar.join_window(shift_dates(days.web_days(inputs[WEB]), clients), clients))
+    return in_dollars(
+        calendar.join_window(shift_dates(days.web_days(inputs[WEB]), clients), clients)
+    )
 
 
 def checked_spend_days(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
-    """The days of spend that the checks judge: the window, or all history if there is none."""
+    """The days of spend that the checks look at: the window, or all history without one."""
     inputs = Inputs(spark, data_dir)
     clients = calendar.calendar_of(inputs, run)
     spend = shift_dates(days.spend_days(inputs[ADS]), clients).select(*CLIENT_DAY, "spend")
@@ -195,16 +202,7 @@ def stored_windows(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -
 
 
 def _with_scorecard(inputs: Inputs, run: Run) -> StoredMarts:
-    """Store the scorecard alone, computing only as much of the other marts as it reads."""
-    daily, clients = inputs.daily(), calendar.calendar_of(inputs, run)
-    delivery = performance.ad_campaign_totals(daily.ads).withColumn("spend", F.round("spend", 2))
-    summary = scorecard.kpi_summary(
-        shift_dates(in_dollars(delivery), clients),
-        reconcile(matched_counts(daily.ads, daily.web, clients), clients),
-        shift_dates(days.booking_days(daily.bookings), clients),
-        daily.web,
-        clients,
-    )
+    summary = scorecard.kpi_summary_from_raw(inputs.daily(), calendar.calendar_of(inputs, run))
     marts = StoredMarts(Warehouse.scratch(inputs.spark))
     marts.replace(calendar.SCORECARD, summary)
     return marts

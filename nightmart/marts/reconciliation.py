@@ -22,8 +22,8 @@ RECONCILED_DAYS = """client_id STRING, date DATE, platform STRING, ga4_purchases
 def matched_counts(ads: DataFrame, web: DataFrame, shifts: DataFrame | None = None) -> DataFrame:
     """The two counts of the performance mart, for callers that need nothing else of it."""
     claimed = ads.groupBy(*AD_DAY).agg(*sums(platform_conversions="platform_reported_conversions"))
-    matched = match_campaigns(claimed, by_match_key(web).agg(*sums(ga4_purchases="purchases")))
-    return shift_dates(zero_fill(matched, ["ga4_purchases"]), shifts)
+    bought = by_match_key(web.where("purchases != 0")).agg(*sums(ga4_purchases="purchases"))
+    return shift_dates(zero_fill(match_campaigns(claimed, bought), ["ga4_purchases"]), shifts)
 
 
 def platform_daily_totals(performance: DataFrame) -> DataFrame:
@@ -38,6 +38,7 @@ def classify_discrepancy(counts: DataFrame, deployments: DataFrame) -> DataFrame
     Without any there is no percentage, and every claimed conversion is flagged.
     """
     gap = "(platform_conversions - ga4_purchases)"
+    threshold = f"coalesce(reconciliation_threshold_pct, {DEFAULT_THRESHOLD_PCT})"
     thresholds = deployments.select(*CLIENT, "reconciliation_threshold_pct")
     percent = F.when(F.expr(f"{gap} = 0"), 0.0).otherwise(
         rounded_ratio(f"100.0 * {gap}", "ga4_purchases", 2)
@@ -50,8 +51,7 @@ def classify_discrepancy(counts: DataFrame, deployments: DataFrame) -> DataFrame
             f"abs({gap}) AS absolute_discrepancy",
             "discrepancy_pct",
             "if(ga4_purchases = 0, 'zero_baseline', 'normal') AS baseline_status",
-            f"""if(ga4_purchases = 0, {gap} > 0, abs(discrepancy_pct)
-                   > coalesce(reconciliation_threshold_pct, {DEFAULT_THRESHOLD_PCT})) AS is_flagged""",
+            f"if(ga4_purchases = 0, {gap} > 0, abs(discrepancy_pct) > {threshold}) AS is_flagged",
         )
     )
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from nightmart.functions.measures import sums, totals
 from nightmart.functions.money import money
 from nightmart.marts.calendar import (
     CLIENT,
@@ -11,11 +12,14 @@ from nightmart.marts.calendar import (
     SCORECARD,
     WINDOW_DAYS,
     expecting,
+    observed_in_window,
     shift_dates,
     window_totals,
 )
-from nightmart.marts.days import SOURCE_DAY, activity_days, web_days
-from nightmart.operators.combine import align_on_spine, ratio_metrics
+from nightmart.marts.days import SOURCE_DAY, activity_days, booking_days, web_days
+from nightmart.marts.performance import ad_campaign_totals, match_campaigns, web_campaign_totals
+from nightmart.marts.reconciliation import classify_discrepancy
+from nightmart.operators.combine import align_on_spine, ratio_metrics, stack
 from nightmart.operators.trailing import TrailingFrames
 from nightmart.sources.inputs import DailyTables
 from nightmart.sources.schemas import conform
@@ -35,6 +39,8 @@ BOOKING_RATIOS = {
     "no_show_rate": ("no_shows", "appointments_booked", 4),
 }
 
+_DELIVERY = ["clicks", "impressions", "platform_conversions"]
+
 
 def kpi_summary(
     performance: DataFrame,
@@ -43,41 +49,42 @@ def kpi_summary(
     web: DataFrame,
     calendar: DataFrame,
 ) -> DataFrame:
-    """One row per client whose sources allow a scorecard. Sums over an empty window are null.
+    """One row per client whose sources allow a scorecard, from the other three marts.
 
-    Of `funnel`, only the bookings and no-shows per `date` are used, and only for clients that
-    list a booking system. Web figures come from the raw rows, so ad matches cannot multiply them.
+    Web figures come from the raw rows, so that ad matches cannot multiply them.
     """
     clients = expecting(calendar, SCORECARD)
-    days = align_on_spine(
-        [
-            performance.select(
-                *CLIENT_DAY,
-                money("spend").alias("spend"),
-                "clicks",
-                "impressions",
-                "platform_conversions",
-            ),
-            reconciliation.where("is_flagged").selectExpr(*CLIENT_DAY, "1 AS flags"),
-            funnel.select(*CLIENT_DAY, "appointments_booked", "no_shows"),
-            shift_dates(web_days(web), clients).drop("source_date"),
-        ],
-        CLIENT_DAY,
+    parts = [
+        performance.select(*CLIENT_DAY, money("spend").alias("spend"), *_DELIVERY),
+        reconciliation.where("is_flagged").selectExpr(*CLIENT_DAY, "1 AS flags"),
+        funnel.select(*CLIENT_DAY, "appointments_booked", "no_shows"),
+        shift_dates(web_days(web), clients).drop("source_date"),
+    ]
+    return _over_window(align_on_spine(parts, CLIENT_DAY), clients)
+
+
+def kpi_summary_from_raw(daily: DailyTables, calendar: DataFrame) -> DataFrame:
+    """The same rows without the other marts, matching only the ads that lie in a window."""
+    clients = expecting(calendar, SCORECARD)
+    matched = match_campaigns(
+        ad_campaign_totals(observed_in_window(daily.ads, clients)),
+        web_campaign_totals(observed_in_window(daily.web, clients)),
     )
-    takes_bookings = F.array_contains("expected_marts", FUNNEL)
-    summed = window_totals(days, clients).withColumns(
-        {
-            "appointments_booked": F.when(takes_bookings, F.col("appointments_booked")),
-            "no_shows": F.expr("coalesce(no_shows, 0)"),
-            "reconciliation_flag_count": F.expr("coalesce(flags, 0)"),
-        }
+    platforms = matched.groupBy(*SOURCE_DAY, "platform").agg(
+        *sums(*_DELIVERY, spend=F.round("spend", 2)), *totals("ga4_purchases")
     )
-    return conform(ratio_metrics(summed, BOOKING_RATIOS), KPI_SUMMARY)
+    paid = classify_discrepancy(platforms, clients).selectExpr(
+        *SOURCE_DAY, "spend", *_DELIVERY, "int(is_flagged) AS flags"
+    )
+    days = stack([paid, web_days(daily.web), booking_days(daily.bookings)])
+    return _over_window(shift_dates(days, clients).drop("source_date"), clients)
 
 
 def kpi_history(daily: DailyTables, deployments: DataFrame) -> DataFrame:
     """The rolling totals as they stood on every past day, beside the period before. Unshifted."""
-    days = activity_days(daily).where("source_date IS NOT NULL").withColumn("days_with_data", F.lit(1))
+    days = activity_days(daily).where("source_date IS NOT NULL").withColumn(
+        "days_with_data", F.lit(1)
+    )
     frames = TrailingFrames(CLIENT, "datediff(source_date, DATE '0001-01-01')", WINDOW_DAYS)
 
     def total(measure: str, frame: WindowSpec) -> Column:
@@ -93,3 +100,16 @@ def kpi_history(daily: DailyTables, deployments: DataFrame) -> DataFrame:
         total("appointments_booked", previous).alias("previous_booked"),
     )
     return conform(ratio_metrics(rolled, BOOKING_RATIOS), KPI_HISTORY)
+
+
+def _over_window(days: DataFrame, clients: DataFrame) -> DataFrame:
+    """Sums over an empty window are null, and so are booking rates without a booking system."""
+    takes_bookings = F.array_contains("expected_marts", FUNNEL)
+    summed = window_totals(days, clients).withColumns(
+        {
+            "appointments_booked": F.when(takes_bookings, F.col("appointments_booked")),
+            "no_shows": F.expr("coalesce(no_shows, 0)"),
+            "reconciliation_flag_count": F.expr("coalesce(flags, 0)"),
+        }
+    )
+    return conform(ratio_metrics(summed, BOOKING_RATIOS), KPI_SUMMARY)

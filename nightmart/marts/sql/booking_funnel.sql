@@ -9,7 +9,8 @@ SELECT client_id, source_date + shift_days AS date, coalesce(spend, 0)::DOUBLE A
     coalesce(appointments_completed, 0) AS appointments_completed,
     coalesce(no_shows, 0) AS no_shows, coalesce(booking_revenue, 0) AS booking_revenue,
     round(((spend * 1_000_000_000)::HUGEINT
-        // nullif((appointments_booked * 1_000_000)::HUGEINT, 0))::DECIMAL(30, 0) * 0.001, 2)::DOUBLE
+        // nullif((appointments_booked * 1_000_000)::HUGEINT, 0))::DECIMAL(30, 0)
+            * 0.001, 2)::DOUBLE
         AS cost_per_booking,
     round(((booking_revenue::DECIMAL(24, 6) * 100_000_000_000)::HUGEINT
         // nullif((spend * 1_000_000)::HUGEINT, 0))::DECIMAL(30, 0) * 0.00001, 4)::DOUBLE

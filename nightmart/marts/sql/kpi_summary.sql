@@ -17,7 +17,8 @@ WITH paid AS (
     FROM web_days_in_window GROUP BY ALL
 ), appointments AS (
     SELECT client_id, sum(appointments_booked) AS booked, sum(no_shows) AS missed
-    FROM booking_funnel JOIN reporting_window USING (client_id) JOIN expected_marts USING (client_id)
+    FROM booking_funnel JOIN reporting_window USING (client_id) JOIN expected_marts
+        USING (client_id)
     WHERE date BETWEEN window_start AND window_end AND list_contains(marts, 'booking_funnel')
     GROUP BY ALL
 ), flagged AS (

@@ -77,13 +77,18 @@ class StoredMarts:
 
     def _extent(self, mart: str) -> DataFrame:
         first, last = ("window_start", "window_end") if mart == SCORECARD else ("date", "date")
-        spend = "NULL AS spend" if mart == RECONCILIATION else "spend"
         return self[mart].selectExpr(
-            "client_id", f"'{mart}' AS mart", f"{first} AS first_date", f"{last} AS last_date", spend
+            "client_id",
+            f"'{mart}' AS mart",
+            f"{first} AS first_date",
+            f"{last} AS last_date",
+            "NULL AS spend" if mart == RECONCILIATION else "spend",
         )
 
     def _table(self, mart: str) -> Table:
         return self._warehouse.table(f"marts/{mart}", MART_SCHEMAS[mart])
 
     def _roster(self, mart: str) -> Table:
-        return self._warehouse.table(f"marts/{mart}/_built/clients", "client_id STRING, mart STRING")
+        return self._warehouse.table(
+            f"marts/{mart}/_built/clients", "client_id STRING, mart STRING"
+        )

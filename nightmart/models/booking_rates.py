@@ -1,4 +1,4 @@
-"""Daily bookings per client: a smoothed level, times a weekday profile borrowed from all clients."""
+"""Daily bookings per client: a smoothed level times a weekday profile shared by all clients."""
 
 from datetime import date, timedelta
 
@@ -19,6 +19,9 @@ PROFILE_DAYS = 8.0
 # A flat profile counts as this many bookings per weekday of the shared one.
 FLAT_PROFILE_BOOKINGS = 50.0
 
+# Decimal sums don't depend on the order of their terms, which keeps a refit identical.
+_REPEATABLE = "DECIMAL(28, 9)"
+
 
 def daily_bookings(bookings: DataFrame) -> DataFrame:
     """`booked` per client and day."""
@@ -29,42 +32,21 @@ def daily_bookings(bookings: DataFrame) -> DataFrame:
 def fit(days: DataFrame, last_day: date) -> DataFrame:
     """The expected bookings, `rate`, per client and weekday, from the days up to `last_day`.
 
-    Days without rows are zeros from a client's first day on. They are never generated: their
-    weights are a geometric series. A client without a booking in the last week counts as closed.
+    A client without a booking in the last week counts as closed.
     """
-    aged = days.selectExpr("*", f"datediff(DATE '{last_day}', source_date) AS age").where("age >= 0")
-    # Decimal sums don't depend on the order of their terms, which keeps a refit identical.
-    weighted = f"CAST(booked * pow({DAILY_DECAY}D, age) AS DECIMAL(28, 9))"
-    by_lag = ", ".join(f"sum(if(age % 7 = {lag}, {weighted}, 0))" for lag in range(7))
-    week = DAILY_DECAY**7
     client = Window.partitionBy(CLIENT).orderBy("lag").rowsBetween(-6, 6)
-    weekdays = (
-        aged.groupBy(CLIENT)
-        .agg(
-            F.expr("max(age) AS span"),
-            F.expr("bool_or(age < 7 AND booked > 0) AS is_open"),
-            F.expr(f"array({by_lag}) AS by_lag"),
-        )
-        .selectExpr("*", "posexplode(by_lag) AS (lag, booked)")
-        .selectExpr(
-            "client_id",
-            "is_open",
-            "lag",
-            "booked",
-            f"pow({DAILY_DECAY}D, lag) * (1 - pow({week}D, (span - lag + 7) div 7)) / {1 - week}D AS days",
-        )
-        .withColumn("if_flat", F.col("days") * F.sum("booked").over(client) / F.sum("days").over(client))
+    all_booked = F.sum("booked").over(client)
+    weekdays = _weighted_weekdays(days, last_day).withColumn(
+        "if_flat", (all_booked * F.col("days") / F.sum("days").over(client)).cast(_REPEATABLE)
     )
-    profile = F.expr(
-        f"""CAST((greatest(sum(booked), 0) + {FLAT_PROFILE_BOOKINGS})
-                 / (greatest(sum(CAST(if_flat AS DECIMAL(28, 9))), 0) + {FLAT_PROFILE_BOOKINGS})
-            AS DOUBLE) AS profile"""
+    observed, expected = (
+        f"double(greatest(sum({name}), 0) + {FLAT_PROFILE_BOOKINGS})"
+        for name in ("booked", "if_flat")
     )
-    level = F.sum("booked").over(client) / F.sum(F.expr("days * profile")).over(client)
     rate = f"(booked + {PROFILE_DAYS} * level * profile) / (days + {PROFILE_DAYS})"
     return (
-        with_group_totals(weekdays, ["lag"], profile)
-        .withColumn("level", level)
+        with_group_totals(weekdays, ["lag"], F.expr(f"{observed} / {expected} AS profile"))
+        .withColumn("level", all_booked / F.sum(F.expr("days * profile")).over(client))
         .selectExpr(
             "client_id",
             f"weekday(date_sub(DATE '{last_day}', lag)) + 1 AS weekday",
@@ -75,26 +57,25 @@ def fit(days: DataFrame, last_day: date) -> DataFrame:
 
 def forecast(model: DataFrame, last_day: date, horizon: int) -> DataFrame:
     """The median bookings of each day after `last_day`, taking them to be Poisson counts."""
-    ahead = F.sequence(F.lit(last_day + timedelta(days=1)), F.lit(last_day + timedelta(days=horizon)))
+    ahead = f"sequence(DATE '{last_day}' + 1, DATE '{last_day}' + {horizon})"
     return (
-        model.withColumn("forecast_date", F.explode(ahead))
+        model.selectExpr("*", f"explode({ahead}) AS forecast_date")
         .where(iso_weekday("forecast_date") == F.col("weekday"))
-        .selectExpr("client_id", "forecast_date", "CAST(floor(rate + 1 / 3) AS DOUBLE) AS forecast")
+        .selectExpr("client_id", "forecast_date", "double(floor(rate + 1 / 3)) AS forecast")
     )
 
 
 def backtest(model: DataFrame, days: DataFrame, last_day: date, horizon: int) -> DataFrame:
     """`forecast` beside the `actual` bookings and a `baseline` that repeats the last known week."""
+    later = days.where(F.col("source_date") > last_day)
     last_week = days.where(F.col("source_date").between(last_day - timedelta(days=6), last_day))
-    repeats = F.expr(f"explode(sequence(source_date + 7, source_date + {horizon + 6}, INTERVAL 7 DAYS))")
-    aligned = align_on_spine(
-        [
-            days.where(F.col("source_date") > last_day).toDF("client_id", "forecast_date", "actual"),
-            last_week.select("client_id", repeats.alias("forecast_date"), F.col("booked").alias("baseline")),
-            forecast(model, last_day, horizon),
-        ],
-        ["client_id", "forecast_date"],
-    )
+    repeats = f"sequence(source_date + 7, source_date + {horizon + 6}, INTERVAL 7 DAYS)"
+    parts = [
+        later.selectExpr(*CLIENT, "source_date AS forecast_date", "booked AS actual"),
+        last_week.selectExpr(*CLIENT, f"explode({repeats}) AS forecast_date", "booked AS baseline"),
+        forecast(model, last_day, horizon),
+    ]
+    aligned = align_on_spine(parts, [*CLIENT, "forecast_date"])
     return zero_fill(aligned.where("forecast IS NOT NULL"), ["actual", "baseline"])
 
 
@@ -104,3 +85,27 @@ def errors(backtested: DataFrame) -> DataFrame:
         F.expr("avg(abs(forecast - actual)) AS forecast_error"),
         F.expr("avg(abs(baseline - actual)) AS baseline_error"),
     )
+
+
+def _weighted_weekdays(days: DataFrame, last_day: date) -> DataFrame:
+    """Per client and weekday, `lag` days before `last_day`: its decayed bookings and days.
+
+    Days without rows count as zeros from a client's first day on. They are never generated, since
+    their weights are a geometric series.
+    """
+    weighted = f"CAST(booked * pow({DAILY_DECAY}D, age) AS {_REPEATABLE})"
+    by_lag = ", ".join(f"sum(if(age % 7 = {lag}, {weighted}, 0))" for lag in range(7))
+    weekly_decay = f"{DAILY_DECAY**7}D"
+    weeks = f"(1 - pow({weekly_decay}, (span - lag + 7) div 7)) / (1 - {weekly_decay})"
+    return (
+        days.withColumn("age", F.datediff(F.lit(last_day), "source_date"))
+        .where("age >= 0")
+        .groupBy(CLIENT)
+        .agg(
+            F.expr("max(age) AS span"),
+            F.expr("bool_or(age < 7 AND booked > 0) AS is_open"),
+            F.expr(f"array({by_lag}) AS by_lag"),
+        )
+        .selectExpr("client_id", "is_open", "span", "posexplode(by_lag) AS (lag, booked)")
+        .withColumn("days", F.expr(f"pow({DAILY_DECAY}D, lag) * {weeks}"))
+    )

@@ -63,7 +63,9 @@ def _panel(ads: DataFrame, web: DataFrame, bookings: DataFrame, run: Run) -> Dat
     platform = [*CLIENT, "platform"]
     spend = ads.groupBy(*SOURCE_DAY, "platform").agg(*totals(spend=money("spend")))
     budgets = spend.where("platform IS NOT NULL").groupBy(platform).agg(*totals(budget="spend"))
-    largest = top_rows(budgets, CLIENT, [F.desc("budget"), "platform"], OWN_EFFECT_PLATFORMS, "size")
+    largest = top_rows(
+        budgets, CLIENT, [F.desc("budget"), "platform"], OWN_EFFECT_PLATFORMS, "size"
+    )
     media = join_on(spend, largest, platform).selectExpr(
         *SOURCE_DAY, f"if(size IS NULL, '{OTHER_PLATFORMS}', platform) AS platform", "spend"
     )
@@ -113,6 +115,7 @@ def _fit_client(panel: pd.DataFrame) -> pd.DataFrame:
     effects, _ = _regress(baseline, chosen, revenue, len(days))
     _, baseline_misses = _regress(baseline, chosen[:, :0], revenue, known)
     spent = spend.loc[days].sum().to_numpy()
+    slope = (chosen * (1 - chosen)).sum(axis=0) / np.maximum(spent, 0.01)
     return pd.DataFrame(
         {
             "client_id": panel.client_id.iloc[0],
@@ -123,7 +126,7 @@ def _fit_client(panel: pd.DataFrame) -> pd.DataFrame:
             "half_saturation": saturation * mean_spend,
             "max_daily_revenue": effects,
             "attributed_revenue": effects * chosen.sum(axis=0),
-            "marginal_return": effects * (chosen * (1 - chosen)).sum(axis=0) / np.maximum(spent, 0.01),
+            "marginal_return": effects * slope,
             "booking_revenue": revenue.sum(),
             "held_out_error": np.abs(misses[carry, saturation][known:]).mean(),
             "baseline_error": np.abs(baseline_misses[known:]).mean(),

@@ -34,11 +34,10 @@ _RATE = "1 / (1 + exp(-greatest(least(log_odds, 20), -20)))"
 
 def appointment_cells(bookings: DataFrame, first_scored_day: date) -> DataFrame:
     """The plausible booking rows, summed per combination of factors and `is_training`."""
-    usable = bookings.where(
-        "source_date IS NOT NULL AND appointments_booked > 0 AND no_shows BETWEEN 0 AND appointments_booked"
-    )
     return (
-        usable.withColumn("weekday", iso_weekday("source_date"))
+        bookings.where("source_date IS NOT NULL AND appointments_booked > 0")
+        .where("no_shows BETWEEN 0 AND appointments_booked")
+        .withColumn("weekday", iso_weekday("source_date"))
         .groupBy(*FACTORS, (F.col("source_date") < first_scored_day).alias("is_training"))
         .agg(*sums("appointments_booked", "no_shows"))
     )
@@ -58,14 +57,7 @@ class NoShowModel:
         self._intercept.replace(cells.selectExpr(f"{_logit(_SMOOTHED_RATE)} AS log_odds"))
         cells = self._with_intercept(cells)
         for factor, effects in self._effects.items():
-            levels = cells.groupBy(factor).agg(
-                F.expr(f"sum(appointments_booked * {_RATE}) / sum(appointments_booked) AS expected"),
-                *sums("appointments_booked", "no_shows"),
-            )
-            shrunk = (
-                f"(no_shows + {PRIOR_APPOINTMENTS} * expected) / (appointments_booked + {PRIOR_APPOINTMENTS})"
-            )
-            effects.replace(levels.selectExpr(factor, f"{_logit(shrunk)} - {_logit('expected')} AS effect"))
+            effects.replace(_fit_effects(cells, factor))
             cells = _with_effect(cells, factor, effects)
 
     def predict(self, cells: DataFrame) -> DataFrame:
@@ -95,6 +87,16 @@ def log_losses(scored: DataFrame) -> DataFrame:
     )
 
 
+def _fit_effects(cells: DataFrame, factor: str) -> DataFrame:
+    """Per label, the log odds by which its shrunk rate differs from the rate expected so far."""
+    levels = cells.groupBy(factor).agg(
+        F.expr(f"sum(appointments_booked * {_RATE}) / sum(appointments_booked) AS expected"),
+        *sums("no_shows", booked="appointments_booked"),
+    )
+    shrunk = f"(no_shows + {PRIOR_APPOINTMENTS} * expected) / (booked + {PRIOR_APPOINTMENTS})"
+    return levels.selectExpr(factor, f"{_logit(shrunk)} - {_logit('expected')} AS effect")
+
+
 def _with_effect(cells: DataFrame, factor: str, effects: Table) -> DataFrame:
     joined = join_on(cells, effects.read(), [factor])
     return joined.withColumn("log_odds", F.expr("log_odds + coalesce(effect, 0)")).drop("effect")

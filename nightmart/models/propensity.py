@@ -54,7 +54,9 @@ def fit(sessions: DataFrame) -> PipelineModel:
     """
     cells = sessions.groupBy(*_FEATURES, "purchased").agg(F.count("*").alias("weight"))
     prior = sessions.sparkSession.sql("VALUES (false, 1), (true, 1) AS prior(purchased, weight)")
-    training = stack([cells, prior]).fillna(0.0).withColumn("label", F.col("purchased").cast("double"))
+    training = stack([cells, prior]).fillna(0.0).withColumn(
+        "label", F.col("purchased").cast("double")
+    )
     stages = [
         FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=HASHED_FEATURES),
         LogisticRegression(weightCol="weight", regParam=0.01, maxIter=30, tol=1e-5),
@@ -65,7 +67,9 @@ def fit(sessions: DataFrame) -> PipelineModel:
 def score(model: PipelineModel, sessions: DataFrame) -> DataFrame:
     """Each session's purchase probability beside its page views and outcome."""
     probability = vector_to_array(F.col("probability"))[1]
-    return model.transform(sessions).select(*SESSION, "page_views", "purchased", probability.alias("score"))
+    return model.transform(sessions).select(
+        *SESSION, "page_views", "purchased", probability.alias("score")
+    )
 
 
 def areas_under_curve(scored: DataFrame) -> DataFrame:

@@ -76,8 +76,12 @@ def learned_spend_limits(spark: SparkSession, data_dir: str, run: Run = DEFAULT_
     warehouse = Warehouse.scratch(spark)
     first_scored_day = run.run_date - SCORED_PERIOD
     days = materialize(spend_limits.daily_spend(Inputs(spark, data_dir)[ADS]))
-    model = warehouse.store("models/spend_limits/weekdays", spend_limits.fit(days, first_scored_day))
-    limits = warehouse.store("models/spend_limits/limits", spend_limits.limits(model, days, first_scored_day))
+    model = warehouse.store(
+        "models/spend_limits/weekdays", spend_limits.fit(days, first_scored_day)
+    )
+    limits = warehouse.store(
+        "models/spend_limits/limits", spend_limits.limits(model, days, first_scored_day)
+    )
     _report(warehouse, "spend_limits", spend_limits.pinball_losses(limits))
     return limits
 

@@ -54,7 +54,9 @@ def fit(days: DataFrame, first_scored_day: date) -> DataFrame:
     rows = ", ".join(f"({weekday}, {factor}D)" for weekday, factor in factors.items())
     weekdays = days.sparkSession.sql(f"VALUES {rows} AS weekdays(weekday, factor)")
 
-    excess = _learned("(adjusted - level) / scale", (-20, 20), QUANTILE, PRIOR_MARGIN, PRIOR_MARGIN_DAYS)
+    excess = _learned(
+        "(adjusted - level) / scale", (-20, 20), QUANTILE, PRIOR_MARGIN, PRIOR_MARGIN_DAYS
+    )
     margin = _levels(history, weekdays).where("scale > 0").agg(excess).first()[0]
     return weekdays.withColumn("margin", F.lit(margin))
 
@@ -81,7 +83,9 @@ def pinball_losses(limited: DataFrame) -> DataFrame:
         excess = F.col("spend") - F.col(limit)
         return F.sum(F.greatest(QUANTILE * excess, (QUANTILE - 1) * excess))
 
-    return limited.agg(loss("learned_limit").alias("learned_loss"), loss("rule_limit").alias("rule_loss"))
+    return limited.agg(
+        loss("learned_limit").alias("learned_loss"), loss("rule_limit").alias("rule_loss")
+    )
 
 
 def _levels(days: DataFrame, weekdays: DataFrame) -> DataFrame:
@@ -94,13 +98,17 @@ def _levels(days: DataFrame, weekdays: DataFrame) -> DataFrame:
     return (
         join_on(days, weekdays, ["weekday"], "inner")
         .withColumn("adjusted", F.expr("spend / factor"))
-        .withColumns({"move": move, "level": F.percentile(adjusted, 0.5).over(_previous(RECENT_DAYS))})
+        .withColumns(
+            {"move": move, "level": F.percentile(adjusted, 0.5).over(_previous(RECENT_DAYS))}
+        )
         .withColumn("scale", F.avg("move").over(_previous(USUAL_DAYS)) + F.abs("level") / 10)
         .where(_SEASONED)
     )
 
 
-def _learned(value: str, bounds: tuple[float, float], quantile: float, prior: float, prior_days: int) -> Column:
+def _learned(
+    value: str, bounds: tuple[float, float], quantile: float, prior: float, prior_days: int
+) -> Column:
     """A quantile of an expression, drawn towards a prior while there are few days.
 
     Values are put on a grid of hundredths first: exact and repeatable, in bounded memory.

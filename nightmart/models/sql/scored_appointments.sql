@@ -9,6 +9,7 @@ WITH usable AS (
 SELECT *, (
     SELECT (coalesce(sum(no_shows), 0) + 1) / (coalesce(sum(appointments_booked), 0) + 2)
     FROM usable
-    WHERE source_date < '2021-01-04' AND service_category IS NOT DISTINCT FROM cells.service_category
+    WHERE source_date < '2021-01-04'
+        AND service_category IS NOT DISTINCT FROM cells.service_category
 ) AS baseline_rate
 FROM cells

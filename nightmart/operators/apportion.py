@@ -28,7 +28,8 @@ def apportion(
     if split is None:
         split = has_hot_group(rows, by)
     weighted = rows.withColumn("weight", F.expr("greatest(weight, 0)"))
-    quotas = scan(weighted, by, [item], split=split, _weights=group_sum(F.col("weight"))).selectExpr(
+    pooled = scan(weighted, by, [item], split=split, _weights=group_sum(F.col("weight")))
+    quotas = pooled.selectExpr(
         "*",
         "coalesce(greatest(total, 0) * try_divide(weight, _weights), 0) AS _quota",
         f"{leftovers.value} AS _claim",

@@ -60,11 +60,10 @@ def _widths(length: str, edits: int) -> str:
 
 def _probe_chunks(probes: DataFrame, edits: int) -> DataFrame:
     """Each chunk of each probe, once for every place at which it could start in a target."""
+    homes = "if(width = 0, array(0), sequence(0, length(probe) - width, width))"
     return (
         probes.selectExpr("*", f"explode({_widths('length(probe)', edits)}) AS width")
-        .selectExpr(
-            "*", "explode(if(width = 0, array(0), sequence(0, length(probe) - width, width))) AS home"
-        )
+        .selectExpr("*", f"explode({homes}) AS home")
         .selectExpr(
             "*",
             "substring(probe, home + 1, width) AS chunk",

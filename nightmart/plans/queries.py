@@ -94,7 +94,9 @@ def write_quality_report(spark: SparkSession, data_dir: str, run: Run = DEFAULT_
     """Build, check, write each client's JSON report, and summarise the reports as read back."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     NightlyJob(inputs, warehouse, run).rebuild(inputs.daily()).raise_error()
-    return report_summaries(ReportHistory(warehouse).read(run)).drop("failed_checks", "error_message")
+    return report_summaries(ReportHistory(warehouse).read(run)).drop(
+        "failed_checks", "error_message"
+    )
 
 
 def refresh_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +112,9 @@ def incremental_web_refresh(
     spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, earlier_nights: int = 3
 ) -> DataFrame:
     """The daily web table, loaded as the events had arrived by each of the last nights."""
-    events = flatten(Inputs(spark, data_dir)["web_events"].where(on_days(run.first_day, run.yesterday)))
+    events = flatten(
+        Inputs(spark, data_dir)["web_events"].where(on_days(run.first_day, run.yesterday))
+    )
     nights = (run.scheduled_at - timedelta(days=back) for back in range(earlier_nights, 0, -1))
     arrived_by = [F.lit(False), *(F.col("exported_at") <= night for night in nights), F.lit(True)]
     table = DailyWebTable(Warehouse.scratch(spark))

@@ -6,7 +6,7 @@ from nightmart.functions.dates import month_of
 from nightmart.marts.days import SOURCE_DAY
 from nightmart.marts.reconciliation import PLATFORM_DAY, RECONCILED_DAYS, matched_counts, reconcile
 from nightmart.operators.joins import join_on, restrict_to_keys
-from nightmart.sources.restatements import apply_restatements, as_first_reported
+from nightmart.sources.restatements import with_latest_figures
 from nightmart.sources.schemas import conform
 from nightmart.sources.scratch import materialize
 from nightmart.sources.warehouse import Warehouse
@@ -16,7 +16,9 @@ class RevisableReconciliation:
     """The reconciliation mart in unshifted dates, stored by month so that days can be revised."""
 
     def __init__(self, warehouse: Warehouse, name: str = "marts/revisable_reconciliation"):
-        self._table = warehouse.table(name, f"{RECONCILED_DAYS}, month DATE", month=month_of("date"))
+        self._table = warehouse.table(
+            name, f"{RECONCILED_DAYS}, month DATE", month=month_of("date")
+        )
 
     def rebuild(self, ads: DataFrame, web: DataFrame, deployments: DataFrame) -> None:
         self._table.replace(reconcile(matched_counts(ads, web), deployments))
@@ -32,10 +34,8 @@ class RevisableReconciliation:
 
         `restatements` are all those that `ads` does not reflect yet.
         """
-        restated = apply_restatements(
-            as_first_reported(restrict_to_keys(ads, restatements, SOURCE_DAY)), restatements
-        )
-        counts = matched_counts(restated, restrict_to_keys(web, restatements, SOURCE_DAY))
+        ads, web = (restrict_to_keys(rows, restatements, SOURCE_DAY) for rows in (ads, web))
+        counts = matched_counts(with_latest_figures(ads, restatements), web)
         fresh = materialize(reconcile(counts, deployments))
         changes = materialize(_changes(self._table.read(), fresh))
         self.upsert(fresh)

@@ -9,4 +9,5 @@ SELECT later.client_id, later.date, later.platform,
 FROM later LEFT JOIN earlier ON earlier.client_id = later.client_id
     AND earlier.date IS NOT DISTINCT FROM later.date
     AND earlier.platform IS NOT DISTINCT FROM later.platform
-WHERE old_purchases IS DISTINCT FROM new_purchases OR old_conversions IS DISTINCT FROM new_conversions
+WHERE old_purchases IS DISTINCT FROM new_purchases
+    OR old_conversions IS DISTINCT FROM new_conversions

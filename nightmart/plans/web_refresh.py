@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightmart.functions.dates import month_of
 from nightmart.marts.days import SOURCE_DAY
 from nightmart.operators.joins import join_on
+from nightmart.sources.ledger import Ledger
 from nightmart.sources.schemas import conform
 from nightmart.sources.warehouse import Warehouse
 from nightmart.web.daily import (
@@ -29,24 +29,16 @@ class DailyWebTable:
 
     def __init__(self, warehouse: Warehouse, name: str = "raw/daily_web"):
         self._days = warehouse.table(name, REFRESHED_WEB, source_date=F.col("source_date"))
-        self._ledger = warehouse.table(
-            f"{name}_sessions",
-            f"{SESSION_DAYS}, month DATE, load INT",
-            clustered_by=["source_date"],
-            month=month_of("source_date"),
-            load=F.col("load"),
-        )
+        self._sessions = Ledger(warehouse, f"{name}_sessions", SESSION_DAYS, day="source_date")
 
     def apply(self, flat_events: DataFrame, load: int) -> None:
         """Add a load of events, unless it is recorded as applied. No event is too late."""
         if self._days.has_applied(load):
             return
-        sessions = session_days(flat_events.where("source_date IS NOT NULL"))
-        self._ledger.replace_partitions(sessions.withColumn("load", F.lit(load)))
+        self._sessions.record(session_days(flat_events.where("source_date IS NOT NULL")), load)
 
-        ledger = self._ledger.read()
-        touched = ledger.where(self._ledger.touched_by(ledger.where(F.col("load") == load)))
-        last_loads = touched.groupBy(SOURCE_DAY).agg(F.max("load").alias("last_load"))
+        touched = self._sessions.on_days_of(self._sessions.of_batch(load))
+        last_loads = touched.groupBy(SOURCE_DAY).agg(F.max("batch").alias("last_load"))
         recounted = roll_up_days(merge_session_days(touched))
         self._days.replace_partitions(join_on(recounted, last_loads, SOURCE_DAY))
         self._days.record_applied(load)

@@ -112,7 +112,9 @@ def check_failure_history(runs: DataFrame) -> DataFrame:
         .where("check_name IS NOT NULL")
     )
     check = ["client_id", "check_name"]
-    spells = failure_spells(observed, check, RUN_ORDER, "failed", has_hot_group(runs, ["client_id"]))
+    spells = failure_spells(
+        observed, check, RUN_ORDER, "failed", has_hot_group(runs, ["client_id"])
+    )
     return spells.groupBy(*check).agg(
         F.expr("sum(failures) + count(recovery) AS runs"),
         F.expr("sum(failures) AS failures"),

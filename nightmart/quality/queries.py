@@ -47,7 +47,9 @@ def check_expected_marts(spark: SparkSession, data_dir: str, run: Run = DEFAULT_
     return stack(check_at(stage) for stage in stored_at)
 
 
-def check_watermark_divergence(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+def check_watermark_divergence(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
+) -> DataFrame:
     """Whether each client's source categories have reached dates at most a day apart."""
     inputs = Inputs(spark, data_dir)
     calendar = client_calendar(inputs["deployments"], inputs["source_tables"], inputs.daily(), run)
@@ -55,7 +57,9 @@ def check_watermark_divergence(spark: SparkSession, data_dir: str, run: Run = DE
     return checks.findings(gathered, [checks.watermark_divergence()])
 
 
-def check_presentation_alignment(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+def check_presentation_alignment(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
+) -> DataFrame:
     """Whether each client's performance mart ends yesterday, within its allowed lag."""
     preview = _Preview(Inputs(spark, data_dir), run)
     return preview.findings([checks.presentation_alignment(run)], preview.shape(PERFORMANCE))
@@ -84,7 +88,9 @@ def check_spend_anomaly(spark: SparkSession, data_dir: str, run: Run = DEFAULT_R
     return preview.findings([checks.spend_anomaly()], counts)
 
 
-def check_reconciliation_flags(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+def check_reconciliation_flags(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
+) -> DataFrame:
     """Whether each client's window holds more flagged reconciliation rows than it allows."""
     preview = _Preview(Inputs(spark, data_dir), run)
     counts = figures.flag_counts(preview.marts[RECONCILIATION], preview.calendar)
@@ -95,7 +101,9 @@ def spend_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's daily spend against its trailing mean and deviation, upward spikes flagged."""
     inputs = Inputs(spark, data_dir)
     spend = spend_days(inputs[ADS])
-    return spikes.spend_spikes(spend, "source_date", inputs["deployments"], inputs["check_settings"])
+    return spikes.spend_spikes(
+        spend, "source_date", inputs["deployments"], inputs["check_settings"]
+    )
 
 
 def traffic_spikes(spark: SparkSession, data_dir: str) -> DataFrame:

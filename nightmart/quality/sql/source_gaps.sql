@@ -10,7 +10,8 @@ WITH seen AS (
     FROM listed
 ), missing AS (
     SELECT *, source_date
-        - row_number() OVER (PARTITION BY client_id, table_name ORDER BY source_date)::INTEGER AS gap
+        - row_number() OVER (PARTITION BY client_id, table_name ORDER BY source_date)::INTEGER
+            AS gap
     FROM every_day ANTI JOIN seen USING (client_id, table_name, source_category, source_date)
 )
 SELECT client_id, table_name, source_category, min(source_date) AS gap_start,

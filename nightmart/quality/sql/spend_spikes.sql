@@ -9,7 +9,8 @@ WITH series AS (
     SELECT day.client_id, day.source_date, day.spend::DOUBLE AS spend, day.k,
         avg(past.cents) / 100 AS rolling_avg, stddev_pop(past.cents) / 100 AS rolling_stddev,
         sum(day.cents - past.cents) AS excess,
-        count(past.cents) * sum(past.cents * past.cents) - sum(past.cents) * sum(past.cents) AS spread
+        count(past.cents) * sum(past.cents * past.cents) - sum(past.cents) * sum(past.cents)
+            AS spread
     FROM series AS day LEFT JOIN series AS past
         ON past.client_id = day.client_id AND day.place - past.place BETWEEN 1 AND day.length - 1
     GROUP BY ALL

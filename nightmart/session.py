@@ -32,6 +32,8 @@ def build_session(
     if local_cores:
         options["spark.master"] = f"local[{local_cores}]"
         options["spark.sql.shuffle.partitions"] = str(local_cores)
+        # Every sort and hash table starts by clearing a page, which by default is up to 64 MB.
+        options["spark.buffer.pageSize"] = "2m"
     options.update(settings or {})
     return SparkSession.builder.appName("nightmart").config(map=options).getOrCreate()
 

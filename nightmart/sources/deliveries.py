@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +26,8 @@ _WRITE_OPTIONS = {
 _READ_OPTIONS = {
     # An empty field is null and a quoted one is empty text. The reader keeps them apart only if
     # its null marker is not itself empty, so it gets one made of Unicode non-characters.
-    "csv": _CSV
-    | {
+    "csv": {
+        **_CSV,
         "multiLine": "true",
         "nullValue": chr(0xFFFF) + chr(0xFFFE),
         "enforceSchema": "false",
@@ -100,7 +101,7 @@ def deliver_in_all_formats(rows: DataFrame, category: str, folder: str) -> list[
         share = dealt.where(F.col("position") % len(FORMATS) == turn)
         write_delivery(share.select(columns[turn + 1 :] + columns[: turn + 1]), deliveries[turn])
 
-    in_parallel(rows.sparkSession, *(lambda turn=turn: deliver(turn) for turn in range(len(FORMATS))))
+    in_parallel(rows.sparkSession, *(partial(deliver, turn) for turn in range(len(FORMATS))))
     return deliveries
 
 

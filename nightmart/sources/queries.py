@@ -21,13 +21,13 @@ def scan_date_shards(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN)
 
 
 def load_ad_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw ad table after tonight's JSON pulls, each of which loads wholly or not at all."""
+    """The raw ad table after tonight's JSON pulls, each loaded wholly or not at all."""
     inputs = Inputs(spark, data_dir)
     return feeds.load_feed(inputs["feed_records"], inputs[ADS], ADS, Warehouse.scratch(spark))
 
 
 def load_booking_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw booking table after tonight's JSON pulls, each of which loads wholly or not at all."""
+    """The raw booking table after tonight's JSON pulls, each loaded wholly or not at all."""
     inputs = Inputs(spark, data_dir)
     records = inputs["feed_records"]
     return feeds.load_feed(records, inputs[BOOKINGS], BOOKINGS, Warehouse.scratch(spark))
@@ -58,9 +58,8 @@ def union_ad_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand the configured ad tables over as CSV, JSON and Parquet, and combine them again."""
     inputs = Inputs(spark, data_dir)
     source_tables = inputs["source_tables"]
-    delivered = deliveries.deliver_in_all_formats(
-        deliveries.read_source(inputs[ADS], source_tables, ADS), ADS, scratch_folder(spark, "deliveries")
-    )
+    listed = deliveries.read_source(inputs[ADS], source_tables, ADS)
+    delivered = deliveries.deliver_in_all_formats(listed, ADS, scratch_folder(spark, "deliveries"))
     return deliveries.read_source(deliveries.union_sources(spark, delivered), source_tables, ADS)
 
 
@@ -79,7 +78,9 @@ def extraction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sorted_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all clients' daily campaign demand as files that, in name order, are sorted."""
-    demand = Inputs(spark, data_dir)[WEB].select("client_id", "source_date", "campaign", "purchases")
+    demand = Inputs(spark, data_dir)[WEB].select(
+        "client_id", "source_date", "campaign", "purchases"
+    )
     return Warehouse.scratch(spark).store("exports/campaign_demand", in_total_order(demand))
 
 

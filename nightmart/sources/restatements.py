@@ -31,6 +31,12 @@ def latest_pulls(pulls: DataFrame, *aggregates: Column) -> DataFrame:
     return grouped.select("*", "winner.*").drop("winner")
 
 
+def with_latest_figures(ads: DataFrame, pulls: DataFrame) -> DataFrame:
+    """The rows of `apply_restatements` without their history, for a single use."""
+    restated = stack([without_keys(ads, pulls, CAMPAIGN_DAY), latest_pulls(pulls)])
+    return conform(restated, AD_ROW)
+
+
 def as_first_reported(ads: DataFrame) -> DataFrame:
     """Raw ad rows in the form that `apply_restatements` takes and returns."""
     return ads.selectExpr(
@@ -107,4 +113,6 @@ def revision_history(pulls: DataFrame) -> DataFrame:
         version=row_number(),
         after=next_row("valid_from"),
     )
-    return conform(versions.selectExpr("*", "figures.*", "after.valid_from AS valid_to"), AD_REVISIONS)
+    return conform(
+        versions.selectExpr("*", "figures.*", "after.valid_from AS valid_to"), AD_REVISIONS
+    )

@@ -3,7 +3,8 @@ WITH ads AS (
         json_array(client_id, table_name, source_date, platform, campaign_name) AS campaign_day
     FROM ad_platform
 ), winners AS (
-    SELECT *, json_array(client_id, table_name, source_date, platform, campaign_name) AS campaign_day
+    SELECT *, json_array(client_id, table_name, source_date, platform, campaign_name)
+        AS campaign_day
     FROM ad_restatements
     QUALIFY row_number() OVER (
         PARTITION BY campaign_day ORDER BY pulled_at DESC, restatement_id DESC) = 1

@@ -7,8 +7,6 @@ A table has one writer at a time.
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +16,7 @@ from nightmart.sources.schemas import conform
 from nightmart.sources.scratch import cached, scratch_folder
 
 _STAGED = "_STAGED_"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -32,14 +31,9 @@ class Warehouse:
         """A new, empty warehouse in the cluster's shared folder."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
-    def table(
-        self, name: str, schema: str, clustered_by: Sequence[str] = (), **partitions: Column
-    ) -> "Table":
-        """Declare a table. Keywords name its partition columns and say how to derive them.
-
-        Rows that agree in the `clustered_by` columns share files, which filters can then skip.
-        """
-        return Table(self, name, schema, clustered_by, partitions)
+    def table(self, name: str, schema: str, **partitions: Column) -> "Table":
+        """Declare a table. Keywords name its partition columns and say how to derive them."""
+        return Table(self, name, schema, partitions)
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table with rows that already have their final schema, and read it back."""
@@ -77,7 +71,6 @@ class Table:
     warehouse: Warehouse
     name: str
     schema: str
-    clustered_by: Sequence[str] = ()
     partitions: Mapping[str, Column] = field(default_factory=dict)
 
     @property
@@ -109,24 +102,23 @@ class Table:
         self._write(without_keys(rows, self.read(), keys), "append")
 
     def touched_by(self, rows: DataFrame) -> Column:
-        """A filter that prunes the table to the rows' leading partitions and their clusters.
+        """A filter that prunes the table to the leading partitions in which the rows fall.
 
-        Those are days or months, so the calendar bounds the values that are fetched here.
+        Those are days, weeks or months, so the calendar bounds the values fetched here.
         """
         if not self.partitions:
             return F.lit(True)
-        leading, derivation = next(iter(self.partitions.items()))
-        touched = rows.select(derivation.alias(leading), *self.clustered_by).distinct()
-        values = touched.collect()
-        return reduce(and_, (_is_in(name, {row[name] for row in values}) for name in touched.columns))
+        name, derivation = next(iter(self.partitions.items()))
+        values = {value for (value,) in rows.select(derivation).distinct().collect()}
+        listed = F.col(name).isin(sorted(values - {None}))
+        return listed | F.col(name).isNull() if None in values else listed
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], change: int | None = None) -> None:
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put rows in place of the stored rows with their keys, which must fix the partition."""
         with cached(self._shape(rows)) as fresh:
             self.revise(
                 lambda stored: without_keys(stored, fresh, keys).unionByName(fresh),
                 self.touched_by(fresh),
-                change,
             )
 
     def revise(
@@ -142,8 +134,6 @@ class Table:
         nothing: the next call first finishes what was staged. A numbered `change` is applied once
         however often it is offered. With `rows_move`, partitions left without rows are emptied.
         """
-        if self.clustered_by:
-            raise ValueError("a cluster is only part of a partition and cannot be replaced")
         self._publish_staged()
         label = uuid.uuid4().hex if change is None else str(change)
         if self.has_applied(label):
@@ -179,7 +169,10 @@ class Table:
         if not self._vacated().exists():
             return
         for partition in self._vacated().read().select(*self.partitions).collect():
-            folder = "/".join(f"{name}={value}" for name, value in partition.asDict().items())
+            folder = "/".join(
+                f"{name}={_NULL_PARTITION if value is None else value}"
+                for name, value in partition.asDict().items()
+            )
             self.warehouse.store(f"{self.name}/{folder}", self._no_rows().drop(*self.partitions))
 
     def _staging(self) -> "Table":
@@ -198,10 +191,5 @@ class Table:
         rows = self._shape(rows)
         if self.partitions:
             # Few files per partition, while a hot partition is still split over many tasks.
-            rows = rows.hint("rebalance", *self.partitions, *self.clustered_by)
+            rows = rows.hint("rebalance", *self.partitions)
         rows.write.mode(mode).options(**options).partitionBy(*self.partitions).parquet(self.path)
-
-
-def _is_in(column: str, values: set) -> Column:
-    listed = F.col(column).isin(sorted(values - {None}))
-    return listed | F.col(column).isNull() if None in values else listed

@@ -1,6 +1,8 @@
 """Feeding stored history through a streaming job, to fill its tables before it goes live."""
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightmart.session import in_parallel
@@ -21,31 +23,30 @@ ARRIVAL_ORDER = {
 }
 
 
-def backfill(job: StreamJob, inputs: Inputs, inbox: str | None = None, deliveries: int = 3) -> DataFrame:
+def backfill(
+    job: StreamJob, inputs: Inputs, inbox: str | None = None, deliveries: int = 3
+) -> DataFrame:
     """Put the job's feeds into its inbox in several deliveries, and return its result.
 
     The job stops after each delivery and resumes from its checkpoint for the next. It can go on
     following the same inbox afterwards.
     """
-    spark = inputs.spark
     inbox = inbox or job.warehouse.path("_inbox")
-    plans = in_parallel(
-        spark, *(lambda feed=feed: _cut(inputs[feed], ARRIVAL_ORDER[feed], deliveries) for feed in job.feeds)
-    )
+    cuts = (partial(_cut, inputs[feed], ARRIVAL_ORDER[feed], deliveries) for feed in job.feeds)
 
-    def land(feed: str, share: Column) -> None:
-        inputs[feed].where(share).write.parquet(f"{inbox}/{feed}", mode="append")
+    def land(feed: str, rows: DataFrame) -> None:
+        rows.write.parquet(f"{inbox}/{feed}", mode="append")
 
-    for shares in zip(*plans):
-        in_parallel(spark, *(lambda pair=pair: land(*pair) for pair in zip(job.feeds, shares)))
+    for delivery in zip(*in_parallel(inputs.spark, *cuts)):
+        in_parallel(inputs.spark, *(partial(land, *part) for part in zip(job.feeds, delivery)))
         job.catch_up(inbox)
     return job.result()
 
 
-def _cut(rows: DataFrame, order: str, deliveries: int) -> list[Column]:
-    """Filters that cut the rows, in order of arrival, into parts of about equal size."""
+def _cut(rows: DataFrame, order: str, deliveries: int) -> list[DataFrame]:
+    """Cut the rows, in order of arrival, into parts of about equal size."""
     arrival = F.expr(order)
     fractions = [part / deliveries for part in range(1, deliveries)]
     cuts = rows.agg(F.percentile_approx(arrival, fractions, 100)).first()[0] if fractions else []
     part = sum(((arrival > cut).cast("int") for cut in cuts or []), F.lit(0))
-    return [part == number for number in range(deliveries)]
+    return [rows.where(part == number) for number in range(deliveries)]

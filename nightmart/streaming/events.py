@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightmart.functions.dates import MICROS_PER_MINUTE, compact_date, month_of, utc_day, week_of
+from nightmart.functions.dates import MICROS_PER_MINUTE, compact_date, utc_day, week_of
 from nightmart.functions.json_text import json_object
 from nightmart.functions.measures import sums
 from nightmart.operators.combine import stack
 from nightmart.plans.web_refresh import DailyWebTable
+from nightmart.sources.ledger import Ledger
 from nightmart.sources.schemas import INPUT_SCHEMAS, conform
 from nightmart.sources.warehouse import Warehouse
 from nightmart.streaming.job import StreamJob
@@ -51,22 +52,17 @@ class EventDedupStream(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.events = warehouse.table(
-            "live/unique_events",
-            f"{INPUT_SCHEMAS['web_events']}, fingerprint BINARY, day DATE, month DATE, batch BIGINT",
-            clustered_by=["day"],
-            month=month_of("day"),
-            batch=F.col("batch"),
-        )
+        schema = f"{INPUT_SCHEMAS['web_events']}, fingerprint BINARY, day DATE"
+        self.events = Ledger(warehouse, "live/unique_events", schema, day="day")
 
     def prepare(self, deliveries: DataFrame) -> DataFrame:
         return deliveries.withColumn("day", compact_date("event_date"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        seen = self.events.read().where(self.events.touched_by(batch) & (F.col("batch") < batch_id))
-        events = batch.withColumn("fingerprint", _fingerprint(batch)).dropDuplicates(["fingerprint"])
-        unseen = events.join(seen, "fingerprint", "left_anti")
-        self.events.replace_partitions(unseen.withColumn("batch", F.lit(batch_id)))
+        seen = self.events.on_days_of(batch).where(F.col("batch") < batch_id)
+        marked = batch.withColumn("fingerprint", _fingerprint(batch))
+        unseen = marked.dropDuplicates(["fingerprint"]).join(seen, "fingerprint", "left_anti")
+        self.events.record(unseen, batch_id)
 
     def result(self) -> DataFrame:
         return self.events.read().select(
@@ -99,7 +95,9 @@ class VisitStream(StreamJob):
 
     def prepare(self, events: DataFrame) -> DataFrame:
         timed = events.where("user_pseudo_id IS NOT NULL AND event_timestamp IS NOT NULL")
-        return timed.selectExpr(*VISITOR, "event_timestamp", "event_name = 'purchase' AS is_purchase")
+        return timed.selectExpr(
+            *VISITOR, "event_timestamp", "event_name = 'purchase' AS is_purchase"
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         reach = F.timestamp_micros(F.unix_micros(F.min("event_timestamp")) - self._pause)
@@ -117,7 +115,9 @@ class VisitStream(StreamJob):
 
     def _stretches(self, events: DataFrame) -> DataFrame:
         """Events in one slot as long as the pause share a visit, so a crawler shrinks to slots."""
-        slot = F.expr(f"unix_micros(event_timestamp) - pmod(unix_micros(event_timestamp), {self._pause})")
+        slot = F.expr(
+            f"unix_micros(event_timestamp) - pmod(unix_micros(event_timestamp), {self._pause})"
+        )
         return events.groupBy(*VISITOR, slot.alias("slot")).agg(
             F.min("event_timestamp").alias("started_at"),
             F.max("event_timestamp").alias("ended_at"),

@@ -16,13 +16,17 @@ from nightmart.plans.reconciliation_refresh import RevisableReconciliation
 from nightmart.quality.checks import MAX_DIVERGENCE_DAYS
 from nightmart.sources.feeds import FEED_CATEGORIES, PULL, QUARANTINED_RECORDS, judge_records
 from nightmart.sources.inputs import DailyTables
+from nightmart.sources.ledger import Ledger
 from nightmart.sources.restatements import AD_ROW, latest_pulls
 from nightmart.sources.schemas import ADS, BOOKINGS, CATEGORIES, WEB, category_schema, conform
 from nightmart.sources.scratch import cached
-from nightmart.sources.warehouse import Table, Warehouse
+from nightmart.sources.warehouse import Warehouse
 from nightmart.streaming.job import StreamJob
 
 LATEST_ADS = f"{AD_ROW}, restatement_id BIGINT, pulled_at TIMESTAMP, pulls BIGINT"
+CLAIMS_AND_SALES = """client_id STRING, source_date DATE, is_ad BOOLEAN, platform STRING,
+    campaign_name STRING, matched_ga4_campaign STRING, platform_reported_conversions BIGINT,
+    campaign STRING, purchases BIGINT"""
 FEED_STATUS = """client_id STRING, web_max_date DATE, ad_max_date DATE, booking_max_date DATE,
     rows_seen BIGINT, watermark DATE, divergence_days BIGINT, is_aligned BOOLEAN"""
 
@@ -36,10 +40,10 @@ class FeedIngestStream(StreamJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self.typed = {
-            category: self._by_batch(f"live/{category}", category_schema(category))
+            category: Ledger(warehouse, f"live/{category}", category_schema(category))
             for category in FEED_CATEGORIES
         }
-        self.quarantine = self._by_batch("quarantine/live_records", QUARANTINED_RECORDS)
+        self.quarantine = Ledger(warehouse, "quarantine/live_records", QUARANTINED_RECORDS)
 
     def prepare(self, records: DataFrame) -> DataFrame:
         no_table = ~F.col("source_category").isin(*FEED_CATEGORIES)
@@ -51,12 +55,12 @@ class FeedIngestStream(StreamJob):
             (table, f"verdict = 'ok' AND source_category = '{category}'")
             for category, table in self.typed.items()
         ]
-        with cached(batch.withColumn("batch", F.lit(batch_id))) as judged:
+        with cached(batch) as judged:
             for table, condition in shares:
-                table.replace_partitions(judged.where(condition))
+                table.record(judged.where(condition), batch_id)
 
     def result(self) -> DataFrame:
-        """Per pulled table: the records accepted and quarantined, their last day and their money."""
+        """Per pulled table: records accepted and quarantined, their last day and their money."""
         amounts = {ADS: "spend", BOOKINGS: "booking_revenue"}
         accepted = [
             table.read().select(
@@ -80,9 +84,6 @@ class FeedIngestStream(StreamJob):
             .withColumn("amount", F.col("amount").cast("double"))
         )
 
-    def _by_batch(self, name: str, schema: str) -> Table:
-        return self.warehouse.table(name, f"{schema}, batch BIGINT", batch=F.col("batch"))
-
 
 class AdUpsertStream(StreamJob):
     """Keeps the latest pull of every campaign day, in whatever order pulls arrive."""
@@ -122,28 +123,22 @@ class ReconciliationStream(StreamJob):
         super().__init__(warehouse)
         self._deployments = deployments
         self._mart = RevisableReconciliation(warehouse, "live/reconciliation")
-        self._ledger = warehouse.table(
-            "live/reconciliation_ledger",
-            """client_id STRING, source_date DATE, is_ad BOOLEAN, platform STRING,
-            campaign_name STRING, matched_ga4_campaign STRING, platform_reported_conversions BIGINT,
-            campaign STRING, purchases BIGINT, month DATE, batch BIGINT""",
-            month=month_of("source_date"),
-            batch=F.col("batch"),
-        )
+        self._ledger = Ledger(warehouse, "live/claims_and_sales", CLAIMS_AND_SALES, "source_date")
 
     def prepare(self, ads: DataFrame, web: DataFrame) -> DataFrame:
         claims = ads.selectExpr(*AD_DAY, "true AS is_ad", "platform_reported_conversions")
-        sales = web.where("purchases != 0").selectExpr(*SOURCE_DAY, "false AS is_ad", "campaign", "purchases")
+        sales = web.where("purchases != 0").selectExpr(
+            *SOURCE_DAY, "false AS is_ad", "campaign", "purchases"
+        )
         return stack([claims, sales])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         entries = batch.groupBy(*AD_DAY, "is_ad", "campaign").agg(
             *sums("platform_reported_conversions", "purchases")
         )
-        self._ledger.replace_partitions(entries.withColumn("batch", F.lit(batch_id)))
-        ledger = self._ledger.read()
-        arrived = ledger.where(F.col("batch") == batch_id)
-        touched = restrict_to_keys(ledger.where(self._ledger.touched_by(arrived)), arrived, SOURCE_DAY)
+        self._ledger.record(entries, batch_id)
+        arrived = self._ledger.of_batch(batch_id)
+        touched = restrict_to_keys(self._ledger.on_days_of(arrived), arrived, SOURCE_DAY)
         counts = matched_counts(touched.where("is_ad"), touched.where("NOT is_ad"))
         self._mart.upsert(reconcile(counts, self._deployments))
 

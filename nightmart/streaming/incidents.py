@@ -1,12 +1,12 @@
 """Opening, updating and resolving incidents as run reports arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from nightmart.alerts.incidents import INCIDENTS, RUN_VERDICTS, derive_incidents, run_verdicts
 from nightmart.marts.calendar import CLIENT
 from nightmart.operators.joins import restrict_to_keys
 from nightmart.operators.ordering import has_hot_group
+from nightmart.sources.ledger import Ledger
 from nightmart.sources.warehouse import Warehouse
 from nightmart.streaming.job import StreamJob
 
@@ -24,18 +24,16 @@ class IncidentStream(StreamJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self._incidents = warehouse.table("live/incidents", INCIDENTS)
-        self._ledger = warehouse.table(
-            "live/run_verdicts", f"{RUN_VERDICTS}, batch BIGINT", batch=F.col("batch")
-        )
+        self._verdicts = Ledger(warehouse, "live/run_verdicts", RUN_VERDICTS)
 
     def prepare(self, runs: DataFrame) -> DataFrame:
         return run_verdicts(runs)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._ledger.replace_partitions(batch.withColumn("batch", F.lit(batch_id)))
-        ledger = self._ledger.read()
-        history = restrict_to_keys(ledger, ledger.where(F.col("batch") == batch_id), CLIENT)
-        self._incidents.upsert(derive_incidents(history, has_hot_group(ledger, CLIENT)), CLIENT)
+        self._verdicts.record(batch, batch_id)
+        verdicts = self._verdicts.read()
+        history = restrict_to_keys(verdicts, self._verdicts.of_batch(batch_id), CLIENT)
+        self._incidents.upsert(derive_incidents(history, has_hot_group(verdicts, CLIENT)), CLIENT)
 
     def result(self) -> DataFrame:
         return self._incidents.read()

@@ -37,7 +37,9 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the stored tables say now."""
 
-    def start(self, inbox: str, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
+    def start(
+        self, inbox: str, every: str | None = None, max_files: int | None = None
+    ) -> StreamingQuery:
         """Resume from the checkpoint: poll `every` so often, or else take what is there and end."""
         streams = []
         for feed in self.feeds:

@@ -95,10 +95,9 @@ def multi_touch_attribution(flat_events: DataFrame, lookback_days: int = 28) ->
         linear_purchases=running_sum(F.col("purchase_share")),
         linear_revenue=running_sum(F.col("revenue_share")),
     )
-    credited = (
-        shares.where("channel IS NOT NULL AND linear_purchases > 0")
-        .groupBy("client_id", "channel")
-        .agg(*totals("linear_purchases", "linear_revenue", "first_touch_revenue", "last_touch_revenue"))
+    touches = shares.where("channel IS NOT NULL AND linear_purchases > 0")
+    credited = touches.groupBy("client_id", "channel").agg(
+        *totals("linear_purchases", "linear_revenue", "first_touch_revenue", "last_touch_revenue")
     )
     return conform(credited, TOUCH_CREDIT)
 

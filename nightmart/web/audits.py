@@ -29,7 +29,11 @@ def duplicate_purchases(flat_events: DataFrame) -> DataFrame:
     days = (
         flat_events.where("event_name = 'purchase'")
         .groupBy(*SOURCE_DAY, "transaction_id")
-        .agg(F.count("*").alias("purchases"), *totals("revenue"), F.expr(f"min({nulls_last}) AS first"))
+        .agg(
+            F.count("*").alias("purchases"),
+            *totals("revenue"),
+            F.expr(f"min({nulls_last}) AS first"),
+        )
         .withColumn("has_original", F.row_number().over(transaction.orderBy("first")) == 1)
     )
     identified = F.col("transaction_id").isNotNull()
@@ -85,7 +89,9 @@ def parameter_coverage(flat_events: DataFrame) -> DataFrame:
 def lost_session_ids(events: DataFrame) -> DataFrame:
     """Per client, the events whose session id came as text, and the sessions that they name."""
     typed = event_param("ga_session_id", "int_value")
-    from_text = F.when(typed.isNull(), event_param("ga_session_id", "string_value").try_cast("long"))
+    from_text = F.when(
+        typed.isNull(), event_param("ga_session_id", "string_value").try_cast("long")
+    )
     session_key = F.concat("user_pseudo_id", F.lit("-"), from_text.cast("string"))
     by_session = events.groupBy("client_id", session_key.alias("session_key")).agg(
         F.count_if(typed.isNull()).alias("without_id"), F.count(from_text).alias("sent_as_text")

@@ -11,11 +11,13 @@ Spark reduces the events to transition counts. Only `escape` takes linear algebr
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightmart.functions.measures import sums
 from nightmart.marts.calendar import CLIENT
-from nightmart.operators.combine import stack
+from nightmart.operators.combine import align_on_spine, stack
 from nightmart.operators.joins import join_on, with_group_totals
 from nightmart.operators.ordering import has_hot_group, next_row, previous_row, scan
 from nightmart.session import ship_with_tasks
@@ -25,8 +27,8 @@ from nightmart.web.events import VISITOR
 
 ship_with_tasks(__name__)
 
-# A client with up to this many channels is solved in one task, with a matrix of at most 2 MB.
-DENSE_CHANNELS = 500
+# A client with up to this many channels is solved in one task, with matrices of at most 32 MB.
+DENSE_CHANNELS = 2_000
 # Larger chains are walked on Spark until less than this much probability is still under way.
 WALK_TOLERANCE = 1e-13
 
@@ -75,7 +77,9 @@ def transitions(timeline: DataFrame) -> DataFrame:
     A journey is a visitor's touches up to their first purchase. Of the `moves`, `starts` began a
     journey and `wins` ended one with a purchase.
     """
-    bought = timeline.where("channel IS NULL").groupBy(*VISITOR).agg(F.min("moment").alias("bought"))
+    bought = timeline.where("channel IS NULL").groupBy(*VISITOR).agg(
+        F.min("moment").alias("bought")
+    )
     touches = timeline.where("channel IS NOT NULL").select(*VISITOR, "moment", "channel")
     journeys = scan(
         join_on(touches, bought, VISITOR).where("bought IS NULL OR moment <= bought"),
@@ -94,49 +98,39 @@ def transitions(timeline: DataFrame) -> DataFrame:
 
 def _solve_escapes(chain: pa.Table) -> pa.Table:
     """One client's `escape`: a channel's chance of winning over its expected visits to itself."""
-    channels = sorted(set(chain["channel"].to_pylist()))
-    index = {channel: place for place, channel in enumerate(channels)}
-    onward = np.zeros((len(channels), len(channels)))
-    win = np.zeros(len(channels))
-    for step in chain.to_pylist():
-        if step["next_channel"] is None:
-            win[index[step["channel"]]] = step["win"]
-        else:
-            onward[index[step["channel"]], index[step["next_channel"]]] = step["chance"]
+    channels = chain["channel"].unique().sort()
+    size = len(channels)
+    origins = pc.index_in(chain["channel"], channels).to_numpy()
+    targets = pc.index_in(chain["next_channel"], channels).fill_null(size).to_numpy()
+    chances = np.zeros((size, size + 1))
+    chances[origins, targets] = chain["chance"].to_numpy()
+    onward = chances[:, :size]
+    win = np.bincount(origins, chain["win"].to_numpy())
+
     # Channels that cannot lead to a win get an exact 0, not the inverse's rounding noise.
     can_win = newly = win > 0
     while newly.any():
         newly = onward[:, newly].any(axis=1) & ~can_win
         can_win = can_win | newly
-    visits = np.linalg.inv(np.eye(len(channels)) - onward)
-    return pa.table(
-        {
-            "client_id": chain["client_id"].slice(0, len(channels)),
-            "channel": channels,
-            "escape": np.where(can_win, visits @ win / np.diag(visits), 0.0),
-        }
-    )
+    visits = np.linalg.inv(np.eye(size) - onward)
+    escape = np.where(can_win, visits @ win / np.diag(visits), 0.0)
+    return pa.table({"client_id": chain["client_id"][:size], "channel": channels, "escape": escape})
 
 
 def _walk_escapes(steps: DataFrame) -> DataFrame:
     """`escape` by following each channel's probability until it has won, lost or come back."""
     steps = materialize(steps)
+    walk = ["client_id", "origin"]
     walks = steps.selectExpr(
         "client_id", "channel AS origin", "next_channel AS channel", "chance AS mass", "win AS won"
     )
     while True:
-        ended = walks.where("channel IS NULL")
-        under_way = walks.where("channel != origin")
-        left = under_way.groupBy("client_id", "origin").agg(F.sum("mass").alias("mass"))
-        if left.where(F.col("mass") > WALK_TOLERANCE).isEmpty():
+        ended, under_way = walks.where("channel IS NULL"), walks.where("channel != origin")
+        if under_way.groupBy(walk).agg(*sums("mass")).where(f"mass > {WALK_TOLERANCE}").isEmpty():
             break
         moved = join_on(under_way, steps, _CHANNEL, "inner").selectExpr(
-            "client_id", "origin", "next_channel AS channel", "mass * chance AS mass", "mass * win AS won"
-        )
-        walks = materialize(
-            stack([ended, moved])
-            .groupBy("client_id", "origin", "channel")
-            .agg(F.sum("mass").alias("mass"), F.sum("won").alias("won"))
+            *walk, "next_channel AS channel", "mass * chance AS mass", "mass * win AS won"
         )
-    outcomes = stack([ended.selectExpr("client_id", "origin AS channel", "won"), steps.select(_CHANNEL)])
-    return outcomes.groupBy(*_CHANNEL).agg(F.expr("coalesce(sum(won), 0) AS `escape`"))
+        walks = materialize(align_on_spine([ended, moved], [*walk, "channel"]))
+    escaped = ended.selectExpr("client_id", "origin AS channel", "won AS `escape`")
+    return align_on_spine([escaped, steps.selectExpr(*_CHANNEL, "0D AS `escape`")], _CHANNEL)

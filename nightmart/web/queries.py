@@ -94,7 +94,9 @@ def approx_web_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct visitors over each trailing 28 days, estimated from stored daily sketches."""
     daily_sketches = sketches.daily_visitor_sketches(_flat_events(spark, data_dir))
-    return sketches.rolling_reach(Warehouse.scratch(spark).store("web/visitor_sketches", daily_sketches))
+    return sketches.rolling_reach(
+        Warehouse.scratch(spark).store("web/visitor_sketches", daily_sketches)
+    )
 
 
 def order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ def session_table(flat_events: DataFrame) -> DataFrame:
         FILTER (WHERE event_timestamp IS NOT NULL AND page IS NOT NULL)"""
     sessions = (
         flat_events.where(IN_SESSION)
-        .withColumn("page", F.expr("substring_index(substring_index(page_location, '?', 1), '#', 1)"))
+        .withColumn("page", F.substring_index(F.substring_index("page_location", "?", 1), "#", 1))
         .groupBy(*SESSION)
         .agg(
             F.expr("min(event_timestamp) AS started_at"),
@@ -46,8 +46,30 @@ def checkout_funnel(flat_events: DataFrame) -> DataFrame:
     the cart if one follows that view, and the purchase if the first such cart is no later than
     the last checkout before that purchase.
     """
+    moments = materialize(_funnel_moments(flat_events))
+    sessions = moments.groupBy(*SESSION).agg(F.count("viewed").alias("view_item"))
+    reached = align_on_spine(
+        [sessions.selectExpr("client_id", "1 AS session", "view_item"), _later_steps(moments)],
+        ["client_id"],
+    )
+    counts = ", ".join(f"coalesce({step}, 0)" for step in CHECKOUT_STEPS)
+    return (
+        reached.selectExpr("client_id", f"array({counts}) AS counts")
+        .selectExpr("*", "posexplode(counts) AS (step, sessions)")
+        .selectExpr(
+            "client_id",
+            "step",
+            f"array{CHECKOUT_STEPS}[step] AS step_name",
+            "sessions",
+            "try_divide(sessions, get(counts, step - 1)) AS step_rate",
+        )
+    )
+
+
+def _funnel_moments(flat_events: DataFrame) -> DataFrame:
+    """Each session's distinct carts and checkouts, and one row without a step for its bracket."""
     inner = "event_name IN ('add_to_cart', 'begin_checkout')"
-    moments = materialize(
+    return (
         flat_events.where(f"{IN_SESSION} AND event_timestamp IS NOT NULL")
         .groupBy(
             *SESSION,
@@ -59,41 +81,26 @@ def checkout_funnel(flat_events: DataFrame) -> DataFrame:
             F.expr("max(event_timestamp) FILTER (WHERE event_name = 'purchase') AS bought"),
         )
     )
-    brackets = moments.groupBy(*SESSION).agg(
-        F.min("viewed").alias("viewed"), F.max("bought").alias("bought")
-    )
-    inner_steps = moments.where("step IS NOT NULL").select(*SESSION, "step", "moment")
-    progress = (
-        join_on(inner_steps, moments.where("viewed IS NOT NULL").drop("step", "moment"), SESSION, "inner")
+
+
+def _later_steps(moments: DataFrame) -> DataFrame:
+    """For the sessions that went on after a view, 1 for each further step that they reached."""
+    brackets = moments.where("viewed IS NOT NULL").select(*SESSION, "viewed", "bought")
+    steps = moments.where("step IS NOT NULL").select(*SESSION, "step", "moment")
+    is_checkout = "step = 'begin_checkout'"
+    return (
+        join_on(steps, brackets, SESSION, "inner")
         .where("moment >= viewed")
         .groupBy(*SESSION)
         .agg(
-            F.expr("min(moment) FILTER (WHERE step = 'add_to_cart') AS cart"),
-            F.expr("max(moment) FILTER (WHERE step = 'begin_checkout') AS checkout"),
-            F.expr("max(moment) FILTER (WHERE step = 'begin_checkout' AND moment <= bought) AS paid"),
+            F.expr(f"min(moment) FILTER (WHERE NOT {is_checkout}) AS cart"),
+            F.expr(f"max(moment) FILTER (WHERE {is_checkout}) AS checkout"),
+            F.expr(f"max(moment) FILTER (WHERE {is_checkout} AND moment <= bought) AS paid"),
         )
-    )
-    reached = align_on_spine(
-        [
-            brackets.selectExpr("client_id", "1 AS session", "int(viewed IS NOT NULL) AS view_item"),
-            progress.selectExpr(
-                "client_id",
-                "int(cart IS NOT NULL) AS add_to_cart",
-                "int(checkout >= cart) AS begin_checkout",
-                "int(paid >= cart) AS purchase",
-            ),
-        ],
-        ["client_id"],
-    )
-    counts = ", ".join(f"coalesce({step}, 0)" for step in CHECKOUT_STEPS)
-    return (
-        reached.selectExpr("client_id", f"array({counts}) AS counts")
-        .selectExpr("*", "posexplode(counts) AS (step, sessions)")
         .selectExpr(
             "client_id",
-            "step",
-            f"array{CHECKOUT_STEPS}[step] AS step_name",
-            "sessions",
-            "try_divide(sessions, get(counts, step - 1)) AS step_rate",
+            "int(cart IS NOT NULL) AS add_to_cart",
+            "int(checkout >= cart) AS begin_checkout",
+            "int(paid >= cart) AS purchase",
         )
     )

@@ -35,13 +35,17 @@ def daily_visitor_sketches(flat_events: DataFrame) -> DataFrame:
     return (
         flat_events.where("source_date IS NOT NULL AND user_pseudo_id IS NOT NULL")
         .groupBy(SOURCE_DAY)
-        .agg(F.count("*").alias("events"), F.hll_sketch_agg(_visitor(), SKETCH_BITS).alias("visitors"))
+        .agg(
+            F.count("*").alias("events"),
+            F.hll_sketch_agg(_visitor(), SKETCH_BITS).alias("visitors"),
+        )
     )
 
 
 def rolling_reach(sketches: DataFrame, days: int = 28) -> DataFrame:
     """Distinct visitors over the trailing calendar days, from `daily_visitor_sketches` alone."""
-    window = Window.partitionBy(CLIENT).orderBy(F.unix_date("source_date")).rangeBetween(1 - days, 0)
+    in_order = Window.partitionBy(CLIENT).orderBy(F.unix_date("source_date"))
+    window = in_order.rangeBetween(1 - days, 0)
     return sketches.select(
         "client_id",
         F.col("source_date").alias("window_end"),

@@ -1,6 +1,7 @@
 -- uses: flat_events
 WITH parsed AS (
-    SELECT *, if(regexp_full_match(event_date, '\d{4}-\d\d-\d\d'), try_cast(event_date AS DATE), NULL)
+    SELECT *, if(regexp_full_match(event_date, '\d{4}-\d\d-\d\d'), try_cast(event_date AS DATE),
+        NULL)
         AS iso_day
     FROM flat_events
 )

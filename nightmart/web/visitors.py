@@ -29,7 +29,13 @@ def acquisition_cohorts(flat_events: DataFrame) -> DataFrame:
         .groupBy(*VISITOR, week_of("source_date").alias("week"))
         .agg(F.expr(first_visit).alias("won"), *sums("revenue"))
         .withColumn("won", F.min("won").over(Window.partitionBy(*VISITOR)))
-        .select("client_id", week_of("won.source_date").alias("cohort_week"), "won.medium", "week", "revenue")
+        .select(
+            "client_id",
+            week_of("won.source_date").alias("cohort_week"),
+            "won.medium",
+            "week",
+            "revenue",
+        )
     )
     keys = ["client_id", "cohort_week", "medium"]
     so_far = Window.partitionBy(*keys).orderBy("week_number")
@@ -72,7 +78,9 @@ def stitch_identities(flat_events: DataFrame) -> DataFrame:
         flat_events.where("user_pseudo_id IS NOT NULL").select(*VISITOR, "login").distinct()
     )
     person = ["client_id", "component"]
-    signed_in = linked_groups(pairs.where("login IS NOT NULL"), "client_id", ["user_pseudo_id"], "login")
+    signed_in = linked_groups(
+        pairs.where("login IS NOT NULL"), "client_id", ["user_pseudo_id"], "login"
+    )
     persons = signed_in.groupBy(*person).agg(
         F.expr("min(user_pseudo_id) AS person_key"),
         F.expr("count(DISTINCT user_pseudo_id) AS person_visitors"),

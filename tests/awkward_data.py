@@ -115,7 +115,17 @@ def _web_row(random: Random) -> dict:
 
 
 def _ad_row(random: Random) -> dict:
-    names = ['a | "b", c', " padded ", "two\r\nlines\n", "lone\rreturn", "back\\", "#1", '""', "", None]
+    names = [
+        'a | "b", c',
+        " padded ",
+        "two\r\nlines\n",
+        "lone\rreturn",
+        "back\\",
+        "#1",
+        '""',
+        "",
+        None,
+    ]
     return _daily_keys(random, ADS) | {
         "platform": random.choice(["Seek", "Seek", "Chat", None]),
         "campaign_name": random.choice(names),
@@ -142,7 +152,9 @@ def _booking_row(random: Random) -> dict:
 
 def _events(random: Random) -> list[dict]:
     events = [_event(random) for _ in range(2500)]
-    sent_again = [row | {"exported_at": row["exported_at"] + timedelta(days=9)} for row in events[::7]]
+    sent_again = [
+        row | {"exported_at": row["exported_at"] + timedelta(days=9)} for row in events[::7]
+    ]
     reordered = [row | {"event_params": (row["event_params"] or [])[::-1]} for row in events[::50]]
     return _with_repeats(events) + sent_again + reordered
 

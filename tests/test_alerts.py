@@ -12,14 +12,25 @@ from nightmart.alerts.incidents import incidents_of
 from nightmart.sources.warehouse import Table
 from tests.support import Stop, frame, rows_of, stop_after
 
-WARNING = {"check": "spend_anomaly", "severity": "warn", "value": 2, "threshold": 0, "passed": False}
+WARNING = {
+    "check": "spend_anomaly",
+    "severity": "warn",
+    "value": 2,
+    "threshold": 0,
+    "passed": False,
+}
 TITLE = "Pipeline alert — c"
 
 
 def run(day: int, *checks: object, **columns) -> dict:
     finished = datetime(2021, 1, day, 23, tzinfo=timezone.utc)
     report = json.dumps({"checks": checks}, indent=2)
-    return {"run_id": day, "finished_at": finished, "outcome": "success", "report": report} | columns
+    return {
+        "run_id": day,
+        "finished_at": finished,
+        "outcome": "success",
+        "report": report,
+    } | columns
 
 
 def test_decisions(spark):

@@ -1,4 +1,4 @@
-"""The ways around hot keys give the same rows, and plans read and shuffle no more than they must."""
+"""The ways around hot keys give the same rows, and plans read no more than they must."""
 
 import re
 from datetime import date

@@ -19,7 +19,9 @@ START, WON, LOST = range(3)
 def chance_of_winning(journeys: list[list], removed: str | None = None) -> float:
     moves = Counter(move for journey in journeys for move in pairwise([START, *journey]))
     states = list({state for state, _ in moves if state != removed})
-    leaving = {state: sum(n for (origin, _), n in moves.items() if origin == state) for state in states}
+    leaving = {
+        state: sum(n for (origin, _), n in moves.items() if origin == state) for state in states
+    }
     onward = np.array([[moves[a, b] / leaving[a] for b in states] for a in states])
     wins = np.array([moves[state, WON] / leaving[state] for state in states])
     return np.linalg.solve(np.eye(len(states)) - onward, wins)[states.index(START)]
@@ -56,7 +58,11 @@ def test_removal_effects(spark, folders, tables, max_group_rows):
 
 @pytest.mark.parametrize("dense_channels", [500, 0], ids=["solved in a task", "solved on Spark"])
 def test_loops_and_dead_ends(spark, dense_channels):
-    journeys = [["ad", "ad", "mail", WON], ["mail", "ad", WON], ["ad", "dead end", "dead end", LOST]]
+    journeys = [
+        ["ad", "ad", "mail", WON],
+        ["mail", "ad", WON],
+        ["ad", "dead end", "dead end", LOST],
+    ]
     journeys += [["blog", "mail", LOST], *[["mail", LOST], ["ad", WON], ["dead end", LOST]] * 60]
     first = datetime(2021, 1, 1, tzinfo=timezone.utc)
     events = [

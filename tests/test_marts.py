@@ -32,7 +32,12 @@ AD = {
     "spend": 300.0,
     "platform_reported_conversions": 23,
 }
-DIARY = {"appointments_booked": 7, "appointments_completed": 6, "no_shows": 1, "booking_revenue": 500.0}
+DIARY = {
+    "appointments_booked": 7,
+    "appointments_completed": 6,
+    "no_shows": 1,
+    "booking_revenue": 500.0,
+}
 
 
 def marts_of(spark, web=(), ads=(), bookings=(), listed=CATEGORIES, **deployment) -> DerivedMarts:
@@ -77,7 +82,9 @@ def test_a_campaign_on_two_platforms_counts_once_in_the_totals(spark):
     marts = marts_of(spark, [VISITS], [AD, AD | {"platform": "social"}], listed=(WEB, ADS))
 
     assert rows_of(marts[RECONCILIATION], "ga4_purchases") == [(20,), (20,)]
-    assert rows_of(marts[SCORECARD], "spend", "ga4_sessions", "cost_per_booking") == [(600, 80, None)]
+    assert rows_of(
+        marts[SCORECARD], "spend", "ga4_sessions", "cost_per_booking"
+    ) == [(600, 80, None)]
     assert rows_of(marts[FUNNEL]) == []
 
 
@@ -122,7 +129,7 @@ def test_a_session_needs_a_visitor_and_an_id(spark):
     events = frame(
         spark,
         "web_events",
-        *({"user_pseudo_id": visitor, "event_params": session} for visitor in ("a", "a", "b", None)),
+        *({"user_pseudo_id": name, "event_params": session} for name in ("a", "a", "b", None)),
         {"user_pseudo_id": "without a session"},
         event_date="20210310",
     )

@@ -1,7 +1,7 @@
 """Models beat their baselines on held-out data, find planted effects, and never see the answer."""
 
 import math
-from datetime import date, timedelta
+from datetime import timedelta
 from pathlib import Path
 
 import numpy as np
@@ -32,8 +32,8 @@ def altered(folder: Path, target: Path, table: str, statement: str) -> str:
 
 
 def area_under_curve(scores: pd.Series, purchased: pd.Series) -> float:
-    buyers = purchased.sum()
-    return (scores.rank()[purchased].sum() - buyers * (buyers + 1) / 2) / buyers / (~purchased).sum()
+    buyers, others = purchased.sum(), (~purchased).sum()
+    return (scores.rank()[purchased].sum() - buyers * (buyers + 1) / 2) / (buyers * others)
 
 
 def test_forecast_beats_repeating_last_week_without_seeing_the_future(spark, folders, tmp_path):
@@ -112,7 +112,8 @@ def test_limits_use_earlier_days_only(spark, folders, tmp_path):
     fixed = found.drop("learned_limit", "is_anomaly")
     assert_matches_sql(fixed, "rule_spend_limits", folders["sample"])
 
-    surge = "SELECT * REPLACE (if(source_date >= '2021-01-10', 9, 1) * spend AS spend) FROM ad_platform"
+    surge = """SELECT * REPLACE (if(source_date >= '2021-01-10', 9, 1) * spend AS spend)
+        FROM ad_platform"""
     blind = queries.learned_spend_limits(spark, altered(folders["sample"], tmp_path, ADS, surge))
     early, columns = "source_date <= '2021-01-10'", ["client_id", "source_date", "learned_limit"]
     assert rows_of(blind.where(early), *columns) == rows_of(found.where(early), *columns)
@@ -151,7 +152,9 @@ def test_media_mix_finds_a_planted_effect(spark):
         for platform, amounts in spend.items()
         for day, amount in zip(DAYS, amounts)
     ]
-    bookings = [{"source_date": day, "booking_revenue": amount} for day, amount in zip(DAYS, revenue)]
+    bookings = [
+        {"source_date": day, "booking_revenue": amount} for day, amount in zip(DAYS, revenue)
+    ]
 
     fitted = media_mix(
         frame(spark, ADS, *ads), frame(spark, WEB), frame(spark, BOOKINGS, *bookings), DEFAULT_RUN

@@ -101,6 +101,14 @@ def test_a_failure_report_keeps_what_was_extracted(spark, healthy, warehouse):
     assert [source["rows_loaded"] for source in report["metadata"]["extractions"]] == [1, 0, 1]
 
 
+def test_unreadable_settings_still_leave_a_failed_report(spark, tmp_path, warehouse):
+    outcome = NightlyJob(Inputs(spark, str(tmp_path / "absent")), warehouse, DEFAULT_RUN).execute()
+    report = report_of(warehouse, "2021-02-01")
+
+    assert outcome.error is not None
+    assert (report["client_id"], report["pipeline_status"]) == (None, "failed")
+
+
 def test_an_unknown_step_is_refused(spark, healthy, warehouse):
     with pytest.raises(ValueError, match="unknown step"):
         NightlyJob(Inputs(spark, str(healthy)), warehouse, DEFAULT_RUN).execute("publish")

@@ -28,7 +28,12 @@ def test_null_keys_meet_in_every_kind_of_join(spark):
     left = table(spark, key=["a", None, "", "b"], n=[1, 2, 3, 4])
     right = table(spark, key=["a", None], m=[10, 20])
 
-    assert rows_of(join_on(left, right, ["key"]), "n", "m") == [(1, 10), (2, 20), (3, None), (4, None)]
+    assert rows_of(join_on(left, right, ["key"]), "n", "m") == [
+        (1, 10),
+        (2, 20),
+        (3, None),
+        (4, None),
+    ]
     assert rows_of(restrict_to_keys(left, right, ["key"]), "n") == [(1,), (2,)]
     assert rows_of(without_keys(left, right, ["key"]), "n") == [(3,), (4,)]
 

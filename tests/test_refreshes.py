@@ -18,14 +18,20 @@ from tests.support import Stop, assert_matches_sql, assert_same_rows, frame, row
 
 
 def test_a_pull_loads_wholly_or_not_at_all(spark, warehouse):
-    payloads = [("sound", '{"clicks": 1}'), ("torn", '{"clicks": 2}'), ("torn", '{"clicks": "n/a"}')]
+    payloads = [
+        ("sound", '{"clicks": 1}'),
+        ("torn", '{"clicks": 2}'),
+        ("torn", '{"clicks": "n/a"}'),
+    ]
     records = frame(
         spark,
         "feed_records",
         *({"table_name": table, "payload": payload} for table, payload in payloads),
         source_category=ADS,
     )
-    current = frame(spark, ADS, *({"table_name": t} for t in ("sound", "torn", "unpulled")), clicks=0)
+    current = frame(
+        spark, ADS, *({"table_name": t} for t in ("sound", "torn", "unpulled")), clicks=0
+    )
 
     for _ in range(2):
         landed = load_feed(records, current, ADS, warehouse)

@@ -33,7 +33,13 @@ def test_upsert_rewrites_only_the_partitions_it_touches(spark, counters):
     untouched = set(Path(counters.path, "part=2").iterdir())
     counters.upsert(spark.sql("VALUES ('a', 5), (NULL, 6), ('new', 7) AS rows(key, n)"), ["key"])
 
-    assert rows_of(counters.read(), "key", "n") == [(None, 6), ("a", 5), ("b", 1), ("cc", 1), ("new", 7)]
+    assert rows_of(counters.read(), "key", "n") == [
+        (None, 6),
+        ("a", 5),
+        ("b", 1),
+        ("cc", 1),
+        ("new", 7),
+    ]
     assert set(Path(counters.path, "part=2").iterdir()) == untouched
 
 

@@ -32,7 +32,9 @@ def test_no_near_match_is_missed_at_any_length(spark, monkeypatch, max_distance)
     def mistype(text: str) -> str:
         for _ in range(random.randrange(5)):
             place = random.randrange(len(text) + 1)
-            text = text[:place] + random.choice(["", "a", "😀"]) + text[place + random.randrange(2) :]
+            text = text[:place] + random.choice(["", "a", "😀"]) + text[
+                place + random.randrange(2) :
+            ]
         return text
 
     targets = {"".join(random.choices("abé😀", k=length)) for length in [*range(36), 63, 64, 65] * 2}
@@ -59,7 +61,7 @@ def test_suggestions(spark, folders, tables):
     web = "SELECT client_id, campaign, sessions FROM web_analytics WHERE campaign IS NOT NULL"
     for client, campaign, count in rows_of(run_sql(web, folder)):
         sessions[client, campaign.lower()] += count or 0
-    ads = "SELECT client_id, matched_ga4_campaign AS typed, spend FROM ad_platform WHERE typed <> ''"
+    ads = "SELECT client_id, matched_ga4_campaign AS key, spend FROM ad_platform WHERE key <> ''"
     for client, key, amount in rows_of(run_sql(ads, folder)):
         spend[client, key.lower()] += Decimal(repr(amount or 0))
 
