@@ -37,8 +37,9 @@ def campaign_scorecard(ads: DataFrame, web: DataFrame, calendar: DataFrame) -> D
         .groupBy(*AD_CAMPAIGN, "source_date", match_key("matched_ga4_campaign"))
         .agg(*sums("clicks", spend=money("spend"), conversions="platform_reported_conversions"))
     )
+    outcomes = web_campaign_totals(observed_in_window(web, calendar))
     summed = (
-        days.join(web_campaign_totals(observed_in_window(web, calendar)), KEY_DAY, "left")
+        join_on(days, outcomes, KEY_DAY, nulls_match=False)
         .groupBy(*AD_CAMPAIGN)
         .agg(
             *totals(

@@ -27,12 +27,16 @@ def rounded_ratio(numerator: str, divisor: str, places: int) -> Column:
     """Divide two decimal or integer expressions and round halves away from zero, exactly.
 
     Null if either side is null or the divisor is 0. Decimal division would round once before we
-    do, so the quotient is instead cut off one digit past `places`, which decides the half.
+    do, so the quotient is instead cut off one digit past `places`, which decides the half. One
+    too large for that has no places left in a double anyway.
     """
     scale = 10 ** (places + 1)
+    roughly = f"try_divide(double({numerator}), double({divisor}))"
     return F.expr(
-        f"""round(CAST({numerator} AS DECIMAL(38, 6)) * {scale}
-                  div nullif(CAST({divisor} AS DECIMAL(38, 6)), 0), -1) / {scale}"""
+        f"""if(abs({roughly}) < 1e18 / {scale},
+               round(CAST({numerator} AS DECIMAL(38, 6)) * {scale}
+                     div nullif(CAST({divisor} AS DECIMAL(38, 6)), 0), -1) / {scale},
+               {roughly})"""
     )
 
 

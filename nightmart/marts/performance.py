@@ -12,6 +12,7 @@ from nightmart.functions.measures import sums
 from nightmart.functions.money import money
 from nightmart.marts.calendar import shift_dates
 from nightmart.operators.combine import ratio_metrics, zero_fill
+from nightmart.operators.joins import join_on
 from nightmart.sources.schemas import conform
 
 AD_DAY = ["client_id", "source_date", "platform", "campaign_name", "matched_ga4_campaign"]
@@ -59,7 +60,7 @@ def by_match_key(web: DataFrame) -> GroupedData:
 def match_campaigns(ad_totals: DataFrame, web_totals: DataFrame) -> DataFrame:
     """Ad totals with the web totals of their day and key, which are null for an unmatched ad."""
     keyed = ad_totals.select("*", match_key("matched_ga4_campaign"))
-    return keyed.join(web_totals, KEY_DAY, "left")
+    return join_on(keyed, web_totals, KEY_DAY, nulls_match=False)
 
 
 def daily_performance(ads: DataFrame, web: DataFrame, shifts: DataFrame | None = None) -> DataFrame:

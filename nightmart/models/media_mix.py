@@ -9,8 +9,6 @@ parallel. Small platforms are pooled, so a task holds a bounded number of calend
 The data is observational: read the result together with its held-out error.
 """
 
-from itertools import product
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -38,14 +36,23 @@ CARRY_OVERS = (0.0, 0.3, 0.6)
 SATURATIONS = (0.5, 1.5, 5.0)
 RIDGE = 0.05
 
-MEDIA_MIX = """client_id STRING, platform STRING, days BIGINT, spend DOUBLE, carry_over DOUBLE,
-    half_saturation DOUBLE, max_daily_revenue DOUBLE, attributed_revenue DOUBLE,
-    marginal_return DOUBLE, booking_revenue DOUBLE, held_out_error DOUBLE, baseline_error DOUBLE"""
+_ESTIMATES = (
+    "carry_over",
+    "half_saturation",
+    "max_daily_revenue",
+    "attributed_revenue",
+    "marginal_return",
+    "held_out_error",
+    "baseline_error",
+)
+MEDIA_MIX = f"""client_id STRING, platform STRING, days BIGINT, spend DOUBLE,
+    booking_revenue DOUBLE, {", ".join(name + " DOUBLE" for name in _ESTIMATES)}"""
 
 
 def media_mix(ads: DataFrame, web: DataFrame, bookings: DataFrame, run: Run) -> DataFrame:
-    """One row per client and platform, for clients with at least `MIN_DAYS` days of bookings.
+    """One row per client and platform, over the `days` on which the client reports revenue.
 
+    With fewer than `MIN_DAYS` of them, all estimates are null.
     `marginal_return` is the revenue of one more dollar. `held_out_error` is the mean absolute
     error on the client's last days when fitted without them; `baseline_error` is the same
     without any media effect.
@@ -87,51 +94,54 @@ def _panel(ads: DataFrame, web: DataFrame, bookings: DataFrame, run: Run) -> Dat
 
 
 def _fit_client(panel: pd.DataFrame) -> pd.DataFrame:
+    """One client's rows of the result."""
     outcomes = panel[panel.revenue.notna()].sort_values("day")
-    media = panel[panel.platform.notna()]
-    if len(outcomes) < MIN_DAYS or media.empty:
-        return pd.DataFrame()
-    calendar = range(panel.day.min(), outcomes.day.max() + 1)
-    spend = media.pivot(index="day", columns="platform", values="spend").reindex(calendar)
-    spend = spend.fillna(0.0).clip(lower=0.0)
+    spend = (
+        panel[panel.platform.notna()]
+        .pivot(index="day", columns="platform", values="spend")
+        .reindex(range(panel.day.min(), panel.day.max() + 1))
+        .fillna(0.0)
+    )
+    observed = {
+        "client_id": panel.client_id.iloc[0],
+        "platform": spend.columns,
+        "days": len(outcomes),
+        "spend": spend.loc[outcomes.day].sum().to_numpy(),
+        "booking_revenue": outcomes.revenue.sum(),
+    }
+    if len(outcomes) < MIN_DAYS or spend.empty:
+        return pd.DataFrame(observed | dict.fromkeys(_ESTIMATES, np.nan))
+    return pd.DataFrame(observed | _estimate(spend.clip(lower=0.0), outcomes))
+
+
+def _estimate(spend: pd.DataFrame, outcomes: pd.DataFrame) -> dict:
+    """Choose the shape of the response on the earlier days, test it on the rest, refit on all."""
     days, revenue = outcomes.day.to_numpy(), outcomes.revenue.to_numpy()
     baseline = np.column_stack([np.eye(7)[days % 7], days - days[0], outcomes.sessions.fillna(0.0)])
     mean_spend = np.maximum(spend.loc[days].mean().to_numpy(), 0.01)
-    lingering = {
-        carry: spend.ewm(alpha=1 - carry, adjust=False).mean().loc[days].to_numpy()
-        for carry in CARRY_OVERS
-    }
     known = int(len(days) * (1 - HELD_OUT_SHARE))
 
-    def response(carry: float, saturation: float) -> np.ndarray:
-        return lingering[carry] / (lingering[carry] + saturation * mean_spend)
-
-    misses = {
-        shape: _regress(baseline, response(*shape), revenue, known)[1]
-        for shape in product(CARRY_OVERS, SATURATIONS)
-    }
+    responses, misses = {}, {}
+    for carry in CARRY_OVERS:
+        lingering = spend.ewm(alpha=1 - carry, adjust=False).mean().loc[days].to_numpy()
+        for saturation in SATURATIONS:
+            shape = carry, saturation
+            responses[shape] = lingering / (lingering + saturation * mean_spend)
+            _, misses[shape] = _regress(baseline, responses[shape], revenue, known)
     carry, saturation = min(misses, key=lambda shape: np.square(misses[shape][:known]).sum())
-    chosen = response(carry, saturation)
+
+    chosen = responses[carry, saturation]
     effects, _ = _regress(baseline, chosen, revenue, len(days))
     _, baseline_misses = _regress(baseline, chosen[:, :0], revenue, known)
-    spent = spend.loc[days].sum().to_numpy()
-    slope = (chosen * (1 - chosen)).sum(axis=0) / np.maximum(spent, 0.01)
-    return pd.DataFrame(
-        {
-            "client_id": panel.client_id.iloc[0],
-            "platform": spend.columns,
-            "days": len(days),
-            "spend": spent,
-            "carry_over": carry,
-            "half_saturation": saturation * mean_spend,
-            "max_daily_revenue": effects,
-            "attributed_revenue": effects * chosen.sum(axis=0),
-            "marginal_return": effects * slope,
-            "booking_revenue": revenue.sum(),
-            "held_out_error": np.abs(misses[carry, saturation][known:]).mean(),
-            "baseline_error": np.abs(baseline_misses[known:]).mean(),
-        }
-    )
+    return {
+        "carry_over": carry,
+        "half_saturation": saturation * mean_spend,
+        "max_daily_revenue": effects,
+        "attributed_revenue": effects * chosen.sum(axis=0),
+        "marginal_return": effects * (chosen * (1 - chosen)).mean(axis=0) / mean_spend,
+        "held_out_error": np.abs(misses[carry, saturation][known:]).mean(),
+        "baseline_error": np.abs(baseline_misses[known:]).mean(),
+    }
 
 
 def _regress(

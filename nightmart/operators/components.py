@@ -2,8 +2,8 @@
 
 Each task first collapses the edges it holds, as a combiner would. That settles nearly all
 components. The rest are finished by alternating large-star and small-star passes (Kiveris et al.,
-"Connected Components in MapReduce and Beyond", 2014), whose number grows with the logarithm of
-a component's size. No step gathers a node's neighbours, so a hub is just one more hot key.
+"Connected Components in MapReduce and Beyond", 2014), whose number is polylogarithmic in a
+component's size. No step gathers a node's neighbours, so a hub is just one more hot key.
 """
 
 from collections.abc import Iterator, Sequence

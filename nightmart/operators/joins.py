@@ -1,4 +1,4 @@
-"""Joins in which null keys are equal and hot keys can be split.
+"""Joins in which hot keys can be split and, by default, null keys are equal.
 
 Adaptive execution splits a skewed join only if both sides come straight out of a shuffle and no
 later step relies on the join's partitioning. A plain join next to an aggregate on the same key
@@ -14,11 +14,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join on equally named keys, taking nulls as equal. The left side's keys are kept."""
+def join_on(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    nulls_match: bool = True,
+) -> DataFrame:
+    """Join on equally named keys, of which the left side's are kept."""
     aliases = {key: f"_right_{key}" for key in keys}
-    condition = " AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items())
-    joined = left.join(right.withColumnsRenamed(aliases), F.expr(condition), how)
+    terms = [f"`{key}` <=> `{alias}`" for key, alias in aliases.items()]
+    if not nulls_match:
+        # One null-safe term changes no result, and is enough to keep the join splittable.
+        terms = [f"`{key}` = `{alias}`" for key, alias in aliases.items()] + terms[:1]
+    joined = left.join(right.withColumnsRenamed(aliases), F.expr(" AND ".join(terms)), how)
     return joined.drop(*aliases.values())
 
 

@@ -13,7 +13,7 @@ from nightmart.operators.joins import join_on
 from nightmart.sources.scratch import materialize
 
 # A chunk that many targets share is split into tiles of about this many, each its own join key.
-TILE_TARGETS = 2_000
+TILE_TARGETS = 250
 
 _SIGNATURE = ["scope", "width", "start", "chunk"]
 
@@ -24,7 +24,9 @@ def near_matches(probes: DataFrame, targets: DataFrame, max_distance: int) -> Da
     `probes` is distinct (scope, probe) and `targets` distinct (scope, target), without nulls.
     Targets are read twice.
     """
-    grams = _target_grams(targets, max_distance)
+    # Cutting and pairing turn few bytes into many rows, so neither may be sized by its input.
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grams = _target_grams(targets.repartition(tasks, "scope", "target"), max_distance)
     frequencies = grams.groupBy(*_SIGNATURE).agg(F.count("*").alias("targets"))
     lookups = materialize(
         _rarest_chunks(_probe_chunks(probes, max_distance), frequencies, max_distance).selectExpr(
@@ -39,7 +41,8 @@ def near_matches(probes: DataFrame, targets: DataFrame, max_distance: int) -> Da
         *_SIGNATURE, "probe", "explode(sequence(0, tiles - 1)) AS tile"
     )
     return (
-        tiled_targets.join(tiled_probes, [*_SIGNATURE, "tile"])
+        tiled_targets.repartition(tasks, *_SIGNATURE, "tile")
+        .join(tiled_probes, [*_SIGNATURE, "tile"])
         .selectExpr(
             "scope", "probe", "target", f"levenshtein(probe, target, {max_distance}) AS distance"
         )

@@ -79,9 +79,9 @@ def max_group_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
-def has_hot_group(rows: DataFrame, by: Sequence[str | Column]) -> bool:
-    """Whether any group exceeds `max_group_rows`. Reads the grouping columns only."""
-    sizes = rows.groupBy(*by).agg(F.count("*").alias("_size"))
+def has_hot_group(rows: DataFrame, by: Sequence[str]) -> bool:
+    """Whether any group exceeds `max_group_rows`. Only hashes of the keys are shuffled."""
+    sizes = rows.groupBy(F.xxhash64(*by)).agg(F.count("*").alias("_size"))
     return (sizes.agg(F.max("_size")).first()[0] or 0) > max_group_rows(rows)
 
 

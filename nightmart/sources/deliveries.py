@@ -92,13 +92,14 @@ def write_delivery(rows: DataFrame, delivery: Delivery) -> None:
 
 def deliver_in_all_formats(rows: DataFrame, category: str, folder: str) -> list[Delivery]:
     """Deal a category's tables out over the formats in turn, each with its own column order."""
+    rows = materialize(rows)
     turns = in_total_order(rows.select(TABLE).distinct())
-    dealt = materialize(join_on(rows, turns, TABLE, "inner"))
     columns = struct_type(category_schema(category)).names
     deliveries = [Delivery(f"{folder}/{name}", name, category) for name in FORMATS]
 
     def deliver(turn: int) -> None:
-        share = dealt.where(F.col("position") % len(FORMATS) == turn)
+        tables = turns.where(F.col("position") % len(FORMATS) == turn)
+        share = join_on(rows, tables, TABLE, "left_semi")
         write_delivery(share.select(columns[turn + 1 :] + columns[: turn + 1]), deliveries[turn])
 
     in_parallel(rows.sparkSession, *(partial(deliver, turn) for turn in range(len(FORMATS))))

@@ -59,6 +59,12 @@ class Warehouse:
         path, file_system = self._locate(name)
         file_system.createNewFile(path)
 
+    def hand_over(self, name: str, new_name: str) -> None:
+        """Make a finished folder appear at once under an unused name."""
+        path, file_system = self._locate(name)
+        if self.find(new_name) or not file_system.rename(path, self._locate(new_name)[0]):
+            raise OSError(f"cannot hand {name} over to {new_name}")
+
     def _locate(self, name: str) -> tuple:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
         return path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())

@@ -10,43 +10,49 @@ from nightmart.sources.inputs import Inputs
 from nightmart.streaming.job import StreamJob
 
 # A number that grows in the order in which a feed's rows arrived. The daily tables record no
-# arrival, so their tables are taken to arrive one by one, each feed in an order of its own.
-_BY_TABLE = "xxhash64(client_id, table_name)"
+# arrival, so each is taken to run up to two weeks behind, by a lag of its own.
+_LAGGED_DAY = "coalesce(unix_date(source_date), 0) + pmod(hash(client_id, table_name), 15)"
 ARRIVAL_ORDER = {
     "web_events": "unix_micros(exported_at)",
     "feed_records": "record_id",
     "ad_restatements": "restatement_id",
     "run_reports": "run_id",
-    "web_analytics": _BY_TABLE,
-    "ad_platform": _BY_TABLE,
-    "booking_system": _BY_TABLE,
+    "web_analytics": _LAGGED_DAY,
+    "ad_platform": _LAGGED_DAY,
+    "booking_system": _LAGGED_DAY,
 }
 
+INBOX = "inbox"
+_WAITING = "_backfill"
 
-def backfill(
-    job: StreamJob, inputs: Inputs, inbox: str | None = None, deliveries: int = 3
-) -> DataFrame:
-    """Put the job's feeds into its inbox in several deliveries, and return its result.
+
+def backfill(job: StreamJob, inputs: Inputs, deliveries: int = 3) -> DataFrame:
+    """Hand the job its feeds in several deliveries, through its warehouse's `inbox` folder.
 
     The job stops after each delivery and resumes from its checkpoint for the next. It can go on
-    following the same inbox afterwards.
+    following the same inbox afterwards. Returns the job's result.
     """
-    inbox = inbox or job.warehouse.path("_inbox")
-    cuts = (partial(_cut, inputs[feed], ARRIVAL_ORDER[feed], deliveries) for feed in job.feeds)
-
-    def land(feed: str, rows: DataFrame) -> None:
-        rows.write.parquet(f"{inbox}/{feed}", mode="append")
-
-    for delivery in zip(*in_parallel(inputs.spark, *cuts)):
-        in_parallel(inputs.spark, *(partial(land, *part) for part in zip(job.feeds, delivery)))
-        job.catch_up(inbox)
+    warehouse = job.warehouse
+
+    def prepare(feed: str) -> None:
+        numbered = _number_deliveries(inputs[feed], ARRIVAL_ORDER[feed], deliveries)
+        numbered.write.parquet(warehouse.path(f"{_WAITING}/{feed}"), partitionBy="delivery")
+        warehouse.mark(f"{INBOX}/{feed}/_OPEN")
+
+    in_parallel(inputs.spark, *(partial(prepare, feed) for feed in job.feeds))
+    for number in range(deliveries):
+        for feed in job.feeds:
+            delivery = f"{feed}/delivery={number}"
+            if warehouse.find(f"{_WAITING}/{delivery}"):
+                warehouse.hand_over(f"{_WAITING}/{delivery}", f"{INBOX}/{delivery}")
+        job.catch_up(warehouse.path(INBOX))
     return job.result()
 
 
-def _cut(rows: DataFrame, order: str, deliveries: int) -> list[DataFrame]:
-    """Cut the rows, in order of arrival, into parts of about equal size."""
+def _number_deliveries(rows: DataFrame, order: str, deliveries: int) -> DataFrame:
+    """Add `delivery`, which cuts the rows, in order of arrival, into parts of about equal size."""
     arrival = F.expr(order)
     fractions = [part / deliveries for part in range(1, deliveries)]
     cuts = rows.agg(F.percentile_approx(arrival, fractions, 100)).first()[0] if fractions else []
-    part = sum(((arrival > cut).cast("int") for cut in cuts or []), F.lit(0))
-    return [rows.where(part == number) for number in range(deliveries)]
+    cuts_passed = sum(((arrival > cut).cast("int") for cut in cuts or []), F.lit(0))
+    return rows.withColumn("delivery", cuts_passed)

@@ -7,6 +7,7 @@ from nightmart.functions.dates import MICROS_PER_MINUTE, compact_date, utc_day,
 from nightmart.functions.json_text import json_object
 from nightmart.functions.measures import sums
 from nightmart.operators.combine import stack
+from nightmart.operators.ranking import top_rows
 from nightmart.plans.web_refresh import DailyWebTable
 from nightmart.sources.ledger import Ledger
 from nightmart.sources.schemas import INPUT_SCHEMAS, conform
@@ -61,8 +62,8 @@ class EventDedupStream(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         seen = self.events.on_days_of(batch).where(F.col("batch") < batch_id)
         marked = batch.withColumn("fingerprint", _fingerprint(batch))
-        unseen = marked.dropDuplicates(["fingerprint"]).join(seen, "fingerprint", "left_anti")
-        self.events.record(unseen, batch_id)
+        first_deliveries = top_rows(marked, ["fingerprint"], ["exported_at"], 1, "delivery")
+        self.events.record(first_deliveries.join(seen, "fingerprint", "left_anti"), batch_id)
 
     def result(self) -> DataFrame:
         return self.events.read().select(

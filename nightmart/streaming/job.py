@@ -16,7 +16,7 @@ from nightmart.sources.warehouse import Warehouse
 
 
 class StreamJob(ABC):
-    """A job that follows Parquet files arriving in `<inbox>/<feed>/` and keeps tables current."""
+    """A job that follows Parquet files arriving under `<inbox>/<feed>/` into stored tables."""
 
     name: str
     feeds: tuple[str, ...]
@@ -46,7 +46,7 @@ class StreamJob(ABC):
             reader = self.warehouse.spark.readStream.schema(INPUT_SCHEMAS[feed])
             if max_files:
                 reader = reader.option("maxFilesPerTrigger", max_files)
-            streams.append(reader.parquet(f"{inbox}/{feed}"))
+            streams.append(reader.parquet(f"{inbox}/{feed}", recursiveFileLookup=True))
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*streams)

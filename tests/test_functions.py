@@ -49,6 +49,11 @@ def test_a_ratio_needs_both_sides_and_a_divisor(spark):
     assert found == [None, None, None, 0.0]
 
 
+def test_a_huge_ratio_does_not_overflow(spark):
+    found = evaluate(spark, rounded_ratio("n", "d", 4), n=[-(10**12)], d=[Decimal("0.000004")])
+    assert found == [pytest.approx(-2.5e17)]
+
+
 def test_compact_dates_are_exactly_the_real_ones(spark):
     expected = {}
     for year in (0, 1, 999, 1900, 2000, 2020, 2021, 9999):

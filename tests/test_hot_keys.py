@@ -8,13 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from nightmart.catalog import named_queries
+from nightmart.marts.performance import daily_performance
 from nightmart.operators.joins import with_group_totals
 from nightmart.operators.ordering import MAX_GROUP_ROWS_SETTING
 from nightmart.session import in_parallel
 from nightmart.sources.inputs import Inputs
+from nightmart.sources.schemas import ADS, WEB
 from nightmart.web.daily import daily_web_analytics
 from nightmart.web.events import flatten, on_days
-from tests.support import assert_matches_sql, final_plan, plan_of, session_settings
+from tests.support import assert_matches_sql, final_plan, frame, plan_of, session_settings
 
 QUERIES = named_queries()
 
@@ -42,6 +44,13 @@ EVERY_GROUP_IS_HOT = {
     "spark.sql.adaptive.coalescePartitions.enabled": False,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
+SMALL_SKEW_COUNTS = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+}
 
 
 @pytest.mark.parametrize("family", SPLITTING_QUERIES)
@@ -57,18 +66,30 @@ def test_a_hot_join_key_is_split_even_between_aggregates_on_it(spark):
     rows = spark.range(60_000, numPartitions=8).selectExpr(
         "nullif(if(id % 3 = 0, 0, id % 5000), 1) AS key", "md5(string(id)) AS text"
     )
-    tiny_limits = {
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
-    }
-    with session_settings(spark, tiny_limits):
+    with session_settings(spark, SMALL_SKEW_COUNTS):
         joined = with_group_totals(rows, ["key"], F.count("*").alias("size"))
         assert "skew=true" in final_plan(joined.groupBy("key").agg(F.max("text"), F.max("size")))
 
 
+def test_a_match_key_that_a_third_of_all_ads_share_is_split(spark):
+    day = {"source_date": date(2021, 1, 1)}
+    ads = (
+        frame(spark, ADS, day)
+        .withColumn("id", F.explode(F.sequence(F.lit(1), F.lit(60_000))))
+        .withColumn("campaign_name", F.expr("md5(string(id))"))
+        .withColumn("matched_ga4_campaign", F.expr("if(id % 3 = 0, 'hot', string(id))"))
+    )
+    web = frame(spark, WEB, day | {"campaign": "Hot"})
+    with session_settings(spark, SMALL_SKEW_COUNTS):
+        assert "skew=true" in final_plan(daily_performance(ads, web))
+
+
+def test_counting_the_performance_mart_reads_no_web_rows(spark, folders):
+    inputs = Inputs(spark, str(folders["sample"]))
+    counted = daily_performance(inputs[ADS], inputs[WEB]).groupBy("client_id").count()
+    assert f"{WEB}.parquet" not in plan_of(counted)
+
+
 def test_daily_totals_push_the_day_range_down_and_skip_text_parameters(spark, folders):
     events = Inputs(spark, str(folders["sample"]))["web_events"]
     in_range = events.where(on_days(date(2021, 1, 1), date(2021, 1, 31)))

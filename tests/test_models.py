@@ -167,6 +167,15 @@ def test_media_mix_finds_a_planted_effect(spark):
     assert works.held_out_error < works.baseline_error / 3
 
 
+def test_media_mix_lists_but_does_not_fit_a_short_history(spark):
+    week = [{"source_date": day} for day in DAYS[:7]]
+    ads = frame(spark, ADS, *week, platform="search", spend=10)
+    bookings = frame(spark, BOOKINGS, *week, {"client_id": "no ads"} | week[0], booking_revenue=50)
+    fitted = media_mix(ads, frame(spark, WEB), bookings, DEFAULT_RUN)
+
+    assert rows_of(fitted, "days", "spend", "attributed_revenue") == [(7, 70, None)]
+
+
 def test_media_mix_pools_small_platforms_and_loses_no_spend(spark):
     ads = [
         {"source_date": day, "platform": platform, "spend": size}
