@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from nightmart.alerts.decisions import decide
 from nightmart.alerts.digests import DATED_TITLE_SEPARATOR, chat_summary, issue_title, item_table
+from nightmart.functions.dates import month_of, utc_day
 from nightmart.marts.calendar import CLIENT
 from nightmart.operators.combine import stack
 from nightmart.operators.joins import join_on
@@ -18,8 +19,8 @@ from nightmart.sources.warehouse import Warehouse
 
 ISSUES = """client_id STRING, issue_number BIGINT, title STRING, issue_state STRING, action STRING,
     superseded_by BIGINT, run_id BIGINT"""
-OUTBOX = """client_id STRING, run_id BIGINT, channel STRING, issue_number BIGINT, action STRING,
-    title STRING, body STRING"""
+OUTBOX = """client_id STRING, run_id BIGINT, run_day DATE, channel STRING, issue_number BIGINT,
+    action STRING, title STRING, body STRING"""
 
 _MESSAGE = ["client_id", "run_id", "channel", "issue_number"]
 
@@ -29,7 +30,9 @@ class AlertDesk:
 
     def __init__(self, warehouse: Warehouse):
         self.issues = warehouse.table("alerts/issues", ISSUES)
-        self.outbox = warehouse.table("alerts/outbox", OUTBOX)
+        self.outbox = warehouse.table(
+            "alerts/outbox", f"{OUTBOX}, month DATE", month=month_of("run_day")
+        )
 
     def import_issues(self, tracker_issues: DataFrame) -> None:
         """Start from the issues that the tracker holds now."""
@@ -42,16 +45,16 @@ class AlertDesk:
         """Merge the latest decisions into the issues and queue their messages. Safe to repeat.
 
         Messages are queued first. If the job stops in between, the rerun finds the same changes
-        and adds only the messages that are still missing.
+        and queues the same messages in place of those.
         """
         notices = materialize(latest_notices(deployments, runs))
 
         def merge(stored: DataFrame) -> DataFrame:
             merged = materialize(merge_issues(stored, notices))
-            self.outbox.append_missing(messages(merged, notices), _MESSAGE)
+            self.outbox.upsert(messages(merged, notices), _MESSAGE)
             return merged
 
-        self.issues.revise(merge, scope=F.lit(True))
+        self.issues.revise(merge)
 
 
 def latest_notices(deployments: DataFrame, runs: DataFrame) -> DataFrame:
@@ -62,6 +65,7 @@ def latest_notices(deployments: DataFrame, runs: DataFrame) -> DataFrame:
     return decide(routed).select(
         "client_id",
         F.col("run_id").alias("latest_run_id"),
+        utc_day("finished_at").alias("run_day"),
         "issue_alerts",
         "chat_alerts",
         "should_alert",
@@ -124,9 +128,9 @@ def merge_issues(issues: DataFrame, notices: DataFrame) -> DataFrame:
 def messages(issues: DataFrame, notices: DataFrame) -> DataFrame:
     """A comment for every issue that a latest run changed, and a chat line where one is wanted."""
     notices = notices.withColumnRenamed("latest_run_id", "run_id")
+    run = ["client_id", "run_id", "run_day"]
     comments = join_on(issues, notices, [*CLIENT, "run_id"], "inner").selectExpr(
-        "client_id",
-        "run_id",
+        *run,
         "'issue' AS channel",
         "issue_number",
         "action",
@@ -138,6 +142,6 @@ def messages(issues: DataFrame, notices: DataFrame) -> DataFrame:
                ELSE digest END AS body""",
     )
     chat = notices.where("chat_alerts AND should_alert").selectExpr(
-        "client_id", "run_id", "'chat' AS channel", "'notified' AS action", "summary AS body"
+        *run, "'chat' AS channel", "'notified' AS action", "summary AS body"
     )
     return stack([comments, chat])

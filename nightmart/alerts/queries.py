@@ -28,7 +28,7 @@ def alert_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """The issue comments and chat lines that dispatching the latest runs queues for delivery."""
-    return _dispatched(Inputs(spark, data_dir)).outbox.read()
+    return _dispatched(Inputs(spark, data_dir)).outbox.read().drop("month")
 
 
 def incident_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 -- uses: latest_decisions
 -- uses: alert_digests
 -- uses: alert_dispatch
-SELECT client_id, run_id, 'issue' AS channel, issue_number, action, alert_dispatch.title,
+SELECT client_id, run_id, run_day, 'issue' AS channel, issue_number, action, alert_dispatch.title,
     CASE action
         WHEN 'resolved' THEN printf('Closing: the run of %s was clean.', report_date)
         WHEN 'superseded' THEN printf('Closing: this alert continues in #%d.', superseded_by)
@@ -10,5 +10,5 @@ SELECT client_id, run_id, 'issue' AS channel, issue_number, action, alert_dispat
 FROM alert_dispatch JOIN latest_decisions USING (client_id, run_id)
 LEFT JOIN alert_digests USING (client_id, run_id)
 UNION ALL
-SELECT client_id, run_id, 'chat', NULL, 'notified', NULL, summary
+SELECT client_id, run_id, run_day, 'chat', NULL, 'notified', NULL, summary
 FROM latest_decisions JOIN alert_digests USING (client_id, run_id) WHERE chat_alerts

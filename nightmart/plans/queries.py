@@ -120,7 +120,7 @@ def incremental_web_refresh(
     table = DailyWebTable(Warehouse.scratch(spark))
     for load, (loaded_before, loaded_now) in enumerate(pairwise(arrived_by)):
         table.apply(events.where(loaded_now & ~loaded_before), load)
-    return table.read()
+    return table.read_with_loads()
 
 
 def _build(inputs: Inputs, warehouse: Warehouse, run: Run) -> DataFrame:

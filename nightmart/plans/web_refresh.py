@@ -4,31 +4,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightmart.marts.days import SOURCE_DAY
-from nightmart.operators.joins import join_on
+from nightmart.operators.joins import with_group_totals
 from nightmart.sources.ledger import Ledger
 from nightmart.sources.schemas import conform
 from nightmart.sources.warehouse import Warehouse
 from nightmart.web.daily import (
     DAILY_WEB,
+    DAY_LABELS,
     SESSION_DAYS,
     merge_session_days,
     roll_up_days,
     session_days,
 )
 
-REFRESHED_WEB = f"{DAILY_WEB}, last_load INT"
-
 
 class DailyWebTable:
     """Exact daily web totals, stored by day and refreshed one numbered load at a time.
 
-    Distinct counts cannot be added up, so each load leaves its sessions in a ledger, and the days
-    that it touches are recounted from there. Both writes replace whole partitions with something
-    that does not depend on what they held, so a load that was stopped is simply applied again.
+    Distinct counts cannot be added up, so each load leaves its sessions in a ledger, and the rows
+    that it touches are recounted from there. Neither write adds to what it finds, so a load that
+    was stopped anywhere is simply applied again.
     """
 
     def __init__(self, warehouse: Warehouse, name: str = "raw/daily_web"):
-        self._days = warehouse.table(name, REFRESHED_WEB, source_date=F.col("source_date"))
+        schema = f"{DAILY_WEB}, load INT"
+        self._days = warehouse.table(name, schema, source_date=F.col("source_date"))
         self._sessions = Ledger(warehouse, f"{name}_sessions", SESSION_DAYS, day="source_date")
 
     def apply(self, flat_events: DataFrame, load: int) -> None:
@@ -36,13 +36,15 @@ class DailyWebTable:
         if self._days.has_applied(load):
             return
         self._sessions.record(session_days(flat_events.where("source_date IS NOT NULL")), load)
-
-        touched = self._sessions.on_days_of(self._sessions.of_batch(load))
-        last_loads = touched.groupBy(SOURCE_DAY).agg(F.max("batch").alias("last_load"))
-        recounted = roll_up_days(merge_session_days(touched))
-        self._days.replace_partitions(join_on(recounted, last_loads, SOURCE_DAY))
+        recounted = roll_up_days(merge_session_days(self._sessions.affected_by(load, DAY_LABELS)))
+        self._days.upsert(recounted.withColumn("load", F.lit(load)), DAY_LABELS)
         self._days.record_applied(load)
 
     def read(self) -> DataFrame:
-        """The daily rows. `last_load` is the last load with an event of the client's day."""
-        return conform(self._days.read(), REFRESHED_WEB)
+        """The daily rows."""
+        return conform(self._days.read(), DAILY_WEB)
+
+    def read_with_loads(self) -> DataFrame:
+        """The daily rows with `last_load`, the last load that held an event of the client's day."""
+        rows = with_group_totals(self._days.read(), SOURCE_DAY, F.max("load").alias("last_load"))
+        return conform(rows, f"{DAILY_WEB}, last_load INT")

@@ -1,5 +1,6 @@
 """Tables that only grow, one numbered batch at a time."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -7,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightmart.functions.dates import month_of
+from nightmart.operators.joins import restrict_to_keys
 from nightmart.sources.schemas import conform
 from nightmart.sources.warehouse import Warehouse
 
@@ -37,15 +39,19 @@ class Ledger:
         folders = "batch BIGINT" if self.day is None else "batch BIGINT, month DATE"
         return self.warehouse.table(self.name, f"{self.schema}, {folders}").read()
 
-    def of_batch(self, batch: int) -> DataFrame:
-        return self.read().where(F.col("batch") == batch)
-
     def on_days_of(self, rows: DataFrame) -> DataFrame:
         """The entries of the days on which the rows fall. The calendar bounds what is fetched."""
         days = {day for (day,) in rows.select(self.day).distinct().collect()}
         months = {day and day.replace(day=1) for day in days}
         return self.read().where(_is_one_of("month", months) & _is_one_of(self.day, days))
 
+    def affected_by(self, batch: int, keys: Sequence[str]) -> DataFrame:
+        """A batch's entries and all others that share their keys, which include any `day`."""
+        in_batch = F.col("batch") == batch
+        arrived = self.read().where(in_batch)
+        nearby = self.read() if self.day is None else self.on_days_of(arrived)
+        return arrived.unionByName(restrict_to_keys(nearby.where(~in_batch), arrived, keys))
+
 
 def _is_one_of(column: str, days: set[date | None]) -> Column:
     listed = ", ".join(f"DATE '{day}'" for day in sorted(days - {None})) or "NULL"

@@ -85,7 +85,7 @@ class RestatedAds:
 
     def merge(self, pulls: DataFrame) -> None:
         self._table.revise(
-            lambda stored: apply_restatements(stored, pulls), self._table.touched_by(pulls)
+            lambda stored: apply_restatements(stored, pulls), self._table.partitions_of(pulls)
         )
 
     def read(self) -> DataFrame:

@@ -8,14 +8,14 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 
 from nightmart.operators.joins import without_keys
 from nightmart.sources.schemas import conform
-from nightmart.sources.scratch import cached, scratch_folder
+from nightmart.sources.scratch import scratch_folder
 
 _STAGED = "_STAGED_"
+_VACATED = "_vacated"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -31,16 +31,17 @@ class Warehouse:
         """A new, empty warehouse in the cluster's shared folder."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
-    def table(self, name: str, schema: str, **partitions: Column) -> "Table":
-        """Declare a table. Keywords name its partition columns and say how to derive them."""
-        return Table(self, name, schema, partitions)
+    def table(self, name: str, schema: str, **partition: Column) -> "Table":
+        """Declare a table. One keyword may name a date column to partition by, and derive it."""
+        return Table(self, name, schema, partition)
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table with rows that already have their final schema, and read it back."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+        _replacing(rows).parquet(self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def path(self, name: str) -> str:
+        """Where a name lies. It can never be the root itself, nor anything outside it."""
         if not name or {"", ".", ".."} & set(name.split("/")):
             raise ValueError(f"{name!r} is not a name inside the warehouse")
         return f"{self.root}/{name}"
@@ -72,12 +73,16 @@ class Warehouse:
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table with a declared schema. Every way of writing it can be repeated after a stop."""
+    """A table with a declared schema. Every way of writing it can be repeated after a stop.
+
+    Partitions are days, weeks or months, so the calendar bounds their number. They are named as
+    their folders are, such as 'month=2021-01-01'.
+    """
 
     warehouse: Warehouse
     name: str
     schema: str
-    partitions: Mapping[str, Column] = field(default_factory=dict)
+    partition: Mapping[str, Column] = field(default_factory=dict)
 
     @property
     def path(self) -> str:
@@ -86,77 +91,82 @@ class Table:
     def exists(self) -> bool:
         return bool(self.warehouse.find(self.name))
 
-    def read(self) -> DataFrame:
-        """The stored rows; none if the table was never written."""
-        if not self.exists():
+    def stored_partitions(self) -> set[str]:
+        return set(self.warehouse.find(f"{self.name}/*=*"))
+
+    def partitions_of(self, rows: DataFrame) -> set[str] | None:
+        """The partitions in which the rows fall; None if the table has no partitions."""
+        if not self.partition:
+            return None
+        ((column, derivation),) = self.partition.items()
+        days = rows.select(derivation.cast("string")).distinct().collect()
+        return {f"{column}={day or _NULL_PARTITION}" for (day,) in days}
+
+    def read(self, partitions: set[str] | None = None) -> DataFrame:
+        """The stored rows, of all partitions unless some are named. No others are even listed."""
+        if partitions is None:
+            paths = [self.path] if self.exists() else []
+        else:
+            paths = [f"{self.path}/{name}" for name in partitions & self.stored_partitions()]
+        if not paths:
             return self._no_rows()
-        return self.warehouse.spark.read.schema(self.schema).parquet(self.path)
+        reader = self.warehouse.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*sorted(paths))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table and read it back. The rows must not come from the table."""
         for superseded in self._pending_changes():
             self.record_applied(superseded)
-        self._write(rows, "overwrite", partitionOverwriteMode="static")
+        self._overwrite(rows, "static")
         return self.read()
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which the rows fall and leave the others alone."""
-        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
-
-    def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows whose key is not stored yet."""
-        self._write(without_keys(rows, self.read(), keys), "append")
-
-    def touched_by(self, rows: DataFrame) -> Column:
-        """A filter that prunes the table to the leading partitions in which the rows fall.
-
-        Those are days, weeks or months, so the calendar bounds the values fetched here.
-        """
-        if not self.partitions:
-            return F.lit(True)
-        name, derivation = next(iter(self.partitions.items()))
-        values = {value for (value,) in rows.select(derivation).distinct().collect()}
-        listed = F.col(name).isin(sorted(values - {None}))
-        return listed | F.col(name).isNull() if None in values else listed
+        self._overwrite(rows, "dynamic")
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put rows in place of the stored rows with their keys, which must fix the partition."""
-        with cached(self._shape(rows)) as fresh:
-            self.revise(
-                lambda stored: without_keys(stored, fresh, keys).unionByName(fresh),
-                self.touched_by(fresh),
-            )
+        if not self.exists() and not self._pending_changes():
+            self.replace_partitions(rows)
+            return
+        fresh = self.warehouse.store(f"_upserts/{self.name}", self._shape(rows))
+        self.revise(
+            lambda stored: without_keys(stored, fresh, keys).unionByName(fresh),
+            self.partitions_of(fresh),
+        )
 
     def revise(
         self,
         rewrite: Callable[[DataFrame], DataFrame],
-        scope: Column,
+        partitions: set[str] | None = None,
         change: int | None = None,
         rows_move: bool = False,
     ) -> None:
-        """Replace the partitions that `scope` selects with a function of their own rows.
+        """Replace the table, or the named partitions, with a function of their own rows.
 
         The result is staged beside the table before it is published, so a stop at any point loses
         nothing: the next call first finishes what was staged. A numbered `change` is applied once
-        however often it is offered. With `rows_move`, partitions left without rows are emptied.
+        however often it is offered. No row may land in a stored partition that is not named. If
+        rows can change partition, say `rows_move`, so that one left without rows is emptied.
         """
         self._publish_staged()
         label = uuid.uuid4().hex if change is None else str(change)
         if self.has_applied(label):
             return
-        stored = self.read().where(scope)
-        staged = self._staging().replace(self._shape(rewrite(stored)))
+        staging = self._staging()
+        staged = staging.replace(self._shape(rewrite(self.read(partitions))))
         if rows_move:
-            columns = list(self.partitions)
-            vacated = without_keys(stored.select(columns).distinct(), staged, columns)
-            self.warehouse.store(self._vacated().name, vacated)
-        self.warehouse.mark(f"{self._staging().name}/{_STAGED}{label}")
+            for vacated in partitions - self.partitions_of(staged):
+                self.warehouse.mark(f"{staging.name}/{_VACATED}/{vacated}")
+        self.warehouse.mark(f"{staging.name}/{_STAGED}{label}")
         self._publish_staged()
 
     def has_applied(self, change: int | str) -> bool:
+        """Whether `record_applied` was ever called for this change."""
         return bool(self.warehouse.find(f"_applied/{self.name}/{change}"))
 
     def record_applied(self, change: int | str) -> None:
+        """Note for good that a change is fully in the table."""
         self.warehouse.mark(f"_applied/{self.name}/{change}")
 
     def _pending_changes(self) -> list[str]:
@@ -166,36 +176,36 @@ class Table:
         return [change for change in changes if not self.has_applied(change)]
 
     def _publish_staged(self) -> None:
+        staging = self._staging()
         for change in self._pending_changes():
-            self.replace_partitions(self._staging().read())
-            self._empty_vacated_partitions()
+            self.replace_partitions(staging.read())
+            for vacated in self.warehouse.find(f"{staging.name}/{_VACATED}/*"):
+                self.warehouse.store(
+                    f"{self.name}/{vacated}", self._no_rows().drop(*self.partition)
+                )
             self.record_applied(change)
 
-    def _empty_vacated_partitions(self) -> None:
-        if not self._vacated().exists():
-            return
-        for partition in self._vacated().read().select(*self.partitions).collect():
-            folder = "/".join(
-                f"{name}={_NULL_PARTITION if value is None else value}"
-                for name, value in partition.asDict().items()
-            )
-            self.warehouse.store(f"{self.name}/{folder}", self._no_rows().drop(*self.partitions))
-
     def _staging(self) -> "Table":
         return self.warehouse.table(f"_staging/{self.name}", self.schema)
 
-    def _vacated(self) -> "Table":
-        return self.warehouse.table(f"{self._staging().name}/_vacated/partitions", self.schema)
-
     def _no_rows(self) -> DataFrame:
-        return self.warehouse.spark.createDataFrame([], self.schema).limit(0)
+        nothing = f"CAST(array() AS ARRAY<STRUCT<{self.schema}>>)"
+        return self.warehouse.spark.sql(f"SELECT inline({nothing}) LIMIT 0")
 
     def _shape(self, rows: DataFrame) -> DataFrame:
-        return conform(rows.withColumns(dict(self.partitions)), self.schema)
+        derived = rows.withColumns(dict(self.partition)) if self.partition else rows
+        return conform(derived, self.schema)
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+    def _overwrite(self, rows: DataFrame, mode: str) -> None:
         rows = self._shape(rows)
-        if self.partitions:
+        if self.partition:
             # Few files per partition, while a hot partition is still split over many tasks.
-            rows = rows.hint("rebalance", *self.partitions)
-        rows.write.mode(mode).options(**options).partitionBy(*self.partitions).parquet(self.path)
+            rows = rows.hint("rebalance", *self.partition)
+        writer = _replacing(rows).option("partitionOverwriteMode", mode)
+        writer.partitionBy(*self.partition).parquet(self.path)
+
+
+def _replacing(rows: DataFrame) -> DataFrameWriter:
+    """`is_complete` needs the success marker, which a cluster may have turned off."""
+    marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    return rows.write.mode("overwrite").option(marker, "true")

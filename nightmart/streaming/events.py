@@ -38,7 +38,7 @@ class DailyWebStream(StreamJob):
         self._table.apply(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self._table.read().drop("date", "last_load")
+        return self._table.read().drop("date")
 
 
 class EventDedupStream(StreamJob):
@@ -103,13 +103,14 @@ class VisitStream(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         reach = F.timestamp_micros(F.unix_micros(F.min("event_timestamp")) - self._pause)
         first_week = batch.agg(week_of(utc_day(reach))).first()[0]
-        if first_week is not None:
-            self._visits.revise(
-                lambda stored: self._join_up(stack([stored, self._stretches(batch)])),
-                F.col("week") >= first_week,
-                batch_id,
-                rows_move=True,
-            )
+        if first_week is None:
+            return
+        self._visits.revise(
+            lambda stored: self._join_up(stack([stored, self._stretches(batch)])),
+            {week for week in self._visits.stored_partitions() if week >= f"week={first_week}"},
+            batch_id,
+            rows_move=True,
+        )
 
     def result(self) -> DataFrame:
         return conform(self._visits.read(), VISITS)

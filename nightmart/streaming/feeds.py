@@ -11,7 +11,6 @@ from nightmart.marts.days import SOURCE_DAY
 from nightmart.marts.performance import AD_DAY
 from nightmart.marts.reconciliation import matched_counts, reconcile
 from nightmart.operators.combine import stack
-from nightmart.operators.joins import restrict_to_keys
 from nightmart.plans.reconciliation_refresh import RevisableReconciliation
 from nightmart.quality.checks import MAX_DIVERGENCE_DAYS
 from nightmart.sources.feeds import FEED_CATEGORIES, PULL, QUARANTINED_RECORDS, judge_records
@@ -101,7 +100,7 @@ class AdUpsertStream(StreamJob):
         pulls = batch.withColumn("pulls", F.lit(1))
         self._latest.revise(
             lambda stored: latest_pulls(stack([stored, pulls]), *sums("pulls")),
-            self._latest.touched_by(batch),
+            self._latest.partitions_of(batch),
             batch_id,
         )
 
@@ -137,8 +136,7 @@ class ReconciliationStream(StreamJob):
             *sums("platform_reported_conversions", "purchases")
         )
         self._ledger.record(entries, batch_id)
-        arrived = self._ledger.of_batch(batch_id)
-        touched = restrict_to_keys(self._ledger.on_days_of(arrived), arrived, SOURCE_DAY)
+        touched = self._ledger.affected_by(batch_id, SOURCE_DAY)
         counts = matched_counts(touched.where("is_ad"), touched.where("NOT is_ad"))
         self._mart.upsert(reconcile(counts, self._deployments))
 
@@ -149,7 +147,8 @@ class ReconciliationStream(StreamJob):
 class FeedProgressStream(StreamJob):
     """Tracks how far each client's three daily feeds have got.
 
-    This state is one small row per client, so Spark's own state store holds it.
+    This state is one small row per client, so Spark's own state store holds it. The session's
+    shuffle partitions at the first start fix how it is split, and a few are enough.
     """
 
     name = "feed_progress"

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from nightmart.alerts.incidents import INCIDENTS, RUN_VERDICTS, derive_incidents, run_verdicts
 from nightmart.marts.calendar import CLIENT
-from nightmart.operators.joins import restrict_to_keys
 from nightmart.operators.ordering import has_hot_group
 from nightmart.sources.ledger import Ledger
 from nightmart.sources.warehouse import Warehouse
@@ -31,9 +30,9 @@ class IncidentStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._verdicts.record(batch, batch_id)
-        verdicts = self._verdicts.read()
-        history = restrict_to_keys(verdicts, self._verdicts.of_batch(batch_id), CLIENT)
-        self._incidents.upsert(derive_incidents(history, has_hot_group(verdicts, CLIENT)), CLIENT)
+        history = self._verdicts.affected_by(batch_id, CLIENT)
+        split = has_hot_group(self._verdicts.read(), CLIENT)
+        self._incidents.upsert(derive_incidents(history, split), CLIENT)
 
     def result(self) -> DataFrame:
         return self._incidents.read()

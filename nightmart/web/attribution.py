@@ -105,9 +105,9 @@ def multi_touch_attribution(flat_events: DataFrame, lookback_days: int = 28) ->
 def _touch_ranges(timeline: DataFrame, lookback_days: int, split: bool) -> DataFrame:
     """The timeline with the range of touch numbers, `first` to `last`, that each row covers."""
     # At one instant, lookbacks open (0) before the touches (1), and purchases (2) follow them.
-    marks = timeline.selectExpr(
-        "*", "explode(if(channel IS NULL, array(0, 2), array(1))) AS phase"
-    ).selectExpr("*", f"moment - if(phase = 0, {lookback_days * MICROS_PER_DAY}, 0) AS marked_at")
+    phases = F.expr("explode(if(channel IS NULL, array(0, 2), array(1)))")
+    marked_at = F.expr(f"moment - if(phase = 0, {lookback_days * MICROS_PER_DAY}, 0)")
+    marks = timeline.withColumn("phase", phases).withColumn("marked_at", marked_at)
     counted = scan(
         marks,
         VISITOR,

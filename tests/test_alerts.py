@@ -76,7 +76,7 @@ def test_dispatch_queues_each_message_once_even_after_a_stop(spark, warehouse):
     desk.import_issues(frame(spark, "alert_issues", *issues, issue_state="open"))
 
     alerting = frame(spark, "run_reports", run(1, WARNING))
-    with stop_after(Table, "append_missing"), pytest.raises(Stop):
+    with stop_after(Table, "upsert"), pytest.raises(Stop):
         desk.dispatch(deployments, alerting)
     for _ in range(2):
         desk.dispatch(deployments, alerting)

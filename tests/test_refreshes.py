@@ -92,10 +92,11 @@ def test_a_load_recounts_only_its_own_days_and_only_once(spark, warehouse):
 
     with stop_after(Table, "replace_partitions"), pytest.raises(Stop):
         table.apply(purchases("20210102"), load=1)
-    for load, days in [(1, ["20210102"]), (1, ["20210102"]), (0, ["20210101", "20210102"])]:
-        table.apply(purchases(*days), load)
+    for load, dates in [(1, ["20210102"]), (1, ["20210102"]), (0, ["20210101", "20210102"])]:
+        table.apply(purchases(*dates), load)
 
-    assert rows_of(table.read(), "source_date", "sessions", "purchases", "last_load") == [
+    days = table.read_with_loads()
+    assert rows_of(days, "source_date", "sessions", "purchases", "last_load") == [
         (date(2021, 1, 1), 1, 1, 0),
         (date(2021, 1, 2), 1, 2, 1),
     ]

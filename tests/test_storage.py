@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from nightmart.functions.dates import month_of
 from nightmart.sources.deliveries import FORMATS, Delivery, read_delivery, write_delivery
 from nightmart.sources.inputs import Inputs
 from nightmart.sources.queries import sorted_extract
@@ -18,67 +19,83 @@ from nightmart.sources.warehouse import Table
 from tests.support import Stop, frame, rows_of, session_settings, stop_after
 
 
-@pytest.fixture
-def counters(spark, warehouse) -> Table:
-    table = warehouse.table("test/counters", "key STRING, n INT, part INT", part=F.length("key"))
-    table.replace(spark.sql("VALUES ('a', 1), ('b', 1), ('cc', 1), (NULL, 1) AS rows(key, n)"))
-    return table
+def counts(spark, *rows: str):
+    """Rows of a day, or NULL, and a number."""
+    return spark.sql(f"SELECT date(day) AS day, n FROM VALUES ({'), ('.join(rows)}) AS t(day, n)")
+
+
+def contents(table: Table) -> list[tuple]:
+    return rows_of(table.read().selectExpr("string(day) AS day", "n"))
 
 
 def add_one(stored):
     return stored.withColumn("n", F.col("n") + 1)
 
 
+@pytest.fixture
+def counters(spark, warehouse) -> Table:
+    table = warehouse.table("test/counters", "day DATE, n INT, month DATE", month=month_of("day"))
+    table.replace(counts(spark, "NULL, 1", "'2021-01-01', 1", "'2021-01-02', 1", "'2021-02-01', 1"))
+    return table
+
+
 def test_upsert_rewrites_only_the_partitions_it_touches(spark, counters):
-    untouched = set(Path(counters.path, "part=2").iterdir())
-    counters.upsert(spark.sql("VALUES ('a', 5), (NULL, 6), ('new', 7) AS rows(key, n)"), ["key"])
-
-    assert rows_of(counters.read(), "key", "n") == [
-        (None, 6),
-        ("a", 5),
-        ("b", 1),
-        ("cc", 1),
-        ("new", 7),
-    ]
-    assert set(Path(counters.path, "part=2").iterdir()) == untouched
+    february = Path(counters.path, "month=2021-02-01")
+    untouched = set(february.iterdir())
+    counters.upsert(counts(spark, "NULL, 5", "'2021-01-01', 6", "'2021-03-01', 7"), ["day"])
+
+    assert [n for _, n in contents(counters)] == [5, 6, 1, 1, 7]
+    assert set(february.iterdir()) == untouched
 
 
 @pytest.mark.parametrize("last_step", ["replace", "replace_partitions", "record_applied"])
 def test_a_change_is_applied_once_wherever_it_was_stopped(counters, last_step):
     with stop_after(Table, last_step), pytest.raises(Stop):
-        counters.revise(add_one, F.lit(True), change=7)
-    counters.revise(add_one, F.lit(True), change=7)
+        counters.revise(add_one, change=7)
+    counters.revise(add_one, change=7)
 
-    assert rows_of(counters.read(), "n") == [(2,)] * 4
+    assert [n for _, n in contents(counters)] == [2, 2, 2, 2]
 
 
-def test_a_half_published_change_is_finished_before_the_next(spark, counters, monkeypatch):
+def test_a_half_published_change_is_finished_before_the_next(counters, monkeypatch):
     def lose_a_partition(table: Table, rows) -> None:
-        table.warehouse.store(f"{table.name}/part=1", rows.drop("part").limit(0))
+        table.warehouse.store(f"{table.name}/month=2021-01-01", rows.drop("month").limit(0))
         raise Stop
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(Table, "replace_partitions", lose_a_partition)
-        counters.revise(add_one, F.lit(True))
-    counters.revise(add_one, F.lit(True))
+        counters.revise(add_one)
+    counters.revise(add_one)
 
-    assert rows_of(counters.read(), "n") == [(3,)] * 4
+    assert [n for _, n in contents(counters)] == [3, 3, 3, 3]
 
 
 def test_replacing_a_table_voids_a_half_published_change(spark, counters):
     with stop_after(Table, "replace_partitions"), pytest.raises(Stop):
-        counters.revise(add_one, F.lit(True))
-    counters.replace(spark.sql("VALUES ('z', 10) AS rows(key, n)"))
-    counters.revise(add_one, F.lit(True))
+        counters.revise(add_one)
+    counters.replace(counts(spark, "'2021-05-05', 10"))
+    counters.revise(add_one)
 
-    assert rows_of(counters.read(), "key", "n") == [("z", 11)]
+    assert contents(counters) == [("2021-05-05", 11)]
 
 
 def test_a_partition_that_its_rows_leave_is_emptied(counters):
-    counters.revise(
-        lambda stored: stored.withColumn("key", F.lit("ccc")), F.col("part") >= 2, rows_move=True
-    )
-    assert rows_of(counters.read(), "key") == [(None,), ("a",), ("b",), ("ccc",)]
+    def postpone(stored):
+        return stored.withColumn("day", F.add_months("day", 1))
+
+    counters.revise(postpone, {"month=2021-02-01"}, rows_move=True)
+    assert contents(counters) == [
+        (None, 1),
+        ("2021-01-01", 1),
+        ("2021-01-02", 1),
+        ("2021-03-01", 1),
+    ]
+
+
+def test_a_table_is_complete_even_where_success_markers_are_off(spark, warehouse):
+    with session_settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}):
+        warehouse.store("test/numbers", spark.range(1))
+    assert warehouse.is_complete("test/numbers") and not warehouse.is_complete("test/absent")
 
 
 @pytest.mark.parametrize("name", ["", "..", "raw/../..", "/raw"])
