@@ -9,6 +9,8 @@ from nightmart.quality.checks import CRITICAL
 from nightmart.quality.history import parse_reports
 from nightmart.quality.reports import EXECUTION_CHECK, failed_execution
 
+# How a scheduler says that a run ended.
+OUTCOMES = ("success", "failure", "cancelled", "skipped")
 # What an alert says about a run that failed without reporting why.
 UNEXPLAINED_FAILURE = "Pipeline step exited nonzero."
 

@@ -8,7 +8,7 @@ WITH summed AS (
 ), rated AS (
     SELECT client_id, service_category, booked AS appointments_booked,
         completed AS appointments_completed, no_shows, earned::DOUBLE AS booking_revenue,
-        round(((no_shows * 100_000_000_000)::HUGEINT
+        round(((no_shows::DECIMAL(24, 6) * 100_000_000_000)::HUGEINT
             // nullif((booked * 1_000_000)::HUGEINT, 0))::DECIMAL(30, 0) * 0.00001, 4)::DOUBLE
             AS no_show_rate,
         round(((no_shows * earned * 1_000_000_000)::HUGEINT

@@ -8,6 +8,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from nightmart.alerts.decisions import OUTCOMES
 from nightmart.alerts.dispatch import AlertDesk
 from nightmart.catalog import named_queries
 from nightmart.plans.nightly import STEPS, NightlyJob
@@ -73,8 +74,13 @@ def _alerts(spark: SparkSession, args: argparse.Namespace) -> int:
     desk = AlertDesk(warehouse)
     if args.import_issues or not desk.issues.exists():
         desk.import_issues(inputs["alert_issues"])
-    runs = inputs["run_reports"] if args.scheduler_runs else ReportHistory(warehouse).as_runs()
-    desk.dispatch(inputs["deployments"], runs)
+    deployments = inputs["deployments"]
+    if args.run_date:
+        run = Run(args.run_date, args.attempt)
+        runs = ReportHistory(warehouse).as_runs(run, deployments, args.outcome)
+    else:
+        runs = inputs["run_reports"]
+    desk.dispatch(deployments, runs)
     _log.info("The outbox holds %d message(s)", desk.outbox.read().count())
     return 0
 
@@ -132,12 +138,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--register", metavar="PREFIX", help="publish PREFIX_raw and PREFIX_marts")
     run.set_defaults(action=_run)
 
-    alerts = command("alerts", "act on each client's latest run", "data", "warehouse")
+    alerts = command("alerts", "open, update or close each client's issue", "data", "warehouse")
     alerts.add_argument(
-        "--scheduler-runs",
-        action="store_true",
-        help="act on the run_reports table, not the warehouse's own reports",
+        "--run-date",
+        type=date.fromisoformat,
+        help="act on this run's reports, not on the latest runs in the run_reports table",
     )
+    alerts.add_argument("--attempt", type=int, default=1)
+    alerts.add_argument("--outcome", choices=OUTCOMES, help="how that run ended for all clients")
     alerts.add_argument(
         "--import-issues", action="store_true", help="start again from the alert_issues table"
     )

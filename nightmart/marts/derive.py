@@ -1,6 +1,7 @@
 """How the four marts follow from the raw layer and from each other."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -16,8 +17,12 @@ from nightmart.marts.funnel import booking_funnel
 from nightmart.marts.performance import daily_performance
 from nightmart.marts.reconciliation import reconcile
 from nightmart.marts.scorecard import kpi_summary
+from nightmart.session import in_parallel
 from nightmart.sources.inputs import DailyTables
 
+# A mart reads only those of earlier stages.
+STAGES = ((PERFORMANCE,), (RECONCILIATION, FUNNEL), (SCORECARD,))
+
 
 class DerivedMarts:
     """The marts by name, each for the clients whose sources allow it, derived on first use.
@@ -42,9 +47,11 @@ class DerivedMarts:
             self._derived[mart] = self._publish(mart, self._derive(mart))
         return self._derived[mart]
 
-    def all(self) -> dict[str, DataFrame]:
-        """Every mart, in the order in which they depend on each other."""
-        return {mart: self[mart] for mart in (PERFORMANCE, RECONCILIATION, FUNNEL, SCORECARD)}
+    def derive_all(self, one_at_a_time: bool = False) -> None:
+        """Derive every mart, by default those of one stage together."""
+        stages = [(mart,) for stage in STAGES for mart in stage] if one_at_a_time else STAGES
+        for stage in stages:
+            in_parallel(self._calendar.sparkSession, *(partial(self.__getitem__, m) for m in stage))
 
     def _derive(self, mart: str) -> DataFrame:
         daily, clients = self._daily, expecting(self._calendar, mart)

@@ -2,7 +2,7 @@
 WITH measured AS (
     SELECT counts.*, platform_conversions - ga4_purchases AS gap,
         coalesce(reconciliation_threshold_pct, 10) AS tolerance,
-        round(((100 * gap * 1_000_000_000)::HUGEINT
+        round(((100 * gap::DECIMAL(24, 6) * 1_000_000_000)::HUGEINT
             // nullif((ga4_purchases * 1_000_000)::HUGEINT, 0))::DECIMAL(30, 0) * 0.001, 2)::DOUBLE
             AS percentage
     FROM counts LEFT JOIN deployments USING (client_id)

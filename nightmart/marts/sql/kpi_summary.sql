@@ -30,7 +30,7 @@ SELECT client_id, rolling_window_days, window_start, window_end, cost::DOUBLE AS
     round(((cost * 1_000_000_000)::HUGEINT
         // nullif((booked * 1_000_000)::HUGEINT, 0))::DECIMAL(30, 0) * 0.001, 2)::DOUBLE
         AS cost_per_booking,
-    round(((missed * 100_000_000_000)::HUGEINT
+    round(((missed::DECIMAL(24, 6) * 100_000_000_000)::HUGEINT
         // nullif((booked * 1_000_000)::HUGEINT, 0))::DECIMAL(30, 0) * 0.00001, 4)::DOUBLE
         AS no_show_rate,
     coalesce(flags, 0) AS reconciliation_flag_count

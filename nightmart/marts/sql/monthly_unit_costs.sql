@@ -7,7 +7,7 @@ SELECT client_id, date_trunc('month', source_date)::DATE AS month,
     round(((sum(booking_revenue) * 100_000_000_000)::HUGEINT
         // nullif((sum(spend) * 1_000_000)::HUGEINT, 0))::DECIMAL(30, 0) * 0.00001, 4)::DOUBLE
         AS revenue_per_spend_dollar,
-    round(((sum(no_shows) * 100_000_000_000)::HUGEINT
+    round(((sum(no_shows)::DECIMAL(24, 6) * 100_000_000_000)::HUGEINT
         // nullif((sum(appointments_booked) * 1_000_000)::HUGEINT, 0))::DECIMAL(30, 0)
             * 0.00001, 4)::DOUBLE
         AS no_show_rate

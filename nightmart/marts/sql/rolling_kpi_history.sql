@@ -26,7 +26,7 @@ SELECT client_id, window_end, days_with_data, cost::DOUBLE AS spend, clicks, pla
     round(((cost * 1_000_000_000)::HUGEINT
         // nullif((booked * 1_000_000)::HUGEINT, 0))::DECIMAL(30, 0) * 0.001, 2)::DOUBLE
         AS cost_per_booking,
-    round(((no_shows * 100_000_000_000)::HUGEINT
+    round(((no_shows::DECIMAL(24, 6) * 100_000_000_000)::HUGEINT
         // nullif((booked * 1_000_000)::HUGEINT, 0))::DECIMAL(30, 0) * 0.00001, 4)::DOUBLE
         AS no_show_rate,
     previous_spend, previous_booked

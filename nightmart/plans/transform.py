@@ -22,7 +22,7 @@ def transform(
 ) -> DataFrame:
     """Replace the stored marts in dependency order, and return the calendar they were built on.
 
-    `after_mart` is called with each mart's name as soon as that mart is complete.
+    `after_mart` is called with each mart's name once it is complete, before the next is begun.
     """
     calendar = warehouse.store(
         "marts/client_calendar", client_calendar(deployments, source_tables, daily, run)
@@ -35,5 +35,5 @@ def transform(
             after_mart(mart)
         return stored
 
-    DerivedMarts(daily, calendar, publish).all()
+    DerivedMarts(daily, calendar, publish).derive_all(one_at_a_time=after_mart is not None)
     return calendar

@@ -69,7 +69,7 @@ def test_steps_run_alone_and_their_reports_open_and_close_an_issue(command, heal
     assert command("run --run-date 2021-02-01 --step transform") == 1
     (failure,) = report_of(warehouse, "2021-02-01")["checks"]
     assert failure["check"] == "pipeline_execution" and "extract step" in failure["value"]
-    assert command("alerts") == 0
+    assert command("alerts --run-date 2021-02-01") == 0
     assert rows_of(desk.issues.read(), "issue_state", "action") == [("open", "created")]
 
     assert command("run --run-date 2021-02-01 --step extract") == 0
@@ -80,7 +80,7 @@ def test_steps_run_alone_and_their_reports_open_and_close_an_issue(command, heal
     for file in [healthy / f"{ADS}.parquet", *Path(warehouse.path("raw")).rglob("*.parquet")]:
         file.write_text("broken")
     assert command("run --run-date 2021-02-01 --step checks --attempt 2") == 0
-    assert command("alerts") == 0
+    assert command("alerts --run-date 2021-02-01 --attempt 2") == 0
     assert rows_of(desk.issues.read(), "issue_state", "action") == [("closed", "resolved")]
     assert report_of(warehouse, "2021-02-01")["pipeline_status"] == "failed"
 
@@ -89,6 +89,13 @@ def test_steps_run_alone_and_their_reports_open_and_close_an_issue(command, heal
     assert stale == ["presentation_alignment"]
 
 
+@pytest.mark.parametrize(("options", "status"), [("", "missing"), ("--outcome skipped", "skipped")])
+def test_a_run_that_left_no_report_still_alerts(command, warehouse, options, status):
+    assert command(f"alerts --run-date 2021-02-01 {options}") == 0
+    chat = AlertDesk(warehouse).outbox.read().where("channel = 'chat'").first()
+    assert f"status={status}" in chat.body
+
+
 def test_a_failure_report_keeps_what_was_extracted(spark, healthy, warehouse):
     def stop(mart: str) -> None:
         raise OSError("disk full")

@@ -11,7 +11,9 @@ from pyspark.errors import StreamingQueryException
 
 from nightmart.cli import STREAMS, main
 from nightmart.sources.inputs import Inputs
+from nightmart.sources.schemas import ADS
 from nightmart.streaming.events import EventDedupStream, VisitStream
+from nightmart.streaming.feeds import FeedIngestStream
 from tests.support import arrow_table, assert_matches_sql, rows_of, stop_after
 
 PLAIN_SQL = {
@@ -68,6 +70,20 @@ def test_a_late_event_joins_two_visits_across_midnight(spark, warehouse, tmp_pat
     assert visits_after(30) == [(evening, evening + timedelta(hours=1), 3)]
 
 
+def test_a_quarantined_record_keeps_its_payload(spark, warehouse, tmp_path):
+    sent = [(ADS, '{"spend": 1.5}'), (ADS, '{"spend": "1,50"}'), ("weather", "{}")]
+    records = [{"source_category": category, "payload": payload} for category, payload in sent]
+    deliver(tmp_path, "feed_records", arrow_table("feed_records", records))
+    job = FeedIngestStream(warehouse)
+    job.catch_up(str(tmp_path))
+
+    assert rows_of(job.typed[ADS].read(), "spend") == [(1.5,)]
+    assert rows_of(job.quarantine.read(), "verdict", "payload") == [
+        ("bad_money", '{"spend": "1,50"}'),
+        ("unknown_category", "{}"),
+    ]
+
+
 def test_events_differ_in_anything_but_their_arrival(spark, warehouse, tmp_path):
     now = datetime(2021, 1, 1, tzinfo=timezone.utc)
     first, second = {"key": "a", "value": {"double_value": 0.0}}, {"key": "b"}
