@@ -1,10 +1,12 @@
 """Streaming jobs over the web event log."""
 
+from functools import reduce
+from operator import getitem
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightmart.functions.dates import MICROS_PER_MINUTE, compact_date, utc_day, week_of
-from nightmart.functions.json_text import json_object
 from nightmart.functions.measures import sums
 from nightmart.operators.combine import stack
 from nightmart.operators.ranking import top_rows
@@ -146,9 +148,20 @@ class VisitStream(StreamJob):
 
 def _fingerprint(deliveries: DataFrame) -> Column:
     """SHA-256 of all that makes an event, as JSON, which keeps null, empty and order apart."""
-    content = {name: F.col(name) for name in deliveries.columns if name != "exported_at"}
-    content["event_timestamp"] = F.unix_micros("event_timestamp")
-    # The two zeros of a double are equal but print differently. No string holds a bare quote.
-    text = F.replace(json_object(**content), F.lit('value":-0.0}'), F.lit('value":0.0}'))
-    text = F.replace(text, F.lit('usd":-0.0,'), F.lit('usd":0.0,'))
-    return F.unhex(F.sha2(text, 256))
+    params = F.col("event_params")
+    unsigned_params = F.transform(
+        params, lambda item: _unsigned_zero(item, "value", "double_value")
+    )
+    has_zero = F.array_contains("event_params.value.double_value", 0.0)
+    content = {name: F.col(name) for name in deliveries.columns if name != "exported_at"} | {
+        "event_timestamp": F.unix_micros("event_timestamp"),
+        "ecommerce": _unsigned_zero(F.col("ecommerce"), "purchase_revenue_in_usd"),
+        "event_params": F.when(has_zero, unsigned_params).otherwise(params),
+    }
+    event = F.struct(*(value.alias(name) for name, value in content.items()))
+    return F.unhex(F.sha2(F.to_json(event, {"ignoreNullFields": "true"}), 256))
+
+
+def _unsigned_zero(struct: Column, *path: str) -> Column:
+    """The two zeros of a double are equal but print differently. Adding 0 makes them one."""
+    return struct.withField(".".join(path), reduce(getitem, path, struct) + 0.0)

@@ -12,8 +12,9 @@ from pyspark.errors import StreamingQueryException
 from nightmart.cli import STREAMS, main
 from nightmart.sources.inputs import Inputs
 from nightmart.sources.schemas import ADS
+from nightmart.streaming.backfill import INBOX, backfill
 from nightmart.streaming.events import EventDedupStream, VisitStream
-from nightmart.streaming.feeds import FeedIngestStream
+from nightmart.streaming.feeds import AdUpsertStream, FeedIngestStream
 from tests.support import arrow_table, assert_matches_sql, rows_of, stop_after
 
 PLAIN_SQL = {
@@ -70,6 +71,22 @@ def test_a_late_event_joins_two_visits_across_midnight(spark, warehouse, tmp_pat
     assert visits_after(30) == [(evening, evening + timedelta(hours=1), 3)]
 
 
+def test_a_backfilled_job_goes_on_following_its_inbox(spark, folders, warehouse):
+    job = AdUpsertStream(warehouse)
+    backfill(job, Inputs(spark, str(folders["awkward"])), deliveries=1)
+    pulls = pq.read_table(folders["awkward"] / "ad_restatements.parquet")
+    inbox = warehouse.path(INBOX)
+    for _ in range(2):
+        deliver(Path(inbox), "ad_restatements", pulls)
+
+    live = job.start(inbox, every="1 second", max_files=1)
+    try:
+        live.processAllAvailable()
+    finally:
+        live.stop()
+    assert sum(count for (count,) in rows_of(job.result(), "pulls")) == 3 * pulls.num_rows
+
+
 def test_a_quarantined_record_keeps_its_payload(spark, warehouse, tmp_path):
     sent = [(ADS, '{"spend": 1.5}'), (ADS, '{"spend": "1,50"}'), ("weather", "{}")]
     records = [{"source_category": category, "payload": payload} for category, payload in sent]
