@@ -9,37 +9,28 @@ it for a last time. So, with `escape` the chance of winning from a channel witho
 Spark reduces the events to transition counts. Only `escape` takes linear algebra.
 """
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightmart.functions.measures import sums
 from nightmart.marts.calendar import CLIENT
-from nightmart.operators.combine import align_on_spine, stack
+from nightmart.operators.combine import stack
 from nightmart.operators.joins import join_on, with_group_totals
 from nightmart.operators.ordering import has_hot_group, next_row, previous_row, scan
-from nightmart.session import ship_with_tasks
+from nightmart.operators.ranking import top_rows
 from nightmart.sources.scratch import materialize
 from nightmart.web.attribution import visitor_timeline
+from nightmart.web.chains import CHANNEL, escapes, escapes_through_hubs
 from nightmart.web.events import VISITOR
 
-ship_with_tasks(__name__)
-
 # A client with up to this many channels is solved in one task, with matrices of at most 32 MB.
+# A larger one is reduced to half as many hubs.
 DENSE_CHANNELS = 2_000
-# Larger chains are walked on Spark until less than this much probability is still under way.
-WALK_TOLERANCE = 1e-13
-
-_CHANNEL = ["client_id", "channel"]
-_ESCAPES = "client_id STRING, channel STRING, `escape` DOUBLE"
 
 
 def markov_attribution(flat_events: DataFrame, dense_channels: int = DENSE_CHANNELS) -> DataFrame:
     """Each channel's `removal_effect`, and the client's buyers shared out in proportion to it."""
     moves = materialize(transitions(visitor_timeline(flat_events)))
-    channels = moves.groupBy(*_CHANNEL).agg(
+    channels = moves.groupBy(*CHANNEL).agg(
         F.expr("sum(moves) AS visits"),
         F.expr("sum(starts) AS starts"),
         F.expr("sum(wins) AS wins"),
@@ -53,18 +44,20 @@ def markov_attribution(flat_events: DataFrame, dense_channels: int = DENSE_CHANN
             F.expr("sum(wins) AS buyers"),
         )
     )
-    steps = join_on(moves, chains.select(*_CHANNEL, "visits", "channels"), _CHANNEL).selectExpr(
-        *_CHANNEL, "next_channel", "moves / visits AS chance", "wins / visits AS win", "channels"
+    steps = join_on(moves, chains.select(*CHANNEL, "visits", "channels"), CHANNEL).selectExpr(
+        *CHANNEL, "next_channel", "moves / visits AS chance", "wins / visits AS win", "channels"
     )
     is_large = F.col("channels") > dense_channels
-    escapes = steps.where(~is_large).groupBy(CLIENT).applyInArrow(_solve_escapes, _ESCAPES)
-    if not chains.where(is_large).isEmpty():
-        escapes = stack([escapes, _walk_escapes(steps.where(is_large))])
-    effects = join_on(chains, materialize(escapes), _CHANNEL).withColumn(
+    solved = escapes(steps.where(~is_large))
+    large = chains.where(is_large)
+    if not large.isEmpty():
+        hubs = top_rows(large, CLIENT, [F.desc("visits"), "channel"], dense_channels // 2, "size")
+        solved = stack([solved, escapes_through_hubs(steps.where(is_large), hubs)])
+    effects = join_on(chains, materialize(solved), CHANNEL).withColumn(
         "removal_effect", F.expr("try_divide(visits * `escape`, buyers)")
     )
     return with_group_totals(effects, CLIENT, F.sum("removal_effect").alias("effects")).selectExpr(
-        *_CHANNEL,
+        *CHANNEL,
         "buyers / journeys AS base_probability",
         "removal_effect",
         "buyers * try_divide(removal_effect, effects) AS credited_buyers",
@@ -89,48 +82,8 @@ def transitions(timeline: DataFrame) -> DataFrame:
         before=previous_row("moment"),
         after=next_row("channel"),
     )
-    return journeys.groupBy(*_CHANNEL, F.col("after.channel").alias("next_channel")).agg(
+    return journeys.groupBy(*CHANNEL, F.col("after.channel").alias("next_channel")).agg(
         F.expr("count(*) AS moves"),
         F.expr("count_if(before IS NULL) AS starts"),
         F.expr("count_if(after IS NULL AND bought IS NOT NULL) AS wins"),
     )
-
-
-def _solve_escapes(chain: pa.Table) -> pa.Table:
-    """One client's `escape`: a channel's chance of winning over its expected visits to itself."""
-    channels = chain["channel"].unique().sort()
-    size = len(channels)
-    origins = pc.index_in(chain["channel"], channels).to_numpy()
-    targets = pc.index_in(chain["next_channel"], channels).fill_null(size).to_numpy()
-    chances = np.zeros((size, size + 1))
-    chances[origins, targets] = chain["chance"].to_numpy()
-    onward = chances[:, :size]
-    win = np.bincount(origins, chain["win"].to_numpy())
-
-    # Channels that cannot lead to a win get an exact 0, not the inverse's rounding noise.
-    can_win = newly = win > 0
-    while newly.any():
-        newly = onward[:, newly].any(axis=1) & ~can_win
-        can_win = can_win | newly
-    visits = np.linalg.inv(np.eye(size) - onward)
-    escape = np.where(can_win, visits @ win / np.diag(visits), 0.0)
-    return pa.table({"client_id": chain["client_id"][:size], "channel": channels, "escape": escape})
-
-
-def _walk_escapes(steps: DataFrame) -> DataFrame:
-    """`escape` by following each channel's probability until it has won, lost or come back."""
-    steps = materialize(steps)
-    walk = ["client_id", "origin"]
-    walks = steps.selectExpr(
-        "client_id", "channel AS origin", "next_channel AS channel", "chance AS mass", "win AS won"
-    )
-    while True:
-        ended, under_way = walks.where("channel IS NULL"), walks.where("channel != origin")
-        if under_way.groupBy(walk).agg(*sums("mass")).where(f"mass > {WALK_TOLERANCE}").isEmpty():
-            break
-        moved = join_on(under_way, steps, _CHANNEL, "inner").selectExpr(
-            *walk, "next_channel AS channel", "mass * chance AS mass", "mass * win AS won"
-        )
-        walks = materialize(align_on_spine([ended, moved], [*walk, "channel"]))
-    escaped = ended.selectExpr("client_id", "origin AS channel", "won AS `escape`")
-    return align_on_spine([escaped, steps.selectExpr(*_CHANNEL, "0D AS `escape`")], _CHANNEL)

@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta, timezone
 from itertools import pairwise
+from random import Random
 
 import numpy as np
 import pytest
@@ -56,14 +57,7 @@ def test_removal_effects(spark, folders, tables, max_group_rows):
     assert_same_rows(found, [row for item in journeys.items() for row in attribution(*item)])
 
 
-@pytest.mark.parametrize("dense_channels", [500, 0], ids=["solved in a task", "solved on Spark"])
-def test_loops_and_dead_ends(spark, dense_channels):
-    journeys = [
-        ["ad", "ad", "mail", WON],
-        ["mail", "ad", WON],
-        ["ad", "dead end", "dead end", LOST],
-    ]
-    journeys += [["blog", "mail", LOST], *[["mail", LOST], ["ad", WON], ["dead end", LOST]] * 60]
+def events_of(spark, journeys: list[list]):
     first = datetime(2021, 1, 1, tzinfo=timezone.utc)
     events = [
         {
@@ -76,7 +70,33 @@ def test_loops_and_dead_ends(spark, dense_channels):
         for hour, state in enumerate(journey)
         if state != LOST
     ]
+    return flatten(frame(spark, "web_events", *events))
+
+
+@pytest.mark.parametrize("dense_channels", [500, 2, 0], ids=["in a task", "one hub", "no hubs"])
+def test_loops_and_dead_ends(spark, dense_channels):
+    journeys = [
+        ["ad", "ad", "mail", WON],
+        ["mail", "ad", WON],
+        ["ad", "dead end", "dead end", LOST],
+        ["blog", "mail", LOST],
+        *[["mail", LOST], ["ad", WON], ["dead end", LOST]] * 60,
+    ]
+    found = markov.markov_attribution(events_of(spark, journeys), dense_channels)
 
-    found = markov.markov_attribution(flatten(frame(spark, "web_events", *events)), dense_channels)
     assert_same_rows(found, attribution("c", journeys))
     assert found.where("channel = 'dead end'").first().removal_effect == 0
+
+
+def test_a_long_tail_of_rare_channels(spark):
+    random = Random(6)
+
+    def channel() -> str:
+        return random.choice(["ad", "ad", "mail", "blog", f"click {random.randrange(500)}"])
+
+    journeys = [
+        [*(channel() for _ in range(random.randint(1, 5))), random.choice([WON, LOST, LOST])]
+        for _ in range(80)
+    ]
+    found = markov.markov_attribution(events_of(spark, journeys), dense_channels=6)
+    assert_same_rows(found, attribution("c", journeys))
