@@ -9,7 +9,9 @@ component's size. No step gathers a node's neighbours, so a hub is just one more
 from collections.abc import Iterator, Sequence
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +27,8 @@ ship_with_tasks(__name__)
 def linked_groups(pairs: DataFrame, scope: str, member: Sequence[str], link: str) -> DataFrame:
     """Add `component`, the least link in the row's component; null where the link is null.
 
-    `pairs` has one row per member and link, and is read several times. `scope` and `link` are
-    text columns. Nothing is connected across scopes.
+    `pairs` has one row per member and link, and is read several times. Nothing is connected
+    across scopes.
     """
     linked = pairs.where(F.col(link).isNotNull())
     # Members drop out of the graph at once: each ties its other links to its least one.
@@ -40,80 +42,97 @@ def linked_groups(pairs: DataFrame, scope: str, member: Sequence[str], link: str
         .selectExpr(f"{scope} AS scope", f"{link} AS node", "parent")
         .where("node > parent")
     )
-    roots = component_roots(edges).toDF(scope, link, "component")
+    roots = component_roots(edges, ["scope"]).toDF(scope, link, "component")
     labelled = join_on(linked, roots, [scope, link]).withColumn(
         "component", F.coalesce("component", link)
     )
     return stack([labelled, pairs.where(F.col(link).isNull())])
 
 
-def component_roots(edges: DataFrame) -> DataFrame:
-    """Rewire (scope, node, parent) edges, node > parent, so each parent is a component's least."""
-    edges = materialize(_collapse_within_tasks(edges))
-    while not _is_star_forest(edges):
-        edges = materialize(_collapse_within_tasks(_small_star(_large_star(edges))))
+def component_roots(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Rewire (*scope, node, parent) edges, node > parent, so each parent is a component's least."""
+    edges = materialize(_collapse_within_tasks(edges, scope))
+    while not _is_star_forest(edges, scope):
+        rewired = _small_star(_large_star(edges, scope), scope)
+        edges = materialize(_collapse_within_tasks(rewired, scope))
     return edges
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def least_connected(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For the nodes 0 to `nodes - 1` of one task's graph, the least node that each can reach."""
+    root = np.arange(nodes)
+    while (apart := root[left] != root[right]).any():
+        left, right = root[left[apart]], root[right[apart]]
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while ((above := root[root]) != root).any():
+            root = above
+    return root
+
+
+def _large_star(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Let each node skip to the least parent of its parent."""
-    grandparents = edges.groupBy("scope", F.col("node").alias("parent")).agg(
+    grandparents = edges.groupBy(*scope, F.col("node").alias("parent")).agg(
         F.min("parent").alias("least")
     )
     return (
-        join_on(edges, grandparents, ["scope", "parent"])
-        .selectExpr("scope", "node", "coalesce(least, parent) AS parent")
+        join_on(edges, grandparents, [*scope, "parent"])
+        .selectExpr(*scope, "node", "coalesce(least, parent) AS parent")
         .distinct()
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Let each node keep its least parent, and hand its other parents over to that one."""
     return (
-        with_group_totals(edges, ["scope", "node"], F.min("parent").alias("least"))
-        .selectExpr("scope", "if(parent = least, node, parent) AS node", "least AS parent")
+        with_group_totals(edges, [*scope, "node"], F.min("parent").alias("least"))
+        .selectExpr(*scope, "if(parent = least, node, parent) AS node", "least AS parent")
         .distinct()
     )
 
 
-def _is_star_forest(edges: DataFrame) -> bool:
+def _is_star_forest(edges: DataFrame, scope: Sequence[str]) -> bool:
     """Whether every node has one parent and no parent has any."""
-    roles = edges.selectExpr("scope", "stack(2, node, 1, 0, parent, 0, 1) AS (id, up, down)")
-    degrees = roles.groupBy("scope", "id").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
-    return degrees.where("up + down > 1").isEmpty()
-
-
-def _collapse_within_tasks(edges: DataFrame) -> DataFrame:
-    # Rebalancing brings a scope's edges together, but splits a scope that is too large.
-    together = edges.hint("rebalance", "scope").sortWithinPartitions("scope")
-    collapse = partial(_collapse, capacity=max_group_rows(edges))
-    return together.mapInArrow(collapse, "scope STRING, node STRING, parent STRING")
+    roles = edges.selectExpr(*scope, "stack(2, node, 1, 0, parent, 0, 1) AS (id, up, down)")
+    degrees = roles.groupBy(*scope, "id").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return degrees.where("up + down > 1").count() == 0
+
+
+def _collapse_within_tasks(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
+    # Rebalancing brings related edges together, but splits a partition that is too large.
+    nearby = list(scope) or ["parent"]
+    together = (
+        edges.select(*scope, "node", "parent")
+        .hint("rebalance", *nearby)
+        .sortWithinPartitions(*nearby)
+    )
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in together.dtypes)
+    return together.mapInArrow(partial(_collapse, capacity=max_group_rows(edges)), schema)
 
 
 def _collapse(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
-    """Replace edges by stars that connect the same nodes, holding `capacity` nodes at most."""
-    parents: dict[tuple[str, str], str] = {}
-
-    def root(scope: str, node: str) -> str:
-        trail = []
-        while (scope, node) in parents:
-            trail.append((scope, node))
-            node = parents[scope, node]
-        parents.update(dict.fromkeys(trail, node))
-        return node
-
-    def drain() -> pa.RecordBatch:
-        stars = [(scope, node, root(scope, node)) for scope, node in parents]
-        parents.clear()
-        columns = [pa.array(column, pa.string()) for column in zip(*stars)]
-        return pa.record_batch(columns, names=["scope", "node", "parent"])
-
+    """Replace edges by stars that connect the same nodes, `capacity` edges at a time."""
+    held = None
     for batch in batches:
-        for scope, node, parent in zip(*(column.to_pylist() for column in batch.columns)):
-            least, other = sorted((root(scope, node), root(scope, parent)))
-            if least != other:
-                parents[scope, other] = least
-            if len(parents) >= capacity:
-                yield drain()
-    if parents:
-        yield drain()
+        arrived = pa.Table.from_batches([batch])
+        held = arrived if held is None else pa.concat_tables([held, arrived])
+        while held.num_rows > capacity:
+            yield from _stars(held.slice(0, capacity))
+            held = held.slice(capacity)
+    if held is not None and held.num_rows:
+        yield from _stars(held)
+
+
+def _stars(edges: pa.Table) -> list[pa.RecordBatch]:
+    parents = edges.drop_columns("node").rename_columns({"parent": "node"})
+    ends = pa.concat_tables([edges.drop_columns("parent"), parents], promote_options="default")
+    # Nodes are numbered in sort order, so that the least number is the least node.
+    number = np.zeros(ends.num_rows, np.int64)
+    for column in ends.columns:
+        rank = pc.rank(column, tiebreaker="dense").to_numpy().astype(np.int64)
+        _, example, number = np.unique(
+            number * (ends.num_rows + 1) + rank, return_index=True, return_inverse=True
+        )
+    root = least_connected(len(example), *np.split(number, 2))
+    moved = root != np.arange(len(root))
+    stars = ends.take(example[moved])
+    return stars.append_column("parent", ends["node"].take(example[root[moved]])).to_batches()

@@ -5,7 +5,7 @@ later step relies on the join's partitioning. A plain join next to an aggregate
 fails both conditions and sends the whole hot key to one task. A null-safe join is partitioned on
 derived expressions, which no aggregate shares, so it stays splittable.
 
-No side is ever forced into a broadcast here. Spark broadcasts one only if it measures as small.
+A side is broadcast only if Spark measures it as small, or `broadcast_if_few` has counted it.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Rows of a few numbers or short strings: some tens of megabytes as a hash table.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_few(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count stored, narrow rows and broadcast them if they are few. More are joined by shuffle."""
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
 
 def join_on(
     left: DataFrame,
