@@ -43,6 +43,7 @@ def near_matches(probes: DataFrame, targets: DataFrame, max_distance: int) -> Da
     return (
         tiled_targets.repartition(tasks, *_SIGNATURE, "tile")
         .join(tiled_probes, [*_SIGNATURE, "tile"])
+        .where(f"abs(length(probe) - length(target)) <= {max_distance}")
         .selectExpr(
             "scope", "probe", "target", f"levenshtein(probe, target, {max_distance}) AS distance"
         )

@@ -1,12 +1,16 @@
-"""`escape` in each client's Markov chain: the chance of winning from a channel without returning.
-
-It is the channel's chance of winning over its expected visits to itself, which both follow from
-the chain's fundamental matrix. A client of ordinary size is solved in one task. One with a long
-tail of rare channels, as when click ids leak into the medium, is first reduced on Spark to a
-chain over its busiest channels, the hubs; the tail's figures then follow from theirs.
-
-Chains come as `steps`: from `channel`, the `chance` of `next_channel`, which is null for the end
-of a journey, and the chance to `win` on that step.
+"""Solving each client's Markov chain exactly, however many channels it has.
+
+Channels are eliminated in rounds. A round takes every channel that has fewer connections than all
+its neighbours, and reroutes the journeys through it. A long tail of rare channels, as when click
+ids leak into the medium, goes in a few rounds, however long journeys may linger in it. Once what is
+left of each chain fits a task it is inverted there, and the rounds are undone in reverse (selected
+inversion: Takahashi, Fagan and Chen, 1973).
+
+Chains come as `flows`: how many `moves` lead from `channel` to `next_channel`, which is null where
+journeys end, and how many of those are `wins`. Moves from a channel to itself only delay a journey,
+so they are left out. With A the matrix of each channel's moves on the diagonal, less those between
+channels, the solution is kept as `cells` of A's inverse: (first, last, value) for the diagonal and
+against each flow. A null `last` holds the chance of winning from `first`.
 """
 
 import numpy as np
@@ -16,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightmart.marts.calendar import CLIENT
-from nightmart.operators.combine import align_on_spine
-from nightmart.operators.joins import join_on
+from nightmart.operators.combine import align_on_spine, stack
+from nightmart.operators.joins import join_on, without_keys
 from nightmart.session import ship_with_tasks
 from nightmart.sources.scratch import materialize
 
@@ -25,120 +29,130 @@ ship_with_tasks(__name__)
 
 CHANNEL = ["client_id", "channel"]
 
-# Walks through the tail are followed until none has more probability than this under way.
-WALK_TOLERANCE = 1e-13
+# A task inverts the chain over so many channels, with matrices of at most 32 MB.
+TASK_CHANNELS = 2_000
+
+_VIA = ["client_id", "via"]
+_CELL = ["client_id", "first", "last"]
+_CELLS = "client_id STRING, first STRING, last STRING, value DOUBLE"
 
-_ESCAPES = "client_id STRING, channel STRING, `escape` DOUBLE"
-_HUB_VISITS = "client_id STRING, first STRING, last STRING, visits DOUBLE, wins DOUBLE"
-_WALK = ["client_id", "origin", "from_hub"]
-_IN_TAIL = "channel IS NOT NULL AND NOT at_hub"
 
+def wins_through(flows: DataFrame, task_channels: int = TASK_CHANNELS) -> DataFrame:
+    """Per channel, `wins_through`: how many of the won journeys are expected to pass it."""
+    flows = flows.where("NOT channel <=> next_channel").selectExpr(
+        *CHANNEL, "next_channel", "double(moves) AS moves", "double(wins) AS wins"
+    )
+    rounds = []
+    while not rounds or _most_channels(flows) > task_channels:
+        exits = materialize(_exits_of_least_connected(flows, seed=len(rounds)))
+        detours = _detours(flows, exits)
+        flows = materialize(_rerouted(flows, exits, detours))
+        rounds.append((exits, detours))
+
+    cells = flows.groupBy(CLIENT).applyInArrow(_invert, _CELLS)
+    for exits, detours in reversed(rounds):
+        cells = _restored(materialize(cells), exits, detours)
+    own = cells.where("last IS NULL OR last = first")
+    return own.groupBy(*CLIENT, F.col("first").alias("channel")).agg(
+        F.expr(
+            """max(value) FILTER (WHERE last IS NULL) / max(value) FILTER (WHERE last = first)
+               AS wins_through"""
+        )
+    )
 
-def escapes(steps: DataFrame) -> DataFrame:
-    """`escape` per channel, for chains that are known to fit into a task."""
-    return steps.groupBy(CLIENT).applyInArrow(_solve_escapes, _ESCAPES)
 
+def _most_channels(flows: DataFrame) -> int:
+    sizes = flows.groupBy(CLIENT).agg(F.count_distinct("channel").alias("channels"))
+    return sizes.agg(F.max("channels")).first()[0] or 0
 
-def escapes_through_hubs(steps: DataFrame, hubs: DataFrame) -> DataFrame:
-    """`escape` per channel, for chains of any size. Each client's `hubs` must fit into a task."""
-    flows = _flows_through_tail(steps, hubs)
-    solved = materialize(
-        flows.where(f"from_hub AND NOT ({_IN_TAIL})")
-        .select("client_id", "origin", "channel", "mass", "won")
-        .toDF("client_id", "channel", "next_channel", "chance", "win")
-        .groupBy(CLIENT)
-        .applyInArrow(_solve_visits, _HUB_VISITS)
+
+def _exits_of_least_connected(flows: DataFrame, seed: int) -> DataFrame:
+    """The flows out of the channels to eliminate, each `via`. No two of those are neighbours."""
+    links = flows.where("next_channel IS NOT NULL")
+    ends = [
+        flows.selectExpr(*CHANNEL, "moves AS leaving", "1L AS exits", "0L AS entries"),
+        links.selectExpr(*CLIENT, "next_channel AS channel", "1L AS entries"),
+    ]
+    # Eliminating a channel joins each of its entries to each of its exits. Hashes break ties.
+    channels = align_on_spine(ends, CHANNEL).selectExpr(
+        *CHANNEL, "leaving", f"struct(entries * exits, xxhash64(channel, {seed}), channel) AS cost"
     )
-    own = solved.where("first = last")
-    from_tail = flows.where("NOT from_hub")
-    leaving = from_tail.where("at_hub").selectExpr(
-        *CLIENT, "origin AS channel", "channel AS first", "mass AS leaving"
+    neighbours = links.selectExpr(
+        *CLIENT, "stack(2, channel, next_channel, next_channel, channel) AS (centre, channel)"
     )
-    entering = flows.where(f"from_hub AND {_IN_TAIL}").selectExpr(
-        *CHANNEL, "origin AS last", "mass AS entering"
+    rivals = (
+        join_on(neighbours, channels, CHANNEL, "inner")
+        .groupBy(*CLIENT, F.col("centre").alias("channel"))
+        .agg(F.min("cost").alias("rival"))
+    )
+    chosen = join_on(channels, rivals, CHANNEL).where("rival IS NULL OR cost < rival")
+    return join_on(flows, chosen, CHANNEL, "inner").selectExpr(
+        *CLIENT,
+        "channel AS via",
+        "next_channel",
+        "leaving",
+        "moves / leaving AS chance",
+        "wins / leaving AS win",
     )
-    round_trips = join_on(leaving, entering, CHANNEL, "inner")
-    parts = [
-        own.selectExpr(*CLIENT, "first AS channel", "wins", "visits"),
-        from_tail.selectExpr(
-            *CLIENT, "origin AS channel", "won AS wins", "if(channel = origin, mass, 0) AS visits"
-        ),
-        join_on(leaving, own, [*CLIENT, "first"]).selectExpr(*CHANNEL, "leaving * wins AS wins"),
-        join_on(round_trips, solved, [*CLIENT, "first", "last"]).selectExpr(
-            *CHANNEL, "leaving * visits * entering AS visits"
-        ),
-    ]
-    return align_on_spine(parts, CHANNEL).selectExpr(*CHANNEL, "wins / visits AS `escape`")
-
 
-def _flows_through_tail(steps: DataFrame, hubs: DataFrame) -> DataFrame:
-    """Follow every channel, as `origin`, until it reaches a hub or the end of the journey.
 
-    `mass` is how often a walk is expected to be at `channel`, and `won` its chance of winning.
-    """
-    marked = hubs.selectExpr(*CHANNEL, "true AS from_hub")
-    arriving = marked.toDF("client_id", "next_channel", "to_hub")
-    steps = materialize(
-        join_on(join_on(steps, marked, CHANNEL), arriving, [*CLIENT, "next_channel"]).fillna(False)
-    )
+def _detours(flows: DataFrame, exits: DataFrame) -> DataFrame:
+    entries = flows.selectExpr(*CHANNEL, "next_channel AS via", "moves").where("via IS NOT NULL")
+    return join_on(entries, exits, _VIA, "inner")
 
-    def advance(walks: DataFrame) -> DataFrame:
-        return join_on(walks, steps.drop("from_hub"), CHANNEL, "inner").selectExpr(
-            *_WALK,
-            "next_channel AS channel",
-            "to_hub AS at_hub",
-            "moving * chance AS moving",
-            "moving * chance AS mass",
-            "moving * win AS won",
-        )
 
-    starts = steps.selectExpr(*CHANNEL, "channel AS origin", "from_hub", "1D AS moving").distinct()
-    flows = starts.where("NOT from_hub").selectExpr("*", "false AS at_hub", "1D AS mass")
-    under_way = starts
-    while True:
-        moved = [flows.drop("moving"), advance(under_way)]
-        flows = materialize(align_on_spine(moved, [*_WALK, "channel", "at_hub"]))
-        under_way = flows.where(f"{_IN_TAIL} AND moving > 0")
-        left = under_way.groupBy(*_WALK).agg(F.sum("moving").alias("moving"))
-        if left.where(F.col("moving") > WALK_TOLERANCE).isEmpty():
-            return flows
+def _rerouted(flows: DataFrame, exits: DataFrame, detours: DataFrame) -> DataFrame:
+    for end in ("channel", "next_channel"):
+        flows = without_keys(flows, exits.select(_VIA).toDF(*CLIENT, end), [*CLIENT, end])
+    direct = detours.where("NOT channel <=> next_channel").selectExpr(
+        *CHANNEL, "next_channel", "moves * win AS wins", "moves * chance AS moves"
+    )
+    return align_on_spine([flows, direct], [*CHANNEL, "next_channel"])
 
 
-def _solve_escapes(chain: pa.Table) -> pa.Table:
-    channels, visits, wins = _fundamental_matrix(chain)
-    clients = chain["client_id"][: len(channels)]
-    return pa.table({"client_id": clients, "channel": channels, "escape": wins / np.diag(visits)})
+def _restored(cells: DataFrame, exits: DataFrame, detours: DataFrame) -> DataFrame:
+    """Add the cells of one round's channels, which follow from those of their neighbours."""
 
+    def with_cell(rows: DataFrame, last: str) -> DataFrame:
+        asked = rows.selectExpr("*", "next_channel AS first", f"string({last}) AS last")
+        return join_on(asked, cells, _CELL).drop("first", "last").fillna(0.0, ["value"])
 
-def _solve_visits(chain: pa.Table) -> pa.Table:
-    channels, visits, wins = _fundamental_matrix(chain)
-    first, last = visits.nonzero()
-    return pa.table(
-        {
-            "client_id": pa.repeat(chain["client_id"][0], len(first)),
-            "first": channels.take(first),
-            "last": channels.take(last),
-            "visits": visits[first, last],
-            "wins": wins[first],
-        }
+    own = with_cell(exits, "NULL").selectExpr(
+        *CLIENT,
+        """stack(2, via, via, chance / leaving,
+                    via, NULL, win + chance * value) AS (first, last, value)""",
     )
+    returning = with_cell(detours.where("next_channel IS NOT NULL"), "channel").selectExpr(
+        *CLIENT,
+        """stack(3, via, channel, chance * value,
+                    next_channel, via, value * moves / leaving,
+                    via, via, chance * value * moves / leaving) AS (first, last, value)""",
+    )
+    return stack([cells, align_on_spine([own, returning], _CELL)])
 
 
-def _fundamental_matrix(chain: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """One chain's channels, the expected visits from each to each, and their chances of winning."""
+def _invert(chain: pa.Table) -> pa.Table:
     channels = chain["channel"].unique().sort()
     size = len(channels)
     origins = pc.index_in(chain["channel"], channels).to_numpy()
     targets = pc.index_in(chain["next_channel"], channels).fill_null(size).to_numpy()
-    chances = np.zeros((size, size + 1))
-    chances[origins, targets] = chain["chance"].to_numpy()
-    onward = chances[:, :size]
-    win = np.bincount(origins, chain["win"].to_numpy())
+    moves = np.zeros((size, size + 1))
+    moves[origins, targets] = chain["moves"].to_numpy()
+    onward = moves[:, :size]
+    wins = np.bincount(origins, chain["wins"].to_numpy())
+    inverse = np.linalg.inv(np.diag(moves.sum(axis=1)) - onward)
 
     # Channels that cannot lead to a win get an exact 0, not the inverse's rounding noise.
-    can_win = newly = win > 0
+    can_win = newly = wins > 0
     while newly.any():
         newly = onward[:, newly].any(axis=1) & ~can_win
         can_win = can_win | newly
-    visits = np.linalg.inv(np.eye(size) - onward)
-    return channels, visits, np.where(can_win, visits @ win, 0.0)
+    last, first = np.nonzero((onward > 0) | np.eye(size, dtype=bool))
+    return pa.table(
+        {
+            "client_id": pa.repeat(chain["client_id"][0], len(first) + size),
+            "first": pa.concat_arrays([channels.take(first), channels]),
+            "last": pa.concat_arrays([channels.take(last), pa.nulls(size, channels.type)]),
+            "value": np.append(inverse[first, last], np.where(can_win, inverse @ wins, 0.0)),
+        }
+    )

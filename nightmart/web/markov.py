@@ -1,66 +1,36 @@
 """Crediting buyers to channels by their removal effect in a first-order Markov chain.
 
 When transition probabilities are the observed frequencies, the chain wins as often as the
-journeys did and visits each channel as often as they did. Every win that passes a channel leaves
-it for a last time. So, with `escape` the chance of winning from a channel without coming back,
-
-    removal effect = visits to the channel × escape / won journeys.
-
-Spark reduces the events to transition counts. Only `escape` takes linear algebra.
+journeys did and visits each channel as often as they did. Removing a channel loses the wins that
+pass it, and each of those leaves it for a last time. So their number is the channel's visits times
+the chance of winning from it without coming back, and the chain is solved once for all channels.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightmart.marts.calendar import CLIENT
-from nightmart.operators.combine import stack
 from nightmart.operators.joins import join_on, with_group_totals
 from nightmart.operators.ordering import has_hot_group, next_row, previous_row, scan
-from nightmart.operators.ranking import top_rows
 from nightmart.sources.scratch import materialize
 from nightmart.web.attribution import visitor_timeline
-from nightmart.web.chains import CHANNEL, escapes, escapes_through_hubs
+from nightmart.web.chains import CHANNEL, TASK_CHANNELS, wins_through
 from nightmart.web.events import VISITOR
 
-# A client with up to this many channels is solved in one task, with matrices of at most 32 MB.
-# A larger one is reduced to half as many hubs.
-DENSE_CHANNELS = 2_000
-
 
-def markov_attribution(flat_events: DataFrame, dense_channels: int = DENSE_CHANNELS) -> DataFrame:
+def markov_attribution(flat_events: DataFrame, task_channels: int = TASK_CHANNELS) -> DataFrame:
     """Each channel's `removal_effect`, and the client's buyers shared out in proportion to it."""
     moves = materialize(transitions(visitor_timeline(flat_events)))
-    channels = moves.groupBy(*CHANNEL).agg(
-        F.expr("sum(moves) AS visits"),
-        F.expr("sum(starts) AS starts"),
-        F.expr("sum(wins) AS wins"),
-    )
-    chains = materialize(
-        with_group_totals(
-            channels,
-            CLIENT,
-            F.expr("count(*) AS channels"),
-            F.expr("sum(starts) AS journeys"),
-            F.expr("sum(wins) AS buyers"),
-        )
-    )
-    steps = join_on(moves, chains.select(*CHANNEL, "visits", "channels"), CHANNEL).selectExpr(
-        *CHANNEL, "next_channel", "moves / visits AS chance", "wins / visits AS win", "channels"
-    )
-    is_large = F.col("channels") > dense_channels
-    solved = escapes(steps.where(~is_large))
-    large = chains.where(is_large)
-    if not large.isEmpty():
-        hubs = top_rows(large, CLIENT, [F.desc("visits"), "channel"], dense_channels // 2, "size")
-        solved = stack([solved, escapes_through_hubs(steps.where(is_large), hubs)])
-    effects = join_on(chains, materialize(solved), CHANNEL).withColumn(
-        "removal_effect", F.expr("try_divide(visits * `escape`, buyers)")
+    clients = moves.groupBy(CLIENT).agg(
+        F.expr("sum(starts) AS journeys"), F.expr("sum(wins) AS buyers")
     )
-    return with_group_totals(effects, CLIENT, F.sum("removal_effect").alias("effects")).selectExpr(
+    passing = materialize(wins_through(moves, task_channels))
+    shares = with_group_totals(passing, CLIENT, F.sum("wins_through").alias("passes"))
+    return join_on(shares, clients, CLIENT).selectExpr(
         *CHANNEL,
         "buyers / journeys AS base_probability",
-        "removal_effect",
-        "buyers * try_divide(removal_effect, effects) AS credited_buyers",
+        "try_divide(wins_through, buyers) AS removal_effect",
+        "buyers * try_divide(wins_through, passes) AS credited_buyers",
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from nightmart.marts.calendar import CLIENT
 from nightmart.marts.days import SOURCE_DAY
-from nightmart.operators.joins import join_on
+from nightmart.operators.joins import with_group_totals
 from nightmart.sources.scratch import materialize
 from nightmart.web.events import IN_SESSION
 
@@ -13,6 +13,8 @@ from nightmart.web.events import IN_SESSION
 SKETCH_BITS = 14
 # A quantile's rank is off by at most 1/2000 of the group.
 QUANTILE_ACCURACY = 2000
+# Channels are paired in square tiles with about this many on a side.
+TILE_CHANNELS = 200
 
 
 def approx_daily_traffic(flat_events: DataFrame) -> DataFrame:
@@ -75,22 +77,37 @@ def audience_overlap(flat_events: DataFrame) -> DataFrame:
     """Estimated visitors in either and in both of each two channels of a client.
 
     What is paired is one sketch per channel, never visitors, and each pair is a row of the result.
+    The pairs are made tile by tile, so those of one client spread over many tasks.
     """
     audiences = materialize(
         flat_events.where("event_name = 'session_start' AND user_pseudo_id IS NOT NULL")
         .groupBy("client_id", "channel")
-        .agg(F.theta_sketch_agg(_visitor(), SKETCH_BITS))
+        .agg(F.theta_sketch_agg(_visitor(), SKETCH_BITS).alias("audience"))
+    )
+    blocks = F.ceil(F.count("*") / TILE_CHANNELS).alias("blocks")
+    tile = [*CLIENT, "block_a", "block_b"]
+    # Pairing turns few bytes into many rows, so its tasks must not be sized by their input.
+    tasks = int(audiences.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    first, second = (
+        with_group_totals(audiences, CLIENT, blocks)
+        .selectExpr(
+            "client_id",
+            f"channel AS channel_{side}",
+            f"audience AS audience_{side}",
+            f"pmod(xxhash64(channel), blocks) AS block_{side}",
+            f"explode(sequence(0, blocks - 1)) AS block_{other}",
+        )
+        .repartition(tasks, *tile)
+        for side, other in ("ab", "ba")
     )
-    first = audiences.toDF("client_id", "channel_a", "audience_a")
-    second = audiences.toDF("client_id", "channel_b", "audience_b")
     either = F.theta_sketch_estimate(F.theta_union("audience_a", "audience_b", SKETCH_BITS))
     both = F.theta_sketch_estimate(F.theta_intersection("audience_a", "audience_b"))
     return (
-        join_on(first, second, CLIENT, "inner")
+        first.hint("merge").join(second, tile)
         .where("channel_a < channel_b")
         .withColumn("approx_union", either)
         .withColumn("approx_shared", F.least(both, "approx_union"))
-        .drop("audience_a", "audience_b")
+        .drop("audience_a", "audience_b", "block_a", "block_b")
     )
 
 

@@ -11,6 +11,7 @@ import pytest
 from nightmart.catalog import plain_sql
 from nightmart.operators.ordering import MAX_GROUP_ROWS_SETTING
 from nightmart.web import markov, queries
+from nightmart.web.chains import TASK_CHANNELS
 from nightmart.web.events import flatten
 from tests.support import assert_same_rows, frame, rows_of, run_sql, session_settings
 
@@ -73,8 +74,8 @@ def events_of(spark, journeys: list[list]):
     return flatten(frame(spark, "web_events", *events))
 
 
-@pytest.mark.parametrize("dense_channels", [500, 2, 0], ids=["in a task", "one hub", "no hubs"])
-def test_loops_and_dead_ends(spark, dense_channels):
+@pytest.mark.parametrize("task_channels", [500, 1, 0])
+def test_loops_and_dead_ends(spark, task_channels):
     journeys = [
         ["ad", "ad", "mail", WON],
         ["mail", "ad", WON],
@@ -82,7 +83,7 @@ def test_loops_and_dead_ends(spark, dense_channels):
         ["blog", "mail", LOST],
         *[["mail", LOST], ["ad", WON], ["dead end", LOST]] * 60,
     ]
-    found = markov.markov_attribution(events_of(spark, journeys), dense_channels)
+    found = markov.markov_attribution(events_of(spark, journeys), task_channels)
 
     assert_same_rows(found, attribution("c", journeys))
     assert found.where("channel = 'dead end'").first().removal_effect == 0
@@ -98,5 +99,16 @@ def test_a_long_tail_of_rare_channels(spark):
         [*(channel() for _ in range(random.randint(1, 5))), random.choice([WON, LOST, LOST])]
         for _ in range(80)
     ]
-    found = markov.markov_attribution(events_of(spark, journeys), dense_channels=6)
+    found = markov.markov_attribution(events_of(spark, journeys), task_channels=6)
     assert_same_rows(found, attribution("c", journeys))
+
+
+def test_one_channel_more_than_a_task_takes_costs_no_more_jobs(spark):
+    def jobs_for(channels: int) -> int:
+        journeys = [[f"c{n}"] * 10 + [WON if n % 2 else LOST] for n in range(channels)]
+        spark.sparkContext.setJobGroup(f"{channels} channels", "")
+        found = markov.markov_attribution(events_of(spark, journeys)).collect()
+        assert all(row.credited_buyers == pytest.approx(int(row.channel[1:]) % 2) for row in found)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{channels} channels"))
+
+    assert abs(jobs_for(TASK_CHANNELS + 1) - jobs_for(TASK_CHANNELS)) <= 5
