@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from nightmart.functions.dates import utc_day
 from nightmart.functions.labels import non_empty
-from nightmart.quality.checks import CRITICAL
+from nightmart.quality.checks import CRITICAL, EXECUTION_CHECK
 from nightmart.quality.history import parse_reports
-from nightmart.quality.reports import EXECUTION_CHECK, failed_execution
+from nightmart.quality.reports import failed_execution
 
 # How a scheduler says that a run ended.
 OUTCOMES = ("success", "failure", "cancelled", "skipped")

@@ -3,17 +3,23 @@
 Nothing is sent from here. Messages go to an outbox table for whatever delivers them.
 """
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightmart.alerts.decisions import decide
 from nightmart.alerts.digests import DATED_TITLE_SEPARATOR, chat_summary, issue_title, item_table
-from nightmart.functions.dates import month_of, utc_day
+from nightmart.functions.dates import days_of, utc_day
 from nightmart.marts.calendar import CLIENT
 from nightmart.operators.combine import stack
-from nightmart.operators.joins import join_on
+from nightmart.operators.joins import join_on, without_keys
 from nightmart.operators.ranking import top_rows
 from nightmart.quality.history import RUN_ORDER
+from nightmart.quality.reports import UNKNOWN_CLIENT, ReportHistory
+from nightmart.quality.settings import REFUSED
+from nightmart.run import Run
+from nightmart.sources.inputs import Inputs
 from nightmart.sources.scratch import materialize
 from nightmart.sources.warehouse import Warehouse
 
@@ -23,44 +29,73 @@ OUTBOX = """client_id STRING, run_id BIGINT, run_day DATE, channel STRING, issue
     action STRING, title STRING, body STRING"""
 
 _MESSAGE = ["client_id", "run_id", "channel", "issue_number"]
+_CHANGE = ["client_id", "run_id", "issue_number"]
+_CHANNELS = ["issue_alerts", "chat_alerts"]
 
 
 class AlertDesk:
-    """The stored issue table and the outbox of a warehouse."""
+    """The stored issue table and the outbox of a warehouse.
+
+    Open issues are stored apart from closed ones, which are shelved by the day of their closing.
+    A dispatch therefore never rewrites the history.
+    """
 
     def __init__(self, warehouse: Warehouse):
-        self.issues = warehouse.table("alerts/issues", ISSUES)
-        self.outbox = warehouse.table(
-            "alerts/outbox", f"{OUTBOX}, month DATE", month=month_of("run_day")
-        )
+        self._warehouse = warehouse
+        shelf = "if(issue_state = 'open', 'open', coalesce(string(closed_on), 'imported'))"
+        schema = f"{ISSUES}, closed_on DATE, shelf STRING"
+        self.issues = warehouse.table("alerts/issues", schema, shelf=F.expr(shelf))
+        self.outbox = warehouse.table("alerts/outbox", OUTBOX, run_day=F.col("run_day"))
 
     def import_issues(self, tracker_issues: DataFrame) -> None:
         """Start from the issues that the tracker holds now."""
-        untouched = tracker_issues.selectExpr(
-            "*", "'none' AS action", "NULL AS superseded_by", "NULL AS run_id"
-        )
-        self.issues.replace(untouched)
+        unset = (f"NULL AS {name}" for name in ("superseded_by", "run_id", "closed_on"))
+        self.issues.replace(tracker_issues.selectExpr("*", "'none' AS action", *unset))
 
-    def dispatch(self, deployments: DataFrame, runs: DataFrame) -> None:
+    def dispatch(self, routes: DataFrame, runs: DataFrame) -> None:
         """Merge the latest decisions into the issues and queue their messages. Safe to repeat.
 
-        Messages are queued first. If the job stops in between, the rerun finds the same changes
-        and queues the same messages in place of those.
+        `routes` has each client's issue_alerts and chat_alerts. Messages are queued first. If the
+        job stops in between, the rerun finds the same changes and queues the same messages.
         """
-        notices = materialize(latest_notices(deployments, runs))
+        notices = materialize(latest_notices(routes, runs))
+        shelves = {f"shelf={shelf}" for shelf in ("open", *days_of(notices, "run_day"))}
 
         def merge(stored: DataFrame) -> DataFrame:
-            merged = materialize(merge_issues(stored, notices))
+            is_open = F.col("shelf") == "open"
+            merged = materialize(merge_issues(stored.where(is_open), notices))
             self.outbox.upsert(messages(merged, notices), _MESSAGE)
-            return merged
+            return stack([without_keys(stored.where(~is_open), merged, _CHANGE), merged])
 
-        self.issues.revise(merge)
+        self.issues.revise(merge, shelves)
+
+    def dispatch_run(self, inputs: Inputs, run: Run, outcome: str | None = None) -> None:
+        """`dispatch` the stored reports of a run, by the routes in its settings.
+
+        Refused or lost settings cannot switch their own alert off: such a client always gets the
+        issue. If no settings can be read at all, the client 'unknown' gets it.
+        """
+        history = ReportHistory(self._warehouse)
+        try:
+            configured = materialize(inputs["deployments"].select(*CLIENT, *_CHANNELS))
+        except (Py4JJavaError, PySparkException):
+            configured = inputs.spark.sql(f"VALUES ('{UNKNOWN_CLIENT}', true, false)")
+        reason = F.get_json_object("report", "$.checks[0].value")
+        refused = history.latest(run).where(reason.startswith(REFUSED) | F.isnull("client_id"))
+        forced = refused.selectExpr(f"coalesce(client_id, '{UNKNOWN_CLIENT}')", "true", "false")
+        routes = (
+            configured.union(forced)
+            .toDF(*CLIENT, *_CHANNELS)
+            .groupBy(CLIENT)
+            .agg(*(F.bool_or(name).alias(name) for name in _CHANNELS))
+        )
+        self.dispatch(routes, history.as_runs(run, routes, outcome))
 
 
-def latest_notices(deployments: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per deployed client with a run: the latest run's decision, texts and where they should go."""
+def latest_notices(routes: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per routed client with a run: the latest run's decision, texts and where they should go."""
     latest = top_rows(runs, CLIENT, [F.desc(name) for name in RUN_ORDER], 1, "recency")
-    routed = latest.join(deployments.select(*CLIENT, "issue_alerts", "chat_alerts"), CLIENT)
+    routed = latest.join(routes.select(*CLIENT, *_CHANNELS), CLIENT)
     heading = F.format_string("The run of %s ended with status `%s`.", "report_date", "status")
     return decide(routed).select(
         "client_id",
@@ -76,7 +111,7 @@ def latest_notices(deployments: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def merge_issues(issues: DataFrame, notices: DataFrame) -> DataFrame:
-    """All issues after the notices. A client whose latest run has already acted is left alone.
+    """The issues after the notices. A client whose latest run has already acted is left alone.
 
     Of several open alert issues, the one with the stable title is kept, then the newest.
     """
@@ -85,7 +120,8 @@ def merge_issues(issues: DataFrame, notices: DataFrame) -> DataFrame:
     marked = issues.withColumns(
         {"is_stable": stable, "is_match": (F.col("issue_state") == "open") & (stable | dated)}
     )
-    acting = notices.where("issue_alerts").select(*CLIENT, "latest_run_id", "should_alert")
+    decision = [*CLIENT, "latest_run_id", "run_day", "should_alert"]
+    acting = notices.where("issue_alerts").select(decision)
     standing = (
         join_on(marked, acting, CLIENT, "inner")
         .groupBy(CLIENT)
@@ -113,6 +149,7 @@ def merge_issues(issues: DataFrame, notices: DataFrame) -> DataFrame:
             "coalesce(change, action) AS action",
             "if(change = 'superseded', kept.issue_number, superseded_by) AS superseded_by",
             "if(change IS NULL, run_id, latest_run_id) AS run_id",
+            "if(change IN ('resolved', 'superseded'), run_day, NULL) AS closed_on",
         )
     )
     created = (

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nightmart.alerts.decisions import decide, decision_summaries
 from nightmart.alerts.digests import digests
-from nightmart.alerts.dispatch import AlertDesk
+from nightmart.alerts.dispatch import ISSUES, OUTBOX, AlertDesk
 from nightmart.alerts.incidents import INCIDENTS, incidents_of, resolution_times
 from nightmart.sources.inputs import Inputs
+from nightmart.sources.schemas import conform
 from nightmart.sources.warehouse import Warehouse
 
 
@@ -23,12 +24,12 @@ def alert_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """All issues after each client's latest run has opened, updated or closed them."""
-    return _dispatched(Inputs(spark, data_dir)).issues.read()
+    return conform(_dispatched(Inputs(spark, data_dir)).issues.read(), ISSUES)
 
 
 def alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """The issue comments and chat lines that dispatching the latest runs queues for delivery."""
-    return _dispatched(Inputs(spark, data_dir)).outbox.read().drop("month")
+    return conform(_dispatched(Inputs(spark, data_dir)).outbox.read(), OUTBOX)
 
 
 def incident_history(spark: SparkSession, data_dir: str) -> DataFrame:

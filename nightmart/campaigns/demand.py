@@ -95,7 +95,7 @@ def spelling_variants(web: DataFrame) -> DataFrame:
             F.expr("count(*) AS spellings"),
             F.expr("min(struct(-sessions, campaign)).campaign AS usual_spelling"),
             F.expr("bool_or(campaign = upper(campaign)) AS seen_in_capitals"),
-            F.expr("sum(sessions) - max(sessions) AS sessions_elsewhere"),
+            F.expr("try_subtract(try_sum(sessions), max(sessions)) AS sessions_elsewhere"),
         )
         .where("spellings > 1")
     )

@@ -7,7 +7,7 @@ from nightmart.functions.dates import month_of
 from nightmart.functions.labels import match_key
 from nightmart.functions.measures import sums, totals
 from nightmart.functions.money import money, ratio
-from nightmart.marts.calendar import CLIENT, observed_in_window
+from nightmart.marts.calendar import CLIENT, observed_in_window, window_spans
 from nightmart.marts.performance import KEY_DAY, web_campaign_totals
 from nightmart.operators.apportion import Leftovers, apportion
 from nightmart.operators.combine import ratio_metrics, stack
@@ -32,14 +32,15 @@ ROUNDING_DRIFT = """client_id STRING, platform STRING, month DATE, ad_rows BIGIN
 
 def campaign_scorecard(ads: DataFrame, web: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each ad campaign's totals in its client's reporting window, ranked by return on spend."""
+    span, _ = window_spans(calendar)
     days = (
-        observed_in_window(ads, calendar)
+        span.cut(ads, "source_date")
         .groupBy(*AD_CAMPAIGN, "source_date", match_key("matched_ga4_campaign"))
         .agg(*sums("clicks", spend=money("spend"), conversions="platform_reported_conversions"))
     )
-    outcomes = web_campaign_totals(observed_in_window(web, calendar))
+    outcomes = web_campaign_totals(span.cut(web, "source_date"))
     summed = (
-        join_on(days, outcomes, KEY_DAY, nulls_match=False)
+        join_on(observed_in_window(days, calendar), outcomes, KEY_DAY, nulls_match=False)
         .groupBy(*AD_CAMPAIGN)
         .agg(
             *totals(

@@ -1,4 +1,4 @@
-"""The command line: the nightly run, alert dispatch, streaming jobs and named queries."""
+"""The command line: the nightly run, alert dispatch, offboarding, streams and named queries."""
 
 import argparse
 import inspect
@@ -6,17 +6,21 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from nightmart.alerts.decisions import OUTCOMES
 from nightmart.alerts.dispatch import AlertDesk
 from nightmart.catalog import named_queries
 from nightmart.plans.nightly import STEPS, NightlyJob
+from nightmart.plans.offboarding import offboard
 from nightmart.quality.reports import ReportHistory
 from nightmart.run import DEFAULT_RUN, Run
 from nightmart.session import build_session
 from nightmart.sources.inputs import Inputs
-from nightmart.sources.namespaces import register_namespaces
+from nightmart.sources.namespaces import Namespaces
 from nightmart.sources.warehouse import Warehouse
 from nightmart.streaming.events import DailyWebStream, EventDedupStream, VisitStream
 from nightmart.streaming.feeds import (
@@ -59,32 +63,58 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     run = Run(args.run_date, args.attempt, args.history_days)
-    warehouse = Warehouse(spark, args.warehouse)
-    job = NightlyJob(Inputs(spark, args.data), warehouse, run, carry_forward=args.carry_forward)
+    inputs, warehouse = Inputs(spark, args.data, args.draft), Warehouse(spark, args.warehouse)
+    clients = None
+    if args.failed_only:
+        clients = ReportHistory(warehouse).failed_clients(run)
+    elif args.client:
+        clients = spark.range(1).select(F.explode(F.lit(args.client)).alias("client_id"))
+    if clients is not None and ReportHistory(warehouse).has(run):
+        raise SystemExit("a run of some clients needs a new --attempt, to keep the others' reports")
+    job = NightlyJob(
+        inputs,
+        warehouse,
+        run,
+        carry_forward=args.carry_forward,
+        clients=clients,
+        strict=not args.lenient,
+    )
     outcome = job.execute(args.step)
-    if args.register:
-        _log.info("In the catalog: %s", ", ".join(register_namespaces(warehouse, args.register)))
-    if outcome.failed_clients:
-        _log.error("A critical check failed for %d client(s)", outcome.failed_clients)
-    return 0 if outcome.succeeded else 1
+    if outcome.error is None and args.step in ("all", "transform"):
+        Namespaces(warehouse).publish(inputs["deployments"], inputs["source_tables"])
+    for prefix in args.register or []:
+        _log.info("In the catalog: %s", ", ".join(Namespaces(warehouse).register(prefix)))
+    if outcome.succeeded:
+        return 0
+    if outcome.failed is not None:
+        for client, fault in outcome.failed.toLocalIterator():
+            _log.error("%s failed: %s", client, fault or "A critical check did not pass.")
+    return 1
 
 
 def _alerts(spark: SparkSession, args: argparse.Namespace) -> int:
-    inputs, warehouse = Inputs(spark, args.data), Warehouse(spark, args.warehouse)
+    inputs, warehouse = Inputs(spark, args.data, args.draft), Warehouse(spark, args.warehouse)
     desk = AlertDesk(warehouse)
-    if args.import_issues or not desk.issues.exists():
+    if args.import_issues:
         desk.import_issues(inputs["alert_issues"])
-    deployments = inputs["deployments"]
+    elif not desk.issues.exists():
+        try:
+            desk.import_issues(inputs["alert_issues"])
+        except (Py4JJavaError, PySparkException) as error:
+            _log.warning("Starting without the tracker's issues: %s", error)
     if args.run_date:
-        run = Run(args.run_date, args.attempt)
-        runs = ReportHistory(warehouse).as_runs(run, deployments, args.outcome)
+        desk.dispatch_run(inputs, Run(args.run_date, args.attempt), args.outcome)
     else:
-        runs = inputs["run_reports"]
-    desk.dispatch(deployments, runs)
+        desk.dispatch(inputs["deployments"], inputs["run_reports"])
     _log.info("The outbox holds %d message(s)", desk.outbox.read().count())
     return 0
 
 
+def _offboard(spark: SparkSession, args: argparse.Namespace) -> int:
+    offboard(Warehouse(spark, args.warehouse), Inputs(spark, args.data)["deployments"])
+    return 0
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
     warehouse = Warehouse(spark, args.warehouse)
     if STREAMS[args.job] is not ReconciliationStream:
@@ -135,7 +165,18 @@ def _parser() -> argparse.ArgumentParser:
         action="store_true",
         help="load pulls into the warehouse's own raw tables, not into those of the inputs",
     )
-    run.add_argument("--register", metavar="PREFIX", help="publish PREFIX_raw and PREFIX_marts")
+    chosen = run.add_mutually_exclusive_group()
+    chosen.add_argument("--client", action="append", help="work on this client only; may repeat")
+    chosen.add_argument(
+        "--failed-only", action="store_true", help="work on the clients that have failed tonight"
+    )
+    run.add_argument("--lenient", action="store_true", help="list bad settings but refuse nobody")
+    run.add_argument(
+        "--register",
+        action="append",
+        metavar="PREFIX",
+        help="put a client's PREFIX_raw and PREFIX_marts into the catalog; may repeat",
+    )
     run.set_defaults(action=_run)
 
     alerts = command("alerts", "open, update or close each client's issue", "data", "warehouse")
@@ -150,6 +191,11 @@ def _parser() -> argparse.ArgumentParser:
         "--import-issues", action="store_true", help="start again from the alert_issues table"
     )
     alerts.set_defaults(action=_alerts)
+    for sub in (run, alerts):
+        sub.add_argument("--draft", action="store_true", help="use the draft_ settings tables")
+
+    leave = command("offboard", "archive the clients without a deployment", "data", "warehouse")
+    leave.set_defaults(action=_offboard)
 
     stream = command("stream", "run a streaming job", "inbox", "warehouse")
     stream.add_argument("job", choices=STREAMS)

@@ -1,6 +1,8 @@
 """Strict date parsing and UTC arithmetic that ignore the session's time zone."""
 
-from pyspark.sql import Column
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
@@ -66,6 +68,17 @@ def week_of(day: str | Column) -> Column:
     return F.trunc(day, "week")
 
 
+def days_of(rows: DataFrame, column: str) -> set[date | None]:
+    """The distinct days in a column. The calendar bounds what is fetched."""
+    return {day for (day,) in rows.select(column).distinct().collect()}
+
+
+def is_one_of(column: str, days: set[date | None]) -> Column:
+    """Whether a date, or its absence, is among these. The list reaches the scan."""
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(days - {None})) or "NULL"
+    return F.expr(f"{column} IN ({listed}) OR ({column} IS NULL AND {None in days})")
+
+
 def iso_weekday(day: str) -> Column:
     """Monday 1 to Sunday 7."""
     return F.weekday(day) + 1

@@ -1,15 +1,18 @@
 """Reading JSON that may be cut off, hand-edited or not JSON at all.
 
 `from_json` alone ignores whatever follows the first value, and steps over broken syntax inside a
-field of the wrong type. So whole texts are parsed inside an envelope that has to close.
+field of the wrong type. So a whole text is parsed as the middle item of a list, between two seals.
+No text knows the seals' name, so none can close the list and open another that passes for it.
 """
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = f"seal{uuid.uuid4().hex[:12]}"
 
 
 def json_fields(text: str | Column, fields: str) -> Column:
@@ -25,7 +28,7 @@ def flawless_object(text: str, fields: str) -> Column:
 
     This takes a single pass, so it is the thing to try before `whole_object`.
     """
-    return _enveloped(text, fields, F.lit(False), lambda parsed: parsed)
+    return _between_seals(text, fields, lambda parsed: parsed.dropFields(_SEAL))
 
 
 def whole_object(
@@ -36,8 +39,8 @@ def whole_object(
     Declare arrays as arrays of strings and go on with `object_items`, since a single stray item
     would spoil an array of structs.
     """
-    skipped = json_fields(_between('{"skipped":', text, ',"closed":true}'), "closed BOOLEAN")
-    return _enveloped(text, fields, skipped["closed"], then)
+    is_object = _between_seals(text, "", lambda item: item.isNotNull())
+    return F.when(is_object, _let(json_fields(text, fields), then))
 
 
 def object_items(items: Column, fields: str) -> Column:
@@ -46,6 +49,14 @@ def object_items(items: Column, fields: str) -> Column:
     return F.transform(objects, lambda item: json_fields(item, fields))
 
 
+def as_written(field: str, text: str) -> str:
+    """SQL for a string field of `text`, without the exponent that Spark gives a number in it."""
+    digits = f"string(try_cast({field} AS DECIMAL(38, 20)))"
+    return rf"""if(contains({field}, 'E') AND {field} RLIKE r'^-?\d\.\d+E-?1?\d\z'
+                       AND NOT contains({text}, {field}),
+                   coalesce(regexp_replace({digits}, r'(\.\d+?)0+$', '$1'), {field}), {field})"""
+
+
 def once(value: Column) -> Column:
     """A costly value as a generator of one row, for `select`.
 
@@ -60,23 +71,23 @@ def json_object(**fields: Column) -> Column:
     return F.to_json(F.struct(*named), {"ignoreNullFields": "false", "timeZone": "UTC"})
 
 
-def _enveloped(
-    text: str, fields: str, despite_mismatch: Column, then: Callable[[Column], Column]
-) -> Column:
+def _between_seals(text: str, fields: str, then: Callable[[Column], Column]) -> Column:
+    seal = f'{{"{_SEAL}":true}}'
+    declared = ", ".join(filter(None, [fields, f"{_SEAL} BOOLEAN"]))
     envelope = F.from_json(
-        _between('{"items":[', text, '],"closed":true}'),
-        f"items ARRAY<STRUCT<{fields}>>, closed BOOLEAN, mismatch STRING",
+        F.concat(F.lit(f'{{"items":[{seal},'), text, F.lit(f",{seal}]}}")),
+        f"items ARRAY<STRUCT<{declared}>>, mismatch STRING",
         _STRICT | {"columnNameOfCorruptRecord": "mismatch"},
     )
 
     def content(parsed: Column) -> Column:
-        items = parsed["items"]
-        item = F.get(items, 0)
-        is_one_object = parsed["closed"] & (F.size(items) == 1) & item.isNotNull()
-        return F.when(is_one_object & (parsed["mismatch"].isNull() | despite_mismatch), then(item))
+        first, item, last = (F.get(parsed["items"], place) for place in range(3))
+        is_sealed = (F.size(parsed["items"]) == 3) & first[_SEAL] & last[_SEAL]
+        return F.when(parsed["mismatch"].isNull() & is_sealed, then(item))
 
-    return F.transform(F.array(envelope), content)[0]
+    return _let(envelope, content)
 
 
-def _between(opening: str, text: str, closing: str) -> Column:
-    return F.concat(F.lit(opening), text, F.lit(closing))
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once, however often `use` refers to it."""
+    return F.transform(F.array(value), lambda computed: use(computed))[0]

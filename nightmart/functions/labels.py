@@ -29,3 +29,8 @@ def match_key(campaign: str) -> Column:
 def web_channel() -> Column:
     """`source / medium`, as booking systems spell it; null if either part is."""
     return F.expr("concat(source, ' / ', medium) AS channel")
+
+
+def trimmed(column: str) -> Column:
+    """The text without the spaces, tabs and line breaks around it."""
+    return F.btrim(column, F.lit(" \t\n\v\f\r"))

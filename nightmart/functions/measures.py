@@ -1,4 +1,8 @@
-"""Lists of aggregates. Positional names keep their name; keywords name a column or expression."""
+"""Lists of aggregates. Positional names keep their name; keywords name a column or expression.
+
+A sum that overflows is null, so that one client's absurd figures cannot stop a job for all. The
+nightly job finds such a client beforehand and fails it by name: see `marts.calendar`.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,11 +11,13 @@ from pyspark.sql import functions as F
 def sums(*names: str, **sources: str | Column) -> list[Column]:
     """Sums that stay null without values, for measures where missing differs from zero."""
     measures = {name: name for name in names} | sources
-    return [F.sum(source).alias(name) for name, source in measures.items()]
+    return [F.try_sum(source).alias(name) for name, source in measures.items()]
 
 
 def totals(*names: str, **sources: str | Column) -> list[Column]:
     """Sums that are 0 without values."""
     measures = {name: name for name in names} | sources
-    zero = F.lit(0)
-    return [F.coalesce(F.sum(source), zero).alias(name) for name, source in measures.items()]
+    return [
+        F.when(F.count(source) == 0, 0).otherwise(F.try_sum(source)).alias(name)
+        for name, source in measures.items()
+    ]

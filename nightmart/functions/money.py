@@ -3,17 +3,21 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_LARGEST_AMOUNT = 9e25
+
 
 def money(column: str) -> Column:
     """The decimal of six places that a double of dollars stands for.
 
     Casting a double to a decimal prints and parses it. Below a billion dollars, scaling to whole
-    millionths gives the same value in half the time.
+    millionths gives the same value in half the time. An amount too large for the decimal counts as
+    the largest that fits, so that it stops no other client's job and its own total stays absurd.
     """
+    fitting = f"signum({column}) * least(abs({column}), {_LARGEST_AMOUNT})"
     return F.expr(
         f"""if(abs({column}) < 1e9,
                CAST(rint({column} * 1e6) AS BIGINT) * 0.000001,
-               CAST({column} AS DECIMAL(27, 6)))"""
+               CAST({fitting} AS DECIMAL(32, 6)))"""
     )
 
 
@@ -33,7 +37,8 @@ def rounded_ratio(numerator: str, divisor: str, places: int) -> Column:
     scale = 10 ** (places + 1)
     roughly = f"try_divide(double({numerator}), double({divisor}))"
     return F.expr(
-        f"""if(abs({roughly}) < 1e18 / {scale},
+        f"""if(abs({roughly}) < 1e18 / {scale}
+                   AND greatest(abs(double({numerator})), abs(double({divisor}))) < 1e31 / {scale},
                round(CAST({numerator} AS DECIMAL(38, 6)) * {scale}
                      div nullif(CAST({divisor} AS DECIMAL(38, 6)), 0), -1) / {scale},
                {roughly})"""

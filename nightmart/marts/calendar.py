@@ -4,9 +4,12 @@
 client's shift, which moves its newest data to the day before the run. Windows are in `date`.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nightmart.functions.dates import week_of
 from nightmart.functions.measures import sums
 from nightmart.operators.combine import stack
 from nightmart.operators.joins import join_on
@@ -35,6 +38,28 @@ MART_SOURCES = {
 REPORTING_WINDOW = """client_id STRING, shift_days BIGINT, watermark DATE,
     rolling_window_days BIGINT, window_start DATE, window_end DATE"""
 
+# The raw columns that the marts add up, and a size at which their sums are about to overflow.
+_SUMMED = {
+    WEB: ("sessions", "purchases", "purchase_revenue"),
+    ADS: ("impressions", "clicks", "spend", "platform_reported_conversions"),
+    BOOKINGS: ("appointments_booked", "appointments_completed", "no_shows", "booking_revenue"),
+}
+MAX_MAGNITUDE = 1e18
+
+
+class Span(NamedTuple):
+    """A range of days, counted from 1970. Without bounds it holds none."""
+
+    first: int | None
+    last: int | None
+
+    def cut(self, rows: DataFrame, day: str) -> DataFrame:
+        """The rows in the range. The bounds reach the scan, and prune a table stored by week."""
+        first, last = (F.date_from_unix_date(F.lit(bound).cast("int")) for bound in self)
+        if "week" in rows.columns:
+            rows = rows.where(F.col("week").between(week_of(first), last))
+        return rows.where(F.col(day).between(first, last))
+
 
 def date_shifts(deployments: DataFrame, daily: DailyTables, run: Run) -> DataFrame:
     """`latest_date` and `shift_days` of every client that has raw rows, deployed or not."""
@@ -45,17 +70,21 @@ def date_shifts(deployments: DataFrame, daily: DailyTables, run: Run) -> DataFra
 def client_calendar(
     deployments: DataFrame, source_tables: DataFrame, daily: DailyTables, run: Run
 ) -> DataFrame:
-    """One row per deployed client, from a single pass over the dates of the raw layer.
+    """One row per deployed client, from a single pass over the raw layer.
 
     The `watermark` is the last day that all the client's listed categories have reached, and
     `newest_date` the last that any has. A listed category without a dated row leaves both null,
-    and the window with them.
+    and the window with them. `fault` says if the client's figures are too large to be added up.
     """
     listed = source_tables.selectExpr("client_id", "source_category", "true AS listed")
     categories = (
-        stack([daily.source_dates(), listed])
+        stack([*(_dates_and_sizes(*table) for table in daily.by_category().items()), listed])
         .groupBy("client_id", "source_category")
-        .agg(F.max("source_date").alias("max_date"), F.bool_or("listed").alias("listed"))
+        .agg(
+            F.max("source_date").alias("max_date"),
+            F.bool_or("listed").alias("listed"),
+            F.sum("magnitude").alias("magnitude"),
+        )
     )
     complete = "count_if(listed AND max_date IS NULL) = 0"
     reach = categories.groupBy(CLIENT).agg(
@@ -66,6 +95,10 @@ def client_calendar(
             f"""map_from_entries(sort_array(collect_list(struct(source_category, max_date))
                 FILTER (WHERE listed AND source_category IN {CATEGORIES}))) AS category_dates"""
         ),
+        F.expr(
+            f"""min(format_string('The %s figures add up to %.3g, too much to compute with.',
+                source_category, magnitude)) FILTER (WHERE magnitude >= {MAX_MAGNITUDE}) AS fault"""
+        ),
     )
     return deployments.join(reach, CLIENT, "left").select(
         "client_id",
@@ -74,6 +107,7 @@ def client_calendar(
         "watermark",
         "newest_date",
         "category_dates",
+        "fault",
         _shift_days(run),
         F.expr("date_add(watermark, shift_days) AS window_end"),
         F.expr(f"date_sub(window_end, {WINDOW_DAYS} - 1) AS window_start"),
@@ -90,7 +124,19 @@ def shifts_of(inputs: Inputs, run: Run) -> DataFrame:
 def calendar_of(inputs: Inputs, run: Run) -> DataFrame:
     """`client_calendar` of the input tables, stored once for the joins that follow."""
     deployments, source_tables = inputs["deployments"], inputs["source_tables"]
-    return materialize(client_calendar(deployments, source_tables, inputs.daily(), run))
+    calendar = client_calendar(deployments, source_tables, inputs.daily(), run)
+    return materialize(calendar.drop("fault"))
+
+
+def window_spans(calendar: DataFrame) -> tuple[Span, Span]:
+    """The least ranges that hold every client's window: in observed days, and in mart dates."""
+    bounds = calendar.selectExpr(
+        "min(unix_date(window_start) - shift_days)",
+        "max(unix_date(watermark))",
+        "min(unix_date(window_start))",
+        "max(unix_date(window_end))",
+    ).first()
+    return Span(*bounds[:2]), Span(*bounds[2:])
 
 
 def expecting(calendar: DataFrame, mart: str) -> DataFrame:
@@ -130,11 +176,11 @@ def filter_window(rows: DataFrame, windows: DataFrame) -> DataFrame:
 
 
 def observed_in_window(rows: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The raw rows that would lie in their client's window once shifted, with no need to shift."""
+    """The daily totals that would lie in their client's window once shifted. None is shifted."""
     windows = calendar.selectExpr(
         *CLIENT, "date_sub(window_start, shift_days) AS window_start", "watermark AS window_end"
     )
-    return join_window(shift_dates(rows, None), windows)
+    return join_window(shift_dates(rows, None), windows).drop("date")
 
 
 def window_totals(days: DataFrame, windows: DataFrame) -> DataFrame:
@@ -144,6 +190,16 @@ def window_totals(days: DataFrame, windows: DataFrame) -> DataFrame:
     return windows.join(summed, CLIENT, "left")
 
 
+def _dates_and_sizes(category: str, rows: DataFrame) -> DataFrame:
+    magnitude = ", ".join(f"abs(double({name}))" for name in _SUMMED[category])
+    return rows.selectExpr(
+        "client_id",
+        f"'{category}' AS source_category",
+        "source_date",
+        f"greatest({magnitude}) AS magnitude",
+    )
+
+
 def _shift_days(run: Run) -> Column:
     return F.expr(f"if(date_shift, datediff(DATE '{run.yesterday}', latest_date), 0) AS shift_days")
 

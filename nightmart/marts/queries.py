@@ -173,16 +173,16 @@ def shifted_bookings(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN)
 def web_days_in_window(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The days of web traffic that make up each client's scorecard."""
     inputs = Inputs(spark, data_dir)
-    clients = calendar.calendar_of(inputs, run)
-    return in_dollars(
-        calendar.join_window(shift_dates(days.web_days(inputs[WEB]), clients), clients)
-    )
+    clients = calendar.expecting(calendar.calendar_of(inputs, run), calendar.SCORECARD)
+    observed, _ = calendar.window_spans(clients)
+    web = days.web_days(observed.cut(inputs[WEB], "source_date"))
+    return in_dollars(calendar.join_window(shift_dates(web, clients), clients))
 
 
 def checked_spend_days(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The days of spend that the checks look at: the window, or all history without one."""
     inputs = Inputs(spark, data_dir)
-    clients = calendar.calendar_of(inputs, run)
+    clients = calendar.expecting(calendar.calendar_of(inputs, run), calendar.PERFORMANCE)
     spend = shift_dates(days.spend_days(inputs[ADS]), clients).select(*CLIENT_DAY, "spend")
     return in_dollars(calendar.filter_window(spend, clients))
 
@@ -190,7 +190,7 @@ def checked_spend_days(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RU
 def booking_window_totals(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The booking sums behind each client's cost per booking and no-show rate."""
     inputs = Inputs(spark, data_dir)
-    clients = calendar.calendar_of(inputs, run)
+    clients = calendar.expecting(calendar.calendar_of(inputs, run), calendar.FUNNEL)
     booked = shift_dates(days.booking_days(inputs[BOOKINGS]), clients).drop("source_date")
     windows = clients.select(*CLIENT, "window_start", "window_end")
     return in_dollars(calendar.window_totals(booked, windows))
@@ -202,11 +202,21 @@ def stored_windows(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -
 
 
 def _with_scorecard(inputs: Inputs, run: Run) -> StoredMarts:
-    summary = scorecard.kpi_summary_from_raw(inputs.daily(), calendar.calendar_of(inputs, run))
+    """The nightly scorecard, fed with just those days and columns of the marts that it reads."""
+    clients = calendar.expecting(calendar.calendar_of(inputs, run), calendar.SCORECARD)
+    observed, _ = calendar.window_spans(clients)
+    daily = inputs.daily().each(lambda rows: observed.cut(rows, "source_date"))
+    paid = materialize(
+        performance.daily_performance(daily.ads, daily.web, clients).select(
+            *CLIENT_DAY, "platform", "spend", "ga4_purchases", *scorecard.DELIVERY
+        )
+    )
+    booked = shift_dates(days.booking_days(daily.bookings), clients)
+    summary = scorecard.kpi_summary(paid, reconcile(paid, clients), booked, daily.web, clients)
     marts = StoredMarts(Warehouse.scratch(inputs.spark))
-    marts.replace(calendar.SCORECARD, summary)
+    marts.table(calendar.SCORECARD).replace(summary)
     return marts
 
 
 def _stored(mart: str, rows: DataFrame) -> DataFrame:
-    return StoredMarts(Warehouse.scratch(rows.sparkSession)).replace(mart, rows)
+    return StoredMarts(Warehouse.scratch(rows.sparkSession)).table(mart).replace(rows).drop("week")

@@ -37,7 +37,7 @@ def classify_discrepancy(counts: DataFrame, deployments: DataFrame) -> DataFrame
     With purchases, a row is flagged if the rounded percentage exceeds the threshold either way.
     Without any there is no percentage, and every claimed conversion is flagged.
     """
-    gap = "(platform_conversions - ga4_purchases)"
+    gap = "try_subtract(platform_conversions, ga4_purchases)"
     threshold = f"coalesce(reconciliation_threshold_pct, {DEFAULT_THRESHOLD_PCT})"
     thresholds = deployments.select(*CLIENT, "reconciliation_threshold_pct")
     percent = F.when(F.expr(f"{gap} = 0"), 0.0).otherwise(
@@ -48,7 +48,7 @@ def classify_discrepancy(counts: DataFrame, deployments: DataFrame) -> DataFrame
         .withColumn("discrepancy_pct", percent)
         .selectExpr(
             *counts.columns,
-            f"abs({gap}) AS absolute_discrepancy",
+            f"try_multiply({gap}, if({gap} < 0, -1, 1)) AS absolute_discrepancy",
             "discrepancy_pct",
             "if(ga4_purchases = 0, 'zero_baseline', 'normal') AS baseline_status",
             f"if(ga4_purchases = 0, {gap} > 0, abs(discrepancy_pct) > {threshold}) AS is_flagged",

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from nightmart.functions.measures import sums, totals
 from nightmart.functions.money import money
 from nightmart.marts.calendar import (
     CLIENT,
@@ -12,14 +11,12 @@ from nightmart.marts.calendar import (
     SCORECARD,
     WINDOW_DAYS,
     expecting,
-    observed_in_window,
     shift_dates,
+    window_spans,
     window_totals,
 )
-from nightmart.marts.days import SOURCE_DAY, activity_days, booking_days, web_days
-from nightmart.marts.performance import ad_campaign_totals, match_campaigns, web_campaign_totals
-from nightmart.marts.reconciliation import classify_discrepancy
-from nightmart.operators.combine import align_on_spine, ratio_metrics, stack
+from nightmart.marts.days import SOURCE_DAY, activity_days, web_days
+from nightmart.operators.combine import align_on_spine, ratio_metrics
 from nightmart.operators.trailing import TrailingFrames
 from nightmart.sources.inputs import DailyTables
 from nightmart.sources.schemas import conform
@@ -39,7 +36,7 @@ BOOKING_RATIOS = {
     "no_show_rate": ("no_shows", "appointments_booked", 4),
 }
 
-_DELIVERY = ["clicks", "impressions", "platform_conversions"]
+DELIVERY = ["clicks", "impressions", "platform_conversions"]
 
 
 def kpi_summary(
@@ -51,33 +48,31 @@ def kpi_summary(
 ) -> DataFrame:
     """One row per client whose sources allow a scorecard, from the other three marts.
 
-    Web figures come from the raw rows, so that ad matches cannot multiply them.
+    Web figures come from the raw rows, so that ad matches cannot multiply them. Only the days that
+    lie in some window are read, and they are summed before they meet the clients. Sums over an
+    empty window are null, and so are booking rates without a booking system.
     """
     clients = expecting(calendar, SCORECARD)
+    observed, shown = window_spans(clients)
+    web = observed.cut(web, "source_date")
+    performance, reconciliation, funnel = (
+        shown.cut(mart, "date") for mart in (performance, reconciliation, funnel)
+    )
     parts = [
-        performance.select(*CLIENT_DAY, money("spend").alias("spend"), *_DELIVERY),
+        performance.select(*CLIENT_DAY, money("spend").alias("spend"), *DELIVERY),
         reconciliation.where("is_flagged").selectExpr(*CLIENT_DAY, "1 AS flags"),
         funnel.select(*CLIENT_DAY, "appointments_booked", "no_shows"),
         shift_dates(web_days(web), clients).drop("source_date"),
     ]
-    return _over_window(align_on_spine(parts, CLIENT_DAY), clients)
-
-
-def kpi_summary_from_raw(daily: DailyTables, calendar: DataFrame) -> DataFrame:
-    """The same rows without the other marts, matching only the ads that lie in a window."""
-    clients = expecting(calendar, SCORECARD)
-    matched = match_campaigns(
-        ad_campaign_totals(observed_in_window(daily.ads, clients)),
-        web_campaign_totals(observed_in_window(daily.web, clients)),
-    )
-    platforms = matched.groupBy(*SOURCE_DAY, "platform").agg(
-        *sums(*_DELIVERY, spend=F.round("spend", 2)), *totals("ga4_purchases")
-    )
-    paid = classify_discrepancy(platforms, clients).selectExpr(
-        *SOURCE_DAY, "spend", *_DELIVERY, "int(is_flagged) AS flags"
+    takes_bookings = F.array_contains("expected_marts", FUNNEL)
+    summed = window_totals(align_on_spine(parts, CLIENT_DAY), clients).withColumns(
+        {
+            "appointments_booked": F.when(takes_bookings, F.col("appointments_booked")),
+            "no_shows": F.expr("coalesce(no_shows, 0)"),
+            "reconciliation_flag_count": F.expr("coalesce(flags, 0)"),
+        }
     )
-    days = stack([paid, web_days(daily.web), booking_days(daily.bookings)])
-    return _over_window(shift_dates(days, clients).drop("source_date"), clients)
+    return conform(ratio_metrics(summed, BOOKING_RATIOS), KPI_SUMMARY)
 
 
 def kpi_history(daily: DailyTables, deployments: DataFrame) -> DataFrame:
@@ -89,7 +84,8 @@ def kpi_history(daily: DailyTables, deployments: DataFrame) -> DataFrame:
 
     def total(measure: str, frame: WindowSpec) -> Column:
         counted = F.expr(f"if({WINDOW_DAYS} >= 1, {measure}, NULL)")
-        return F.coalesce(F.sum(counted).over(frame), F.lit(0))
+        is_empty = F.count(counted).over(frame) == 0
+        return F.when(is_empty, 0).otherwise(F.try_sum(counted).over(frame))
 
     current, previous = frames.current(), frames.previous()
     rolled = frames.prepare(days.join(deployments, CLIENT, "left")).select(
@@ -100,16 +96,3 @@ def kpi_history(daily: DailyTables, deployments: DataFrame) -> DataFrame:
         total("appointments_booked", previous).alias("previous_booked"),
     )
     return conform(ratio_metrics(rolled, BOOKING_RATIOS), KPI_HISTORY)
-
-
-def _over_window(days: DataFrame, clients: DataFrame) -> DataFrame:
-    """Sums over an empty window are null, and so are booking rates without a booking system."""
-    takes_bookings = F.array_contains("expected_marts", FUNNEL)
-    summed = window_totals(days, clients).withColumns(
-        {
-            "appointments_booked": F.when(takes_bookings, F.col("appointments_booked")),
-            "no_shows": F.expr("coalesce(no_shows, 0)"),
-            "reconciliation_flag_count": F.expr("coalesce(flags, 0)"),
-        }
-    )
-    return conform(ratio_metrics(summed, BOOKING_RATIOS), KPI_SUMMARY)

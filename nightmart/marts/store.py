@@ -1,16 +1,22 @@
 """The stored marts, and the record of whom each was built for."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightmart.functions.dates import week_of
+from nightmart.functions.measures import sums
 from nightmart.functions.money import money
-from nightmart.marts.calendar import FUNNEL, PERFORMANCE, RECONCILIATION, SCORECARD
+from nightmart.marts.calendar import CLIENT, FUNNEL, PERFORMANCE, RECONCILIATION, SCORECARD
 from nightmart.marts.funnel import BOOKING_FUNNEL
 from nightmart.marts.performance import DAILY_PERFORMANCE
 from nightmart.marts.reconciliation import RECONCILED_DAYS
 from nightmart.marts.scorecard import KPI_SUMMARY
 from nightmart.operators.combine import combine_summaries, stack
+from nightmart.operators.joins import restrict_to_keys, without_keys
 from nightmart.sources.schemas import conform
+from nightmart.sources.scratch import materialize
 from nightmart.sources.warehouse import Table, Warehouse
 
 MART_SCHEMAS = {
@@ -23,31 +29,76 @@ MART_SCHEMAS = {
 MART_INVENTORY = """client_id STRING, mart STRING, status STRING, row_count BIGINT,
     first_date DATE, last_date DATE, spend DOUBLE"""
 
+_ROSTER = """client_id STRING, build STRING, expected_marts ARRAY<STRING>,
+    earlier_marts ARRAY<STRING>"""
+_BUILDS = "marts/_builds"
+
 
 class StoredMarts:
-    """The `marts` namespace of a warehouse.
+    """The `marts` namespace of a warehouse. The three daily marts are split by week.
 
-    A client's mart can be built and yet empty, so rows alone cannot tell. Each mart therefore has
-    a roster of clients. It lies inside the mart's folder and is written last, so it disappears
-    with the rows it describes and exists only once they are complete.
+    A client's mart can be built and yet empty, so rows alone cannot tell. A roster therefore names
+    the last build that was begun for each client, and a build leaves a marker for each mart once
+    it is written. Together they tell which marts a client has, and whether all are of one build.
     """
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
+        self.roster = warehouse.table("marts/roster", _ROSTER)
 
     def __getitem__(self, mart: str) -> DataFrame:
-        return self._table(mart).read()
-
-    def replace(self, mart: str, rows: DataFrame, clients: DataFrame | None = None) -> DataFrame:
-        """Replace a mart, record it as built for `clients`, and return it as read back."""
-        stored = self._table(mart).replace(rows)
-        if clients is not None:
-            self._roster(mart).replace(clients.withColumn("mart", F.lit(mart)))
-        return stored
+        return self.table(mart).read().drop("week")
+
+    def table(self, mart: str) -> Table:
+        name, schema = f"marts/{mart}", MART_SCHEMAS[mart]
+        if mart == SCORECARD:
+            return self._warehouse.table(name, schema)
+        return self._warehouse.table(name, f"{schema}, week DATE", week=week_of("date"))
+
+    def begin(self, calendar: DataFrame, spared: DataFrame | None) -> "Build":
+        """Start a build for the calendar's clients.
+
+        Of all other clients, the `spared` ones keep their marts and the rest lose them. Without
+        that list, all are spared.
+        """
+        build, kept = uuid.uuid4().hex, None
+        self._warehouse.mark(f"{_BUILDS}/{build}/begun")
+        entries = calendar.select(*CLIENT, F.lit(build).alias("build"), "expected_marts")
+        if not self.roster.exists():
+            self.roster.replace(entries.withColumn("earlier_marts", F.array()))
+            return Build(self, build, kept)
+
+        self.roster.recover()
+        others = without_keys(self.roster.read(), calendar, CLIENT)
+        others = others if spared is None else restrict_to_keys(others, spared, CLIENT)
+        if not others.isEmpty():
+            kept = materialize(others.select(CLIENT))
+        earlier = self.standing().selectExpr(*CLIENT, "built_marts AS earlier_marts")
+        self.roster.replace(stack([others, entries.join(earlier, CLIENT, "left")]))
+        return Build(self, build, kept)
+
+    def standing(self) -> DataFrame:
+        """Per client: its stored `built_marts`, and `is_whole` if its last build ran to its end."""
+        markers = set(self._warehouse.find(f"{_BUILDS}/*/*", depth=2))
+        builds = {marker.split("/")[0] for marker in markers}
+
+        def lacks(*marts: str) -> str:
+            names = (f"'{b}'" for b in builds if not markers >= {f"{b}/{mart}" for mart in marts})
+            return f"build IN ({', '.join(sorted(names)) or repr('')})"
+
+        stored = ", ".join(
+            f"if(array_contains(if({lacks(m)}, earlier_marts, expected_marts), '{m}'), '{m}', NULL)"
+            for m in MART_SCHEMAS
+        )
+        return self.roster.read().selectExpr(
+            *CLIENT,
+            f"array_compact(array({stored})) AS built_marts",
+            f"NOT {lacks(*MART_SCHEMAS)} AS is_whole",
+        )
 
     def built(self) -> DataFrame:
         """One row per client and mart that is stored for it."""
-        return stack(self._roster(mart).read() for mart in MART_SCHEMAS)
+        return self.standing().selectExpr(*CLIENT, "explode(built_marts) AS mart")
 
     def windows(self) -> DataFrame:
         """The reporting windows that the last build saved in the scorecard."""
@@ -63,7 +114,7 @@ class StoredMarts:
                 F.count("*").alias("stored_rows"),
                 F.min("first_date").alias("first_date"),
                 F.max("last_date").alias("last_date"),
-                F.sum(money("spend")).alias("spend"),
+                *sums(spend=money("spend")),
             )
         )
         found = combine_summaries([contents, self.built().withColumn("built", F.lit(True))], keys)
@@ -85,10 +136,22 @@ class StoredMarts:
             "NULL AS spend" if mart == RECONCILIATION else "spend",
         )
 
-    def _table(self, mart: str) -> Table:
-        return self._warehouse.table(f"marts/{mart}", MART_SCHEMAS[mart])
 
-    def _roster(self, mart: str) -> Table:
-        return self._warehouse.table(
-            f"marts/{mart}/_built/clients", "client_id STRING, mart STRING"
-        )
+class Build:
+    """One build, which replaces the rows of all clients but the `kept` ones, mart by mart."""
+
+    def __init__(self, marts: StoredMarts, name: str, kept: DataFrame | None):
+        self._marts = marts
+        self._name = name
+        self._kept = kept
+
+    def publish(self, mart: str, rows: DataFrame) -> DataFrame:
+        """Store this build's rows of a mart, and return them as read back."""
+        table, kept = self._marts.table(mart), self._kept
+        if kept is None:
+            published = table.replace(rows)
+        else:
+            table.revise(lambda stored: stack([restrict_to_keys(stored, kept, CLIENT), rows]))
+            published = without_keys(table.read(), kept, CLIENT)
+        table.warehouse.mark(f"{_BUILDS}/{self._name}/{mart}")
+        return published

@@ -2,169 +2,193 @@
 
 Per client, daily revenue is explained by a baseline (trend, weekday and the web sessions that no
 ad claims) plus a non-negative response to each platform's spend. Spend lingers, fading by
-`carry_over` a day, and saturates: at `half_saturation` dollars it has half its greatest effect.
+`carry_over` a day, and saturates: at `half_saturation` dollars a day it has half its greatest
+effect. Every platform has a curve of its own.
 
-Spark reduces the three raw tables to one row per client, day and series, and fits clients in
-parallel. Small platforms are pooled, so a task holds a bounded number of calendar-long series.
+The curves are fitted in turn, each to what the others leave unexplained. Spark reduces the rows to
+daily series and deals a client's platforms into blocks. A task fits one block, against the daily
+sum of all other blocks, so what it holds grows with the calendar and nothing else.
 The data is observational: read the result together with its held-out error.
 """
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightmart.functions.labels import match_key
-from nightmart.functions.measures import totals
-from nightmart.functions.money import money
+from nightmart.functions.measures import sums, totals
+from nightmart.functions.money import in_dollars, money
 from nightmart.marts.calendar import CLIENT
 from nightmart.marts.days import SOURCE_DAY
-from nightmart.operators.combine import align_on_spine
-from nightmart.operators.joins import join_on, without_keys
-from nightmart.operators.ranking import top_rows
+from nightmart.models.response_curves import Curves, fit_curves
+from nightmart.operators.combine import align_on_spine, stack
+from nightmart.operators.joins import join_on, restrict_to_keys, with_group_totals, without_keys
 from nightmart.run import Run
-from nightmart.session import ship_with_tasks
+from nightmart.session import in_parallel, ship_with_tasks
+from nightmart.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
-OWN_EFFECT_PLATFORMS = 8
-OTHER_PLATFORMS = "(other)"
-MIN_DAYS = 28
+BLOCK_PLATFORMS = 32
 HELD_OUT_SHARE = 0.2
-CARRY_OVERS = (0.0, 0.3, 0.6)
-# Half-saturation points, as multiples of a platform's mean daily spend.
-SATURATIONS = (0.5, 1.5, 5.0)
-RIDGE = 0.05
-
-_ESTIMATES = (
-    "carry_over",
-    "half_saturation",
-    "max_daily_revenue",
-    "attributed_revenue",
-    "marginal_return",
-    "held_out_error",
-    "baseline_error",
-)
-MEDIA_MIX = f"""client_id STRING, platform STRING, days BIGINT, spend DOUBLE,
-    booking_revenue DOUBLE, {", ".join(name + " DOUBLE" for name in _ESTIMATES)}"""
-
-
-def media_mix(ads: DataFrame, web: DataFrame, bookings: DataFrame, run: Run) -> DataFrame:
-    """One row per client and platform, over the `days` on which the client reports revenue.
-
-    With fewer than `MIN_DAYS` of them, all estimates are null.
+# A client's blocks are fitted in turn until all agree on its loss this closely, or for so long.
+LOSS_TOLERANCE, MAX_CYCLES = 1e-3, 25
+
+_BLOCK = ["client_id", "block"]
+_DAY = "unix_date(source_date) AS day"
+_FITS = """client_id STRING, block BIGINT, platform STRING, spend DOUBLE, fitted_spend DOUBLE,
+    carry_over DOUBLE, half_saturation DOUBLE, max_daily_revenue DOUBLE, attributed_revenue DOUBLE,
+    marginal_return DOUBLE, days BIGINT, booking_revenue DOUBLE, held_out_error DOUBLE,
+    baseline_error DOUBLE, loss DOUBLE, settled BOOLEAN, first_day BIGINT, effect ARRAY<DOUBLE>,
+    early_effect ARRAY<DOUBLE>"""
+
+
+def unpaid_sessions(ads: DataFrame, web: DataFrame) -> DataFrame:
+    """The web sessions of campaigns that no ad of the client claims: demand that came by itself."""
+    advertised = ads.select(*CLIENT, match_key("matched_ga4_campaign")).dropna()
+    sessions = web.select(*SOURCE_DAY, match_key("campaign"), "sessions")
+    return without_keys(sessions, advertised, advertised.columns).drop("match_key")
+
+
+def media_mix(
+    spend: DataFrame,
+    revenue: DataFrame,
+    run: Run,
+    sessions: DataFrame | None = None,
+    block_platforms: int = BLOCK_PLATFORMS,
+) -> DataFrame:
+    """One row per client and platform of `spend`, a null platform too, with all that it spent.
+
+    The fit covers the `days` from the client's first to its last day in `revenue`, up to
+    yesterday. A day between them without a row earned nothing. `fitted_spend` is the spend of those
+    days, and `attributed_revenue` what the platform caused on them. An effect that the days cannot
+    establish, as in a very short history, is 0 and has no curve; without any day, it is null.
     `marginal_return` is the revenue of one more dollar. `held_out_error` is the mean absolute
     error on the client's last days when fitted without them; `baseline_error` is the same
-    without any media effect.
+    without any media effect. `converged` says that the fit had stopped improving.
     """
-    fitted = _panel(ads, web, bookings, run).groupBy(CLIENT).applyInPandas(_fit_client, MEDIA_MIX)
-    return fitted.selectExpr(
-        "*",
-        "try_divide(attributed_revenue, spend) AS return_on_spend",
-        "try_divide(attributed_revenue, booking_revenue) AS revenue_share",
+    platforms = F.count_distinct(F.struct("platform"))
+    daily = in_dollars(spend.groupBy(*SOURCE_DAY, "platform").agg(*totals(spend=money("spend"))))
+    media = with_group_totals(daily, CLIENT, F.ceil(platforms / block_platforms).alias("blocks"))
+    media = media.selectExpr(
+        *CLIENT, "pmod(xxhash64(platform), blocks) AS block", "platform", _DAY, "spend"
     )
-
-
-def _panel(ads: DataFrame, web: DataFrame, bookings: DataFrame, run: Run) -> DataFrame:
-    """Per client and day: spend for each platform, and revenue and sessions under a null one."""
-    platform = [*CLIENT, "platform"]
-    spend = ads.groupBy(*SOURCE_DAY, "platform").agg(*totals(spend=money("spend")))
-    budgets = spend.where("platform IS NOT NULL").groupBy(platform).agg(*totals(budget="spend"))
-    largest = top_rows(
-        budgets, CLIENT, [F.desc("budget"), "platform"], OWN_EFFECT_PLATFORMS, "size"
-    )
-    media = join_on(spend, largest, platform).selectExpr(
-        *SOURCE_DAY, f"if(size IS NULL, '{OTHER_PLATFORMS}', platform) AS platform", "spend"
-    )
-    advertised = ads.select(*CLIENT, match_key("matched_ga4_campaign")).dropna()
-    unpaid = without_keys(
-        web.select(*SOURCE_DAY, match_key("campaign"), "sessions"), advertised, advertised.columns
+    media, outcomes = in_parallel(
+        spend.sparkSession,
+        lambda: materialize(media),
+        lambda: materialize(_outcomes(revenue, sessions, run)),
     )
-    revenue = bookings.select(*SOURCE_DAY, money("booking_revenue").alias("revenue"))
-    return (
-        align_on_spine([media, unpaid.drop("match_key"), revenue], [*SOURCE_DAY, "platform"])
-        .where(F.col("source_date") <= run.yesterday)
-        .selectExpr(
-            "client_id",
-            "unix_date(source_date) AS day",
-            "platform",
-            *(f"double({name}) AS {name}" for name in ("spend", "sessions", "revenue")),
-        )
+
+    fits = None
+    for _ in range(MAX_CYCLES):
+        for block in range((media.agg(F.max("block")).first()[0] or 0) + 1):
+            fits = materialize(_refit(media.where(media.block == block), outcomes, fits))
+        unsettled = _by_client(fits).where("NOT blocks_agree")
+        if unsettled.isEmpty():
+            break
+        media = restrict_to_keys(media, unsettled, CLIENT)
+
+    return join_on(fits, _by_client(fits), CLIENT).selectExpr(
+        "client_id",
+        "platform",
+        "days",
+        "spend",
+        "fitted_spend",
+        "booking_revenue",
+        "carry_over",
+        "half_saturation",
+        "max_daily_revenue",
+        "attributed_revenue",
+        "marginal_return",
+        "final_error AS held_out_error",
+        "baseline_error",
+        "try_divide(attributed_revenue, fitted_spend) AS return_on_spend",
+        "try_divide(attributed_revenue, booking_revenue) AS revenue_share",
+        "blocks_agree AND all_settled AS converged",
     )
 
 
-def _fit_client(panel: pd.DataFrame) -> pd.DataFrame:
-    """One client's rows of the result."""
-    outcomes = panel[panel.revenue.notna()].sort_values("day")
-    spend = (
-        panel[panel.platform.notna()]
-        .pivot(index="day", columns="platform", values="spend")
-        .reindex(range(panel.day.min(), panel.day.max() + 1))
-        .fillna(0.0)
+def _outcomes(revenue: DataFrame, sessions: DataFrame | None, run: Run) -> DataFrame:
+    """Per client and day: revenue, null where there is no such row, and sessions."""
+    earned = revenue.select(*SOURCE_DAY, F.nvl(money("booking_revenue"), F.lit(0)).alias("revenue"))
+    series = [earned.withColumn("sessions", F.lit(0)), *([] if sessions is None else [sessions])]
+    days = align_on_spine(series, SOURCE_DAY).where(F.col("source_date") <= run.yesterday)
+    return days.selectExpr(*CLIENT, _DAY, "double(revenue) revenue", "double(sessions) sessions")
+
+
+def _refit(media: DataFrame, outcomes: DataFrame, fits: DataFrame | None) -> DataFrame:
+    """Fit one block of each client again, and keep the fits of all other blocks."""
+    others, days = [], outcomes.selectExpr("*", "0D AS effect", "0D AS early_effect")
+    if fits is not None:
+        others = [without_keys(fits, media, _BLOCK)]
+        explained = others[0].selectExpr("*", "posexplode(arrays_zip(effect, early_effect))")
+        explained = explained.selectExpr(*CLIENT, "int(first_day + pos) AS day", "col.*")
+        days = restrict_to_keys(stack([days, explained]), media, CLIENT)
+        days = days.groupBy(*CLIENT, "day").agg(*sums(*days.columns[2:]))
+    fitted = media.groupBy(CLIENT).cogroup(days.groupBy(CLIENT)).applyInArrow(_fit_block, _FITS)
+    return stack([*others, fitted])
+
+
+def _by_client(fits: DataFrame) -> DataFrame:
+    return fits.groupBy(CLIENT).agg(
+        F.expr(f"max(loss) - min(loss) <= {LOSS_TOLERANCE} * min(loss) + 1e-6 AS blocks_agree"),
+        F.expr("bool_and(settled) AS all_settled"),
+        F.expr("max_by(held_out_error, block) AS final_error"),
     )
-    observed = {
-        "client_id": panel.client_id.iloc[0],
-        "platform": spend.columns,
-        "days": len(outcomes),
-        "spend": spend.loc[outcomes.day].sum().to_numpy(),
-        "booking_revenue": outcomes.revenue.sum(),
-    }
-    if len(outcomes) < MIN_DAYS or spend.empty:
-        return pd.DataFrame(observed | dict.fromkeys(_ESTIMATES, np.nan))
-    return pd.DataFrame(observed | _estimate(spend.clip(lower=0.0), outcomes))
-
-
-def _estimate(spend: pd.DataFrame, outcomes: pd.DataFrame) -> dict:
-    """Choose the shape of the response on the earlier days, test it on the rest, refit on all."""
-    days, revenue = outcomes.day.to_numpy(), outcomes.revenue.to_numpy()
-    baseline = np.column_stack([np.eye(7)[days % 7], days - days[0], outcomes.sessions.fillna(0.0)])
-    mean_spend = np.maximum(spend.loc[days].mean().to_numpy(), 0.01)
-    known = int(len(days) * (1 - HELD_OUT_SHARE))
-
-    responses, misses = {}, {}
-    for carry in CARRY_OVERS:
-        lingering = spend.ewm(alpha=1 - carry, adjust=False).mean().loc[days].to_numpy()
-        for saturation in SATURATIONS:
-            shape = carry, saturation
-            responses[shape] = lingering / (lingering + saturation * mean_spend)
-            _, misses[shape] = _regress(baseline, responses[shape], revenue, known)
-    carry, saturation = min(misses, key=lambda shape: np.square(misses[shape][:known]).sum())
-
-    chosen = responses[carry, saturation]
-    effects, _ = _regress(baseline, chosen, revenue, len(days))
-    _, baseline_misses = _regress(baseline, chosen[:, :0], revenue, known)
-    return {
-        "carry_over": carry,
-        "half_saturation": saturation * mean_spend,
-        "max_daily_revenue": effects,
-        "attributed_revenue": effects * chosen.sum(axis=0),
-        "marginal_return": effects * (chosen * (1 - chosen)).mean(axis=0) / mean_spend,
-        "held_out_error": np.abs(misses[carry, saturation][known:]).mean(),
-        "baseline_error": np.abs(baseline_misses[known:]).mean(),
-    }
 
 
-def _regress(
-    baseline: np.ndarray, media: np.ndarray, revenue: np.ndarray, known: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Fit on the first `known` days; return the media effects and the misses on all days.
-
-    The baseline is projected out, and the effects found by non-negative ridge coordinate descent.
-    Together they are held to no more revenue than there was.
-    """
-    series = np.column_stack([media, revenue])
-    rest = series - baseline @ np.linalg.lstsq(baseline[:known], series[:known], rcond=None)[0]
-    moments = rest[:known].T @ rest[:known]
-    gram = moments[:-1, :-1] + np.diag(RIDGE * np.diag(moments)[:-1] + 1e-6)
-    effects = np.zeros(media.shape[1])
-    for _ in range(500):
-        before = effects.copy()
-        for index, row in enumerate(gram):
-            step = (moments[index, -1] - row @ effects) / row[index]
-            effects[index] = max(effects[index] + step, 0.0)
-        if np.abs(effects - before).sum() <= 1e-7 * effects.sum():
-            break
-    claimed = (media[:known] @ effects).sum()
-    if claimed > 0:
-        effects *= np.clip(revenue[:known].sum() / claimed, 0.0, 1.0)
-    return effects, rest[:, -1] - rest[:, :-1] @ effects
+def _fit_block(media: pa.Table, outcomes: pa.Table) -> pa.Table:
+    """One block's rows of the fits: on all days, and on all but the last ones for the test."""
+    if not media.num_rows:
+        return pa.table({})
+    media = media.sort_by([("platform", "ascending"), ("day", "ascending")])
+    coded = media["platform"].combine_chunks().dictionary_encode(null_encoding="encode")
+    platform, count = coded.indices.to_numpy(), len(coded.dictionary)
+    day, amount = media["day"].to_numpy(), media["spend"].fill_null(0).to_numpy()
+    earning = outcomes["day"].filter(outcomes["revenue"].is_valid()).to_numpy()
+    days = np.arange(earning.min(), earning.max() + 1) if len(earning) else np.arange(0)
+    first_day = days[0] if len(days) else 0
+
+    def series(name: str) -> np.ndarray:
+        place, values = outcomes["day"].to_numpy() - first_day, outcomes[name].fill_null(0)
+        within = (place >= 0) & (place < len(days))
+        return np.bincount(place[within], values.to_numpy()[within], len(days)).astype(float)
+
+    # Spend from before the first day still lingers. After a year, nothing is left of it.
+    lead_in = 366 * bool(len(days))
+    place = day - first_day + lead_in
+    counts = (place >= 0) & (place < lead_in + len(days))
+    spend = np.zeros((count, lead_in + len(days)))
+    spend[platform[counts], place[counts].astype(int)] = amount[counts]
+
+    revenue, known = series("revenue"), int(len(days) * (1 - HELD_OUT_SHARE))
+    baseline = np.column_stack([np.eye(7)[days % 7], days - first_day, series("sessions")])
+    curves = Curves(spend, len(days))
+    full = fit_curves(curves, baseline, revenue - series("effect"), len(days))
+    early = fit_curves(curves, baseline, revenue - series("early_effect"), known)
+    plain = fit_curves(Curves(spend[:0], len(days)), baseline, revenue, known)
+
+    def held_out(misses: np.ndarray) -> float:
+        return np.abs(misses[known:]).mean() if known else np.nan
+
+    figures = curves.describe(full) | {
+        "spend": np.bincount(platform, amount, count),
+        "fitted_spend": spend[:, lead_in:].sum(axis=1),
+        "days": len(days),
+        "booking_revenue": revenue.sum(),
+        "held_out_error": held_out(early.misses),
+        "baseline_error": held_out(plain.misses),
+        "loss": full.misses @ full.misses,
+        "settled": full.settled and early.settled,
+        "first_day": int(first_day),
+    }
+    return pa.table(
+        {name: media[name][:count] for name in _BLOCK}
+        | {"platform": coded.dictionary}
+        | {name: pa.array(np.full(count, own), from_pandas=True) for name, own in figures.items()}
+        | {
+            "effect": pa.array(list(full.effects), pa.list_(pa.float64())),
+            "early_effect": pa.array(list(early.effects), pa.list_(pa.float64())),
+        }
+    )

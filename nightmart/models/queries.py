@@ -89,10 +89,18 @@ def learned_spend_limits(spark: SparkSession, data_dir: str, run: Run = DEFAULT_
 def media_mix_model(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The booking revenue that each ad platform causes, with carry-over and saturation."""
     inputs = Inputs(spark, data_dir)
-    effects = media_mix.media_mix(inputs[ADS], inputs[WEB], inputs[BOOKINGS], run)
+    sessions = media_mix.unpaid_sessions(inputs[ADS], inputs[WEB])
+    effects = media_mix.media_mix(inputs[ADS], inputs[BOOKINGS], run, sessions)
     return Warehouse.scratch(spark).store("models/media_mix", effects)
 
 
+def ledger_media_mix(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """The same estimate from the clients' own books of spend and revenue, which go back a year."""
+    inputs = Inputs(spark, data_dir)
+    effects = media_mix.media_mix(inputs["spend_history"], inputs["revenue_history"], run)
+    return Warehouse.scratch(spark).store("models/ledger_media_mix", effects)
+
+
 def _report(warehouse: Warehouse, model: str, accuracy: DataFrame) -> None:
     """Store a model's one or two rows of accuracy figures beside it, and log them."""
     for figures in warehouse.store(f"models/{model}/accuracy", accuracy).collect():

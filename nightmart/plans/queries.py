@@ -2,32 +2,43 @@
 
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightmart.marts.calendar import CLIENT, PERFORMANCE
+from nightmart.alerts.dispatch import AlertDesk
+from nightmart.functions.measures import sums
+from nightmart.functions.money import money
+from nightmart.marts.calendar import CLIENT, PERFORMANCE, RECONCILIATION, SCORECARD
 from nightmart.marts.store import StoredMarts
-from nightmart.operators.combine import stack
+from nightmart.operators.combine import combine_summaries, stack, zero_fill
+from nightmart.plans.drills import DrillStop, feed_contents, load_and_break_off
 from nightmart.plans.extract import extract, extract_site_events
-from nightmart.plans.nightly import NightlyJob, run_summary, stored_state
+from nightmart.plans.nightly import NightlyJob, run_summary, stored_state, with_scorecard
+from nightmart.plans.offboarding import CLIENT_DATA, holdings, offboard
 from nightmart.plans.reconciliation_refresh import RevisableReconciliation
 from nightmart.plans.transform import transform
 from nightmart.plans.verify import check_build, check_stored_marts, publish_results, store_results
 from nightmart.plans.web_refresh import DailyWebTable
-from nightmart.quality.reports import ReportHistory, report_summaries
+from nightmart.quality.reports import ReportHistory, parsed_reports, report_summaries
+from nightmart.quality.settings import REFUSED
 from nightmart.run import DEFAULT_RUN, Run
+from nightmart.session import in_parallel
 from nightmart.sources.audit import EXTRACTION_AUDIT
+from nightmart.sources.feeds import load_feed
 from nightmart.sources.inputs import Inputs
-from nightmart.sources.schemas import ADS, WEB, conform
+from nightmart.sources.namespaces import Namespaces
+from nightmart.sources.raw import FEED_CATEGORIES, land_unchanged, raw_layer, raw_table
+from nightmart.sources.restatements import with_latest_figures
+from nightmart.sources.schemas import ADS, CATEGORIES, WEB, conform
 from nightmart.sources.scratch import materialize
 from nightmart.sources.warehouse import Warehouse
 from nightmart.web.events import flatten, on_days
 
-
-class DrillStop(RuntimeError):
-    """The error with which the recovery drill stops its first attempt."""
+_RERUN_STATE = """client_id STRING, runs BIGINT, performance_rows BIGINT, flagged_rows BIGINT,
+    total_spend DOUBLE, window_spend DOUBLE, failed_checks STRING, run_status STRING"""
 
 
 def nightly_run(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -55,6 +66,94 @@ def rerun_after_failure(spark: SparkSession, data_dir: str, run: Run = DEFAULT_R
     return stack([after_stop, _attempt_state(warehouse, rerun)])
 
 
+def validated_run(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """A night under the draft settings: who is refused, what each client keeps, who is alerted."""
+    warehouse, draft = Warehouse.scratch(spark), Inputs(spark, data_dir, draft=True)
+    _build(Inputs(spark, data_dir), warehouse, run)
+    outcome = NightlyJob(draft, warehouse, run, strict=True).rebuild(draft.daily())
+    desk = AlertDesk(warehouse)
+    desk.dispatch_run(draft, run)
+    outcome.raise_error()
+
+    queued = desk.outbox.read().groupBy(CLIENT).agg(F.collect_set("channel").alias("channels"))
+    return (
+        with_scorecard(warehouse, run)
+        .join(queued, CLIENT, "left")
+        .selectExpr(
+            "client_id",
+            f"nullif(regexp_extract(error_message, '^{REFUSED}(.*)'), '') AS refusal",
+            "marts_built AS marts_stored",
+            "window_start",
+            "spend",
+            "reconciliation_flag_count",
+            "failed_checks",
+            "run_status",
+            "array_contains(channels, 'issue') <=> true AS issue_alert",
+            "array_contains(channels, 'chat') <=> true AS chat_alert",
+        )
+    )
+
+
+def rerun_failed_clients(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """Run all clients, restate the ads, and run again only those that failed; each one's state."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    history, marts = ReportHistory(warehouse), StoredMarts(warehouse)
+    NightlyJob(inputs, warehouse, run).rebuild(inputs.daily()).raise_error()
+    restated = with_latest_figures(inputs[ADS], inputs["ad_restatements"])
+    land_unchanged(warehouse, ADS, restated.withColumn("date", F.col("source_date")))
+    rerun = replace(run, attempt=run.attempt + 1)
+    job = NightlyJob(inputs, warehouse, rerun, clients=history.failed_clients(run))
+    job.rebuild(replace(inputs.daily(), ads=raw_table(warehouse, ADS).read())).raise_error()
+
+    latest = history.latest(rerun)
+    performance = [F.count("*").alias("performance_rows"), *sums(total_spend=money("spend"))]
+    summaries = [
+        latest.selectExpr(*CLIENT, "reports AS runs"),
+        report_summaries(parsed_reports(latest)).selectExpr(
+            *CLIENT, "failed_checks", "report_status AS run_status"
+        ),
+        marts[PERFORMANCE].groupBy(CLIENT).agg(*performance),
+        marts[RECONCILIATION].groupBy(CLIENT).agg(F.count_if("is_flagged").alias("flagged_rows")),
+        marts[SCORECARD].selectExpr(*CLIENT, "spend AS window_spend"),
+    ]
+    state = zero_fill(combine_summaries(summaries, CLIENT), ["performance_rows", "flagged_rows"])
+    return conform(state, _RERUN_STATE)
+
+
+def interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A recovery drill: the raw tables before a load, after it broke off, and after its retry."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    records = inputs["feed_records"]
+    stages = {
+        "before": lambda category: land_unchanged(warehouse, category, inputs[category]),
+        "stopped": lambda category: load_and_break_off(records, category, warehouse),
+        "retried": lambda category: load_feed(records, None, category, warehouse),
+    }
+    found = []
+    for stage, act in stages.items():
+        in_parallel(spark, *(partial(act, category) for category in FEED_CATEGORIES))
+        found.append(materialize(feed_contents(warehouse).selectExpr(f"'{stage}' AS stage", "*")))
+    return stack(found)
+
+
+def client_namespaces(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """Publish each client's raw tables and marts under its own names, and describe each table."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    deployments, source_tables = inputs["deployments"], inputs["source_tables"]
+    _land(inputs, warehouse, CATEGORIES)
+    transform(deployments, source_tables, raw_layer(warehouse), warehouse, run)
+    Namespaces(warehouse).publish(deployments, source_tables)
+    return Namespaces(warehouse).describe()
+
+
+def offboard_former_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the rows of clients without a deployment; what each client has where afterwards."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    _land(inputs, warehouse, CLIENT_DATA)
+    offboard(warehouse, inputs["deployments"])
+    return holdings(warehouse)
+
+
 def extract_step(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Land every source of every client, and audit the rows loaded per table and source."""
     audit = extract(Inputs(spark, data_dir), Warehouse.scratch(spark), run)
@@ -123,6 +222,11 @@ def incremental_web_refresh(
     return table.read_with_loads()
 
 
+def _land(inputs: Inputs, warehouse: Warehouse, tables: tuple[str, ...]) -> None:
+    landings = (partial(land_unchanged, warehouse, name, inputs[name]) for name in tables)
+    in_parallel(inputs.spark, *landings)
+
+
 def _build(inputs: Inputs, warehouse: Warehouse, run: Run) -> DataFrame:
     return transform(inputs["deployments"], inputs["source_tables"], inputs.daily(), warehouse, run)
 

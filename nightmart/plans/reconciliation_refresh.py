@@ -1,8 +1,9 @@
 """Bringing the stored reconciliation up to date after ad restatements."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from nightmart.functions.dates import month_of
+from nightmart.functions.dates import days_of, is_one_of
 from nightmart.marts.days import SOURCE_DAY
 from nightmart.marts.reconciliation import PLATFORM_DAY, RECONCILED_DAYS, matched_counts, reconcile
 from nightmart.operators.joins import join_on, restrict_to_keys
@@ -13,12 +14,10 @@ from nightmart.sources.warehouse import Warehouse
 
 
 class RevisableReconciliation:
-    """The reconciliation mart in unshifted dates, stored by month so that days can be revised."""
+    """The reconciliation mart in unshifted dates, stored by day so that days can be revised."""
 
     def __init__(self, warehouse: Warehouse, name: str = "marts/revisable_reconciliation"):
-        self._table = warehouse.table(
-            name, f"{RECONCILED_DAYS}, month DATE", month=month_of("date")
-        )
+        self._table = warehouse.table(name, RECONCILED_DAYS, date=F.col("date"))
 
     def rebuild(self, ads: DataFrame, web: DataFrame, deployments: DataFrame) -> None:
         self._table.replace(reconcile(matched_counts(ads, web), deployments))
@@ -32,12 +31,16 @@ class RevisableReconciliation:
     ) -> DataFrame:
         """Redo the client days that restatements touch, and return the rows whose counts changed.
 
-        `restatements` are all those that `ads` does not reflect yet.
+        `restatements` are all those that `ads` does not reflect yet. Only their days are read.
         """
-        ads, web = (restrict_to_keys(rows, restatements, SOURCE_DAY) for rows in (ads, web))
+        days = days_of(restatements, "source_date")
+        ads, web = (
+            restrict_to_keys(rows.where(is_one_of("source_date", days)), restatements, SOURCE_DAY)
+            for rows in (ads, web)
+        )
         counts = matched_counts(with_latest_figures(ads, restatements), web)
         fresh = materialize(reconcile(counts, deployments))
-        changes = materialize(_changes(self._table.read(), fresh))
+        changes = materialize(_changes(self._table.read().where(is_one_of("date", days)), fresh))
         self.upsert(fresh)
         return changes
 

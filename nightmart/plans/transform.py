@@ -4,11 +4,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from nightmart.marts.calendar import client_calendar, expecting
+from nightmart.marts.calendar import CLIENT, client_calendar
 from nightmart.marts.derive import DerivedMarts
 from nightmart.marts.store import StoredMarts
+from nightmart.operators.joins import without_keys
 from nightmart.run import Run
+from nightmart.session import in_parallel
 from nightmart.sources.inputs import DailyTables
+from nightmart.sources.scratch import materialize
 from nightmart.sources.warehouse import Warehouse
 
 
@@ -19,21 +22,29 @@ def transform(
     warehouse: Warehouse,
     run: Run,
     after_mart: Callable[[str], None] | None = None,
+    spare_others: bool = False,
 ) -> DataFrame:
     """Replace the stored marts in dependency order, and return the calendar they were built on.
 
-    `after_mart` is called with each mart's name once it is complete, before the next is begun.
+    A client with a `fault` in that calendar is left out and keeps the marts it had. So do, with
+    `spare_others`, all clients that are not in `deployments`. `after_mart` is called with each
+    mart's name once it is complete, before the next is begun.
     """
-    calendar = warehouse.store(
-        "marts/client_calendar", client_calendar(deployments, source_tables, daily, run)
+    calendar = materialize(client_calendar(deployments, source_tables, daily, run))
+    sound, faulty = calendar.where("fault IS NULL"), calendar.where("fault IS NOT NULL")
+    build, all_sound = in_parallel(
+        warehouse.spark,
+        lambda: StoredMarts(warehouse).begin(sound, None if spare_others else faulty),
+        faulty.isEmpty,
     )
-    marts = StoredMarts(warehouse)
+    if not all_sound:
+        daily = daily.each(lambda rows: without_keys(rows, faulty, CLIENT))
 
     def publish(mart: str, rows: DataFrame) -> DataFrame:
-        stored = marts.replace(mart, rows, expecting(calendar, mart))
+        stored = build.publish(mart, rows)
         if after_mart:
             after_mart(mart)
         return stored
 
-    DerivedMarts(daily, calendar, publish).derive_all(one_at_a_time=after_mart is not None)
+    DerivedMarts(daily, sound, publish).derive_all(one_at_a_time=after_mart is not None)
     return calendar

@@ -33,12 +33,13 @@ class DailyWebTable:
 
     def apply(self, flat_events: DataFrame, load: int) -> None:
         """Add a load of events, unless it is recorded as applied. No event is too late."""
-        if self._days.has_applied(load):
+        warehouse, applied = self._days.warehouse, f"_applied/{self._days.name}/{load}"
+        if warehouse.find(applied):
             return
         self._sessions.record(session_days(flat_events.where("source_date IS NOT NULL")), load)
         recounted = roll_up_days(merge_session_days(self._sessions.affected_by(load, DAY_LABELS)))
         self._days.upsert(recounted.withColumn("load", F.lit(load)), DAY_LABELS)
-        self._days.record_applied(load)
+        warehouse.mark(applied)
 
     def read(self) -> DataFrame:
         """The daily rows."""

@@ -16,6 +16,13 @@ from nightmart.run import DEFAULT_RUN, Run
 CRITICAL, WARN = SEVERITIES = ("CRITICAL", "WARN")
 MAX_DIVERGENCE_DAYS = 1
 
+# The check that stands for the run itself, and what it asks for.
+EXECUTION_CHECK = "pipeline_execution"
+EXECUTION_THRESHOLD = "successful pipeline execution"
+
+CHECK_RESULTS = """client_id STRING, check_name STRING, severity STRING, value STRING,
+    threshold STRING, passed BOOLEAN, run_status STRING"""
+
 # The columns that no row of a mart may lack.
 MART_KEYS = {
     PERFORMANCE: ("date", "platform", "campaign"),
@@ -168,8 +175,14 @@ def findings(figures: DataFrame, checks: Iterable[Check]) -> DataFrame:
 
 
 def assess(figures: DataFrame, checks: Iterable[Check]) -> DataFrame:
-    """Add each client's `checks` and its `run_status`, which only a critical failure fails."""
-    outcomes = _applicable(check.outcome(check.reported()) for check in checks)
+    """Add each client's `checks` and its `run_status`, which only a critical failure fails.
+
+    A client with a `fault` has nothing to check. It fails the execution check, with that reason.
+    """
+    stopped = f"""named_struct('check', '{EXECUTION_CHECK}', 'severity', '{CRITICAL}',
+        'value', fault::VARIANT, 'threshold', '{EXECUTION_THRESHOLD}'::VARIANT, 'passed', false)"""
+    checked = _applicable(check.outcome(check.reported()) for check in checks)
+    outcomes = f"if(fault IS NULL, {checked}, array({stopped}))"
     failed = f"exists(checks, item -> NOT item.passed AND item.severity = '{CRITICAL}')"
     return figures.withColumn("checks", F.expr(outcomes)).withColumn(
         "run_status", F.expr(f"if({failed}, 'failed', 'success')")

@@ -20,7 +20,7 @@ def flagged_streaks(reconciliation: DataFrame) -> DataFrame:
             F.expr("max(date) AS last_date"),
             F.expr("count(*) AS days"),
             F.expr("count_if(platform_conversions > ga4_purchases) AS over_days"),
-            F.expr("sum(platform_conversions - ga4_purchases) AS net_gap"),
+            F.expr("try_sum(try_subtract(platform_conversions, ga4_purchases)) AS net_gap"),
             F.expr("bool_or(is_latest) AS is_ongoing"),
         )
         .drop("streak")

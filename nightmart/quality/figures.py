@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightmart.functions.labels import trimmed
 from nightmart.marts.calendar import (
     CLIENT,
     CLIENT_DAY,
@@ -24,6 +25,7 @@ def gather(clients: DataFrame, check_settings: DataFrame, *figures: DataFrame) -
     """The rows of `clients`, each with its `overrides` by check name and the given figures."""
     overrides = (
         check_settings.where(F.expr(f"check_name IN {tuple(check_names())}"))
+        .withColumn("severity", trimmed("severity"))
         .groupBy(CLIENT)
         .agg(
             F.expr(
@@ -50,7 +52,7 @@ def gather_stored(clients: DataFrame, settings: Settings, marts: StoredMarts) ->
 
 def built_marts(marts: StoredMarts) -> DataFrame:
     """The names of the marts, at most four, that are stored for each client."""
-    return marts.built().groupBy(CLIENT).agg(F.collect_set("mart").alias("built_marts"))
+    return marts.standing().select(*CLIENT, "built_marts")
 
 
 def mart_shape(mart: str, rows: DataFrame) -> DataFrame:

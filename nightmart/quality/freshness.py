@@ -25,13 +25,20 @@ def source_max_dates(source_tables: DataFrame, daily: DailyTables) -> DataFrame:
 
 
 def table_backlog(source_tables: DataFrame, daily: DailyTables, run: Run) -> DataFrame:
-    """For each listed table, the days that a pull must cover to bring it up to yesterday."""
-    return table_volumes(source_tables, daily).selectExpr(
+    """For each listed table, the days that a pull must cover to bring it up to yesterday.
+
+    `max_date` is its latest day up to yesterday, since a row dated in the future fills no gap. A
+    table without one needs the run's whole history. The bounds are null where nothing is due.
+    """
+    yesterday = f"DATE '{run.yesterday}'"
+    next_day = f"coalesce(date_add(max_date, 1), DATE '{run.first_day}')"
+    past = daily.each(lambda rows: rows.where(f"source_date <= {yesterday}"))
+    return table_volumes(source_tables, past).selectExpr(
         *_TABLE,
         "max_date",
-        f"greatest(date_add(max_date, 1), DATE '{run.first_day}') AS pull_from",
-        f"date_sub(DATE '{run.run_date}', 1) AS pull_to",
-        "CAST(greatest(datediff(pull_to, pull_from) + 1, 0) AS BIGINT) AS days_to_pull",
+        f"if({next_day} <= {yesterday}, {next_day}, NULL) AS pull_from",
+        f"if(pull_from IS NULL, NULL, {yesterday}) AS pull_to",
+        "CAST(coalesce(datediff(pull_to, pull_from) + 1, 0) AS BIGINT) AS days_to_pull",
     )
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from nightmart.functions.dates import iso_date, iso_instant
 from nightmart.functions.json_text import (
+    as_written,
     flawless_object,
     json_fields,
     json_object,
@@ -49,7 +50,8 @@ def parse_reports(runs: DataFrame) -> DataFrame:
         "parsed.generated_at",
         f"""transform(array_compact(coalesce(parsed.checks, array())), item -> struct(
                 item.`check` AS `check`, upper(coalesce(item.severity, '{WARN}')) AS severity,
-                item.value AS value, item.threshold AS threshold,
+                {as_written("item.value", "report")} AS value,
+                {as_written("item.threshold", "report")} AS threshold,
                 item.passed <=> true AS passed)) AS checks""",
         "if(parsed IS NULL, report, NULL) AS report",
     )
@@ -135,7 +137,7 @@ def extraction_volume_drops(runs: DataFrame) -> DataFrame:
         .select(*RUN, F.inline("tables"))
         .where("table_fqn IS NOT NULL AND rows_loaded IS NOT NULL")
         .groupBy(*RUN, "table_fqn")
-        .agg(F.sum("rows_loaded").alias("rows_loaded"))
+        .agg(F.try_sum("rows_loaded").alias("rows_loaded"))
     )
     compared = scan(
         loads,

@@ -8,11 +8,9 @@ from nightmart.marts.calendar import (
     PERFORMANCE,
     RECONCILIATION,
     SCORECARD,
-    calendar_of,
     client_calendar,
 )
 from nightmart.marts.days import mart_spend_days, spend_days
-from nightmart.marts.derive import DerivedMarts
 from nightmart.marts.reconciliation import matched_counts, reconcile
 from nightmart.marts.store import StoredMarts
 from nightmart.operators.combine import stack
@@ -61,40 +59,40 @@ def check_presentation_alignment(
     spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
 ) -> DataFrame:
     """Whether each client's performance mart ends yesterday, within its allowed lag."""
-    preview = _Preview(Inputs(spark, data_dir), run)
-    return preview.findings([checks.presentation_alignment(run)], preview.shape(PERFORMANCE))
+    build = _FreshBuild(Inputs(spark, data_dir), run)
+    return build.findings([checks.presentation_alignment(run)], build.shape(PERFORMANCE))
 
 
 def check_row_counts(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Whether each mart of each client has at least its minimum number of rows."""
-    preview = _Preview(Inputs(spark, data_dir), run)
+    build = _FreshBuild(Inputs(spark, data_dir), run)
     rules = [checks.row_count(mart) for mart in MART_SOURCES]
-    return preview.findings(rules, *map(preview.shape, MART_SOURCES))
+    return build.findings(rules, *map(build.shape, MART_SOURCES))
 
 
 def check_key_nulls(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Whether any row of a client's marts lacks its date, platform or campaign."""
-    preview = _Preview(Inputs(spark, data_dir), run)
+    build = _FreshBuild(Inputs(spark, data_dir), run)
     rules = [checks.key_nulls(mart) for mart in checks.MART_KEYS]
-    return preview.findings(rules, *map(preview.shape, checks.MART_KEYS))
+    return build.findings(rules, *map(build.shape, checks.MART_KEYS))
 
 
 def check_spend_anomaly(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Whether each client's daily spend spiked inside its reporting window."""
     inputs = Inputs(spark, data_dir)
-    preview = _Preview(inputs, run)
-    spend = mart_spend_days(preview.marts[PERFORMANCE])
-    counts = figures.spike_counts(spend, inputs.settings(), preview.calendar)
-    return preview.findings([checks.spend_anomaly()], counts)
+    build = _FreshBuild(inputs, run)
+    spend = mart_spend_days(build.marts[PERFORMANCE])
+    counts = figures.spike_counts(spend, inputs.settings(), build.calendar)
+    return build.findings([checks.spend_anomaly()], counts)
 
 
 def check_reconciliation_flags(
     spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
 ) -> DataFrame:
     """Whether each client's window holds more flagged reconciliation rows than it allows."""
-    preview = _Preview(Inputs(spark, data_dir), run)
-    counts = figures.flag_counts(preview.marts[RECONCILIATION], preview.calendar)
-    return preview.findings([checks.reconciliation_flags()], counts)
+    build = _FreshBuild(Inputs(spark, data_dir), run)
+    counts = figures.flag_counts(build.marts[RECONCILIATION], build.calendar)
+    return build.findings([checks.reconciliation_flags()], counts)
 
 
 def spend_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,8 +156,13 @@ def booking_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def settings_problems(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Settings that name no known check, category, severity or client, or cannot work."""
-    return settings.settings_problems(Inputs(spark, data_dir).settings())
+    """What is wrong with the live and the draft settings, and whether it refuses the client."""
+
+    def problems(version: str) -> DataFrame:
+        found = settings.settings_problems(Inputs(spark, data_dir, version == "draft").settings())
+        return found.select(F.lit(version).alias("settings"), "*")
+
+    return stack(map(problems, ("live", "draft")))
 
 
 def read_quality_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,17 +188,19 @@ def extraction_volume_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.extraction_volume_drops(Inputs(spark, data_dir)["run_reports"])
 
 
-class _Preview:
-    """The marts that a build would store, left unwritten so only what a check reads is computed."""
+class _FreshBuild:
+    """Marts built into a scratch warehouse, for a single check to read back."""
 
     def __init__(self, inputs: Inputs, run: Run):
+        warehouse, tables = Warehouse.scratch(inputs.spark), inputs["source_tables"]
         self._check_settings = inputs["check_settings"]
-        self.calendar = calendar_of(inputs, run)
-        self.marts = DerivedMarts(inputs.daily(), self.calendar)
+        self.calendar = transform(inputs["deployments"], tables, inputs.daily(), warehouse, run)
+        self.marts = StoredMarts(warehouse)
 
     def shape(self, mart: str) -> DataFrame:
         return figures.mart_shape(mart, self.marts[mart])
 
     def findings(self, rules: list[checks.Check], *measured: DataFrame) -> DataFrame:
-        clients = self.calendar.withColumn("built_marts", F.col("expected_marts"))
-        return checks.findings(figures.gather(clients, self._check_settings, *measured), rules)
+        built = figures.built_marts(self.marts)
+        gathered = figures.gather(self.calendar, self._check_settings, built, *measured)
+        return checks.findings(gathered, rules)

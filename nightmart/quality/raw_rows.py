@@ -66,7 +66,7 @@ def ad_row_conditions(ads: DataFrame) -> DataFrame:
                 ELSE 'ordinary' END AS condition"""
     )
     return ads.groupBy("client_id", "platform", condition).agg(
-        F.count("*").alias("ad_rows"), F.sum(money("spend")).cast("double").alias("spend")
+        F.count("*").alias("ad_rows"), F.try_sum(money("spend")).cast("double").alias("spend")
     )
 
 
@@ -74,9 +74,9 @@ def booking_balance(bookings: DataFrame) -> DataFrame:
     """Per booking table, how far completions and no-shows are from adding up to the bookings."""
     gap = "(appointments_booked - appointments_completed - no_shows)"
     summed = bookings.groupBy("client_id", "table_name").agg(
-        F.expr(f"sum(appointments_booked) FILTER (WHERE {gap} IS NOT NULL) AS booked"),
-        F.expr(f"sum(greatest({gap}, 0)) AS without_outcome"),
-        F.expr(f"sum(abs(least({gap}, 0))) AS surplus_outcomes"),
+        F.expr(f"try_sum(appointments_booked) FILTER (WHERE {gap} IS NOT NULL) AS booked"),
+        F.expr(f"try_sum(greatest({gap}, 0)) AS without_outcome"),
+        F.expr(f"try_sum(abs(least({gap}, 0))) AS surplus_outcomes"),
     )
     return summed.selectExpr(
         "*", "floor(try_divide(100 * (booked - without_outcome), booked)) AS settled_pct"

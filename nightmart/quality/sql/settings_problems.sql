@@ -1,27 +1,5 @@
-SELECT client_id, 'shared_prefix' AS problem, dataset_prefix AS subject FROM deployments
-QUALIFY count(*) OVER (PARTITION BY dataset_prefix) > 1
+-- uses: problems_of_settings as problems_of_live
+-- uses: problems_of_drafts
+SELECT 'live' AS settings, * FROM problems_of_live
 UNION ALL
-SELECT client_id, 'empty_window', dataset_prefix FROM deployments WHERE rolling_window_days < 1
-UNION ALL
-SELECT client_id, 'negative_tolerance', dataset_prefix FROM deployments
-WHERE reconciliation_threshold_pct < 0
-UNION ALL
-SELECT client_id, 'unknown_category', table_name FROM source_tables
-WHERE source_category NOT IN ('web_analytics', 'ad_platform', 'booking_system')
-UNION ALL
-SELECT client_id, 'unknown_check', check_name FROM check_settings
-WHERE NOT regexp_full_match(check_name,
-    '(daily_performance|reconciliation|booking_funnel)_(row_count|nulls)|kpi_summary_row_count'
-    || '|expected_marts_built|source_watermark_divergence|presentation_alignment'
-    || '|spend_anomaly|reconciliation_flag_count')
-UNION ALL
-SELECT client_id, 'unknown_severity', check_name FROM check_settings
-WHERE upper(severity) NOT IN ('CRITICAL', 'WARN')
-UNION ALL
-SELECT client_id, 'negative_threshold', check_name FROM check_settings WHERE threshold < 0
-UNION ALL
-SELECT client_id, 'no_sources', client_id FROM deployments ANTI JOIN source_tables USING (client_id)
-UNION ALL
-SELECT client_id, 'not_deployed', client_id
-FROM (SELECT client_id FROM source_tables UNION SELECT client_id FROM check_settings)
-ANTI JOIN deployments USING (client_id)
+SELECT 'draft', * FROM problems_of_drafts

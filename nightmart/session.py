@@ -19,6 +19,8 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A nightly run has many more stages than the default of 100, and they share much code.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Listing a year of day folders is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     # Recording the Python call site of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

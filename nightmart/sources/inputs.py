@@ -1,12 +1,13 @@
 """The input tables of all clients, and the two bundles in which jobs pass them around."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightmart.operators.combine import stack
-from nightmart.sources.schemas import ADS, BOOKINGS, INPUT_SCHEMAS, WEB
+from nightmart.sources.schemas import ADS, BOOKINGS, INPUT_SCHEMAS, SETTINGS_TABLES, WEB
 
 
 @dataclass(frozen=True)
@@ -29,6 +30,10 @@ class DailyTables:
     def by_category(self) -> dict[str, DataFrame]:
         return {WEB: self.web, ADS: self.ads, BOOKINGS: self.bookings}
 
+    def each(self, change: Callable[[DataFrame], DataFrame]) -> "DailyTables":
+        """The same change made to all three tables."""
+        return DailyTables(*map(change, self.by_category().values()))
+
     def source_dates(self) -> DataFrame:
         """Client, table, category and day of every raw row, whatever its shape."""
         return stack(
@@ -45,13 +50,17 @@ class Inputs:
 
     spark: SparkSession
     folder: str
+    draft: bool = False
+    """Read the draft of each settings table in place of the live one."""
 
     def __getitem__(self, table: str) -> DataFrame:
+        if self.draft and table in SETTINGS_TABLES:
+            table = f"draft_{table}"
         reader = self.spark.read.schema(INPUT_SCHEMAS[table])
         return reader.parquet(f"{self.folder}/{table}.parquet")
 
     def settings(self) -> Settings:
-        return Settings(self["deployments"], self["source_tables"], self["check_settings"])
+        return Settings(*(self[name] for name in SETTINGS_TABLES))
 
     def daily(self) -> DailyTables:
         return DailyTables(self[WEB], self[ADS], self[BOOKINGS])

@@ -2,57 +2,73 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightmart.functions.dates import month_of
+from nightmart.functions.dates import days_of, is_one_of, month_of
 from nightmart.operators.joins import restrict_to_keys
 from nightmart.sources.schemas import conform
-from nightmart.sources.warehouse import Warehouse
+from nightmart.sources.scratch import cached
+from nightmart.sources.warehouse import Table, Warehouse
+
+CLIENT_BUCKETS = 16
+
+
+def client_bucket() -> Column:
+    """The partition of a client in tables that are read and rewritten by client, not by day."""
+    return F.pmod(F.xxhash64("client_id"), F.lit(CLIENT_BUCKETS)).cast("int")
 
 
 @dataclass(frozen=True)
 class Ledger:
-    """A table with one folder per batch, so that recording a batch again replaces it.
+    """Entries that remember their batch, so that recording a batch again replaces it.
 
-    If it names a `day` column, each batch is split by month and sorted by day. Reading a few days
-    then opens only their months, and skips most pages within those.
+    If it names a `day` column it is split by month, and otherwise by client bucket. Batches take
+    turns among `slots` folders, and each is merged with what its slot already holds for the months
+    or buckets that it touches. So the number of files stays bounded however long a stream runs.
     """
 
     warehouse: Warehouse
     name: str
     schema: str
     day: str | None = None
+    slots: int = 32
 
     def record(self, rows: DataFrame, batch: int) -> None:
-        entries, partitions = conform(rows, self.schema), []
-        if self.day is not None:
-            entries = entries.withColumn("month", month_of(self.day))
-            entries, partitions = entries.sortWithinPartitions("month", self.day), ["month"]
-        path = self.warehouse.path(f"{self.name}/batch={batch}")
-        entries.write.parquet(path, mode="overwrite", partitionBy=partitions)
+        slot = self._table(f"{self.name}/slot={batch % self.slots}")
+        entries = conform(rows, self.schema).withColumn("batch", F.lit(batch).cast("long"))
+        if not slot.exists():
+            slot.replace(entries)
+            return
+        with cached(entries):
+            slot.revise(
+                lambda held: held.where(held.batch != batch).drop(slot.column).unionByName(entries),
+                slot.partitions_of(entries),
+            )
 
     def read(self) -> DataFrame:
         """All entries, each with the number of its `batch`."""
-        folders = "batch BIGINT" if self.day is None else "batch BIGINT, month DATE"
-        return self.warehouse.table(self.name, f"{self.schema}, {folders}").read()
+        return self._table(self.name, ", slot INT").read()
 
-    def on_days_of(self, rows: DataFrame) -> DataFrame:
-        """The entries of the days on which the rows fall. The calendar bounds what is fetched."""
-        days = {day for (day,) in rows.select(self.day).distinct().collect()}
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The entries of the days, or else of the client buckets, in which the rows fall."""
+        if self.day is None:
+            buckets = rows.select(client_bucket()).distinct().collect()
+            return self.read().where(F.col("bucket").isin([bucket for (bucket,) in buckets]))
+        days = days_of(rows, self.day)
         months = {day and day.replace(day=1) for day in days}
-        return self.read().where(_is_one_of("month", months) & _is_one_of(self.day, days))
+        return self.read().where(is_one_of("month", months) & is_one_of(self.day, days))
 
     def affected_by(self, batch: int, keys: Sequence[str]) -> DataFrame:
-        """A batch's entries and all others that share their keys, which include any `day`."""
+        """A batch's entries and all others that share their keys: the client, and any `day`."""
         in_batch = F.col("batch") == batch
-        arrived = self.read().where(in_batch)
-        nearby = self.read() if self.day is None else self.on_days_of(arrived)
-        return arrived.unionByName(restrict_to_keys(nearby.where(~in_batch), arrived, keys))
-
+        arrived = self.read().where(in_batch & (F.col("slot") == batch % self.slots))
+        earlier = self.near(arrived).where(~in_batch)
+        return arrived.unionByName(restrict_to_keys(earlier, arrived, keys))
 
-def _is_one_of(column: str, days: set[date | None]) -> Column:
-    listed = ", ".join(f"DATE '{day}'" for day in sorted(days - {None})) or "NULL"
-    return F.expr(f"{column} IN ({listed}) OR ({column} IS NULL AND {None in days})")
+    def _table(self, name: str, more_columns: str = "") -> Table:
+        schema = f"{self.schema}, batch BIGINT{more_columns}"
+        if self.day is None:
+            return self.warehouse.table(name, f"{schema}, bucket INT", bucket=client_bucket())
+        return self.warehouse.table(name, f"{schema}, month DATE", month=month_of(self.day))

@@ -1,30 +1,119 @@
-"""Making a warehouse's tables known to the session's catalog, for SQL and dashboards."""
+"""Each client's own namespaces, `<prefix>_raw` and `<prefix>_marts`, over the shared tables.
+
+No row is copied. A stored directory says which part of which shared table each name stands for,
+so after a rebuild the same names give the new rows.
+"""
 
 import re
-from collections.abc import Iterable
-
-from nightmart.sources.warehouse import Warehouse
-
-
-def register_namespaces(
-    warehouse: Warehouse, prefix: str, namespaces: Iterable[str] = ("raw", "marts")
-) -> list[str]:
-    """Create `<prefix>_<namespace>` databases if absent, with an external table per stored table.
-
-    Returns the names registered. Only complete, unpartitioned tables are; no data is copied.
-    """
-    if not re.fullmatch(r"\w+", prefix, re.ASCII):
-        raise ValueError(f"{prefix!r} cannot begin a database name")
-    catalog = warehouse.spark.catalog
-    registered = []
-    for namespace in namespaces:
-        database = f"{prefix}_{namespace}"
-        warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        for table in warehouse.find(f"{namespace}/*"):
-            folder, name = f"{namespace}/{table}", f"{database}.{table}"
-            if warehouse.is_complete(folder) and warehouse.find(f"{folder}/*.parquet"):
-                if not catalog.tableExists(name):
-                    catalog.createTable(name, warehouse.path(folder), "parquet")
-                catalog.refreshTable(name)
-                registered.append(name)
-    return registered
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from nightmart.functions.labels import trimmed
+from nightmart.marts.calendar import CLIENT, SCORECARD
+from nightmart.marts.store import MART_SCHEMAS, StoredMarts
+from nightmart.operators.combine import stack
+from nightmart.operators.joins import join_on, with_group_totals
+from nightmart.sources.raw import raw_table
+from nightmart.sources.schemas import CATEGORIES, INPUT_SCHEMAS, struct_type
+from nightmart.sources.warehouse import Table, Warehouse
+
+_DIRECTORY = "client_id STRING, namespace STRING, table_name STRING, shared_table STRING"
+_SHARED_SCHEMAS = {category: INPUT_SCHEMAS[category] for category in CATEGORIES} | MART_SCHEMAS
+
+
+class Namespaces:
+    """The directory of a warehouse, and the way in for a client's dashboards."""
+
+    def __init__(self, warehouse: Warehouse):
+        self._warehouse = warehouse
+        self.directory = warehouse.table("catalog/namespaces", _DIRECTORY)
+
+    def publish(self, deployments: DataFrame, source_tables: DataFrame) -> None:
+        """List each client's configured raw tables and built marts under its trimmed prefix.
+
+        A client whose prefix is empty, or is another's too, gets no namespace.
+        """
+        prefixes = deployments.select(*CLIENT, trimmed("dataset_prefix").alias("prefix"))
+        owners = with_group_totals(prefixes, ["prefix"], F.count("*").alias("users"))
+        raw = source_tables.where(f"source_category IN {CATEGORIES}").selectExpr(
+            *CLIENT, "'_raw' AS layer", "table_name", "source_category AS shared_table"
+        )
+        marts = StoredMarts(self._warehouse).built().selectExpr(
+            *CLIENT, "'_marts' AS layer", "mart AS table_name", "mart AS shared_table"
+        )
+        listed = stack([raw, marts]).join(owners.where("users = 1 AND prefix != ''"), CLIENT)
+        self.directory.replace(listed.withColumn("namespace", F.concat("prefix", "layer")))
+
+    def open(self, namespace: str, table_name: str) -> DataFrame:
+        """One client's rows of one table. It is a KeyError if the directory does not list it."""
+        entry = self._entries(namespace).where(F.col("table_name") == table_name).first()
+        if entry is None:
+            raise KeyError(f"{namespace}.{table_name}")
+        return self._warehouse.spark.sql(self._definition(entry))
+
+    def register(self, prefix: str) -> list[str]:
+        """Make one client's two namespaces databases of views in the session's catalog."""
+        if not re.fullmatch(r"\w+", prefix, re.ASCII):
+            raise ValueError(f"{prefix!r} cannot begin a database name")
+        spark, registered = self._warehouse.spark, []
+        for namespace in (f"{prefix}_raw", f"{prefix}_marts"):
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+            for entry in self._entries(namespace).toLocalIterator():
+                view = f"{namespace}.`{entry.table_name.replace('`', '``')}`"
+                spark.sql(f"CREATE OR REPLACE VIEW {view} AS {self._definition(entry)}")
+                registered.append(f"{namespace}.{entry.table_name}")
+        return sorted(registered)
+
+    def describe(self) -> DataFrame:
+        """What opening each listed table gives, from one pass over each shared table."""
+        key = [*CLIENT, "shared_table", "table_name"]
+        held = (
+            stack(self._dates(name) for name in _SHARED_SCHEMAS)
+            .groupBy(*key)
+            .agg(F.count("*").alias("rows"), F.max("day").alias("last_date"))
+        )
+        columns = ", ".join(f"'{name}', '{','.join(_columns(name))}'" for name in _SHARED_SCHEMAS)
+        return join_on(self.directory.read(), held, key).selectExpr(
+            "client_id",
+            "namespace",
+            "table_name",
+            f"map({columns})[shared_table] AS column_names",
+            "coalesce(rows, 0) AS row_count",
+            "last_date",
+        )
+
+    def _entries(self, namespace: str) -> DataFrame:
+        return self.directory.read().where(F.col("namespace") == namespace)
+
+    def _definition(self, entry: Row) -> str:
+        table = self._shared(entry.shared_table)
+        source = f"parquet.`{table.path}`"
+        if not table.stored_partitions():
+            source = f"(SELECT inline(CAST(array() AS ARRAY<STRUCT<{table.schema}>>)))"
+        own = f"client_id = {_quoted(entry.client_id)}"
+        if entry.shared_table in CATEGORIES:
+            own += f" AND table_name = {_quoted(entry.table_name)}"
+        return f"SELECT {', '.join(_columns(entry.shared_table))} FROM {source} WHERE {own}"
+
+    def _dates(self, name: str) -> DataFrame:
+        is_raw = name in CATEGORIES
+        day = "source_date" if is_raw else "window_end" if name == SCORECARD else "date"
+        table_name = "table_name" if is_raw else f"'{name}' AS table_name"
+        stored = self._shared(name).read()
+        return stored.selectExpr(*CLIENT, f"'{name}' AS shared_table", table_name, f"{day} AS day")
+
+    def _shared(self, name: str) -> Table:
+        if name in CATEGORIES:
+            return raw_table(self._warehouse, name)
+        return StoredMarts(self._warehouse).table(name)
+
+
+def _columns(shared_table: str) -> list[str]:
+    names = struct_type(_SHARED_SCHEMAS[shared_table]).names
+    return [name for name in names if name not in ("client_id", "table_name")]
+
+
+def _quoted(text: str) -> str:
+    """A string literal in hexadecimal, which no character of the text can break out of."""
+    return f"string(X'{text.encode().hex()}')"

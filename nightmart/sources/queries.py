@@ -81,7 +81,7 @@ def sorted_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     demand = Inputs(spark, data_dir)[WEB].select(
         "client_id", "source_date", "campaign", "purchases"
     )
-    return Warehouse.scratch(spark).store("exports/campaign_demand", in_total_order(demand))
+    return Warehouse.scratch(spark).export("exports/campaign_demand", in_total_order(demand))
 
 
 def merge_ad_restatements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightmart.functions.dates import month_of
 from nightmart.operators.combine import stack
 from nightmart.operators.joins import join_on, restrict_to_keys, without_keys
 from nightmart.operators.ordering import has_hot_group, next_row, previous_row, row_number, scan
@@ -71,13 +70,13 @@ def apply_restatements(ads: DataFrame, pulls: DataFrame) -> DataFrame:
 
 
 class RestatedAds:
-    """The stored raw ad table. A merge rewrites only the months that its pulls touch."""
+    """The stored raw ad table. A merge rewrites only the days that its pulls touch."""
 
     def __init__(self, warehouse: Warehouse):
         self._table = warehouse.table(
             "raw/restated_ads",
-            f"{MERGED_ADS}, pulled_at TIMESTAMP, month DATE",
-            month=month_of("source_date"),
+            f"{MERGED_ADS}, pulled_at TIMESTAMP",
+            source_date=F.col("source_date"),
         )
 
     def replace(self, ads: DataFrame) -> None:

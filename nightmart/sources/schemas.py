@@ -16,6 +16,7 @@ BOOKING_FACTS = """booking_date DATE, service_category STRING, appointments_book
     acquisition_channel STRING"""
 
 _DAILY_KEYS = "client_id STRING, table_name STRING, source_date DATE, date DATE"
+_LEDGER_KEYS = "client_id STRING, branch STRING, source_date DATE"
 
 INPUT_SCHEMAS = {
     "deployments": """client_id STRING, display_name STRING, dataset_prefix STRING,
@@ -42,8 +43,14 @@ INPUT_SCHEMAS = {
         report STRING""",
     "alert_issues": """issue_number BIGINT, client_id STRING, title STRING, issue_state STRING,
         opened_at TIMESTAMP""",
+    "spend_history": f"{_LEDGER_KEYS}, platform STRING, spend DOUBLE",
+    "revenue_history": f"{_LEDGER_KEYS}, booking_revenue DOUBLE",
 }
 
+# Each settings table has a draft: a full copy with edits that are not validated yet.
+SETTINGS_TABLES = ("deployments", "source_tables", "check_settings")
+INPUT_SCHEMAS |= {f"draft_{name}": INPUT_SCHEMAS[name] for name in SETTINGS_TABLES}
+
 
 @cache
 def struct_type(schema: str) -> StructType:

@@ -31,11 +31,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
     This cuts the lineage, and it gives the planner a measured size, so that a small result is
-    broadcast from the start and a large one never is.
+    broadcast from the start and a large one never is. The new folder ends with the application.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "rows")
     rows.write.parquet(path)
+    made = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    made.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(made)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -1,22 +1,29 @@
 """Stored tables: plain Parquet folders, `<root>/<namespace>/<table>`, that any engine can read.
 
 All clients share each table, so the number of folders does not grow with the client list.
+Every write is Spark's dynamic partition overwrite: the new files are written beside the table and
+take the place of its partitions only once all of them are complete. A write that fails therefore
+leaves the old rows, and a table can be rewritten from its own rows in a single job.
 A table has one writer at a time.
 """
 
-import uuid
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nightmart.operators.joins import without_keys
-from nightmart.sources.schemas import conform
-from nightmart.sources.scratch import scratch_folder
+from nightmart.sources.schemas import conform, struct_type
+from nightmart.sources.scratch import cached, scratch_folder
 
-_STAGED = "_STAGED_"
-_VACATED = "_vacated"
+# A table that needs no partitions has this single one, so that it too is swapped as a whole.
+_WHOLE = "part"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Where Spark gathers a write's files, and its sign that all of them are there.
+_STAGING, _SUCCESS = ".spark-staging-*", "_SUCCESS"
+_SWAPPED = "_SWAPPED"
 
 
 @dataclass(frozen=True)
@@ -32,28 +39,36 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     def table(self, name: str, schema: str, **partition: Column) -> "Table":
-        """Declare a table. One keyword may name a date column to partition by, and derive it."""
-        return Table(self, name, schema, partition)
+        """Declare a table. One keyword may name a schema column to partition by, and derive it."""
+        ((column, derivation),) = (partition or {_WHOLE: F.lit("all")}).items()
+        return Table(self, name, schema, column, derivation)
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table with rows that already have their final schema, and read it back."""
-        _replacing(rows).parquet(self.path(name))
+        return self.table(name, rows.schema.toNullable().toDDL()).replace(rows)
+
+    def export(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write a new folder of files in the rows' own order, and read it back."""
+        rows.write.parquet(self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
+    def swap_in(self, name: str, rows: DataFrame, column: str) -> None:
+        """Write rows, and let them replace the partitions in which they fall."""
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.partitionBy(column).parquet(self.path(name))
+
     def path(self, name: str) -> str:
         """Where a name lies. It can never be the root itself, nor anything outside it."""
         if not name or {"", ".", ".."} & set(name.split("/")):
             raise ValueError(f"{name!r} is not a name inside the warehouse")
         return f"{self.root}/{name}"
 
-    def find(self, pattern: str) -> list[str]:
-        """The last path component of each file or folder that matches a glob."""
+    def find(self, pattern: str, depth: int = 1, most: int | None = None) -> list[str]:
+        """The last `depth` path components of the files or folders that match a glob, in order."""
         path, file_system = self._locate(pattern)
-        return [status.getPath().getName() for status in file_system.globStatus(path) or []]
-
-    def is_complete(self, name: str) -> bool:
-        """Whether the last replacement of a table ran to its end."""
-        return bool(self.find(f"{name}/_SUCCESS"))
+        found = islice(file_system.globStatus(path) or [], most)
+        return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
 
     def mark(self, name: str) -> None:
         """Create an empty marker file."""
@@ -67,7 +82,7 @@ class Warehouse:
             raise OSError(f"cannot hand {name} over to {new_name}")
 
     def _locate(self, name: str) -> tuple:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path(name))
         return path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
@@ -75,137 +90,138 @@ class Warehouse:
 class Table:
     """A table with a declared schema. Every way of writing it can be repeated after a stop.
 
-    Partitions are days, weeks or months, so the calendar bounds their number. They are named as
-    their folders are, such as 'month=2021-01-01'.
+    Partitions are periods or a fixed number of buckets, so there are never many. They are named as
+    their folders are, such as 'week=2021-01-04'.
     """
 
     warehouse: Warehouse
     name: str
     schema: str
-    partition: Mapping[str, Column] = field(default_factory=dict)
+    column: str
+    derivation: Column
 
     @property
     def path(self) -> str:
         return self.warehouse.path(self.name)
 
     def exists(self) -> bool:
-        return bool(self.warehouse.find(self.name))
+        """Whether any write ever ran to its end."""
+        return bool(self.warehouse.find(f"{self.name}/{_SUCCESS}"))
+
+    def is_complete(self) -> bool:
+        """Whether it exists, and no writer was killed between swapping two of its partitions."""
+        return self.exists() and not self._half_swapped()
 
     def stored_partitions(self) -> set[str]:
         return set(self.warehouse.find(f"{self.name}/*=*"))
 
-    def partitions_of(self, rows: DataFrame) -> set[str] | None:
-        """The partitions in which the rows fall; None if the table has no partitions."""
-        if not self.partition:
-            return None
-        ((column, derivation),) = self.partition.items()
-        days = rows.select(derivation.cast("string")).distinct().collect()
-        return {f"{column}={day or _NULL_PARTITION}" for (day,) in days}
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions in which the rows fall."""
+        if self.column == _WHOLE:
+            return self.stored_partitions()
+        return {name for (name,) in rows.select(self._partition_name()).distinct().collect()}
 
     def read(self, partitions: set[str] | None = None) -> DataFrame:
         """The stored rows, of all partitions unless some are named. No others are even listed."""
-        if partitions is None:
-            paths = [self.path] if self.exists() else []
-        else:
-            paths = [f"{self.path}/{name}" for name in partitions & self.stored_partitions()]
-        if not paths:
+        stored = self.stored_partitions()
+        wanted = stored if partitions is None else stored & partitions
+        if not wanted:
             return self._no_rows()
+        paths = [self.path] if wanted == stored else [f"{self.path}/{name}" for name in wanted]
         reader = self.warehouse.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*sorted(paths))
+        return reader.parquet(*sorted(paths)).drop(_WHOLE)
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Replace the whole table and read it back. The rows must not come from the table."""
-        for superseded in self._pending_changes():
-            self.record_applied(superseded)
-        self._overwrite(rows, "static")
+        """Replace the whole table and read it back."""
+        self.recover()
+        self._rewrite(rows, None)
         return self.read()
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions in which the rows fall and leave the others alone."""
-        self._overwrite(rows, "dynamic")
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Put rows in place of the stored rows with their keys, which must fix the partition."""
-        if not self.exists() and not self._pending_changes():
-            self.replace_partitions(rows)
-            return
-        fresh = self.warehouse.store(f"_upserts/{self.name}", self._shape(rows))
-        self.revise(
-            lambda stored: without_keys(stored, fresh, keys).unionByName(fresh),
-            self.partitions_of(fresh),
-        )
-
     def revise(
-        self,
-        rewrite: Callable[[DataFrame], DataFrame],
-        partitions: set[str] | None = None,
-        change: int | None = None,
-        rows_move: bool = False,
+        self, rewrite: Callable[[DataFrame], DataFrame], partitions: set[str] | None = None
     ) -> None:
         """Replace the table, or the named partitions, with a function of their own rows.
 
-        The result is staged beside the table before it is published, so a stop at any point loses
-        nothing: the next call first finishes what was staged. A numbered `change` is applied once
-        however often it is offered. No row may land in a stored partition that is not named. If
-        rows can change partition, say `rows_move`, so that one left without rows is emptied.
+        No row may land in a stored partition that is not named. A job that stopped cannot know
+        whether its change was made, so `rewrite` must leave alone what it has already changed.
         """
-        self._publish_staged()
-        label = uuid.uuid4().hex if change is None else str(change)
-        if self.has_applied(label):
+        self.recover()
+        self._rewrite(rewrite(self.read(partitions)), partitions)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Put rows in place of the stored rows with their keys, which must fix the partition."""
+        if not self.exists():
+            self.replace(rows)
+            return
+        self.recover()
+        with cached(self._shape(rows)) as fresh:
+            self.revise(
+                lambda stored: without_keys(stored, fresh, keys).unionByName(fresh),
+                self.partitions_of(fresh),
+            )
+
+    def mirror(self, rows: DataFrame) -> None:
+        """`replace`, for rows that mostly stay the same: only partitions that differ are written."""
+        if not self.exists():
+            self.replace(rows)
             return
-        staging = self._staging()
-        staged = staging.replace(self._shape(rewrite(self.read(partitions))))
-        if rows_move:
-            for vacated in partitions - self.partitions_of(staged):
-                self.warehouse.mark(f"{staging.name}/{_VACATED}/{vacated}")
-        self.warehouse.mark(f"{staging.name}/{_STAGED}{label}")
-        self._publish_staged()
-
-    def has_applied(self, change: int | str) -> bool:
-        """Whether `record_applied` was ever called for this change."""
-        return bool(self.warehouse.find(f"_applied/{self.name}/{change}"))
-
-    def record_applied(self, change: int | str) -> None:
-        """Note for good that a change is fully in the table."""
-        self.warehouse.mark(f"_applied/{self.name}/{change}")
-
-    def _pending_changes(self) -> list[str]:
-        """The change, if any, that is fully staged but not fully published."""
-        markers = self.warehouse.find(f"{self._staging().name}/{_STAGED}*")
-        changes = (marker.removeprefix(_STAGED) for marker in markers)
-        return [change for change in changes if not self.has_applied(change)]
-
-    def _publish_staged(self) -> None:
-        staging = self._staging()
-        for change in self._pending_changes():
-            self.replace_partitions(staging.read())
-            for vacated in self.warehouse.find(f"{staging.name}/{_VACATED}/*"):
-                self.warehouse.store(
-                    f"{self.name}/{vacated}", self._no_rows().drop(*self.partition)
-                )
-            self.record_applied(change)
-
-    def _staging(self) -> "Table":
-        return self.warehouse.table(f"_staging/{self.name}", self.schema)
+        self.recover()
+        rows = self._shape(rows)
+        digest = F.sum(F.xxhash64(F.to_json(F.struct(*rows.columns))).cast("DECIMAL(28, 0)"))
+        wanted, stored = (
+            set(side.groupBy(self._partition_name()).agg(digest).collect())
+            for side in (rows, self.read())
+        )
+        if changed := {name for name, _ in wanted ^ stored}:
+            self._rewrite(rows.where(self._partition_name().isin(*changed)), changed)
+
+    def recover(self) -> None:
+        """Finish the swap of a writer that was killed after all its files were complete."""
+        for staging in self._half_swapped():
+            staged = Table(self.warehouse, staging, self.schema, self.column, self.derivation)
+            self._swap_in(staged.read())
+            self.warehouse.mark(f"{staging}/{_SWAPPED}")
+
+    def _half_swapped(self) -> list[str]:
+        markers = self.warehouse.find(f"{self.name}/{_STAGING}/_S*", depth=2)
+        complete = (name.removesuffix(f"/{_SUCCESS}") for name in markers if _SUCCESS in name)
+        return [f"{self.name}/{name}" for name in complete if f"{name}/{_SWAPPED}" not in markers]
+
+    def _rewrite(self, rows: DataFrame, partitions: set[str] | None) -> None:
+        def first_file(partition: str) -> list[str]:
+            return self.warehouse.find(f"{self.name}/{partition}/*", most=1)
+
+        stored = self.stored_partitions()
+        replaced = stored if partitions is None else stored & partitions
+        before = {partition: first_file(partition) for partition in replaced}
+        self._swap_in(rows)
+        # A partition that still has its old files got no row, so it is emptied unless it was.
+        for partition, old in before.items():
+            if old != [_SUCCESS] and old == first_file(partition):
+                nothing = self._no_rows().drop(self.column)
+                nothing.write.parquet(f"{self.path}/{partition}", mode="overwrite")
+        self.warehouse.mark(f"{self.name}/{_SUCCESS}")
+
+    def _swap_in(self, rows: DataFrame) -> None:
+        rows = self._shape(rows)
+        if self.column == _WHOLE:
+            rows = rows.withColumn(_WHOLE, self.derivation)
+        else:
+            # Few files per partition, while a hot partition is still split over many tasks. Sorted
+            # files let a reader of one client skip the pages of all others.
+            order = [name for name in (self.column, "client_id") if name in rows.columns]
+            rows = rows.hint("rebalance", self.column).sortWithinPartitions(order)
+        self.warehouse.swap_in(self.name, rows, self.column)
+
+    def _partition_name(self) -> Column:
+        value = F.coalesce(self.derivation.cast("string"), F.lit(_NULL_PARTITION))
+        return F.concat(F.lit(f"{self.column}="), value)
 
     def _no_rows(self) -> DataFrame:
         nothing = f"CAST(array() AS ARRAY<STRUCT<{self.schema}>>)"
         return self.warehouse.spark.sql(f"SELECT inline({nothing}) LIMIT 0")
 
     def _shape(self, rows: DataFrame) -> DataFrame:
-        derived = rows.withColumns(dict(self.partition)) if self.partition else rows
-        return conform(derived, self.schema)
-
-    def _overwrite(self, rows: DataFrame, mode: str) -> None:
-        rows = self._shape(rows)
-        if self.partition:
-            # Few files per partition, while a hot partition is still split over many tasks.
-            rows = rows.hint("rebalance", *self.partition)
-        writer = _replacing(rows).option("partitionOverwriteMode", mode)
-        writer.partitionBy(*self.partition).parquet(self.path)
-
-
-def _replacing(rows: DataFrame) -> DataFrameWriter:
-    """`is_complete` needs the success marker, which a cluster may have turned off."""
-    marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-    return rows.write.mode("overwrite").option(marker, "true")
+        if self.column in struct_type(self.schema).names:
+            rows = rows.withColumn(self.column, self.derivation)
+        return conform(rows, self.schema)

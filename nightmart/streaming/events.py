@@ -6,13 +6,15 @@ from operator import getitem
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightmart.functions.dates import MICROS_PER_MINUTE, compact_date, utc_day, week_of
+from nightmart.functions.dates import MICROS_PER_DAY, MICROS_PER_MINUTE, compact_date, utc_day
 from nightmart.functions.measures import sums
 from nightmart.operators.combine import stack
+from nightmart.operators.joins import restrict_to_keys, without_keys
 from nightmart.operators.ranking import top_rows
 from nightmart.plans.web_refresh import DailyWebTable
 from nightmart.sources.ledger import Ledger
 from nightmart.sources.schemas import INPUT_SCHEMAS, conform
+from nightmart.sources.scratch import cached
 from nightmart.sources.warehouse import Warehouse
 from nightmart.streaming.job import StreamJob
 from nightmart.web.daily import COUNTED_COLUMNS
@@ -62,7 +64,7 @@ class EventDedupStream(StreamJob):
         return deliveries.withColumn("day", compact_date("event_date"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        seen = self.events.on_days_of(batch).where(F.col("batch") < batch_id)
+        seen = self.events.near(batch).where(F.col("batch") < batch_id)
         marked = batch.withColumn("fingerprint", _fingerprint(batch))
         first_deliveries = top_rows(marked, ["fingerprint"], ["exported_at"], 1, "delivery")
         self.events.record(first_deliveries.join(seen, "fingerprint", "left_anti"), batch_id)
@@ -82,8 +84,8 @@ class EventDedupStream(StreamJob):
 class VisitStream(StreamJob):
     """Groups each visitor's events into visits that end after a pause of more than `pause_minutes`.
 
-    Visits are stored by the week in which they end. A batch can only change those that end no more
-    than a pause before its earliest event, so only the weeks from there on are rewritten.
+    Visits are stored by UTC day, cut at midnight. So a batch, however late, rewrites only its own
+    days and regroups only its own visitors. Reading joins up the few pieces that lie near midnight.
     """
 
     name = "visits"
@@ -92,52 +94,58 @@ class VisitStream(StreamJob):
     def __init__(self, warehouse: Warehouse, pause_minutes: int = 30):
         super().__init__(warehouse)
         self._pause = pause_minutes * MICROS_PER_MINUTE
-        self._visits = warehouse.table(
-            "live/visits", f"{VISITS}, week DATE", week=week_of(utc_day("ended_at"))
-        )
+        schema = f"{VISITS}, batch BIGINT, day DATE"
+        self._visits = warehouse.table("live/visits", schema, day=F.col("day"))
 
     def prepare(self, events: DataFrame) -> DataFrame:
         timed = events.where("user_pseudo_id IS NOT NULL AND event_timestamp IS NOT NULL")
         return timed.selectExpr(
             *VISITOR, "event_timestamp", "event_name = 'purchase' AS is_purchase"
-        )
+        ).withColumn("day", utc_day("event_timestamp"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        reach = F.timestamp_micros(F.unix_micros(F.min("event_timestamp")) - self._pause)
-        first_week = batch.agg(week_of(utc_day(reach))).first()[0]
-        if first_week is None:
-            return
-        self._visits.revise(
-            lambda stored: self._join_up(stack([stored, self._stretches(batch)])),
-            {week for week in self._visits.stored_partitions() if week >= f"week={first_week}"},
-            batch_id,
-            rows_move=True,
-        )
+        visitor_day = [*VISITOR, "day"]
+
+        def regroup(stored: DataFrame) -> DataFrame:
+            # Regrouped visits carry their batch, so a batch that comes again adds nothing to them.
+            new = without_keys(stretches, stored.where(stored.batch == batch_id), visitor_day)
+            touched = stack([restrict_to_keys(stored, stretches, visitor_day), new])
+            regrouped = self._join_up(touched, visitor_day).withColumn("batch", F.lit(batch_id))
+            return stack([without_keys(stored, stretches, visitor_day), regrouped])
+
+        with cached(self._stretches(batch)) as stretches:
+            self._visits.revise(regroup, self._visits.partitions_of(stretches))
 
     def result(self) -> DataFrame:
-        return conform(self._visits.read(), VISITS)
+        pieces = self._visits.read()
+        midnight = F.unix_date("day").cast("long") * MICROS_PER_DAY
+        near_midnight = (F.unix_micros("started_at") - midnight <= self._pause) | (
+            midnight + MICROS_PER_DAY - F.unix_micros("ended_at") <= self._pause
+        )
+        joined = self._join_up(pieces.where(near_midnight), VISITOR)
+        return conform(stack([pieces.where(~near_midnight), joined]), VISITS)
 
     def _stretches(self, events: DataFrame) -> DataFrame:
         """Events in one slot as long as the pause share a visit, so a crawler shrinks to slots."""
         slot = F.expr(
             f"unix_micros(event_timestamp) - pmod(unix_micros(event_timestamp), {self._pause})"
         )
-        return events.groupBy(*VISITOR, slot.alias("slot")).agg(
+        return events.groupBy(*VISITOR, "day", slot.alias("slot")).agg(
             F.min("event_timestamp").alias("started_at"),
             F.max("event_timestamp").alias("ended_at"),
             F.count("*").alias("events"),
             F.count_if("is_purchase").alias("purchases"),
         )
 
-    def _join_up(self, stretches: DataFrame) -> DataFrame:
-        """Merge a visitor's stretches that overlap or lie at most a pause apart."""
-        in_order = Window.partitionBy(*VISITOR).orderBy("started_at", "ended_at")
+    def _join_up(self, stretches: DataFrame, by: list[str]) -> DataFrame:
+        """Merge a group's stretches that overlap or lie at most a pause apart."""
+        in_order = Window.partitionBy(*by).orderBy("started_at", "ended_at")
         busy_until = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         after_pause = F.unix_micros("started_at") - F.unix_micros(busy_until) > self._pause
         return (
             stretches.withColumn("after_pause", after_pause)
             .withColumn("visit", F.count_if("after_pause").over(in_order))
-            .groupBy(*VISITOR, "visit")
+            .groupBy(*by, "visit")
             .agg(
                 F.min("started_at").alias("started_at"),
                 F.max("ended_at").alias("ended_at"),

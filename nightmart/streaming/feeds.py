@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightmart.functions.dates import month_of
 from nightmart.functions.measures import sums, totals
 from nightmart.functions.money import money
 from nightmart.marts.calendar import CLIENT
@@ -11,12 +10,14 @@ from nightmart.marts.days import SOURCE_DAY
 from nightmart.marts.performance import AD_DAY
 from nightmart.marts.reconciliation import matched_counts, reconcile
 from nightmart.operators.combine import stack
+from nightmart.operators.joins import without_keys
 from nightmart.plans.reconciliation_refresh import RevisableReconciliation
 from nightmart.quality.checks import MAX_DIVERGENCE_DAYS
-from nightmart.sources.feeds import FEED_CATEGORIES, PULL, QUARANTINED_RECORDS, judge_records
+from nightmart.sources.feeds import PULL, QUARANTINED_RECORDS, judge_records
 from nightmart.sources.inputs import DailyTables
 from nightmart.sources.ledger import Ledger
-from nightmart.sources.restatements import AD_ROW, latest_pulls
+from nightmart.sources.raw import FEED_CATEGORIES
+from nightmart.sources.restatements import AD_ROW, CAMPAIGN_DAY, latest_pulls
 from nightmart.sources.schemas import ADS, BOOKINGS, CATEGORIES, WEB, category_schema, conform
 from nightmart.sources.scratch import cached
 from nightmart.sources.warehouse import Warehouse
@@ -39,8 +40,8 @@ class FeedIngestStream(StreamJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self.typed = {
-            category: Ledger(warehouse, f"live/{category}", category_schema(category))
-            for category in FEED_CATEGORIES
+            name: Ledger(warehouse, f"live/{name}", category_schema(name), "source_date")
+            for name in FEED_CATEGORIES
         }
         self.quarantine = Ledger(warehouse, "quarantine/live_records", QUARANTINED_RECORDS)
 
@@ -93,16 +94,18 @@ class AdUpsertStream(StreamJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self._latest = warehouse.table(
-            "live/latest_ads", f"{LATEST_ADS}, month DATE", month=month_of("source_date")
+            "live/latest_ads", f"{LATEST_ADS}, batch BIGINT", source_date=F.col("source_date")
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        pulls = batch.withColumn("pulls", F.lit(1))
-        self._latest.revise(
-            lambda stored: latest_pulls(stack([stored, pulls]), *sums("pulls")),
-            self._latest.partitions_of(batch),
-            batch_id,
-        )
+        pulls = batch.selectExpr("*", "1L AS pulls", f"{batch_id}L AS batch")
+
+        def merge(stored: DataFrame) -> DataFrame:
+            # A row carries the last batch that pulled it, so no batch is counted twice.
+            new = without_keys(pulls, stored.where(stored.batch == batch_id), CAMPAIGN_DAY)
+            return latest_pulls(stack([stored, new]), *sums("pulls"), F.max("batch").alias("batch"))
+
+        self._latest.revise(merge, self._latest.partitions_of(batch))
 
     def result(self) -> DataFrame:
         return conform(self._latest.read(), LATEST_ADS)

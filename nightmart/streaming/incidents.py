@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 
 from nightmart.alerts.incidents import INCIDENTS, RUN_VERDICTS, derive_incidents, run_verdicts
 from nightmart.marts.calendar import CLIENT
-from nightmart.operators.ordering import has_hot_group
-from nightmart.sources.ledger import Ledger
+from nightmart.sources.ledger import Ledger, client_bucket
 from nightmart.sources.warehouse import Warehouse
 from nightmart.streaming.job import StreamJob
 
@@ -15,6 +14,7 @@ class IncidentStream(StreamJob):
 
     A late run can split, extend or renumber any of its client's incidents. So each report is
     parsed once into a ledger of verdicts, and the clients of a batch are derived again from there.
+    Both tables are split by client, so a batch opens only the buckets of its own clients.
     """
 
     name = "incidents"
@@ -22,7 +22,8 @@ class IncidentStream(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self._incidents = warehouse.table("live/incidents", INCIDENTS)
+        schema = f"{INCIDENTS}, bucket INT"
+        self._incidents = warehouse.table("live/incidents", schema, bucket=client_bucket())
         self._verdicts = Ledger(warehouse, "live/run_verdicts", RUN_VERDICTS)
 
     def prepare(self, runs: DataFrame) -> DataFrame:
@@ -31,8 +32,7 @@ class IncidentStream(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._verdicts.record(batch, batch_id)
         history = self._verdicts.affected_by(batch_id, CLIENT)
-        split = has_hot_group(self._verdicts.read(), CLIENT)
-        self._incidents.upsert(derive_incidents(history, split), CLIENT)
+        self._incidents.upsert(derive_incidents(history), CLIENT)
 
     def result(self) -> DataFrame:
-        return self._incidents.read()
+        return self._incidents.read().drop("bucket")

@@ -87,17 +87,23 @@ def parameter_coverage(flat_events: DataFrame) -> DataFrame:
 
 
 def lost_session_ids(events: DataFrame) -> DataFrame:
-    """Per client, the events whose session id came as text, and the sessions that they name."""
+    """Per client, the events whose session id came as text, and the sessions lost that way.
+
+    A session is lost only if none of its events carries its id as an integer.
+    """
     typed = event_param("ga_session_id", "int_value")
     from_text = F.when(
         typed.isNull(), event_param("ga_session_id", "string_value").try_cast("long")
     )
-    session_key = F.concat("user_pseudo_id", F.lit("-"), from_text.cast("string"))
-    by_session = events.groupBy("client_id", session_key.alias("session_key")).agg(
-        F.count_if(typed.isNull()).alias("without_id"), F.count(from_text).alias("sent_as_text")
+    session = F.coalesce(typed, from_text).alias("session")
+    by_session = events.groupBy("client_id", "user_pseudo_id", session).agg(
+        F.count(typed).alias("with_id"),
+        F.count_if(typed.isNull()).alias("without_id"),
+        F.count(from_text).alias("sent_as_text"),
     )
     return by_session.groupBy("client_id").agg(
-        *sums("without_id", "sent_as_text"), F.count("session_key").alias("sessions_affected")
+        *sums("without_id", "sent_as_text"),
+        F.expr("count(user_pseudo_id, session) FILTER (WHERE with_id = 0) AS sessions_lost"),
     )
 
 

@@ -10,7 +10,7 @@ from datetime import date, datetime, timedelta, timezone
 from random import Random
 
 from nightmart.quality.checks import check_names
-from nightmart.sources.schemas import ADS, BOOKINGS, CATEGORIES, WEB
+from nightmart.sources.schemas import ADS, BOOKINGS, CATEGORIES, SETTINGS_TABLES, WEB
 
 # client: (date_shift, reconciliation threshold, window days, listed categories, days stale)
 DEPLOYED = {
@@ -38,7 +38,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     random = Random(seed)
     ads = [_ad_row(random) for _ in range(900)]
     bookings = [_booking_row(random) for _ in range(500)]
-    return {
+    tables = {
         **_settings(random),
         WEB: _with_repeats([_web_row(random) for _ in range(1200)]),
         ADS: _with_repeats(ads),
@@ -48,7 +48,37 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "feed_records": [_record(random, number) for number in range(400)],
         "run_reports": [_run(random, number) for number in range(300)],
         "alert_issues": [_issue(random, number) for number in range(45)],
+        "spend_history": [row | {"branch": "main"} for row in ads],
+        "revenue_history": [row | {"branch": "main"} for row in bookings],
+    }
+    return tables | _drafts(tables)
+
+
+def _drafts(live: dict[str, list[dict]]) -> dict[str, list[dict]]:
+    """The settings after careless editing. 'chain', 'shifted' and 'newcomer' stay acceptable."""
+    edits = {
+        "chain": {"rolling_window_days": 5, "dataset_prefix": " ch\t"},
+        "shifted": {"reconciliation_threshold_pct": -5, "issue_alerts": False},
+        "ahead": {"display_name": "\t", "dataset_prefix": ""},
     }
+    clients = [row | edits.get(row["client_id"], {}) for row in live["deployments"]]
+    clients = [row for row in clients if row["client_id"] != "no bookings"]
+    clients += [clients[0] | {"client_id": name} for name in ("newcomer", "no tables")]
+    tables = [
+        row | {"source_name": row["source_category"]} if row["client_id"] in edits else row
+        for row in live["source_tables"]
+        if (row["client_id"], row["source_category"]) != ("shifted", BOOKINGS)
+    ]
+    tables.append(tables[0] | {"client_id": "newcomer"})
+    tables.append(tables[0] | {"client_id": "silent", "table_name": "x", "source_name": " "})
+    tables.append(tables[0] | {"client_id": "silent", "table_name": "y", "source_category": "ads"})
+    severities = {"chain": " critical\t", "one day": "CRITCAL"}
+    checks = [
+        row | {"severity": severities.get(row["client_id"], row["severity"])}
+        for row in live["check_settings"]
+    ]
+    drafts = (clients, tables, checks)
+    return {f"draft_{name}": rows for name, rows in zip(SETTINGS_TABLES, drafts)}
 
 
 def _with_repeats(rows: list[dict]) -> list[dict]:

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from nightmart.catalog import plain_sql
 from nightmart.sources.schemas import INPUT_SCHEMAS, struct_type
+from nightmart.sources.warehouse import Warehouse
 
 
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
@@ -114,6 +115,25 @@ def stop_after(owner: type, method: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def failing_writes(table: str) -> Iterator[None]:
+    """Let every task that writes this table fail, as it would on a full disk."""
+    original = Warehouse.swap_in
+
+    def swap_in(warehouse: Warehouse, name: str, rows: DataFrame, column: str) -> None:
+        if name == table:
+            rows = rows.where("assert_true(monotonically_increasing_id() < 0, 'disk full') IS NULL")
+        original(warehouse, name, rows, column)
+
+    with patch.object(Warehouse, "swap_in", swap_in):
+        yield
+
+
+def files_of(*folder: str) -> set[Path]:
+    """The Parquet files below a folder. Every write gives its files new names."""
+    return set(Path(*folder).rglob("*.parquet"))
+
+
 def _sort_key(value: object) -> tuple:
     return (value is not None, round(value, 7) if isinstance(value, float) else value)
 

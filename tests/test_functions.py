@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from nightmart.functions.dates import compact_date, iso_date, iso_instant, utc_day, utc_instant
 from nightmart.functions.hashing import stable_hash, stable_ratio
-from nightmart.functions.json_text import flawless_object, whole_object
-from nightmart.functions.money import money, rounded_ratio
+from nightmart.functions.json_text import as_written, flawless_object, whole_object
+from nightmart.functions.measures import totals
+from nightmart.functions.money import in_dollars, money, rounded_ratio
+from tests.support import rows_of
 
 
 def evaluate(spark, expression, **columns) -> list:
@@ -96,6 +98,16 @@ def test_only_one_well_formed_object_counts_as_an_object(spark):
     texts = ['{"n":1}', " {} ", '{"n":"x"}', '{"n":1,"n":2}', '{"n":[1,{"a":2}]}', '{"n":1} x']
     texts += ['{"n":1},{"n":2}', '{"n":1},"x":{}', '{"n":1}]', '{"n":[1,2,}]}', '{"z":[1,,2]}']
     texts += ["{'n':1}", '{"n":01}', '{"z":"a\nb"}', '{"z":"\\q"}', '{"n":1', "[{}]", "null", ""]
+    texts += ['{"n":1}],"x":[{"b":2}', '{"n":1}],"closed":true} junk', '{}],"items":[{},{"n":1}']
+    random = Random(1)
+    sound = ['{"n":1}', '{"n":"x","s":[1.5,{"b":null}]}', '{"z":{"a":"\\"é"},"n":[true,{}]}']
+    splinters = [*'{}[]",:1-e\\ x', "],", '"x":[', '"items":[{},', "{}", "null", ""]
+    for _ in range(20_000):
+        text = random.choice(sound)
+        for _ in range(random.randint(1, 3)):
+            at = random.randint(0, len(text))
+            text = text[:at] + random.choice(splinters) + text[at + random.randrange(2) :]
+        texts.append(text)
 
     def is_object(text: str) -> bool:
         try:
@@ -103,8 +115,29 @@ def test_only_one_well_formed_object_counts_as_an_object(spark):
         except ValueError:
             return False
 
-    found = evaluate(spark, whole_object("x", "n BIGINT").isNotNull(), x=texts)
-    assert found == [is_object(text) for text in texts]
+    fields = "n BIGINT, s STRING"
+    found = evaluate(spark, whole_object("x", fields).isNotNull(), x=texts)
+    assert [text for text, passed in zip(texts, found) if passed != is_object(text)] == []
+    found = evaluate(spark, flawless_object("x", fields).isNotNull(), x=texts)
+    assert [text for text, passed in zip(texts, found) if passed and not is_object(text)] == []
+
+
+def test_numbers_in_text_fields_keep_their_digits(spark):
+    values = ["12345678.5", "0.0005", "-10000000.0", '"1.5E7"', "2.5", "7"]
+    texts = spark.createDataFrame(pa.table({"x": [f'{{"s": {value}}}' for value in values]}))
+    parsed = texts.withColumn("parsed", flawless_object("x", "s STRING"))
+
+    found = parsed.selectExpr(as_written("parsed.s", "x")).collect()
+    assert [text for (text,) in found] == [value.strip('"') for value in values]
+
+
+def test_absurd_figures_spoil_only_their_own_sums(spark):
+    rows = spark.sql(
+        f"""VALUES ('huge', 1e22D, {2**63 - 1}), ('huge', 0.5D, 1), ('infinite', 1e300D, 0),
+                   ('sound', 0.1D, 1), ('sound', 0.2D, 2) AS rows(client, spend, clicks)"""
+    )
+    summed = in_dollars(rows.groupBy("client").agg(*totals("clicks", spend=money("spend"))))
+    assert rows_of(summed) == [("huge", None, 1e22), ("infinite", 0, 9e25), ("sound", 3, 0.3)]
 
 
 def test_a_misfit_spoils_a_flawless_object_but_not_its_neighbours(spark):

@@ -10,9 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from nightmart.models import propensity, queries
-from nightmart.models.media_mix import OTHER_PLATFORMS, OWN_EFFECT_PLATFORMS, media_mix
+from nightmart.models.media_mix import media_mix
 from nightmart.run import DEFAULT_RUN
-from nightmart.sources.schemas import ADS, BOOKINGS, WEB
+from nightmart.sources.schemas import ADS, BOOKINGS
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -140,13 +140,23 @@ def test_spend_response_handles_flat_series(spark, tmp_path):
     assert_same_rows(queries.spend_response_model(spark, str(folder)), expected)
 
 
-def test_media_mix_finds_a_planted_effect(spark):
+def response(spend: np.ndarray, carry_over: float, half: float, strength: float) -> np.ndarray:
+    lingering = pd.Series([0, *spend]).ewm(alpha=1 - carry_over, adjust=False).mean().to_numpy()[1:]
+    return strength * lingering / (lingering + half)
+
+
+@pytest.mark.parametrize("block_platforms", [32, 6], ids=["one block", "two blocks"])
+def test_media_mix_finds_each_planted_curve_even_on_the_smallest_platform(spark, block_platforms):
     random = np.random.default_rng(4)
-    spend = {name: random.uniform(0, 200, len(DAYS)).round(2) for name in ("works", "wasted")}
-    lingering = pd.Series(spend["works"]).ewm(alpha=0.7, adjust=False).mean()
-    caused = 900 * lingering / (lingering + 150)
+    budgets = {"smallest": 20, None: 300, "(other)": 400} | dict.fromkeys("abcdefghi", 900)
+    spend = {name: random.uniform(0, most, len(DAYS)).round(2) for name, most in budgets.items()}
+    spend = {name: own * (random.random(len(DAYS)) < 0.6) for name, own in spend.items()}
+    caused = {
+        "smallest": response(spend["smallest"], 0.6, 15, 900),
+        None: response(spend[None], 0.1, 100, 400),
+    }
     weekend = np.array([300 * (day.weekday() >= 5) for day in DAYS])
-    revenue = 500 + weekend + caused + random.normal(0, 10, len(DAYS))
+    revenue = 500 + weekend + sum(caused.values()) + random.normal(0, 5, len(DAYS))
     ads = [
         {"source_date": day, "platform": platform, "spend": amount}
         for platform, amounts in spend.items()
@@ -156,37 +166,35 @@ def test_media_mix_finds_a_planted_effect(spark):
         {"source_date": day, "booking_revenue": amount} for day, amount in zip(DAYS, revenue)
     ]
 
-    fitted = media_mix(
-        frame(spark, ADS, *ads), frame(spark, WEB), frame(spark, BOOKINGS, *bookings), DEFAULT_RUN
+    tables = frame(spark, ADS, *ads), frame(spark, BOOKINGS, *bookings)
+    rows = media_mix(*tables, DEFAULT_RUN, block_platforms=block_platforms).collect()
+    fitted = {row.platform: row for row in rows}
+    assert {name: row.spend for name, row in fitted.items()} == pytest.approx(
+        {name: own.sum() for name, own in spend.items()}
     )
-    wasted, works = fitted.orderBy("platform").collect()
-    assert works.carry_over == 0.3
-    assert works.attributed_revenue == pytest.approx(caused.sum(), rel=0.1)
-    assert works.marginal_return < works.return_on_spend
-    assert wasted.attributed_revenue < 0.05 * caused.sum()
-    assert works.held_out_error < works.baseline_error / 3
-
-
-def test_media_mix_lists_but_does_not_fit_a_short_history(spark):
-    week = [{"source_date": day} for day in DAYS[:7]]
-    ads = frame(spark, ADS, *week, platform="search", spend=10)
-    bookings = frame(spark, BOOKINGS, *week, {"client_id": "no ads"} | week[0], booking_revenue=50)
-    fitted = media_mix(ads, frame(spark, WEB), bookings, DEFAULT_RUN)
-
-    assert rows_of(fitted, "days", "spend", "attributed_revenue") == [(7, 70, None)]
+    assert (fitted["smallest"].carry_over, fitted[None].carry_over) == (0.6, 0.1)
+    for name, row in fitted.items():
+        truth = caused[name].sum() if name in caused else 0
+        assert row.attributed_revenue == pytest.approx(truth, rel=0.1, abs=300)
+        assert row.marginal_return <= row.return_on_spend
+        assert row.converged and row.held_out_error < row.baseline_error / 3
+
+
+def test_media_mix_keeps_all_spend_however_little_revenue_is_known(spark):
+    spenders = [{"client_id": name, "source_date": day} for name in "cd" for day in [*DAYS, None]]
+    ads = frame(spark, ADS, *spenders, platform="search", spend=10)
+    takings = [{"source_date": DAYS[0]}, {"source_date": DAYS[6]}, {"client_id": "no ads"}]
+    fitted = media_mix(ads, frame(spark, BOOKINGS, *takings, booking_revenue=50), DEFAULT_RUN)
+
+    assert rows_of(fitted, "client_id", "days", "spend", "fitted_spend", "attributed_revenue") == [
+        ("c", 7, 10 * len(DAYS) + 10, 70, 0),
+        ("d", 0, 10 * len(DAYS) + 10, 0, None),
+    ]
 
 
-def test_media_mix_pools_small_platforms_and_loses_no_spend(spark):
-    ads = [
-        {"source_date": day, "platform": platform, "spend": size}
-        for day in DAYS[:30]
-        for size, platform in enumerate([None, *"abcdefghijkl"], 1)
-    ]
-    bookings = [{"source_date": day, "booking_revenue": 100} for day in DAYS[:30]]
-    fitted = media_mix(
-        frame(spark, ADS, *ads), frame(spark, WEB), frame(spark, BOOKINGS, *bookings), DEFAULT_RUN
-    )
-    spend = dict(rows_of(fitted, "platform", "spend"))
+def test_media_mix_explains_held_out_days_of_the_ledgers(spark, data_root):
+    fitted = queries.ledger_media_mix(spark, str(data_root / "sf0.1"))
+    errors = set(rows_of(fitted.where("days > 300"), "held_out_error", "baseline_error"))
 
-    assert len(spend) == OWN_EFFECT_PLATFORMS + 1 and OTHER_PLATFORMS in spend
-    assert sum(spend.values()) == sum(row["spend"] for row in ads)
+    assert fitted.where("NOT converged").isEmpty()
+    assert np.median([model / baseline for model, baseline in errors]) < 0.5

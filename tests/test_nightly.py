@@ -48,9 +48,9 @@ def report_of(warehouse, run_date: str, attempt: int = 1) -> dict:
 def test_running_twice_leaves_the_same_tables_and_one_report(spark, command, warehouse):
     assert command("run --run-date 2021-02-01") == 0
     first = rows_of(run_summary(warehouse, DEFAULT_RUN))
-    assert command("run --run-date 2021-02-01 --carry-forward --register spa") == 0
+    assert command("run --run-date 2021-02-01 --carry-forward --register c") == 0
     assert rows_of(run_summary(warehouse, DEFAULT_RUN)) == first
-    assert rows_of(spark.sql("SELECT spend FROM spa_marts.kpi_summary")) == [(5.0,)]
+    assert rows_of(spark.sql("SELECT spend FROM c_marts.kpi_summary")) == [(5.0,)]
 
     report = report_of(warehouse, "2021-02-01")
     checks = {check["check"]: check for check in report["checks"]}

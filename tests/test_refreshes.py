@@ -10,11 +10,21 @@ from nightmart.plans.reconciliation_refresh import RevisableReconciliation
 from nightmart.plans.web_refresh import DailyWebTable
 from nightmart.sources.feeds import load_feed
 from nightmart.sources.inputs import Inputs
+from nightmart.sources.raw import land_unchanged, raw_table
 from nightmart.sources.restatements import RestatedAds, apply_restatements, as_first_reported
 from nightmart.sources.schemas import ADS, WEB
-from nightmart.sources.warehouse import Table
+from nightmart.sources.warehouse import Warehouse
 from nightmart.web.events import flatten
-from tests.support import Stop, assert_matches_sql, assert_same_rows, frame, rows_of, stop_after
+from tests.support import (
+    Stop,
+    assert_matches_sql,
+    assert_same_rows,
+    failing_writes,
+    files_of,
+    frame,
+    rows_of,
+    stop_after,
+)
 
 
 def test_a_pull_loads_wholly_or_not_at_all(spark, warehouse):
@@ -46,12 +56,46 @@ def test_a_pull_loads_wholly_or_not_at_all(spark, warehouse):
 
 def test_a_refused_pull_keeps_what_the_last_one_loaded(spark, warehouse):
     nights = [('{"clicks": 1}', 1, "loaded"), ("[]", 1, "kept"), ('{"clicks": 3}', 3, "loaded")]
+    with pytest.raises(FileNotFoundError, match="never landed"):
+        load_feed(frame(spark, "feed_records"), None, ADS, warehouse)
+    land_unchanged(warehouse, ADS, frame(spark, ADS))
     for payload, clicks, origin in nights:
         records = frame(spark, "feed_records", {"payload": payload}, source_category=ADS)
         landed = load_feed(records, None, ADS, warehouse)
         assert rows_of(landed, "clicks", "origin") == [(clicks, origin)]
 
 
+def test_a_load_that_fails_while_writing_loses_no_table(spark, warehouse):
+    current = frame(spark, ADS, {"table_name": "pulled"}, {"table_name": "unpulled"}, clicks=0)
+    pull = {"table_name": "pulled", "payload": '{"clicks": 1}', "source_category": ADS}
+    records = frame(spark, "feed_records", pull)
+    land_unchanged(warehouse, ADS, current)
+
+    with failing_writes(f"raw/{ADS}"), pytest.raises(Exception, match="disk full"):
+        load_feed(records, current, ADS, warehouse)
+    assert rows_of(raw_table(warehouse, ADS).read(), "clicks") == [(0,), (0,)]
+    retried = load_feed(records, None, ADS, warehouse)
+    assert rows_of(retried, "table_name", "clicks") == [("pulled", 1), ("unpulled", 0)]
+
+
+def test_one_restated_day_is_written_once_and_leaves_all_other_files(spark, warehouse):
+    days = [{"source_date": date(2021, 1, day)} for day in (1, 2, 3)]
+    ads = frame(spark, ADS, *days, platform_reported_conversions=1)
+    pulls = frame(spark, "ad_restatements", days[1], platform_reported_conversions=9)
+    sources = ads, frame(spark, WEB), frame(spark, "deployments")
+    table, mart = RestatedAds(warehouse), RevisableReconciliation(warehouse)
+    table.replace(ads)
+    mart.rebuild(*sources)
+    before = files_of(warehouse.root)
+
+    table.merge(pulls)
+    mart.refresh(*sources, pulls)
+    after = files_of(warehouse.root)
+    assert rows_of(mart.read(), "platform_conversions") == [(1,), (1,), (9,)]
+    assert len(after - before) == len(before - after) == 2
+    assert all(file.parent.name.endswith("2021-01-02") for file in before ^ after)
+
+
 def test_restatements_merge_in_any_order_and_after_a_stop(spark, folders, warehouse):
     inputs = Inputs(spark, str(folders["awkward"]))
     pulls = inputs["ad_restatements"]
@@ -59,7 +103,7 @@ def test_restatements_merge_in_any_order_and_after_a_stop(spark, folders, wareho
     table.replace(inputs[ADS])
 
     table.merge(pulls.where("restatement_id >= 250"))
-    with stop_after(Table, "replace_partitions"), pytest.raises(Stop):
+    with stop_after(Warehouse, "swap_in"), pytest.raises(Stop):
         table.merge(pulls.where("restatement_id < 300"))
     table.merge(pulls.where("restatement_id < 300"))
 
@@ -90,7 +134,7 @@ def test_a_load_recounts_only_its_own_days_and_only_once(spark, warehouse):
     first_day = Path(warehouse.path("raw/daily_web/source_date=2021-01-01"))
     untouched = set(first_day.iterdir())
 
-    with stop_after(Table, "replace_partitions"), pytest.raises(Stop):
+    with stop_after(Warehouse, "swap_in"), pytest.raises(Stop):
         table.apply(purchases("20210102"), load=1)
     for load, dates in [(1, ["20210102"]), (1, ["20210102"]), (0, ["20210101", "20210102"])]:
         table.apply(purchases(*dates), load)

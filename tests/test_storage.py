@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from nightmart.functions.dates import month_of
 from nightmart.sources.deliveries import FORMATS, Delivery, read_delivery, write_delivery
 from nightmart.sources.inputs import Inputs
+from nightmart.sources.ledger import Ledger
 from nightmart.sources.queries import sorted_extract
 from nightmart.sources.schemas import ADS
 from nightmart.sources.scratch import materialize, shared_folder
 from nightmart.sources.shards import EventShards
 from nightmart.sources.warehouse import Table
-from tests.support import Stop, frame, rows_of, session_settings, stop_after
+from tests.support import failing_writes, files_of, frame, rows_of, session_settings
 
 
 def counts(spark, *rows: str):
@@ -48,54 +49,65 @@ def test_upsert_rewrites_only_the_partitions_it_touches(spark, counters):
     assert set(february.iterdir()) == untouched
 
 
-@pytest.mark.parametrize("last_step", ["replace", "replace_partitions", "record_applied"])
-def test_a_change_is_applied_once_wherever_it_was_stopped(counters, last_step):
-    with stop_after(Table, last_step), pytest.raises(Stop):
-        counters.revise(add_one, change=7)
-    counters.revise(add_one, change=7)
+@pytest.mark.parametrize("partitioned", [True, False])
+def test_a_write_that_fails_leaves_the_old_rows(warehouse, counters, partitioned):
+    table = counters if partitioned else warehouse.table("test/whole", "day DATE, n INT")
+    table.replace(counters.read())
+    before = contents(table)
 
-    assert [n for _, n in contents(counters)] == [2, 2, 2, 2]
+    with failing_writes(table.name), pytest.raises(Exception, match="disk full"):
+        table.revise(add_one)
+    assert contents(table) == before and table.is_complete()
+    table.revise(add_one)
+    assert [n for _, n in contents(table)] == [2, 2, 2, 2]
 
 
-def test_a_half_published_change_is_finished_before_the_next(counters, monkeypatch):
-    def lose_a_partition(table: Table, rows) -> None:
-        table.warehouse.store(f"{table.name}/month=2021-01-01", rows.drop("month").limit(0))
-        raise Stop
+def test_a_swap_that_was_killed_halfway_is_finished_by_the_next_writer(warehouse, counters):
+    # What a killed writer leaves: all new files staged, and one old partition already gone.
+    killed = warehouse.table("test/killed", counters.schema, month=month_of("day"))
+    killed.replace(counters.read().where("NOT month <=> DATE '2021-01-01'"))
+    staging = f"{killed.path}/.spark-staging-1"
+    add_one(counters.read()).write.partitionBy("month").parquet(staging)
 
-    with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(Table, "replace_partitions", lose_a_partition)
-        counters.revise(add_one)
-    counters.revise(add_one)
+    assert not killed.is_complete()
+    for expected in (3, 4):
+        killed.revise(add_one)
+        assert [n for _, n in contents(killed)] == [expected] * 4 and killed.is_complete()
 
-    assert [n for _, n in contents(counters)] == [3, 3, 3, 3]
 
+def test_a_partition_that_its_rows_leave_is_emptied(counters):
+    def postpone(stored):
+        return stored.withColumn("day", F.add_months("day", 1))
 
-def test_replacing_a_table_voids_a_half_published_change(spark, counters):
-    with stop_after(Table, "replace_partitions"), pytest.raises(Stop):
-        counters.revise(add_one)
-    counters.replace(counts(spark, "'2021-05-05', 10"))
-    counters.revise(add_one)
+    counters.revise(postpone, {"month=2021-02-01"})
+    days = [day for day, _ in contents(counters)]
+    assert days == [None, "2021-01-01", "2021-01-02", "2021-03-01"]
+    assert counters.replace(counters.read().limit(0)).isEmpty()
 
-    assert contents(counters) == [("2021-05-05", 11)]
 
+def test_mirroring_writes_only_the_partitions_that_differ(spark, counters):
+    untouched = files_of(counters.path, "month=2021-02-01")
+    counters.mirror(counts(spark, "'2021-01-01', 1", "'2021-01-01', 1", "'2021-02-01', 1"))
 
-def test_a_partition_that_its_rows_leave_is_emptied(counters):
-    def postpone(stored):
-        return stored.withColumn("day", F.add_months("day", 1))
+    assert contents(counters) == [("2021-01-01", 1), ("2021-01-01", 1), ("2021-02-01", 1)]
+    assert files_of(counters.path, "month=2021-02-01") == untouched
+
+
+def test_a_ledger_keeps_few_files_and_each_batch_once(spark, warehouse):
+    ledger = Ledger(warehouse, "test/ledger", "day DATE, n INT", day="day", slots=2)
+    for batch in (0, 1, 2, 3, 3, 4):
+        ledger.record(counts(spark, f"'2021-01-0{batch % 3 + 1}', {batch}"), batch)
 
-    counters.revise(postpone, {"month=2021-02-01"}, rows_move=True)
-    assert contents(counters) == [
-        (None, 1),
-        ("2021-01-01", 1),
-        ("2021-01-02", 1),
-        ("2021-03-01", 1),
-    ]
+    assert rows_of(ledger.read(), "n", "batch") == [(n, n) for n in range(5)]
+    assert rows_of(ledger.affected_by(4, ["day"]), "n") == [(1,), (4,)]
+    assert len(files_of(warehouse.path(ledger.name))) == 2
 
 
 def test_a_table_is_complete_even_where_success_markers_are_off(spark, warehouse):
+    numbers, absent = (warehouse.table(name, "id BIGINT") for name in ("numbers", "absent"))
     with session_settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}):
-        warehouse.store("test/numbers", spark.range(1))
-    assert warehouse.is_complete("test/numbers") and not warehouse.is_complete("test/absent")
+        numbers.replace(spark.range(1))
+    assert numbers.is_complete() and not absent.is_complete()
 
 
 @pytest.mark.parametrize("name", ["", "..", "raw/../..", "/raw"])

@@ -15,7 +15,8 @@ from nightmart.sources.schemas import ADS
 from nightmart.streaming.backfill import INBOX, backfill
 from nightmart.streaming.events import EventDedupStream, VisitStream
 from nightmart.streaming.feeds import AdUpsertStream, FeedIngestStream
-from tests.support import arrow_table, assert_matches_sql, rows_of, stop_after
+from nightmart.streaming.incidents import IncidentStream
+from tests.support import arrow_table, assert_matches_sql, files_of, rows_of, stop_after
 
 PLAIN_SQL = {
     "daily_web": "stream_web_analytics",
@@ -71,6 +72,26 @@ def test_a_late_event_joins_two_visits_across_midnight(spark, warehouse, tmp_pat
     assert visits_after(30) == [(evening, evening + timedelta(hours=1), 3)]
 
 
+@pytest.mark.parametrize(
+    ("stream", "table"),
+    [(VisitStream, "visits"), (AdUpsertStream, "latest_ads"), (IncidentStream, "incidents")],
+)
+def test_one_late_row_rewrites_one_partition(spark, folders, warehouse, tmp_path, stream, table):
+    job, (feed,) = stream(warehouse), stream.feeds
+    deliver(tmp_path, feed, pq.read_table(folders["awkward"] / f"{feed}.parquet"))
+    job.catch_up(str(tmp_path))
+    before = files_of(warehouse.path(f"live/{table}"))
+
+    long_ago = datetime(2020, 10, 22, 23, tzinfo=timezone.utc)
+    late = {"client_id": "chain", "user_pseudo_id": "a", "run_id": -1, "outcome": "failure"}
+    late |= dict.fromkeys(("event_timestamp", "pulled_at", "finished_at"), long_ago)
+    deliver(tmp_path, feed, arrow_table(feed, [late]))
+    job.catch_up(str(tmp_path))
+
+    changed = before ^ files_of(warehouse.path(f"live/{table}"))
+    assert len(before) > 3 and len({file.parent for file in changed}) == 1
+
+
 def test_a_backfilled_job_goes_on_following_its_inbox(spark, folders, warehouse):
     job = AdUpsertStream(warehouse)
     backfill(job, Inputs(spark, str(folders["awkward"])), deliveries=1)
