@@ -19,7 +19,7 @@ _PARAMETERS = 3
 
 
 class Fit(NamedTuple):
-    """Each platform's curve, strength and daily effect, and the revenue that is left unexplained."""
+    """Each platform's curve, strength and daily effect, and the revenue left unexplained."""
 
     shapes: np.ndarray
     strengths: np.ndarray

@@ -161,7 +161,7 @@ class Table:
             )
 
     def mirror(self, rows: DataFrame) -> None:
-        """`replace`, for rows that mostly stay the same: only partitions that differ are written."""
+        """`replace`, for rows that mostly stay the same: only changed partitions are written."""
         if not self.exists():
             self.replace(rows)
             return

@@ -49,7 +49,7 @@ def test_a_backlog_is_neither_cut_short_nor_hidden_by_a_future_row(spark):
 
 
 def test_a_session_is_lost_only_if_all_its_ids_are_text(spark):
-    ids = [{"int_value": 1}, {"string_value": "1"}, {"string_value": "2"}, {"string_value": "2"}, {}]
+    ids = [{"int_value": 1}, *({"string_value": text} for text in "122"), {}]
     events = ({"event_params": [{"key": "ga_session_id", "value": value}]} for value in ids)
     found = lost_session_ids(frame(spark, "web_events", *events, user_pseudo_id="a"))
     assert rows_of(found, "without_id", "sent_as_text", "sessions_lost") == [(4, 3, 1)]
@@ -92,7 +92,7 @@ def test_the_scorecard_opens_only_the_weeks_of_its_windows(spark, folders, wareh
     assert len(re.findall(r"PartitionFilters: .*week#\d+ >= .*<=", plan_of(scorecard))) == 4
     # In the tree, an aggregate stands directly over the raw rows, below any join.
     tree = scorecard._jdf.queryExecution().optimizedPlan().toString()
-    assert re.search(r"Aggregate [^\n]*\n(?:[^\n]*(?:Project|Filter) [^\n]*\n)+[^\n]*new_users", tree)
+    assert re.search(r"Aggregate .*\n(?:.*(?:Project|Filter) .*\n)+.*new_users", tree)
 
 
 @pytest.mark.parametrize(
