@@ -33,9 +33,9 @@ class BoostedTrees(NamedTuple):
 def fit_trees(
     columns: np.ndarray,
     labels: np.ndarray,
-    trees: int = 150,
+    trees: int = 250,
     depth: int = 6,
-    learning_rate: float = 0.25,
+    learning_rate: float = 0.2,
     ridge: float = 3.0,
     rows_per_tree: int = 4_000,
 ) -> BoostedTrees:

@@ -107,6 +107,10 @@ class Forest(NamedTuple):
     texts: list[str]
     """Those of the text blocks, in order."""
 
+    @property
+    def is_root(self) -> np.ndarray:
+        return self.parent == np.arange(len(self.parent))
+
     def in_subtree(self, values: np.ndarray) -> np.ndarray:
         """For each node, the sum over itself and its descendants."""
         before = np.concatenate([[0], np.cumsum(values)])
@@ -192,8 +196,8 @@ class _Builder:
                 self.after_break = True
             return
         hints, classes, is_link, hidden = _read_attributes(attributes)
-        if tag in _INLINE or tag in _UNREAD or self.stack[-1].tag in _UNREAD:
-            _, node, level, in_link, unread, outer = self.stack[-1]
+        _, node, level, in_link, unread, outer = self.stack[-1]
+        if tag in _INLINE or tag in _UNREAD or (unread and level < len(self.stack) - 1):
             unread = unread or hidden or tag in _UNREAD
             self._push(_Open(tag, node, level, in_link or is_link, unread, outer | hints))
             return

@@ -43,7 +43,7 @@ class ExtractorTraining:
 
     crawled_pages: int = 400
     """About so many of the given pages are drawn, by a hash of their HTML."""
-    composed_pages: int = 2_500
+    composed_pages: int = 3_000
     max_nodes: int = 150_000
     """Of all their nodes, at most so many are learned from."""
 
@@ -87,11 +87,17 @@ def extract_main_text(pages: DataFrame, trees: BoostedTrees) -> DataFrame:
 
 def decode(forest: Forest, log_odds: np.ndarray) -> np.ndarray:
     """Which nodes are kept, given each one's odds of being kept if its parent is."""
-    is_root = forest.parent == np.arange(len(forest.parent))
-    surprise = np.where(is_root, 0, np.logaddexp(0, -log_odds))
+    surprise = np.where(_is_in_question(forest), np.logaddexp(0, -log_odds), 0)
     return forest.along_path(np.rint(surprise / _LOG_UNIT)) < np.log(2) / _LOG_UNIT
 
 
+def _is_in_question(forest: Forest) -> np.ndarray:
+    """A node needs no decision if it has no text, or all the text of an element above it."""
+    chars = forest.in_subtree(forest.chars)
+    has_choice = forest.is_root[forest.parent] | (chars < chars[forest.parent])
+    return (chars > 0) & ~forest.is_root & has_choice
+
+
 def _extract(batches: Iterator[pa.RecordBatch], trees: BoostedTrees) -> Iterator[pa.RecordBatch]:
     for piece in in_pieces(batches, "html", _PIECE_BYTES):
         forest = parse_pages(piece["html"].to_pylist())
@@ -112,7 +118,7 @@ def _crawled_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         teaches = np.bincount(forest.page, is_article)[forest.page] == 1
         inside = teaches & (forest.along_path(is_article) > 0)
         set_aside = forest.along_path(inside & ~is_article & looks_like_furniture(forest)) > 0
-        yield from _examples(forest, inside & ~set_aside, piece["seed"].to_numpy())
+        yield from _examples(forest, inside & ~set_aside, piece["seed"].to_numpy(), teaches)
 
 
 def _composed_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,18 +132,20 @@ def _composed_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def _examples(
-    forest: Forest, in_article: np.ndarray, seeds: np.ndarray
+    forest: Forest, in_article: np.ndarray, seeds: np.ndarray, teaches: np.ndarray | bool = True
 ) -> Iterator[pa.RecordBatch]:
-    """The nodes with text whose parent holds article text: as they are, and without their cues."""
+    """The nodes in question whose parent is kept: as they are, and without their cues."""
     holds_article = forest.in_subtree(forest.chars * in_article) > 0
     node = np.arange(len(holds_article))
-    asked = holds_article[forest.parent] & (forest.parent != node)
-    asked &= forest.in_subtree(forest.chars) > 0
+    asked = teaches & _is_in_question(forest) & (holds_article | forest.is_root)[forest.parent]
     place = (node - np.searchsorted(forest.page, forest.page)).astype(np.uint64)
     draws = scramble(seeds.view(np.uint64))[forest.page] + place
+    plain = np.where(forest.kind >= KIND["article"], KIND["box"], forest.kind)
     without_cues = forest._replace(
-        kind=np.where(forest.kind >= KIND["article"], KIND["box"], forest.kind),
+        kind=plain,
         hints=forest.hints & HINT["copyright"],
+        # Half the pages keep class names that mean nothing, and half have none at all.
+        look=np.where(seeds[forest.page] % 2 == 0, forest.look, plain),
     )
     for shown in (forest, without_cues):
         draws = scramble(draws)

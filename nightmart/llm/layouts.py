@@ -5,6 +5,7 @@ templates. These pages add the common ways of surrounding and interrupting an ar
 is filler, since no feature looks at words, and its letter tells the article from the rest.
 """
 
+from functools import partial
 from random import Random
 
 from nightmart.llm.dom import HINTS
@@ -16,7 +17,7 @@ _ARTICLE, _OTHER = "a", "z"
 
 
 def compose_page(seed: int) -> str:
-    """A page with a random article among random furniture."""
+    """A page of random furniture, nearly always with a random article among it."""
     return _Composer(seed).page()
 
 
@@ -35,8 +36,9 @@ class _Composer(Random):
         headline = self.tagged(self.choices(("h1", "h2"), (9, 1))[0], self.title(_ARTICLE))
         above, inside = (headline, "") if self.chance(0.15) else ("", self.maybe(0.92, headline))
         after = self.some(self.comments, self.comments, self.related, self.advert, self.form)
+        after += self.maybe(0.1, self.notice())
         tail, after = (after, "") if self.chance(0.25) else ("", after)
-        middle = above + self.article(inside, tail) + after
+        middle = self.maybe(0.96, above + self.article(inside, tail)) + after
         if self.chance(0.5):
             middle = self.box("content", self.some(self.menu, self.advert) + middle, "main")
         columns = [self.maybe(0.25, self.sidebar()), middle, self.maybe(0.5, self.sidebar())]
@@ -56,22 +58,25 @@ class _Composer(Random):
             byline = self.maybe(0.5, self.tagged("p", self.title(_ARTICLE)))
             headline = self.box("header", headline + byline, "header")
         if self.chance(0.2):
-            body = "".join(self.section() for _ in range(self.randint(2, 4)))
+            shell = self.box(self.choice(("content", "")), "{}", "section")
+            body = "".join(self.section(shell) for _ in range(self.randint(2, 4)))
         else:
             body = self.flow()
         body = headline + (self.box("content", body) if self.chance(0.35) else body) + tail
         return self.box("content", body, "article") if self.chance(0.92) else body
 
-    def section(self) -> str:
-        inner = self.maybe(0.6, self.heading(_ARTICLE)) + self.flow()
-        return self.box("content", inner, "section") + self.maybe(0.2, self.advert())
+    def section(self, shell: str) -> str:
+        inner = self.maybe(0.6, self.heading(_ARTICLE))
+        inner += self.inset() if self.chance(0.25) else self.flow()
+        return shell.format(inner) + self.maybe(0.2, self.advert())
 
     def flow(self) -> str:
-        parts = [self.paragraph()]
         varied, interrupted = self.choice((0, 0.15, 0.4)), self.choice((0, 0, 0.15))
+        parts = [self.inset() if self.chance(varied) else self.paragraph()]
         for _ in range(int(self.expovariate(1 / 6))):
             if self.chance(interrupted):
-                parts.append(self.choice((self.advert, self.advert, self.related, self.form))())
+                breaks = (self.advert, self.advert, self.notice, self.related, self.form, self.menu)
+                parts.append(self.choice(breaks)())
             if self.chance(varied):
                 parts.append(self.inset())
             parts.append(self.paragraph())
@@ -85,7 +90,8 @@ class _Composer(Random):
         return f"{text}<br><br>" if tag == "br" else self.tagged(tag, text)
 
     def inset(self) -> str:
-        entries = [self.title(_ARTICLE) for _ in range(self.randint(2, 6))]
+        entry = self.choice((self.title, self.title, partial(self.prose, typical_words=40)))
+        entries = [entry(_ARTICLE) for _ in range(self.randint(2, 6))]
         return self.choice(
             (
                 self.heading(_ARTICLE) + self.paragraph(),
@@ -111,11 +117,17 @@ class _Composer(Random):
     def advert(self) -> str:
         text = self.prose(_OTHER, 12)
         text = self.choice((text, f"<a href>{text}</a>", f"{text} {self.link()}"))
-        return self.box("advert", self.loose(text), self.choice(("div", "div", "aside")))
+        return self.aside("advert", text, self.choice(("div", "div", "aside")))
 
     def notice(self) -> str:
         action = self.choice(("", "<button></button>", self.link()))
-        return self.box("notice", self.loose(self.prose(_OTHER, 22)) + action)
+        return self.aside("notice", f"{self.prose(_OTHER, 22)} {action}")
+
+    def aside(self, hint: str, text: str, semantic_tag: str = "div") -> str:
+        """A short text in a box or, if its class gives it away, in a paragraph like any other."""
+        if self.chance(0.25 * self.named):
+            return f"<p class={self.choice(HINTS[hint].split())}>{text}</p>"
+        return self.box(hint, self.loose(text), semantic_tag)
 
     def form(self) -> str:
         return self.box("extra", f"{self.loose(self.title())}<input><button></button>", "form")

@@ -43,6 +43,7 @@ def _markup(forest: Forest, furniture: np.ndarray) -> list[np.ndarray]:
     """Tags and attribute words, of the node and around it, and its depth."""
     landmark = (forest.kind == KIND["article"]) | (forest.kind == KIND["main"])
     announced = forest.hints & HINT["content"] > 0
+    root = np.searchsorted(forest.page, forest.page)
     inner = (forest.kind >= KIND["paragraph"]) & (forest.kind <= KIND["inset"])
     return [
         *(forest.kind == kind for kind in KIND.values()),
@@ -54,6 +55,9 @@ def _markup(forest: Forest, furniture: np.ndarray) -> list[np.ndarray]:
         *(forest.along_path(flag)[forest.parent] for flag in (landmark, announced)),
         forest.along_path(forest.kind == KIND["article"])[forest.parent],
         forest.along_path(np.ones_like(forest.kind)),
+        # On a page that names its furniture, having no such name says more.
+        forest.in_subtree(forest.hints & _FURNITURE_HINTS > 0)[root],
+        forest.in_subtree(forest.hints & HINT["comment"] > 0)[root],
     ]
 
 
@@ -90,7 +94,7 @@ def _siblings(forest: Forest, furniture: np.ndarray) -> list[np.ndarray]:
     linked = _ratio(forest.in_subtree(forest.link_chars), chars)
     largest = np.zeros(count, np.int64)
     np.maximum.at(largest, forest.parent, chars)
-    _, alike = np.unique(forest.parent << 32 | forest.look, return_inverse=True)
+    alike = _alike(forest)
     lookalikes = np.bincount(alike, chars > 0)[alike]
     repeated_boxes = (lookalikes > 1) & (forest.in_subtree(forest.chars > 0) > 1)
 
@@ -127,16 +131,22 @@ def _position(forest: Forest, prose: np.ndarray) -> list[np.ndarray]:
     after_headline = node >= np.where(headline < 0, 0, forest.end[headline])
     lead = _best_of_page(forest, (after_headline & (prose >= _LEAD_CHARS)) * (count - node))
 
-    features = []
+    features, alike = [], _alike(forest)
     for anchor in (core, headline, lead):
         holds = (node <= anchor) & (anchor < forest.end)
         side = np.where(anchor < 0, 2, np.sign(node - anchor) * ~holds)
         path = forest.along_path(holds)
+        features += [holds, side, np.bincount(alike, holds)[alike]]
         # The steps from the node, and from the anchor, up to the first ancestor of both.
-        features += [holds, side, forest.along_path(~holds), (path[anchor] - path) * (anchor >= 0)]
+        features += [forest.along_path(~holds), (path[anchor] - path) * (anchor >= 0)]
     return features
 
 
+def _alike(forest: Forest) -> np.ndarray:
+    """A number that siblings with the same tag and class have in common."""
+    return np.unique(forest.parent << 32 | forest.look, return_inverse=True)[1]
+
+
 def _best_of_page(forest: Forest, merit: np.ndarray) -> np.ndarray:
     """For each node, the first node of its page with the highest merit; -1 if none has any."""
     roots = np.flatnonzero(starts_run(forest.page))
