@@ -108,7 +108,9 @@ def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
 
     Null and empty texts are rejected. All other columns pass through, whatever their names.
     """
-    cleaned = docs.mapInArrow(partial(_kept_rows, rules=rules), docs.schema)
+    # Spark would misread a name with a dot in it on the way to the task.
+    plain = docs.toDF(*(name if name == "text" else f"_{n}" for n, name in enumerate(docs.columns)))
+    cleaned = plain.mapInArrow(partial(_kept_rows, rules=rules), plain.schema).toDF(*docs.columns)
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

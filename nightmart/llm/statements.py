@@ -1,4 +1,4 @@
-"""Plain DuckDB SQL for those columns of the corpus queries that SQL can state."""
+"""Plain DuckDB SQL for those corpus queries whose whole result SQL can state."""
 
 from importlib.resources import files
 

@@ -1,11 +1,14 @@
 """The corpus tables, and small helpers that keep an operator's columns apart from its caller's."""
 
+import json
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from nightmart.operators.joins import broadcast_if_few
+from nightmart.sources.schemas import struct_type
 from nightmart.sources.scratch import materialize
 
 
@@ -22,8 +25,10 @@ def texts_of(docs: DataFrame, key: str = "doc_id") -> DataFrame:
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of constants that lives in the plan, so that no Python worker has to supply it."""
-    values = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
-    return spark.range(1, numPartitions=1).select(F.inline(values.cast(f"ARRAY<STRUCT<{schema}>>")))
+    fields = struct_type(schema)
+    text = json.dumps([dict(zip(fields.names, row, strict=True)) for row in rows])
+    values = F.from_json(F.lit(text), ArrayType(fields), {"mode": "FAILFAST"})
+    return spark.range(1, numPartitions=1).select(F.inline(values))
 
 
 def unused_name(rows: DataFrame, stem: str) -> str:
