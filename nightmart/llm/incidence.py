@@ -19,6 +19,7 @@ from nightmart.llm.shingles import (
     shingles_of,
     spread,
     starts_run,
+    sum_between,
 )
 from nightmart.operators.components import least_connected
 from nightmart.session import ship_with_tasks
@@ -26,14 +27,17 @@ from nightmart.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 SET_SCHEMA = "doc_id BIGINT, copies BIGINT, size BIGINT, shingles ARRAY<BIGINT>"
-BLOCK_SCHEMA = (
-    "block INT, text_id BIGINT, size BIGINT, shared BIGINT, "
-    "owners BINARY, runs BINARY, columns BINARY, common BINARY"
+ROW_BLOCK_SCHEMA = "block INT, tallies BINARY"
+COLUMN_BLOCK_SCHEMA = (
+    f"{ROW_BLOCK_SCHEMA}, owners BINARY, runs BINARY, columns BINARY, common BINARY"
 )
 TALLY_SCHEMA = "text_id BIGINT, size BIGINT, shared BIGINT"
 PAIR_SCHEMA = "left_id BIGINT, right_id BIGINT, overlap BIGINT, jaccard DOUBLE"
 SUMMARY_SCHEMA = "doc_id BIGINT, least_id BIGINT, links BIGINT"
 
+_TALLY = np.dtype([("text_id", "<i8"), ("size", "<i4"), ("shared", "<i4")])
+# What a column block, which sees only a part of each text, gives as its size.
+_UNKNOWN_SIZE = -1
 # The cells of a dense factor, or the listed products of sparse columns, that are held at once.
 _WORKING_CELLS = 1 << 21
 # A dense product does about this many multiplications in the time that listing one takes.
@@ -53,7 +57,7 @@ def shingle_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.R
 def deal_to_column_blocks(
     batches: Iterator[pa.RecordBatch], width: int, blocks: int
 ) -> Iterator[pa.RecordBatch]:
-    """Pack the entries of (text_id, text) rows by column block, with a tally row for each text.
+    """Pack the entries of (text_id, text) rows by column block, with a first tally for each text.
 
     A column that several texts of a piece hold is settled on the spot: it is tallied as shared and
     sent once, as `common`. So a block gets one entry per piece of even the most frequent shingle.
@@ -66,35 +70,24 @@ def deal_to_column_blocks(
         again = np.flatnonzero(~starts_run(sets.values[order]))
         shared = np.zeros(len(order), np.bool_)
         shared[order[again]] = shared[order[again - 1]] = True
-        rows = sets.rows
-
-        owned, place = _by_block(sets.values[~shared], blocks)
-        owner = rows[~shared][place]
-        runs = np.flatnonzero(starts_run(owned.rows * len(text_ids) + owner))
-        first_run = np.searchsorted(runs, owned.bounds)
-        lengths = np.diff(runs, append=len(owner)).astype(np.uint32)
-        common, _ = _by_block(np.unique(sets.values[order[again]]), blocks)
-        packed = {
-            "block": np.arange(blocks, dtype=np.int32),
-            "owners": _packed(Ragged(text_ids[owner[runs]], first_run)),
-            "runs": _packed(Ragged(lengths, first_run)),
-            "columns": _packed(owned),
-            "common": _packed(common),
-        }
-        tallies = {
-            "block": (text_ids % blocks).astype(np.int32),
-            "text_id": text_ids,
-            "size": sets.sizes,
-            "shared": np.bincount(rows[shared], minlength=len(text_ids)),
-        }
-        filled = pa.table(packed).filter(owned.sizes + common.sizes > 0)
-        both = pa.concat_tables([pa.table(tallies), filled], promote_options="default")
-        yield from both.to_batches()
+        common = np.unique(sets.values[order[again]])
+        tallies = _tallies(text_ids, sets.sizes, sum_between(shared, sets.bounds))
+
+        # A set is sorted, so its columns in one block follow each other and can share their owner.
+        owned, owner = sets.values[~shared], sets.rows[~shared]
+        block = _block_of(owned, blocks)
+        runs = np.flatnonzero(starts_run(owner) | starts_run(block))
+        yield _parcels(
+            tallies=(_block_of(text_ids, blocks), tallies),
+            owners=(block[runs], text_ids[owner[runs]]),
+            runs=(block[runs], np.diff(runs, append=len(owner)).astype(np.uint32)),
+            columns=(block, owned.astype(np.uint32)),
+            common=(_block_of(common, blocks), common.astype(np.uint32)),
+        )
 
 
-def tally_column_block(block: pa.Table) -> pa.Table:
-    """Pass the block's tallies on, and add how many of each text's columns another text holds."""
-    tallies = block.select(["text_id", "size", "shared"]).drop_null()
+def tally_column_block(block: pa.Table, row_blocks: int) -> pa.Table:
+    """Add how many of each text's columns another text holds, and pack the tallies by row block."""
     text_ids, run_owner = np.unique(_unpacked(block["owners"], np.int64), return_inverse=True)
     # An entry is a column in the upper 32 bits and its owner in the lower, so that one sort groups
     # the entries by column and brings those of an owner's copies together.
@@ -108,8 +101,33 @@ def tally_column_block(block: pa.Table) -> pa.Table:
     first = starts_run(entries >> np.uint64(32))
     alone = first & np.roll(first, -1)
     shared = np.bincount(entries[~alone].astype(np.uint32), minlength=len(text_ids) + 1)[:-1]
-    found = pa.table({"text_id": text_ids, "shared": shared}).filter(shared > 0)
-    return pa.concat_tables([tallies, found], promote_options="default")
+    found = _tallies(text_ids, _UNKNOWN_SIZE, shared)[shared > 0]
+    tallies = np.concatenate([_unpacked(block["tallies"], _TALLY), found])
+    return pa.table(_parcels(tallies=(_block_of(tallies["text_id"], row_blocks), tallies)))
+
+
+def sum_row_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's size and shared entries, from the tallies of a row block as they stream in.
+
+    Every copy of a text tells its size and what it shared within its piece. Any one of them will
+    do, and to that come the answers of all column blocks.
+    """
+    merged = np.zeros(0, _TALLY)
+    for piece in in_pieces(batches, "tallies"):
+        merged = np.concatenate([merged, _unpacked(piece["tallies"], _TALLY)])
+        merged = merged[np.lexsort((merged["size"], merged["text_id"]))]
+        firsts = np.flatnonzero(starts_run(merged["text_id"]) | starts_run(merged["size"]))
+        summed, least = (way.reduceat(merged["shared"], firsts) for way in (np.add, np.minimum))
+        merged = merged[firsts]
+        merged["shared"] = np.where(merged["size"] == _UNKNOWN_SIZE, summed, least)
+    firsts = np.flatnonzero(starts_run(merged["text_id"]))
+    yield pa.record_batch(
+        {
+            "text_id": merged["text_id"][firsts],
+            "size": np.maximum.reduceat(merged["size"], firsts, dtype=np.int64),
+            "shared": np.add.reduceat(merged["shared"], firsts, dtype=np.int64),
+        }
+    )
 
 
 def tile_pairs(tile: pa.Table, threshold: Fraction) -> pa.Table:
@@ -204,20 +222,31 @@ def _sets_of(texts: pa.Array, width: int) -> Ragged:
     return shingles_of(hashed_words(pc.ascii_lower(texts)), width).distinct()
 
 
-def _by_block(shingles: np.ndarray, blocks: int) -> tuple[Ragged, np.ndarray]:
-    """Each block's columns in their given order, and where in `shingles` they came from."""
-    block = ((shingles >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
-    block = block.astype(np.min_scalar_type(blocks))
-    place = np.argsort(block, kind="stable")
-    sizes = np.bincount(block, minlength=blocks)
-    return Ragged.of_sizes(shingles[place].astype(np.uint32), sizes), place
+def _block_of(hashes: np.ndarray, blocks: int) -> np.ndarray:
+    block = ((hashes.view(np.uint64) >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
+    return block.astype(np.min_scalar_type(blocks))
 
 
-def _packed(lists: Ragged) -> pa.BinaryArray:
-    offsets = (lists.bounds * lists.values.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(lists.values)]
-    return pa.BinaryArray.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+def _tallies(text_ids: np.ndarray, sizes: np.ndarray | int, shared: np.ndarray) -> np.ndarray:
+    tallies = np.empty(len(text_ids), _TALLY)
+    tallies["text_id"], tallies["size"], tallies["shared"] = text_ids, sizes, shared
+    return tallies
+
+
+def _parcels(**contents: tuple[np.ndarray, np.ndarray]) -> pa.RecordBatch:
+    """A row for each block that gets anything. Each content is (blocks, values), of one length."""
+    places = {name: np.argsort(to, kind="stable") for name, (to, _) in contents.items()}
+    ordered = {name: contents[name][0][place] for name, place in places.items()}
+    blocks = np.unique(np.concatenate([to[starts_run(to)] for to in ordered.values()]))
+    columns = {"block": blocks.astype(np.int32)}
+    for name, (_, values) in contents.items():
+        offsets = np.append(np.searchsorted(ordered[name], blocks), len(values)) * values.itemsize
+        buffers = offsets.astype(np.int32), values[places[name]].view(np.uint8)
+        columns[name] = pa.Array.from_buffers(
+            pa.binary(), len(blocks), [None, *map(pa.py_buffer, buffers)]
+        )
+    return pa.record_batch(columns)
 
 
-def _unpacked(packed: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    return np.frombuffer(b"".join(packed.drop_null().to_pylist()), dtype)
+def _unpacked(packed: pa.Array | pa.ChunkedArray, dtype: type | np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(packed.to_pylist()), dtype)

@@ -30,8 +30,8 @@ from nightmart.operators.components import component_roots
 from nightmart.operators.joins import broadcast_if_few, join_on, with_group_totals
 from nightmart.sources.scratch import materialize
 
-# A column block holds the entries of about this much text: some three million for prose.
-_TEXT_BYTES_PER_BLOCK = 16 << 20
+# A column block holds the entries of at most this much text: some three million for prose.
+_TEXT_BYTES_PER_BLOCK = 20_000_000
 
 
 @dataclass(frozen=True)
@@ -151,22 +151,19 @@ def _multiply(
 def _shared_entries(texts: DataFrame, text_bytes: int, settings: JaccardSettings) -> DataFrame:
     """For each text_id, its set's size and an upper bound on its shingles that others hold too."""
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = max(partitions, -(-text_bytes // _TEXT_BYTES_PER_BLOCK))
+    blocks = partitions * max(-(-text_bytes // (_TEXT_BYTES_PER_BLOCK * partitions)), 1)
     deal = partial(incidence.deal_to_column_blocks, width=settings.shingle_words, blocks=blocks)
+    tally = partial(incidence.tally_column_block, row_blocks=partitions)
     return (
         texts.select("text_id", "text")
-        .mapInArrow(deal, incidence.BLOCK_SCHEMA)
-        .repartitionById(blocks, "block")
+        # A task that is run again must cut the same pieces, in whatever order its rows arrive.
+        .sortWithinPartitions("text_id")
+        .mapInArrow(deal, incidence.COLUMN_BLOCK_SCHEMA)
+        .repartitionById(partitions, "block")
         .groupBy("block")
-        .applyInArrow(incidence.tally_column_block, incidence.TALLY_SCHEMA)
-        .groupBy("text_id")
-        .agg(
-            F.max("size").alias("size"),
-            # Every copy reports what it shared within its piece. Any one of them will do.
-            F.expr(
-                "min(shared) FILTER (WHERE size IS NOT NULL) + sum(if(size IS NULL, shared, 0))"
-            ).alias("shared"),
-        )
+        .applyInArrow(lambda block: tally(block), incidence.ROW_BLOCK_SCHEMA)
+        .repartitionById(partitions, "block")
+        .mapInArrow(incidence.sum_row_block, incidence.TALLY_SCHEMA)
     )
 
 
