@@ -22,8 +22,9 @@ from nightmart.llm.tables import literal_table, texts_of
 from nightmart.sources.scratch import materialize
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-# Everything in ASCII but letters and digits separates words.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Everything in ASCII but letters and digits separates words. Java looks listed characters up in a
+# table, but tries ranges one after another, which takes four times as long.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 # A line ends its block if it ends a sentence or a blank line follows. Other lines are wrapped ones.
 _BLOCK_END = r"\n(?:(?<=[.!?]\n|[.!?]\r\n)|[ \t\r]*\n)"
