@@ -17,11 +17,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightmart.llm.shingles import Ragged, in_pieces, starts_run, sum_between
 from nightmart.llm.tables import literal_table, texts_of
+from nightmart.operators.ranking import top_rows
 from nightmart.session import ship_with_tasks
 from nightmart.sources.scratch import materialize
 
@@ -108,7 +109,8 @@ def fit_languages(
     )
     usable = usable.withColumn("draw", F.xxhash64("text"))
     draws = materialize(usable.select("lang", "draw").distinct())
-    languages = sorted(row.lang for row in draws.select("lang").distinct().take(MAX_MACHINES + 1))
+    counts = dict(draws.groupBy("lang").count().take(MAX_MACHINES + 1))
+    languages = sorted(counts)
     members: dict[object, list[str]] = {}
     for language in languages:
         members.setdefault(family_of.get(language, (language,)), []).append(language)
@@ -129,7 +131,7 @@ def fit_languages(
     ]
     roles = literal_table(labelled.sparkSession, sides, "machine: INT, lang: STRING, sign: INT")
     fitted = (
-        _sample(usable, draws, settings.sample_rows // len(languages))
+        _sample(usable, draws, counts, settings.sample_rows // len(languages))
         .mapInArrow(_examples, "lang STRING, draw BIGINT, features ARRAY<INT>, values ARRAY<FLOAT>")
         .join(F.broadcast(roles), "lang")
         .repartitionById(len(machines), "machine")
@@ -154,12 +156,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _sample(usable: DataFrame, draws: DataFrame, per_language: int) -> DataFrame:
-    """Rank the hashes alone, in buckets first, and then fetch only the texts that made it."""
-    for by in (["lang", F.pmod("draw", F.lit(1024))], ["lang"]):
-        place = F.row_number().over(Window.partitionBy(*by).orderBy("draw"))
-        draws = draws.withColumn("place", place).where(F.col("place") <= per_language)
-    return usable.join(F.broadcast(draws), ["lang", "draw"], "left_semi").distinct()
+def _sample(
+    usable: DataFrame, draws: DataFrame, counts: Mapping[str, int], per_language: int
+) -> DataFrame:
+    """Rank the hashes alone, and then fetch only the texts that made it.
+
+    Hashes are uniform, so a language's count tells how low its least ones lie. Only those under
+    twice that bound are ranked, however large the language is.
+    """
+    shares = ((name, (2 * per_language + 50) / count) for name, count in counts.items())
+    bounds = literal_table(draws.sparkSession, shares, "lang STRING, share DOUBLE")
+    low = draws.join(F.broadcast(bounds), "lang").where(f"draw / {2.0**64}D + 0.5 <= share")
+    chosen = top_rows(low, ["lang"], ["draw"], per_language, "place")
+    return usable.join(F.broadcast(chosen), ["lang", "draw"], "left_semi").distinct()
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
