@@ -37,13 +37,15 @@ KINDS = {
 # What the words in class, id and role attributes commonly announce.
 HINTS = {
     "content": "article body content entry main post prose story text",
-    "header": "banner brand head header logo masthead top topbar",
+    "header": "brand head header logo masthead top topbar",
     "side": "aside rail secondary side sidebar widget widgets",
     "menu": "breadcrumb breadcrumbs crumbs links menu nav navbar navigation pager pagination skip",
     "footer": "bottom colophon contentinfo copyright foot footer legal",
-    "advert": "ad ads adsense adslot advert advertisement advertising promo sponsor sponsored",
+    "advert": "ad ads adsense adslot advert advertisement advertising adverts banner promo "
+    "promotion sponsor sponsored",
     "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice overlay popup",
-    "comment": "comment comments discussion disqus feedback replies reply respond responses thread",
+    "comment": "comment commentlist comments discussion disqus feedback replies reply respond "
+    "responses thread",
     "extra": "complementary more newsletter popular recommended related search share sharing "
     "signup social subscribe tags teaser trending",
     "copyright": "",

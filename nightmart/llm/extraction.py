@@ -43,7 +43,7 @@ class ExtractorTraining:
 
     crawled_pages: int = 400
     """About so many of the given pages are drawn, by a hash of their HTML."""
-    composed_pages: int = 3_000
+    composed_pages: int = 4_000
     max_nodes: int = 150_000
     """Of all their nodes, at most so many are learned from."""
 
@@ -111,14 +111,20 @@ def _extract(batches: Iterator[pa.RecordBatch], trees: BoostedTrees) -> Iterator
 
 
 def _crawled_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pages with a single <article> teach: all its text is article, except marked furniture."""
+    """Pages teach if they have a single <article>, with the headline in it, outside all furniture.
+
+    What lies outside it, or is marked as furniture within it, is not the article. Its paragraphs,
+    lists and the like are. An unmarked box within it could be either, and teaches nothing.
+    """
     for piece in in_pieces(batches, "html", _PIECE_BYTES):
         forest = parse_pages(piece["html"].to_pylist())
         is_article = forest.kind == KIND["article"]
-        teaches = np.bincount(forest.page, is_article)[forest.page] == 1
-        inside = teaches & (forest.along_path(is_article) > 0)
-        set_aside = forest.along_path(inside & ~is_article & looks_like_furniture(forest)) > 0
-        yield from _examples(forest, inside & ~set_aside, piece["seed"].to_numpy(), teaches)
+        set_aside = forest.along_path(looks_like_furniture(forest)) > 0
+        inside = (forest.along_path(is_article) > 0) & ~set_aside
+        has_headline = np.bincount(forest.page, inside & (forest.kind == KIND["headline"])) > 0
+        teaches = (has_headline & (np.bincount(forest.page, is_article) == 1))[forest.page]
+        teaches &= forest.along_path(inside & (forest.kind == KIND["box"])) == 0
+        yield from _examples(forest, inside, piece["seed"].to_numpy(), teaches)
 
 
 def _composed_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -30,19 +30,25 @@ class _Composer(Random):
     def __init__(self, seed: int) -> None:
         super().__init__(seed)
         self.semantic, self.named = self.choice((0, 0.7, 1, 1)), self.choice((0, 0.7, 1, 1))
-        self.paragraph_tag = self.choice(("p", "p", "p", "p", "p", "div", "br"))
+        shells = ("<p>{}</p>", "<div>{}</div>", "<div><p>{}</p></div>", "{}<br><br>")
+        (self.paragraph_shell,) = self.choices(shells, (6, 1, 1, 1))
 
     def page(self) -> str:
-        headline = self.tagged(self.choices(("h1", "h2"), (9, 1))[0], self.title(_ARTICLE))
-        above, inside = (headline, "") if self.chance(0.15) else ("", self.maybe(0.92, headline))
+        title = self.link(_ARTICLE, 8) if self.chance(0.1) else self.title(_ARTICLE)
+        headline = self.tagged(self.choices(("h1", "h2"), (9, 1))[0], title)
+        above, inside = "", self.maybe(0.92, headline)
+        if self.chance(0.2):
+            above, inside = self.choice((headline, self.box("header", headline, "header"))), ""
         after = self.some(self.comments, self.comments, self.related, self.advert, self.form)
         after += self.maybe(0.1, self.notice())
         tail, after = (after, "") if self.chance(0.25) else ("", after)
         middle = self.maybe(0.96, above + self.article(inside, tail)) + after
         if self.chance(0.5):
             middle = self.box("content", self.some(self.menu, self.advert) + middle, "main")
-        columns = [self.maybe(0.25, self.sidebar()), middle, self.maybe(0.5, self.sidebar())]
-        if self.chance(0.12):
+        left, right = self.choices((self.sidebar, self.menu, self.advert), (4, 1, 1), k=2)
+        columns = [self.maybe(0.3, left()), middle, self.maybe(0.55, right())]
+        if self.chance(0.15):
+            columns[-1] = self.choice((columns[-1], self.loose(self.prose(_OTHER, 15))))
             middle = f"<table><tr><td>{'<td>'.join(columns)}</table>"
         else:
             middle = self.wrapped("".join(columns))
@@ -57,13 +63,16 @@ class _Composer(Random):
         if headline and self.chance(0.25):
             byline = self.maybe(0.5, self.tagged("p", self.title(_ARTICLE)))
             headline = self.box("header", headline + byline, "header")
-        if self.chance(0.2):
+        if self.chance(0.25):
             shell = self.box(self.choice(("content", "")), "{}", "section")
-            body = "".join(self.section(shell) for _ in range(self.randint(2, 4)))
+            body = "".join(self.section(shell) for _ in range(self.randint(1, 4)))
+            if self.chance(0.2):
+                first = shell.format(headline + self.flow())
+                return first + self.maybe(0.5, self.advert()) + body + tail
         else:
             body = self.flow()
         body = headline + (self.box("content", body) if self.chance(0.35) else body) + tail
-        return self.box("content", body, "article") if self.chance(0.92) else body
+        return self.box("content", body, "article") if self.chance(0.88) else body
 
     def section(self, shell: str) -> str:
         inner = self.maybe(0.6, self.heading(_ARTICLE))
@@ -86,26 +95,31 @@ class _Composer(Random):
         text = self.prose(_ARTICLE, 50)
         if self.chance(0.25):
             text += f" {self.link(_ARTICLE)} {self.prose(_ARTICLE, 15)}"
-        tag = self.paragraph_tag
-        return f"{text}<br><br>" if tag == "br" else self.tagged(tag, text)
+        if self.chance(0.02):
+            return self.tagged("p", self.choice((self.link(_ARTICLE), f"<a href>{text}</a>")))
+        return text if self.chance(0.02) else self.paragraph_shell.format(text)
 
     def inset(self) -> str:
         entry = self.choice((self.title, self.title, partial(self.prose, typical_words=40)))
         entries = [entry(_ARTICLE) for _ in range(self.randint(2, 6))]
+        rows = "".join(f"<tr><td>{cell}<td>{_ARTICLE}" for cell in entries)
+        table, code = self.tagged("table", rows), self.tagged("pre", entries[0])
         return self.choice(
             (
                 self.heading(_ARTICLE) + self.paragraph(),
                 self.heading(_ARTICLE) + self.paragraph(),
                 self.listed(entries),
-                self.tagged("table", "".join(f"<tr><td>{cell}<td>{_ARTICLE}" for cell in entries)),
+                self.choice((table, code)),
+                self.box("", self.choice((table, code))),
                 self.tagged("blockquote", self.tagged("p", self.prose(_ARTICLE, 25))),
-                self.tagged(self.choice(("pre", "blockquote")), self.title(_ARTICLE)),
+                self.tagged("blockquote", entries[0]),
                 self.tagged("figure", self.tagged("figcaption", self.title(_ARTICLE))),
             )
         )
 
     def masthead(self) -> str:
-        logo = self.tagged(self.choice(("div", "div", "p", "h1")), self.link())
+        name = self.choice((self.link(), self.words(_OTHER, self.randint(1, 3))))
+        logo = self.tagged(self.choice(("div", "div", "p", "h1")), name)
         motto = self.maybe(0.4, self.tagged("p", self.title()))
         return self.box("header", logo + motto + self.some(self.menu, self.form), "header")
 
@@ -189,8 +203,8 @@ class _Composer(Random):
     def heading(self, letter: str = _OTHER) -> str:
         return self.tagged(self.choice(("h2", "h3")), self.title(letter))
 
-    def link(self, letter: str = _OTHER) -> str:
-        return f"<a href>{self.words(letter, self.randint(1, 3))}</a>"
+    def link(self, letter: str = _OTHER, most_words: int = 3) -> str:
+        return f"<a href>{self.words(letter, self.randint(1, most_words))}</a>"
 
     def title(self, letter: str = _OTHER) -> str:
         return self.prose(letter, 7) if self.chance(0.4) else self.words(letter, self.randint(1, 9))

@@ -68,7 +68,11 @@ def _density(forest: Forest, prose: np.ndarray) -> list[np.ndarray]:
     nodes = forest.end - np.arange(len(chars))
     root = np.searchsorted(forest.page, forest.page)
     unpunctuated = forest.in_subtree((forest.chars > 0) & (forest.marks == 0))
+    # What kinds of element the text stands in, so that a box around them hides nothing.
+    holder = forest.kind[forest.parent]
+    holders = (KIND[name] for name in ("paragraph", "heading", "item", "table", "inset"))
     return [
+        *(_ratio(forest.in_subtree(forest.chars * (holder == kind)), chars) for kind in holders),
         chars,
         blocks,
         forest.in_subtree(forest.controls),
