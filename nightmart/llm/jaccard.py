@@ -26,12 +26,14 @@ from pyspark.sql import functions as F
 from nightmart.llm import incidence
 from nightmart.llm.shingles import SHINGLE_WORDS
 from nightmart.llm.tables import texts_of, without_ids
+from nightmart.operators.combine import stack
 from nightmart.operators.components import component_roots
 from nightmart.operators.joins import broadcast_if_few, join_on, with_group_totals
 from nightmart.sources.scratch import materialize
 
 # A column block holds the entries of at most this much text: some three million for prose.
 _TEXT_BYTES_PER_BLOCK = 20_000_000
+_TILE = ["left_strip", "right_strip"]
 
 
 @dataclass(frozen=True)
@@ -65,18 +67,15 @@ def near_duplicate_groups(
     A null text or one without words links with nothing. A doc_id stands for one text: a repeated
     row is one more copy, and a row without a doc_id is left out. Other columns are ignored.
     """
-    members, summaries = _multiply(docs, settings, incidence.tile_summary, incidence.SUMMARY_SCHEMA)
-    summaries = materialize(summaries)
-    edges = summaries.selectExpr("doc_id AS node", "least_id AS parent").where("node > parent")
-    roots = component_roots(edges).toDF("representative", "root")
-    links = summaries.groupBy(F.col("doc_id").alias("representative")).agg(
-        F.sum("links").alias("links")
-    )
-    return join_on(members, links.join(roots, "representative", "left"), ["representative"]).select(
+    matrix = _Matrix(docs, settings)
+    summaries = materialize(matrix.summaries(matrix.needed_tiles(matrix.strips)))
+    links = summaries.groupBy(F.col("doc_id").alias("node")).agg(F.sum("links").alias("links"))
+    found = links.join(component_roots(_edges(summaries)), "node", "left")
+    return matrix.members_with(found).selectExpr(
         "doc_id",
         "n_shingles",
-        F.coalesce("root", "representative").alias("component_id"),
-        F.expr("copies - 1 + coalesce(links, 0)").alias("n_links"),
+        "coalesce(parent, representative) AS component_id",
+        "copies - 1 + coalesce(links, 0) AS n_links",
     )
 
 
@@ -88,64 +87,100 @@ def similar_pairs(
     Returns (left_id, right_id, overlap, jaccard) for every similar pair of different texts, each
     known by its least doc_id, and (doc_id, representative) for every document.
     """
-    members, pairs = _multiply(docs, settings, incidence.tile_pairs, incidence.PAIR_SCHEMA)
-    return pairs, members.select("doc_id", "representative")
+    matrix = _Matrix(docs, settings)
+    tiles = matrix.needed_tiles(matrix.strips)
+    pairs = matrix.multiply(tiles, incidence.tile_pairs, incidence.PAIR_SCHEMA)
+    return pairs, matrix.members.select("doc_id", "representative")
 
 
 def drop_near_duplicates(
     docs: DataFrame, settings: JaccardSettings = JaccardSettings()
 ) -> DataFrame:
-    """Keep the rows of each group's least doc_id, and those without one, with all their columns."""
-    return without_ids(docs, near_duplicate_groups(docs, settings).where("doc_id > component_id"))
-
+    """Keep the rows of each group's least doc_id, and those without one, with all their columns.
 
-def _multiply(
-    docs: DataFrame, settings: JaccardSettings, per_tile: Callable, schema: str
-) -> tuple[DataFrame, DataFrame]:
-    """Each document with its representative, and what `per_tile` makes of every needed tile."""
-    texts = (
-        texts_of(docs)
-        .where("doc_id IS NOT NULL")
-        .withColumns({"text_id": F.xxhash64("text"), "digest": F.unhex(F.sha2("text", 256))})
-    )
-    identities = materialize(
-        texts.select("doc_id", "text_id", "digest", F.octet_length("text").alias("bytes"))
-    )
-    copies = identities.groupBy("text_id", "digest").agg(
-        F.min("doc_id").alias("representative"), F.count("*").alias("copies")
-    )
-    text_bytes = identities.agg(F.sum("bytes")).first()[0] or 0
-    rows = materialize(copies.join(_shared_entries(texts, text_bytes, settings), "text_id"))
+    The groups are those of `near_duplicate_groups`. But no links need counting here, so a crowd of
+    near copies costs tiles in proportion to its size, not to its square: its strips first meet only
+    their neighbours, and rows that this connects are not compared with each other again.
+    """
+    matrix = _Matrix(docs, settings)
+    strips, known = matrix.strips, []
+    crowds = strips.where("parts > 3")
+    if crowds.count():
+        known.append(component_roots(_edges(matrix.summaries(_neighbouring_tiles(crowds)))))
+        strips = materialize(_in_strips(_with_connected_apart(strips, *known, settings), settings))
+    roots = component_roots(stack([*known, _edges(matrix.summaries(matrix.needed_tiles(strips)))]))
+    redundant = matrix.members_with(roots).where("doc_id > coalesce(parent, representative)")
+    return without_ids(docs, redundant)
+
+
+class _Matrix:
+    """The rows that may have a partner, stored and cut into strips, and whom each stands for."""
+
+    def __init__(self, docs: DataFrame, settings: JaccardSettings):
+        texts = (
+            texts_of(docs)
+            .where("doc_id IS NOT NULL")
+            .withColumns({"text_id": F.xxhash64("text"), "digest": F.unhex(F.sha2("text", 256))})
+        )
+        identities = materialize(
+            texts.select("doc_id", "text_id", "digest", F.octet_length("text").alias("bytes"))
+        )
+        copies = identities.groupBy("text_id", "digest").agg(
+            F.min("doc_id").alias("representative"), F.count("*").alias("copies")
+        )
+        text_bytes = identities.agg(F.sum("bytes")).first()[0] or 0
+        rows = materialize(copies.join(_shared_entries(texts, text_bytes, settings), "text_id"))
+
+        self._threshold = settings.ratio
+        self._sets = _hopeful_sets(texts, rows, settings)
+        self._leading = materialize(_leading_entries(self._sets, settings))
+        self.strips = materialize(_in_strips(_anchored(self._leading), settings))
+        self.members = join_on(identities.drop("text_id"), rows, ["digest"]).selectExpr(
+            "doc_id",
+            "size AS n_shingles",
+            "if(size > 0, representative, doc_id) AS representative",
+            "if(size > 0, copies, 1) AS copies",
+        )
 
-    part, whole = settings.ratio.as_integer_ratio()
-    hopeful = rows.where(f"size > 0 AND {whole} * shared >= {part} * size")
-    hopeful = materialize(hopeful.selectExpr("representative AS doc_id", "copies"))
-    sets = materialize(
-        texts.select("doc_id", "text")
-        .join(broadcast_if_few(hopeful), "doc_id")
-        .mapInArrow(
-            partial(incidence.shingle_sets, width=settings.shingle_words), incidence.SET_SCHEMA
+    def members_with(self, by_node: DataFrame) -> DataFrame:
+        """Every document, with what is known of its representative as a `node`."""
+        known = by_node.withColumnRenamed("node", "representative")
+        return join_on(self.members, known, ["representative"])
+
+    def needed_tiles(self, strips: DataFrame) -> DataFrame:
+        """The rows of each tile that may hold a similar pair which is not known to be connected."""
+        extents = (
+            self._leading.join(strips.select("doc_id", "strip", "family"), "doc_id")
+            .groupBy("shingle", "family", "strip")
+            .agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
         )
-    )
-    # Repeated rows are rare, so the sets are shuffled to merge them only if there are any.
-    if sets.count() > hopeful.count():
-        sets = materialize(sets.dropDuplicates(["doc_id"]))
-
-    leading = materialize(_leading_entries(sets, settings))
-    strips = materialize(_strips(leading, settings))
-    threshold = settings.ratio
-    results = (
-        sets.join(broadcast_if_few(materialize(_tile_rows(leading, strips, settings))), "doc_id")
-        .groupBy("left_strip", "right_strip")
-        .applyInArrow(lambda tile: per_tile(tile, threshold), schema)
-    )
-    members = join_on(identities.drop("text_id"), rows, ["digest"]).selectExpr(
-        "doc_id",
-        "size AS n_shingles",
-        "if(size > 0, representative, doc_id) AS representative",
-        "if(size > 0, copies, 1) AS copies",
-    )
-    return members, results
+        left, right = (
+            extents.toDF("shingle", *(f"{side}_{name}" for name in extents.columns[1:]))
+            for side in ("left", "right")
+        )
+        # Families meet first, so that the many strips of one are never even paired.
+        in_column = ["shingle", "left_family"]
+        met = join_on(left.select(in_column).distinct(), right, ["shingle"], "inner")
+        part, whole = self._threshold.as_integer_ratio()
+        crossings = (
+            join_on(met.where("left_family < right_family"), left, in_column, "inner")
+            .withColumn("reach", F.least("left_reach", "right_reach"))
+            .where(f"{part + whole} * reach >= {part} * (left_size + right_size)")
+        )
+        diagonal = strips.where("NOT connected").selectExpr("strip left_strip", "strip right_strip")
+        return _rows_of_tiles(stack([diagonal, crossings]), strips)
+
+    def multiply(self, tile_rows: DataFrame, per_tile: Callable, schema: str) -> DataFrame:
+        """Send each row to its tiles, and let a task make of each tile what `per_tile` says."""
+        threshold = self._threshold
+        return (
+            self._sets.join(broadcast_if_few(materialize(tile_rows)), "doc_id")
+            .groupBy(*_TILE)
+            .applyInArrow(lambda tile: per_tile(tile, threshold), schema)
+        )
+
+    def summaries(self, tile_rows: DataFrame) -> DataFrame:
+        return self.multiply(tile_rows, incidence.tile_summary, incidence.SUMMARY_SCHEMA)
 
 
 def _shared_entries(texts: DataFrame, text_bytes: int, settings: JaccardSettings) -> DataFrame:
@@ -167,6 +202,18 @@ def _shared_entries(texts: DataFrame, text_bytes: int, settings: JaccardSettings
     )
 
 
+def _hopeful_sets(texts: DataFrame, rows: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """The stored shingle sets of the rows that share enough of their size to have a partner."""
+    part, whole = settings.ratio.as_integer_ratio()
+    hopeful = rows.where(f"size > 0 AND {whole} * shared >= {part} * size")
+    hopeful = materialize(hopeful.selectExpr("representative AS doc_id", "copies"))
+    chosen = texts.select("doc_id", "text").join(broadcast_if_few(hopeful), "doc_id")
+    to_sets = partial(incidence.shingle_sets, width=settings.shingle_words)
+    sets = materialize(chosen.mapInArrow(to_sets, incidence.SET_SCHEMA))
+    # Repeated rows are rare, so the sets are shuffled to merge them only if there are any.
+    return materialize(sets.dropDuplicates(["doc_id"])) if sets.count() > hopeful.count() else sets
+
+
 def _leading_entries(sets: DataFrame, settings: JaccardSettings) -> DataFrame:
     """The entries that can be the rarest common column of a similar pair.
 
@@ -185,47 +232,53 @@ def _leading_entries(sets: DataFrame, settings: JaccardSettings) -> DataFrame:
     )
 
 
-def _strips(leading: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """(doc_id, strip): rows gather around their most popular leading column, in bounded strips."""
+def _anchored(leading: DataFrame) -> DataFrame:
+    """Give alike rows one `anchor`: the first row of their most popular leading column."""
     popularity = [F.count("*").alias("rows"), F.min("doc_id").alias("first")]
-    anchored = (
+    return (
         with_group_totals(leading, ["shingle"], *popularity)
         .where("rows > 1")
         .groupBy("doc_id", "size")
-        .agg(F.expr("min(struct(-rows, first)).first").alias("anchor"))
-    )
-    parts = F.greatest(F.count("*") / settings.strip_rows, F.sum("size") / settings.strip_entries)
-    return with_group_totals(anchored, ["anchor"], F.ceil(parts).alias("parts")).selectExpr(
-        "doc_id", "xxhash64(anchor, pmod(xxhash64(doc_id), parts)) AS strip"
+        .agg(F.expr("min(struct(-rows, first)).first AS anchor"), F.lit(False).alias("connected"))
     )
 
 
-def _tile_rows(leading: DataFrame, strips: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """The rows of each tile. A strip meets itself, and those that may hold a partner."""
-    extents = (
-        leading.join(strips, "doc_id")
-        .groupBy("shingle", "strip")
-        .agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
-    )
-    left, right = (
-        extents.toDF("shingle", f"{side}_strip", f"{side}_size", f"{side}_reach")
-        for side in ("left", "right")
+def _with_connected_apart(
+    anchored: DataFrame, roots: DataFrame, settings: JaccardSettings
+) -> DataFrame:
+    """Anchor the rows of each component that fills a strip at its root, marked as `connected`."""
+    sized = with_group_totals(roots, ["parent"], F.count("*").alias("rows"))
+    large = sized.where(F.col("rows") >= settings.strip_rows).selectExpr("node doc_id", "parent")
+    return anchored.join(large, "doc_id", "left").selectExpr(
+        "doc_id", "size", "coalesce(parent, anchor) AS anchor", "parent IS NOT NULL AS connected"
     )
-    part, whole = settings.ratio.as_integer_ratio()
-    crossings = (
-        join_on(left, right, ["shingle"], "inner")
-        .where("left_strip < right_strip")
-        .withColumn("reach", F.least("left_reach", "right_reach"))
-        .where(f"{part + whole} * reach >= {part} * (left_size + right_size)")
-        .select("left_strip", "right_strip")
-        .distinct()
-        .withColumn("strip", F.explode(F.array("left_strip", "right_strip")))
+
+
+def _in_strips(anchored: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """Cut each anchor's rows into bounded strips. Only connected strips share a `family`."""
+    parts = F.greatest(F.count("*") / settings.strip_rows, F.sum("size") / settings.strip_entries)
+    counted = with_group_totals(anchored, ["anchor", "connected"], F.ceil(parts).alias("parts"))
+    return counted.selectExpr(
+        "*",
+        "pmod(xxhash64(doc_id), parts) AS part",
+        "xxhash64(anchor, connected, part) AS strip",
+        "if(connected, xxhash64(anchor), strip) AS family",
     )
-    diagonal = strips.withColumns({"left_strip": F.col("strip"), "right_strip": F.col("strip")})
-    return diagonal.unionByName(join_on(strips, crossings, ["strip"], "inner")).selectExpr(
-        "doc_id",
-        "left_strip",
-        "right_strip",
-        "strip = left_strip AS in_left",
-        "strip = right_strip AS in_right",
+
+
+def _neighbouring_tiles(strips: DataFrame) -> DataFrame:
+    """The rows of the tiles that join each anchor's strips in a ring."""
+    following = "xxhash64(anchor, connected, pmod(part + 1, parts)) AS right_strip"
+    return _rows_of_tiles(strips.selectExpr("strip AS left_strip", following), strips)
+
+
+def _rows_of_tiles(tiles: DataFrame, strips: DataFrame) -> DataFrame:
+    sides = F.explode(F.array_distinct(F.array(*_TILE))).alias("strip")
+    wanted = tiles.select(*_TILE).distinct().select("*", sides)
+    return join_on(strips, wanted, ["strip"], "inner").selectExpr(
+        "doc_id", *_TILE, "strip = left_strip AS in_left", "strip = right_strip AS in_right"
     )
+
+
+def _edges(summaries: DataFrame) -> DataFrame:
+    return summaries.selectExpr("doc_id AS node", "least_id AS parent").where("node > parent")

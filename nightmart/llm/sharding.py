@@ -70,8 +70,8 @@ def assign_shards(docs: DataFrame, settings: ShardSettings = ShardSettings()) ->
     `docs` needs doc_id and text; all its columns are kept, except an earlier shard or slot. Each
     boundary lies within the tolerance of its ideal place or, where documents are too coarse for
     that, within half the largest document. Equal texts share a shard unless that would break this
-    promise. Null ids and texts are placed like any others; repeated rows get neighbouring slots.
-    With fewer documents than shards, some shards stay empty.
+    promise. Null ids and texts are placed like any others. A row and its repeats count as one
+    document, in neighbouring slots. With fewer documents than shards, some shards stay empty.
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pieces_per_shard = -(-partitions // settings.shards)

@@ -40,18 +40,9 @@ def unused_name(rows: DataFrame, stem: str) -> str:
     return name
 
 
-def with_ids(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The documents whose doc_id is among the chosen ones."""
-    return _match_ids(docs, chosen, "left_semi")
-
-
 def without_ids(docs: DataFrame, excluded: DataFrame) -> DataFrame:
     """The documents whose doc_id is null or not among the excluded ones."""
-    return _match_ids(docs, excluded, "left_anti")
-
-
-def _match_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     # While the ids are few they go to the texts. Beyond that, the texts are shuffled once.
     name = unused_name(docs, "id")
-    stored = materialize(ids.select(F.col("doc_id").alias(name)))
-    return docs.join(broadcast_if_few(stored), F.col("doc_id") == F.col(name), how)
+    stored = materialize(excluded.select(F.col("doc_id").alias(name)))
+    return docs.join(broadcast_if_few(stored), F.col("doc_id") == F.col(name), "left_anti")

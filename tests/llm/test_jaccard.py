@@ -7,7 +7,7 @@ from random import Random
 import duckdb
 import pytest
 
-from nightmart.llm import queries
+from nightmart.llm import incidence, queries
 from nightmart.llm.jaccard import (
     JaccardSettings,
     drop_near_duplicates,
@@ -85,6 +85,24 @@ def test_groups_and_link_counts(spark, settings, batch_rows):
 
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
         assert_same_rows(near_duplicate_groups(documents(spark, texts), settings), expected)
+        kept = drop_near_duplicates(documents(spark, texts), settings)
+    assert rows_of(kept, "doc_id") == sorted({(min(group),) for group in groups})
+
+
+def test_dropping_a_crowd_of_near_copies_takes_tiles_in_proportion_to_it(spark, monkeypatch):
+    random = Random(20)
+    text, tiles = prose(random, 200), spark.sparkContext.accumulator(0)
+    summarize = incidence.tile_summary
+
+    def counted(tile, threshold):
+        tiles.add(1)
+        return summarize(tile, threshold)
+
+    monkeypatch.setattr(incidence, "tile_summary", counted)
+    crowd = documents(spark, [edited(random, text, 2) for _ in range(2_000)])
+
+    assert rows_of(drop_near_duplicates(crowd, JaccardSettings(strip_rows=20)), "doc_id") == [(0,)]
+    assert 100 <= tiles.value <= 300
 
 
 def test_pairs_at_another_threshold_lose_no_link_between_different_texts(spark):
