@@ -3,6 +3,7 @@
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the input tables, and works
 on all that the stage before it kept. All stages return the columns of `documents`; the last adds
 `shard` and `slot`. Null and empty texts leave in the first stage, and an empty table stays empty.
+Further columns and nulls in them pass through, and a repeated row shares the fate of its original.
 """
 
 from pyspark.sql import DataFrame, SparkSession
