@@ -32,7 +32,7 @@ ROUNDING_DRIFT = """client_id STRING, platform STRING, month DATE, ad_rows BIGIN
 
 def campaign_scorecard(ads: DataFrame, web: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each ad campaign's totals in its client's reporting window, ranked by return on spend."""
-    span, _ = window_spans(calendar)
+    span = window_spans(calendar).observed
     days = (
         span.cut(ads, "source_date")
         .groupBy(*AD_CAMPAIGN, "source_date", match_key("matched_ga4_campaign"))

@@ -61,6 +61,13 @@ class Span(NamedTuple):
         return rows.where(F.col(day).between(first, last))
 
 
+class Spans(NamedTuple):
+    """The least range that holds every client's window: in observed days, and in mart dates."""
+
+    observed: Span
+    shown: Span
+
+
 def date_shifts(deployments: DataFrame, daily: DailyTables, run: Run) -> DataFrame:
     """`latest_date` and `shift_days` of every client that has raw rows, deployed or not."""
     latest = daily.source_dates().groupBy(CLIENT).agg(F.max("source_date").alias("latest_date"))
@@ -128,15 +135,15 @@ def calendar_of(inputs: Inputs, run: Run) -> DataFrame:
     return materialize(calendar.drop("fault"))
 
 
-def window_spans(calendar: DataFrame) -> tuple[Span, Span]:
-    """The least ranges that hold every client's window: in observed days, and in mart dates."""
+def window_spans(calendar: DataFrame) -> Spans:
+    """The days that a job has to read if it looks only into these clients' windows."""
     bounds = calendar.selectExpr(
         "min(unix_date(window_start) - shift_days)",
         "max(unix_date(watermark))",
         "min(unix_date(window_start))",
         "max(unix_date(window_end))",
     ).first()
-    return Span(*bounds[:2]), Span(*bounds[2:])
+    return Spans(Span(*bounds[:2]), Span(*bounds[2:]))
 
 
 def expecting(calendar: DataFrame, mart: str) -> DataFrame:

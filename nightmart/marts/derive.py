@@ -12,11 +12,13 @@ from nightmart.marts.calendar import (
     RECONCILIATION,
     SCORECARD,
     expecting,
+    window_spans,
 )
 from nightmart.marts.funnel import booking_funnel
 from nightmart.marts.performance import daily_performance
 from nightmart.marts.reconciliation import reconcile
 from nightmart.marts.scorecard import kpi_summary
+from nightmart.operators.combine import stack
 from nightmart.session import in_parallel
 from nightmart.sources.inputs import DailyTables
 
@@ -63,7 +65,7 @@ class DerivedMarts:
             days = booking_funnel(self[PERFORMANCE], daily.web, daily.bookings, clients)
             return days.join(clients, CLIENT, "left_semi")
         if mart == SCORECARD:
-            return kpi_summary(
-                self[PERFORMANCE], self[RECONCILIATION], self[FUNNEL], daily.web, clients
-            )
+            flags = self[RECONCILIATION].where("is_flagged").drop("platform_conversions")
+            paid = stack([self[PERFORMANCE], flags])
+            return kpi_summary(paid, self[FUNNEL], daily.web, clients, window_spans(clients))
         raise KeyError(mart)

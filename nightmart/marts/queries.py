@@ -1,6 +1,7 @@
 """Named queries for the marts, and for the stages inside them that explain a surprising figure."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nightmart.functions.dates import month_of, week_of
 from nightmart.functions.measures import sums
@@ -174,8 +175,7 @@ def web_days_in_window(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RU
     """The days of web traffic that make up each client's scorecard."""
     inputs = Inputs(spark, data_dir)
     clients = calendar.expecting(calendar.calendar_of(inputs, run), calendar.SCORECARD)
-    observed, _ = calendar.window_spans(clients)
-    web = days.web_days(observed.cut(inputs[WEB], "source_date"))
+    web = days.web_days(calendar.window_spans(clients).observed.cut(inputs[WEB], "source_date"))
     return in_dollars(calendar.join_window(shift_dates(web, clients), clients))
 
 
@@ -204,15 +204,16 @@ def stored_windows(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -
 def _with_scorecard(inputs: Inputs, run: Run) -> StoredMarts:
     """The nightly scorecard, fed with just those days and columns of the marts that it reads."""
     clients = calendar.expecting(calendar.calendar_of(inputs, run), calendar.SCORECARD)
-    observed, _ = calendar.window_spans(clients)
-    daily = inputs.daily().each(lambda rows: observed.cut(rows, "source_date"))
-    paid = materialize(
-        performance.daily_performance(daily.ads, daily.web, clients).select(
-            *CLIENT_DAY, "platform", "spend", "ga4_purchases", *scorecard.DELIVERY
-        )
+    spans = calendar.window_spans(clients)
+    daily = inputs.daily().each(lambda rows: spans.observed.cut(rows, "source_date"))
+    platforms = (
+        performance.daily_performance(daily.ads, daily.web)
+        .groupBy(*CLIENT, F.col("date").alias("source_date"), "platform")
+        .agg(*sums(*scorecard.DELIVERY, "ga4_purchases", spend=money("spend")))
     )
+    paid = shift_dates(classify_discrepancy(in_dollars(platforms), clients), clients)
     booked = shift_dates(days.booking_days(daily.bookings), clients)
-    summary = scorecard.kpi_summary(paid, reconcile(paid, clients), booked, daily.web, clients)
+    summary = scorecard.kpi_summary(paid, booked, daily.web, clients, spans)
     marts = StoredMarts(Warehouse.scratch(inputs.spark))
     marts.table(calendar.SCORECARD).replace(summary)
     return marts

@@ -10,9 +10,9 @@ from nightmart.marts.calendar import (
     FUNNEL,
     SCORECARD,
     WINDOW_DAYS,
+    Spans,
     expecting,
     shift_dates,
-    window_spans,
     window_totals,
 )
 from nightmart.marts.days import SOURCE_DAY, activity_days, web_days
@@ -40,29 +40,22 @@ DELIVERY = ["clicks", "impressions", "platform_conversions"]
 
 
 def kpi_summary(
-    performance: DataFrame,
-    reconciliation: DataFrame,
-    funnel: DataFrame,
-    web: DataFrame,
-    calendar: DataFrame,
+    paid: DataFrame, booked: DataFrame, web: DataFrame, calendar: DataFrame, spans: Spans
 ) -> DataFrame:
-    """One row per client whose sources allow a scorecard, from the other three marts.
+    """One row per client whose sources allow a scorecard. `spans` are the calendar's.
 
-    Web figures come from the raw rows, so that ad matches cannot multiply them. Only the days that
-    lie in some window are read, and they are summed before they meet the clients. Sums over an
-    empty window are null, and so are booking rates without a booking system.
+    By client and `date`, `paid` holds spend in cents, delivery and reconciliation flags, and
+    `booked` the appointments. Web figures come from the raw rows, so that ad matches cannot
+    multiply them. Only the days that lie in some window are read, and they are summed before they
+    meet the clients. Sums over an empty window are null, as are rates without a booking system.
     """
     clients = expecting(calendar, SCORECARD)
-    observed, shown = window_spans(clients)
-    web = observed.cut(web, "source_date")
-    performance, reconciliation, funnel = (
-        shown.cut(mart, "date") for mart in (performance, reconciliation, funnel)
-    )
+    flags = F.col("is_flagged").cast("int").alias("flags")
+    paid, booked = (spans.shown.cut(rows, "date") for rows in (paid, booked))
     parts = [
-        performance.select(*CLIENT_DAY, money("spend").alias("spend"), *DELIVERY),
-        reconciliation.where("is_flagged").selectExpr(*CLIENT_DAY, "1 AS flags"),
-        funnel.select(*CLIENT_DAY, "appointments_booked", "no_shows"),
-        shift_dates(web_days(web), clients).drop("source_date"),
+        paid.select(*CLIENT_DAY, money("spend").alias("spend"), *DELIVERY, flags),
+        booked.select(*CLIENT_DAY, "appointments_booked", "no_shows"),
+        shift_dates(web_days(spans.observed.cut(web, "source_date")), clients).drop("source_date"),
     ]
     takes_bookings = F.array_contains("expected_marts", FUNNEL)
     summed = window_totals(align_on_spine(parts, CLIENT_DAY), clients).withColumns(

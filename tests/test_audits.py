@@ -1,6 +1,7 @@
 """Audits on cases worked out by hand, and the side tables that jobs leave behind."""
 
 import re
+from dataclasses import replace
 from datetime import date
 from functools import partial
 from unittest.mock import patch
@@ -9,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from nightmart.catalog import named_queries
-from nightmart.marts.calendar import FUNNEL, PERFORMANCE, RECONCILIATION
-from nightmart.marts.scorecard import kpi_summary
+from nightmart.marts.calendar import SCORECARD
+from nightmart.marts.derive import DerivedMarts
 from nightmart.marts.store import StoredMarts
 from nightmart.plans import extract
 from nightmart.plans.transform import transform
@@ -86,8 +87,10 @@ def test_the_scorecard_opens_only_the_weeks_of_its_windows(spark, folders, wareh
     settings = inputs["deployments"], inputs["source_tables"]
     calendar = transform(*settings, inputs.daily(), warehouse, DEFAULT_RUN)
     land_unchanged(warehouse, WEB, inputs[WEB])
-    stored = [marts.table(mart).read() for mart in (PERFORMANCE, RECONCILIATION, FUNNEL)]
-    scorecard = kpi_summary(*stored, raw_table(warehouse, WEB).read(), calendar)
+    daily = replace(inputs.daily(), web=raw_table(warehouse, WEB).read())
+    scorecard = DerivedMarts(
+        daily, calendar, lambda mart, rows: rows if mart == SCORECARD else marts.table(mart).read()
+    )[SCORECARD]
 
     assert len(re.findall(r"PartitionFilters: .*week#\d+ >= .*<=", plan_of(scorecard))) == 4
     # In the tree, an aggregate stands directly over the raw rows, below any join.
