@@ -10,7 +10,7 @@ exactly once, whatever the number of speakers. Examples are written in ChatML:
     Hi<|im_end|>
 
 A dialogue of any length is handled: it is numbered in sorted slices and continues over several
-parts, so no task and no row has to hold all of it.
+parts, so no task and no row has to hold all of it. That numbering moves only the turns' lengths.
 """
 
 import base64
@@ -31,15 +31,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
 from nightmart.llm.shingles import in_pieces
-from nightmart.operators.joins import join_on
+from nightmart.operators.joins import broadcast_if_few, join_on, restrict_to_keys
 from nightmart.operators.ordering import running_sum, scan
 from nightmart.session import ship_with_tasks
+from nightmart.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 UNNAMED_SPEAKER = "unknown"
 
+_ORDER = ["unnumbered", "turn", "speaker", "digest"]
+
 # How byte-level BPE vocabularies expect text to be split before merging.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # That pattern backtracks through white space, so a longer run than this is encoded in stretches.
@@ -64,28 +67,34 @@ def rotate_perspectives(turns: DataFrame, settings: ChatSettings = ChatSettings(
     broken by a backslash, so nobody can forge a turn.
 
     A null role is the speaker 'unknown' and a null text is empty. Turns are ordered by number, a
-    null one last, then by speaker and text; a repeated row counts once. Rows without a conv_id form
-    one dialogue. One that has only system turns gives no row. Other columns are ignored.
+    null one last, then by speaker and a hash of the text; a repeated row counts once. Rows without
+    a conv_id form one dialogue. One of only system turns gives no row. Other columns are ignored.
     """
-    distinct = turns.select(
+    name = F.regexp_replace(_defused(F.col("speaker")), r"\s", "_")
+    is_system = F.col("speaker") == settings.system_role
+    spoken = turns.select(
         "conv_id",
         F.col("turn").isNull().alias("unnumbered"),
         "turn",
         F.coalesce(F.col("role").cast("string"), F.lit(UNNAMED_SPEAKER)).alias("speaker"),
         _defused(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("words"),
-    ).distinct()
-    name = F.regexp_replace(_defused(F.col("speaker")), r"\s", "_")
-    is_system = F.col("speaker") == settings.system_role
-    header = F.when(is_system, "system").otherwise(F.concat(F.lit("user name="), name))
-    measured = distinct.withColumn("header", header).withColumn(
-        "chars", F.length(_rendered(F.col("header"), F.col("words"))).cast("long")
+    ).withColumns(
+        {
+            "digest": F.xxhash64("unnumbered", "turn", "speaker", "words"),
+            "header": F.when(is_system, "system").otherwise(F.concat(F.lit("user name="), name)),
+        }
+    )
+    continued = materialize(_parts_of_long_dialogues(spoken, settings.part_chars))
+    part_of = broadcast_if_few(continued.drop("speaker"))
+    parts = (
+        join_on(spoken, part_of, ["conv_id", "digest"])
+        .groupBy("conv_id", F.coalesce("part", F.lit(0)).alias("part"))
+        .agg(F.sort_array(F.collect_set(F.struct(*_ORDER, "header", "words"))).alias("turns"))
     )
-    order = ["unnumbered", "turn", "speaker", "words"]
-    placed = scan(measured, ["conv_id"], order, split=True, upto=running_sum(F.col("chars")))
-    part = F.expr(f"(upto - chars) div {settings.part_chars}").alias("part")
-    in_order = F.sort_array(F.collect_list(F.struct("upto", "speaker", "header", "words")))
-    parts = placed.groupBy("conv_id", part).agg(in_order.alias("turns"))
-    speakers = placed.where(~is_system).selectExpr("conv_id", "speaker AS perspective")
+    # A dialogue in one part shows its participants. Those of a longer one may be silent in a part.
+    everyone = materialize(continued.where(~is_system).select("conv_id", "speaker").distinct())
+    present = F.array_except("turns.speaker", F.array(F.lit(settings.system_role)))
+    participants = F.when(F.col("speaker").isNull(), present).otherwise(F.array("speaker"))
 
     def as_seen(turn: Column) -> Column:
         own = turn["speaker"] == F.col("perspective")
@@ -94,7 +103,8 @@ def rotate_perspectives(turns: DataFrame, settings: ChatSettings = ChatSettings(
         return F.struct(text.alias("text"), target.alias("target"))
 
     return (
-        join_on(parts, speakers.distinct(), ["conv_id"], "inner")
+        join_on(parts, everyone, ["conv_id"])
+        .withColumn("perspective", F.explode(participants))
         .withColumn("seen", F.transform("turns", as_seen))
         .select(
             "conv_id",
@@ -127,9 +137,21 @@ def with_token_masks(examples: DataFrame, vocabulary: str | None = None) -> Data
     return given.mapInArrow(partial(_tokenize, shipped=shipped), schema)
 
 
+def _parts_of_long_dialogues(spoken: DataFrame, part_chars: int) -> DataFrame:
+    """(conv_id, digest, speaker, part) for each turn of the dialogues that one part cannot hold."""
+    chars = F.length(_rendered(F.col("header"), F.col("words"))).cast("long").alias("chars")
+    sizes = materialize(spoken.select("conv_id", *_ORDER, chars).distinct())
+    long = sizes.groupBy("conv_id").agg((F.sum("chars") > part_chars).alias("is_long"))
+    own = restrict_to_keys(sizes, long.where("is_long"), ["conv_id"])
+    placed = scan(own, ["conv_id"], _ORDER, split=True, upto=running_sum(F.col("chars")))
+    part = f"(upto - chars) div {part_chars} AS part"
+    return placed.selectExpr("conv_id", "digest", "speaker", part)
+
+
 def _defused(text: Column) -> Column:
     """Put one more backslash between '<' and '|'. Taking one out again restores any text."""
-    return F.regexp_replace(text, r"<(\\*+)\|", r"<\\$1|")
+    defused = F.regexp_replace(text, r"<(\\*+)\|", r"<\\$1|")
+    return F.when(text.contains("|"), defused).otherwise(text)
 
 
 def _rendered(header: Column, words: Column) -> Column:

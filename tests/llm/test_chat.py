@@ -72,7 +72,9 @@ def test_nulls_ties_and_repeats(spark):
         (1, "b", 0, 4),
     ]
     own = masked(found.where("perspective = 'a'").first())
-    assert list(map(restored, own)) == ["y", "z", "last"]
+    assert list(map(restored, own)) in (["y", "z", "last"], ["z", "y", "last"])
+    reordered = rotate_perspectives(table(spark, TURNS, rows[::-1]))
+    assert rows_of(reordered, "text") == rows_of(found, "text")
 
 
 @pytest.mark.parametrize("extra", ["", " " * 1_200_000 + "x"], ids=["short", "very long blank"])
