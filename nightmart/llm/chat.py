@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
 from nightmart.llm.shingles import in_pieces
+from nightmart.llm.tables import decodable
 from nightmart.operators.joins import broadcast_if_few, join_on, restrict_to_keys
 from nightmart.operators.ordering import running_sum, scan
 from nightmart.session import ship_with_tasks
@@ -76,8 +77,8 @@ def rotate_perspectives(turns: DataFrame, settings: ChatSettings = ChatSettings(
         "conv_id",
         F.col("turn").isNull().alias("unnumbered"),
         "turn",
-        F.coalesce(F.col("role").cast("string"), F.lit(UNNAMED_SPEAKER)).alias("speaker"),
-        _defused(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("words"),
+        F.coalesce(decodable("role"), F.lit(UNNAMED_SPEAKER)).alias("speaker"),
+        _defused(F.coalesce(decodable("text"), F.lit(""))).alias("words"),
     ).withColumns(
         {
             "digest": F.xxhash64("unnumbered", "turn", "speaker", "words"),

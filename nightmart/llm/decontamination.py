@@ -35,7 +35,7 @@ from nightmart.llm.shingles import (
     spread,
     starts_run,
 )
-from nightmart.llm.tables import texts_of, without_ids
+from nightmart.llm.tables import decodable, texts_of, without_ids
 from nightmart.operators.combine import stack
 from nightmart.operators.ordering import running_sum, scan
 from nightmart.session import ship_with_tasks
@@ -109,6 +109,7 @@ def find_items(
     """
     sets = materialize(
         texts_of(items, "item_id")
+        .select("item_id", decodable("text"))
         .distinct()
         .mapInArrow(partial(_item_sets, settings=settings), "item_id BIGINT, set ARRAY<BIGINT>")
         .selectExpr("*", "size(set) AS size", "xxhash64(item_id, set) AS tie", "0 AS everything")
@@ -117,7 +118,7 @@ def find_items(
     total = sets.agg(F.sum("size")).first()[0] or 0
     # Blocks follow the order of size, so that each holds few partitions.
     placed = scan(sets, ["everything"], ["size", "tie"], upto=running_sum(F.col("size")))
-    texts = texts_of(docs)
+    texts = texts_of(docs).select("doc_id", decodable("text"))
 
     def search(block: int) -> DataFrame:
         chosen = placed.where(f"(upto - size) div {settings.block_shingles} = {block}")

@@ -26,6 +26,7 @@ from nightmart.llm.dom import HINT, KIND, Forest, parse_pages
 from nightmart.llm.layouts import compose_page, is_article_text
 from nightmart.llm.node_features import looks_like_furniture, node_features
 from nightmart.llm.shingles import in_pieces, scramble
+from nightmart.llm.tables import decodable
 from nightmart.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -54,7 +55,7 @@ def fit_extractor(
     """Fit the trees for a table with an `html` column, which may be empty or mark no article."""
     drawn_share = min(training.crawled_pages / max(pages.count(), 1), 1)
     crawled = (
-        pages.select(F.col("html").cast("string"))
+        pages.select(decodable("html"))
         .withColumn("seed", F.xxhash64("html"))
         .where(F.shiftrightunsigned("seed", 11) < int(drawn_share * 2**53))
         .distinct()
@@ -78,9 +79,7 @@ def extract_main_text(pages: DataFrame, trees: BoostedTrees) -> DataFrame:
     styles, controls and hidden elements never count as text. Null or empty HTML gives an empty
     text, and a null page_id or URL is passed on. Other columns are ignored.
     """
-    given = pages.selectExpr(
-        "CAST(page_id AS BIGINT) AS page_id", "string(url) AS url", "string(html) AS html"
-    )
+    given = pages.select(pages.page_id.cast("long"), pages.url.cast("string"), decodable("html"))
     schema = "page_id BIGINT, url STRING, text STRING"
     return given.mapInArrow(partial(_extract, trees=trees), schema)
 

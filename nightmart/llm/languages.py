@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightmart.llm.shingles import Ragged, in_pieces, starts_run, sum_between
-from nightmart.llm.tables import literal_table, texts_of
+from nightmart.llm.tables import decodable, literal_table, texts_of
 from nightmart.operators.ranking import top_rows
 from nightmart.session import ship_with_tasks
 from nightmart.sources.scratch import materialize
@@ -104,7 +104,7 @@ def fit_languages(
     The sample is each language's texts with the least hashes, so the model depends on nothing but
     the labelled texts. Labels that would need over `MAX_MACHINES` machines are refused.
     """
-    usable = labelled.select(*(F.col(name).cast("string") for name in ("text", "lang"))).where(
+    usable = labelled.select(decodable("text"), decodable("lang")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)
     )
     usable = usable.withColumn("draw", F.xxhash64("text"))
@@ -151,7 +151,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     one without a letter, and any text under a model that learned nothing get 'und' and 0. Equal
     votes go to the greater sum of margins, then to the first language by code point.
     """
-    return texts_of(docs).mapInArrow(
+    texts = texts_of(docs).select("doc_id", decodable("text"))
+    return texts.mapInArrow(
         partial(_predict, model=model), "doc_id BIGINT, lang_pred STRING, score DOUBLE"
     )
 

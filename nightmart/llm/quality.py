@@ -43,7 +43,7 @@ _SENTENCE_END = "[.!?:…。！？؟۔।።]"
 _CLOSERS = r"""[\s"'”’“»«)\]」』]*"""
 _MENU_SEPARATOR = r"\||\s[>»›·•/]\s"
 
-# Phrases of page furniture, in lower case.
+# Phrases of page furniture. Case is ignored.
 BOILERPLATE_PHRASES = (
     "accept all cookies",
     "click here",
@@ -195,7 +195,7 @@ def _is_stock_phrase(lines: pa.Array, words: np.ndarray, rules: QualityRules) ->
     if rules.boilerplate_phrases:
         short = words <= rules.short_line_words
         phrases = "|".join(rf"\Q{phrase}\E" for phrase in rules.boilerplate_phrases)
-        found[short] = _count(pc.utf8_lower(lines.filter(short)), phrases) > 0
+        found[short] = _count(lines.filter(short), f"(?i){phrases}") > 0
     return found
 
 

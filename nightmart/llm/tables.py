@@ -3,7 +3,7 @@
 import json
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -23,6 +23,11 @@ def texts_of(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     return docs.select(F.col(key).cast("long").alias(key), text.alias("text"))
 
 
+def decodable(column: str) -> Column:
+    """The text with U+FFFD for any bytes that are not UTF-8, on which a Python task would fail."""
+    return F.make_valid_utf8(F.col(column).cast("string")).alias(column)
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of constants that lives in the plan, so that no Python worker has to supply it."""
     fields = struct_type(schema)

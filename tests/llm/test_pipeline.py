@@ -8,6 +8,7 @@ from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from nightmart.llm import queries
@@ -44,8 +45,11 @@ WITHOUT_PYTHON = ("license_labels", "source_mix", "document_shards", "url_verdic
 
 def write_tables(spark, folder: Path, **tables: list[tuple]) -> str:
     for name, schema in SCHEMAS.items():
-        rows = with_clashing_columns(table(spark, schema, tables.get(name, [])))
-        rows.write.parquet(str(folder / f"{name}.parquet"))
+        rows = table(spark, schema, tables.get(name, []))
+        # Deliberately corrupted text, made up for the tests: each emoji is cut off after two bytes.
+        text = "html" if name == "pages" else "text"
+        rows = rows.withColumn(text, F.expr(f"replace({text}, '😀', string(X'F09F'))"))
+        with_clashing_columns(rows).write.parquet(str(folder / f"{name}.parquet"))
     return str(folder)
 
 
@@ -103,13 +107,13 @@ def test_every_query_returns_a_row_for_each_row(spark, tmp_path, monkeypatch, te
             forbidden += ["Arrow", "Pandas", "Python"]
         assert not [operator for operator in forbidden if operator in plan_of(result)], name
         assert result.schema.simpleString().startswith(f"struct<{RESULTS[name]}"), name
-        assert result.toArrow().num_rows == len(texts), name
+        assert materialize(result).count() == len(texts), name
 
     def check_pipeline() -> None:
         assert corpus_pipeline.run(spark, folder).isEmpty()
 
     in_parallel(spark, check_pipeline, *(partial(check, name) for name in RESULTS))
-    encoded = [(text or "").encode() for text in texts]
+    encoded = [(text or "").encode().replace("😀".encode(), b"\xf0\x9f") for text in texts]
     assert rows_of(queries.document_shards(spark, folder), "doc_id", "size", "text_crc32") == [
         (number, len(text) + 1, zlib.crc32(text)) for number, text in enumerate(encoded)
     ]
