@@ -36,6 +36,8 @@ def build_session(
         options["spark.sql.shuffle.partitions"] = str(local_cores)
         # Every sort and hash table starts by clearing a page, which by default is up to 64 MB.
         options["spark.buffer.pageSize"] = "2m"
+        # Parquet pages carry checksums, so a local file needs no second file with more of them.
+        options["spark.hadoop.fs.file.impl"] = "org.apache.hadoop.fs.RawLocalFileSystem"
     options.update(settings or {})
     return SparkSession.builder.appName("nightmart").config(map=options).getOrCreate()
 
