@@ -45,17 +45,21 @@ class DerivedMarts:
         self._derived: dict[str, DataFrame] = {}
 
     def __getitem__(self, mart: str) -> DataFrame:
+        return self.derive(mart)
+
+    def derive(self, mart: str) -> DataFrame:
+        """Derive one mart, after those that it reads."""
         if mart not in self._derived:
-            self._derived[mart] = self._publish(mart, self._derive(mart))
+            self._derived[mart] = self._publish(mart, self._plan(mart))
         return self._derived[mart]
 
     def derive_all(self, one_at_a_time: bool = False) -> None:
         """Derive every mart, by default those of one stage together."""
         stages = [(mart,) for stage in STAGES for mart in stage] if one_at_a_time else STAGES
         for stage in stages:
-            in_parallel(self._calendar.sparkSession, *(partial(self.__getitem__, m) for m in stage))
+            in_parallel(self._calendar.sparkSession, *(partial(self.derive, m) for m in stage))
 
-    def _derive(self, mart: str) -> DataFrame:
+    def _plan(self, mart: str) -> DataFrame:
         daily, clients = self._daily, expecting(self._calendar, mart)
         if mart == PERFORMANCE:
             return daily_performance(daily.ads, daily.web, clients)

@@ -13,6 +13,7 @@ The data is observational: read the result together with its held-out error.
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +33,8 @@ ship_with_tasks(__name__)
 
 BLOCK_PLATFORMS = 32
 HELD_OUT_SHARE = 0.2
+# After so many days nothing is left of any spend, however slowly it fades.
+LINGERING_DAYS = 366
 # A client's blocks are fitted in turn until all agree on its loss this closely, or for so long.
 LOSS_TOLERANCE, MAX_CYCLES = 1e-3, 25
 
@@ -40,7 +43,7 @@ _DAY = "unix_date(source_date) AS day"
 _FITS = """client_id STRING, block BIGINT, platform STRING, spend DOUBLE, fitted_spend DOUBLE,
     carry_over DOUBLE, half_saturation DOUBLE, max_daily_revenue DOUBLE, attributed_revenue DOUBLE,
     marginal_return DOUBLE, days BIGINT, booking_revenue DOUBLE, held_out_error DOUBLE,
-    baseline_error DOUBLE, loss DOUBLE, settled BOOLEAN, first_day BIGINT, effect ARRAY<DOUBLE>,
+    baseline_error DOUBLE, loss DOUBLE, settled BOOLEAN, day ARRAY<INT>, effect ARRAY<DOUBLE>,
     early_effect ARRAY<DOUBLE>"""
 
 
@@ -61,8 +64,9 @@ def media_mix(
     """One row per client and platform of `spend`, a null platform too, with all that it spent.
 
     The fit covers the `days` from the client's first to its last day in `revenue`, up to
-    yesterday. A day between them without a row earned nothing. `fitted_spend` is the spend of those
-    days, and `attributed_revenue` what the platform caused on them. An effect that the days cannot
+    yesterday. A day between them without a row earned nothing, unless the client has been silent
+    for over a year, as after a stray date. `fitted_spend` is the spend of those days, and
+    `attributed_revenue` what the platform caused on them. An effect that the days cannot
     establish, as in a very short history, is 0 and has no curve; without any day, it is null.
     `marginal_return` is the revenue of one more dollar. `held_out_error` is the mean absolute
     error on the client's last days when fitted without them; `baseline_error` is the same
@@ -77,7 +81,7 @@ def media_mix(
     media, outcomes = in_parallel(
         spend.sparkSession,
         lambda: materialize(media),
-        lambda: materialize(_outcomes(revenue, sessions, run)),
+        lambda: materialize(_outcomes(daily, revenue, sessions, run)),
     )
 
     fits = None
@@ -109,10 +113,13 @@ def media_mix(
     )
 
 
-def _outcomes(revenue: DataFrame, sessions: DataFrame | None, run: Run) -> DataFrame:
-    """Per client and day: revenue, null where there is no such row, and sessions."""
+def _outcomes(
+    spend: DataFrame, revenue: DataFrame, sessions: DataFrame | None, run: Run
+) -> DataFrame:
+    """Per client and day with any row: revenue, null where there is no such row, and sessions."""
     earned = revenue.select(*SOURCE_DAY, F.nvl(money("booking_revenue"), F.lit(0)).alias("revenue"))
-    series = [earned.withColumn("sessions", F.lit(0)), *([] if sessions is None else [sessions])]
+    series = [rows.withColumn("sessions", F.lit(0)) for rows in (earned, spend.select(SOURCE_DAY))]
+    series += [] if sessions is None else [sessions]
     days = align_on_spine(series, SOURCE_DAY).where(F.col("source_date") <= run.yesterday)
     return days.selectExpr(*CLIENT, _DAY, "double(revenue) revenue", "double(sessions) sessions")
 
@@ -122,8 +129,7 @@ def _refit(media: DataFrame, outcomes: DataFrame, fits: DataFrame | None) -> Dat
     others, days = [], outcomes.selectExpr("*", "0D AS effect", "0D AS early_effect")
     if fits is not None:
         others = [without_keys(fits, media, _BLOCK)]
-        explained = others[0].selectExpr("*", "posexplode(arrays_zip(effect, early_effect))")
-        explained = explained.selectExpr(*CLIENT, "int(first_day + pos) AS day", "col.*")
+        explained = others[0].selectExpr(*CLIENT, "inline(arrays_zip(day, effect, early_effect))")
         days = restrict_to_keys(stack([days, explained]), media, CLIENT)
         days = days.groupBy(*CLIENT, "day").agg(*sums(*days.columns[2:]))
     fitted = media.groupBy(CLIENT).cogroup(days.groupBy(CLIENT)).applyInArrow(_fit_block, _FITS)
@@ -138,6 +144,17 @@ def _by_client(fits: DataFrame) -> DataFrame:
     )
 
 
+def _fitted_days(outcomes: pa.Table) -> np.ndarray:
+    earning, seen = (
+        outcomes["day"].filter(outcomes[name].is_valid()).to_numpy()
+        for name in ("revenue", "sessions")
+    )
+    if not len(earning):
+        return np.arange(0)
+    days = np.unique(seen[:, None] + np.arange(LINGERING_DAYS))
+    return days[(days >= earning.min()) & (days <= earning.max())]
+
+
 def _fit_block(media: pa.Table, outcomes: pa.Table) -> pa.Table:
     """One block's rows of the fits: on all days, and on all but the last ones for the test."""
     if not media.num_rows:
@@ -146,24 +163,20 @@ def _fit_block(media: pa.Table, outcomes: pa.Table) -> pa.Table:
     coded = media["platform"].combine_chunks().dictionary_encode(null_encoding="encode")
     platform, count = coded.indices.to_numpy(), len(coded.dictionary)
     day, amount = media["day"].to_numpy(), media["spend"].fill_null(0).to_numpy()
-    earning = outcomes["day"].filter(outcomes["revenue"].is_valid()).to_numpy()
-    days = np.arange(earning.min(), earning.max() + 1) if len(earning) else np.arange(0)
-    first_day = days[0] if len(days) else 0
+    days = _fitted_days(outcomes)
 
     def series(name: str) -> np.ndarray:
-        place, values = outcomes["day"].to_numpy() - first_day, outcomes[name].fill_null(0)
-        within = (place >= 0) & (place < len(days))
-        return np.bincount(place[within], values.to_numpy()[within], len(days)).astype(float)
+        rows = pc.index_in(pa.array(days, pa.int32()), outcomes["day"])
+        return outcomes[name].take(rows).fill_null(0).to_numpy()
 
-    # Spend from before the first day still lingers. After a year, nothing is left of it.
-    lead_in = 366 * bool(len(days))
-    place = day - first_day + lead_in
-    counts = (place >= 0) & (place < lead_in + len(days))
-    spend = np.zeros((count, lead_in + len(days)))
-    spend[platform[counts], place[counts].astype(int)] = amount[counts]
+    # Spend from before the first day still lingers.
+    lead_in = (days[:1, None] - np.arange(LINGERING_DAYS, 0, -1)).ravel()
+    timeline = np.append(lead_in, days)
+    spend, counts = np.zeros((count, len(timeline))), np.isin(day, timeline)
+    spend[platform[counts], np.searchsorted(timeline, day[counts])] = amount[counts]
 
     revenue, known = series("revenue"), int(len(days) * (1 - HELD_OUT_SHARE))
-    baseline = np.column_stack([np.eye(7)[days % 7], days - first_day, series("sessions")])
+    baseline = np.column_stack([np.eye(7)[days % 7], days - days[:1], series("sessions")])
     curves = Curves(spend, len(days))
     full = fit_curves(curves, baseline, revenue - series("effect"), len(days))
     early = fit_curves(curves, baseline, revenue - series("early_effect"), known)
@@ -174,20 +187,20 @@ def _fit_block(media: pa.Table, outcomes: pa.Table) -> pa.Table:
 
     figures = curves.describe(full) | {
         "spend": np.bincount(platform, amount, count),
-        "fitted_spend": spend[:, lead_in:].sum(axis=1),
+        "fitted_spend": spend[:, len(lead_in) :].sum(axis=1),
         "days": len(days),
         "booking_revenue": revenue.sum(),
         "held_out_error": held_out(early.misses),
         "baseline_error": held_out(plain.misses),
         "loss": full.misses @ full.misses,
         "settled": full.settled and early.settled,
-        "first_day": int(first_day),
     }
     return pa.table(
         {name: media[name][:count] for name in _BLOCK}
         | {"platform": coded.dictionary}
         | {name: pa.array(np.full(count, own), from_pandas=True) for name, own in figures.items()}
         | {
+            "day": pa.array([days.astype(np.int32)] * count, pa.list_(pa.int32())),
             "effect": pa.array(list(full.effects), pa.list_(pa.float64())),
             "early_effect": pa.array(list(early.effects), pa.list_(pa.float64())),
         }

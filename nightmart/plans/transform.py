@@ -23,12 +23,14 @@ def transform(
     run: Run,
     after_mart: Callable[[str], None] | None = None,
     spare_others: bool = False,
+    up_to: str | None = None,
 ) -> DataFrame:
     """Replace the stored marts in dependency order, and return the calendar they were built on.
 
     A client with a `fault` in that calendar is left out and keeps the marts it had. So do, with
     `spare_others`, all clients that are not in `deployments`. `after_mart` is called with each
-    mart's name once it is complete, before the next is begun.
+    mart's name once it is complete, before the next is begun. With `up_to`, the build ends once
+    that mart and those it reads are stored.
     """
     calendar = materialize(client_calendar(deployments, source_tables, daily, run))
     sound, faulty = calendar.where("fault IS NULL"), calendar.where("fault IS NOT NULL")
@@ -46,5 +48,9 @@ def transform(
             after_mart(mart)
         return stored
 
-    DerivedMarts(daily, sound, publish).derive_all(one_at_a_time=after_mart is not None)
+    marts = DerivedMarts(daily, sound, publish)
+    if up_to:
+        marts.derive(up_to)
+    else:
+        marts.derive_all(one_at_a_time=after_mart is not None)
     return calendar

@@ -59,7 +59,7 @@ def check_presentation_alignment(
     spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
 ) -> DataFrame:
     """Whether each client's performance mart ends yesterday, within its allowed lag."""
-    build = _FreshBuild(Inputs(spark, data_dir), run)
+    build = _FreshBuild(Inputs(spark, data_dir), run, PERFORMANCE)
     return build.findings([checks.presentation_alignment(run)], build.shape(PERFORMANCE))
 
 
@@ -80,7 +80,7 @@ def check_key_nulls(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN)
 def check_spend_anomaly(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Whether each client's daily spend spiked inside its reporting window."""
     inputs = Inputs(spark, data_dir)
-    build = _FreshBuild(inputs, run)
+    build = _FreshBuild(inputs, run, PERFORMANCE)
     spend = mart_spend_days(build.marts[PERFORMANCE])
     counts = figures.spike_counts(spend, inputs.settings(), build.calendar)
     return build.findings([checks.spend_anomaly()], counts)
@@ -90,7 +90,7 @@ def check_reconciliation_flags(
     spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
 ) -> DataFrame:
     """Whether each client's window holds more flagged reconciliation rows than it allows."""
-    build = _FreshBuild(Inputs(spark, data_dir), run)
+    build = _FreshBuild(Inputs(spark, data_dir), run, RECONCILIATION)
     counts = figures.flag_counts(build.marts[RECONCILIATION], build.calendar)
     return build.findings([checks.reconciliation_flags()], counts)
 
@@ -191,10 +191,11 @@ def extraction_volume_drops(spark: SparkSession, data_dir: str) -> DataFrame:
 class _FreshBuild:
     """Marts built into a scratch warehouse, for a single check to read back."""
 
-    def __init__(self, inputs: Inputs, run: Run):
-        warehouse, tables = Warehouse.scratch(inputs.spark), inputs["source_tables"]
+    def __init__(self, inputs: Inputs, run: Run, up_to: str | None = None):
+        warehouse = Warehouse.scratch(inputs.spark)
+        sources = inputs["deployments"], inputs["source_tables"], inputs.daily()
         self._check_settings = inputs["check_settings"]
-        self.calendar = transform(inputs["deployments"], tables, inputs.daily(), warehouse, run)
+        self.calendar = transform(*sources, warehouse, run, up_to=up_to)
         self.marts = StoredMarts(warehouse)
 
     def shape(self, mart: str) -> DataFrame:

@@ -19,6 +19,7 @@ from nightmart.sources.schemas import CATEGORIES, INPUT_SCHEMAS, struct_type
 from nightmart.sources.warehouse import Table, Warehouse
 
 _DIRECTORY = "client_id STRING, namespace STRING, table_name STRING, shared_table STRING"
+_VIEW_NOTE = "Published by nightmart"
 _SHARED_SCHEMAS = {category: INPUT_SCHEMAS[category] for category in CATEGORIES} | MART_SCHEMAS
 
 
@@ -53,16 +54,24 @@ class Namespaces:
         return self._warehouse.spark.sql(self._definition(entry))
 
     def register(self, prefix: str) -> list[str]:
-        """Make one client's two namespaces databases of views in the session's catalog."""
+        """Make one client's two namespaces databases of views in the session's catalog.
+
+        A view that an earlier call made is dropped once the directory no longer lists its table.
+        """
         if not re.fullmatch(r"\w+", prefix, re.ASCII):
             raise ValueError(f"{prefix!r} cannot begin a database name")
         spark, registered = self._warehouse.spark, []
         for namespace in (f"{prefix}_raw", f"{prefix}_marts"):
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+            views = spark.catalog.listTables(namespace)
+            stale = {view.name for view in views if view.description == _VIEW_NOTE}
             for entry in self._entries(namespace).toLocalIterator():
-                view = f"{namespace}.`{entry.table_name.replace('`', '``')}`"
+                view = f"{_view(namespace, entry.table_name)} COMMENT '{_VIEW_NOTE}'"
                 spark.sql(f"CREATE OR REPLACE VIEW {view} AS {self._definition(entry)}")
                 registered.append(f"{namespace}.{entry.table_name}")
+                stale.discard(entry.table_name.lower())
+            for name in stale:
+                spark.sql(f"DROP VIEW {_view(namespace, name)}")
         return sorted(registered)
 
     def describe(self) -> DataFrame:
@@ -114,6 +123,10 @@ def _columns(shared_table: str) -> list[str]:
     return [name for name in names if name not in ("client_id", "table_name")]
 
 
+def _view(namespace: str, name: str) -> str:
+    return f"{namespace}.`{name.replace('`', '``')}`"
+
+
 def _quoted(text: str) -> str:
     """A string literal in hexadecimal, which no character of the text can break out of."""
     return f"string(X'{text.encode().hex()}')"

@@ -100,6 +100,19 @@ def test_a_refused_client_keeps_its_marts_is_alerted_and_can_be_rerun_alone(comm
         namespaces.open("a_marts", "booking_funnel")
 
 
+def test_registered_views_follow_the_directory(spark, warehouse, tmp_path):
+    inputs = Inputs(spark, str(write_inputs(tmp_path / "inputs", two_clients())))
+    namespaces, listed = Namespaces(warehouse), inputs["source_tables"]
+    land_unchanged(warehouse, ADS, inputs[ADS])
+    namespaces.publish(inputs["deployments"], listed)
+    assert namespaces.register("b") == ["b_raw.ads", "b_raw.site"]
+
+    land_unchanged(warehouse, ADS, inputs[ADS].union(inputs[ADS]))
+    assert (spark.table("b_raw.ads").count(), spark.table("b_raw.site").count()) == (2, 0)
+    namespaces.publish(inputs["deployments"], listed.where("table_name = 'site'"))
+    assert namespaces.register("b") == ["b_raw.site"] and not spark.catalog.tableExists("b_raw.ads")
+
+
 def test_a_night_without_any_readable_input_still_queues_an_alert(command, warehouse):
     assert (command("run", None), command("alerts", None)) == (1, 0)
     (message,) = AlertDesk(warehouse).outbox.read().collect()

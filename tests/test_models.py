@@ -1,7 +1,7 @@
 """Models beat their baselines on held-out data, find planted effects, and never see the answer."""
 
 import math
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 
 import numpy as np
@@ -192,6 +192,13 @@ def test_media_mix_keeps_all_spend_however_little_revenue_is_known(spark):
     ]
 
 
+def test_a_stray_date_does_not_add_centuries_to_a_media_mix(spark):
+    ads = frame(spark, ADS, {"source_date": DAYS[0], "spend": 10})
+    takings = ({"source_date": day} for day in (date(1, 1, 1), DAYS[0]))
+    fitted = media_mix(ads, frame(spark, BOOKINGS, *takings, booking_revenue=50), DEFAULT_RUN)
+    assert rows_of(fitted, "days", "fitted_spend") == [(367, 10)]
+
+
 def test_media_mix_explains_held_out_days_of_the_ledgers(spark, data_root):
     fitted = queries.ledger_media_mix(spark, str(data_root / "sf0.1"))
     errors = set(rows_of(fitted.where("days > 300"), "held_out_error", "baseline_error"))
