@@ -105,7 +105,9 @@ def test_dropping_a_crowd_of_near_copies_takes_tiles_in_proportion_to_it(spark,
     assert 100 <= tiles.value <= 300
 
 
-def test_pairs_at_another_threshold_lose_no_link_between_different_texts(spark):
+def test_pairs_at_another_threshold_lose_no_link_between_different_texts(spark, monkeypatch):
+    # Small column blocks, so that each task gets several.
+    monkeypatch.setattr("nightmart.llm.jaccard._TEXT_BYTES_PER_BLOCK", 4_000)
     texts = awkward_corpus()
     settings = JaccardSettings(threshold=0.4, shingle_words=3, strip_rows=25)
     pairs, members = similar_pairs(documents(spark, texts), settings)
