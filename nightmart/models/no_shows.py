@@ -28,7 +28,8 @@ NO_SHOW_SCORES = """client_id STRING, service_category STRING, acquisition_chann
     weekday INT, appointments_booked BIGINT, no_shows BIGINT, baseline_rate DOUBLE,
     predicted_rate DOUBLE"""
 
-_SMOOTHED_RATE = "(coalesce(sum(no_shows), 0) + 1) / (coalesce(sum(appointments_booked), 0) + 2)"
+_ALL_BOOKED = "sum(double(appointments_booked))"
+_SMOOTHED_RATE = f"(coalesce(sum(double(no_shows)), 0) + 1) / (coalesce({_ALL_BOOKED}, 0) + 2)"
 _RATE = "1 / (1 + exp(-greatest(least(log_odds, 20), -20)))"
 
 
@@ -80,7 +81,7 @@ def with_baseline(cells: DataFrame, training: DataFrame) -> DataFrame:
 def log_losses(scored: DataFrame) -> DataFrame:
     """The mean log loss per appointment of the model and of the baseline."""
     loss = """-sum(no_shows * ln({0}) + (appointments_booked - no_shows) * ln(1 - {0}))
-        / sum(appointments_booked)"""
+        / sum(double(appointments_booked))"""
     return scored.selectExpr(
         f"{loss.format('predicted_rate')} AS model_log_loss",
         f"{loss.format('baseline_rate')} AS baseline_log_loss",
@@ -90,8 +91,9 @@ def log_losses(scored: DataFrame) -> DataFrame:
 def _fit_effects(cells: DataFrame, factor: str) -> DataFrame:
     """Per label, the log odds by which its shrunk rate differs from the rate expected so far."""
     levels = cells.groupBy(factor).agg(
-        F.expr(f"sum(appointments_booked * {_RATE}) / sum(appointments_booked) AS expected"),
-        *sums("no_shows", booked="appointments_booked"),
+        F.expr(f"sum(appointments_booked * {_RATE}) / {_ALL_BOOKED} AS expected"),
+        F.expr("sum(double(no_shows)) AS no_shows"),
+        F.expr(f"{_ALL_BOOKED} AS booked"),
     )
     shrunk = f"(no_shows + {PRIOR_APPOINTMENTS} * expected) / (booked + {PRIOR_APPOINTMENTS})"
     return levels.selectExpr(factor, f"{_logit(shrunk)} - {_logit('expected')} AS effect")

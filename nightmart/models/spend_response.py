@@ -20,7 +20,7 @@ def fit(ads: DataFrame) -> DataFrame:
         .groupBy("client_id", "platform", "source_date")
         .agg(*sums(spend=money("spend"), conversions="platform_reported_conversions"))
         .where("spend > 0 AND conversions >= 0")
-        .selectExpr("*", "ln(spend) AS x", "ln(1 + conversions) AS y")
+        .selectExpr("*", "ln(spend) AS x", "ln(1D + conversions) AS y")
     )
     lines = days.groupBy("client_id", "platform").agg(
         F.expr("count(*) AS days"),

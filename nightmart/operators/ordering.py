@@ -53,11 +53,11 @@ def row_number() -> Step:
 
 
 def group_sum(value: Column) -> Step:
-    """The sum of a value over the whole group."""
+    """The sum of a value over the whole group. An overflow spoils only that group."""
     return Step(
-        within=lambda rows: F.sum(value).over(_up_to(rows, Window.unboundedFollowing)),
-        summarize=lambda _: F.sum(value),
-        across=lambda summary, slices: F.sum(summary).over(
+        within=lambda rows: F.try_sum(value).over(_up_to(rows, Window.unboundedFollowing)),
+        summarize=lambda _: F.try_sum(value),
+        across=lambda summary, slices: F.try_sum(summary).over(
             _up_to(slices, Window.unboundedFollowing)
         ),
         complete=lambda own, carried: F.coalesce(carried, own),

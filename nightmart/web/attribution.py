@@ -124,8 +124,10 @@ def _credit_changes(ranges: DataFrame) -> DataFrame:
     """Per visitor and touch number: its channel, its whole credits and the change in its shares.
 
     A purchase without touches gets one of its own, numbered -1 to stay clear of the real ones.
-    Shares are decimals, so that what is added and later taken back cancels exactly.
+    Shares are decimals, so that what is added and later taken back cancels exactly. As in
+    `money`, an amount too large for them counts as a huge one that fits.
     """
+    amount = "signum(amount) * least(abs(double(amount)), 1e15)"
     spans = ranges.selectExpr(
         *VISITOR,
         f"if(first > last, '{UNATTRIBUTED}', channel) AS label",
@@ -133,7 +135,7 @@ def _credit_changes(ranges: DataFrame) -> DataFrame:
         "if(first > last, -1, last) AS high",
         "if(channel IS NULL, revenue, 0) AS amount",
         "CAST(purchases / (high - low + 1) AS DECIMAL(36, 20)) AS purchase_share",
-        "CAST(CAST(amount AS DOUBLE) / (high - low + 1) AS DECIMAL(36, 20)) AS revenue_share",
+        f"CAST({amount} / (high - low + 1) AS DECIMAL(36, 20)) AS revenue_share",
     )
     edges = spans.selectExpr(
         "*", "explode(if(purchase_share = 0, array('low'), array('low', 'high', 'past'))) AS edge"

@@ -3,11 +3,13 @@
 import json
 from dataclasses import replace
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from nightmart.alerts.dispatch import AlertDesk
+from nightmart.catalog import named_queries, plain_sql
 from nightmart.cli import main
 from nightmart.marts.calendar import PERFORMANCE, RECONCILIATION, SCORECARD
 from nightmart.marts.store import StoredMarts
@@ -15,12 +17,23 @@ from nightmart.plans.nightly import NightlyJob, run_summary, stored_state
 from nightmart.plans.offboarding import CLIENT_DATA, archive_of, offboard
 from nightmart.plans.verify import UNFINISHED_BUILD
 from nightmart.run import DEFAULT_RUN
+from nightmart.session import in_parallel
 from nightmart.sources.inputs import Inputs
 from nightmart.sources.namespaces import Namespaces
 from nightmart.sources.raw import land_unchanged, raw_table
 from nightmart.sources.schemas import ADS, WEB
+from nightmart.sources.scratch import materialize
 from nightmart.sources.warehouse import Warehouse
-from tests.support import Stop, failing_writes, rows_of, stop_after, write_inputs
+from tests.awkward_data import awkward_tables
+from tests.support import (
+    Stop,
+    assert_same_rows,
+    failing_writes,
+    rows_of,
+    run_sql,
+    stop_after,
+    write_inputs,
+)
 
 SECOND_ATTEMPT = replace(DEFAULT_RUN, attempt=2)
 
@@ -76,6 +89,27 @@ def test_absurd_figures_fail_their_own_client_only(command, warehouse, figures):
     assert reasons(warehouse, DEFAULT_RUN)["b"].startswith(f"The {ADS} figures add up to")
 
 
+def test_analyses_of_all_other_clients_ignore_absurd_figures(spark, tmp_path):
+    counts = ("clicks", "platform_reported_conversions", "sessions", "appointments_booked")
+    absurd = dict.fromkeys(counts, 2**63 - 1) | {"spend": 1e22, "booking_revenue": 1e30}
+    absurd["ecommerce"] = {"purchase_revenue_in_usd": 1e22}
+    tables = awkward_tables(seed=1)
+    spoiled = {
+        name: [row | absurd if row["client_id"] == "shifted" else row for row in rows]
+        for name, rows in tables.items()
+    }
+    sound, spoiled = write_inputs(tmp_path / "a", tables), write_inputs(tmp_path / "b", spoiled)
+
+    def check(name: str) -> None:
+        others = "client_id != 'shifted'"
+        expected = run_sql(f"FROM ({plain_sql(name)}) WHERE {others}", sound)
+        found = materialize(named_queries()[name](spark, str(spoiled)))
+        assert_same_rows(found.where(others), expected)
+
+    names = "kpi_summary spend_spikes traffic_spikes apportion_conversions multi_touch_attribution"
+    in_parallel(spark, *(partial(check, name) for name in names.split()))
+
+
 def test_a_refused_client_keeps_its_marts_is_alerted_and_can_be_rerun_alone(command, warehouse):
     assert command("run", two_clients()) == 0
     typo = {"client_id": "b", "check_name": "spend_anomaly", "severity": "CRITCAL"}
