@@ -50,6 +50,8 @@ MAX_MACHINES = 1_000
 _FEATURE_BITS = 15
 
 _GRAM_LENGTHS = (2, 3, 4)
+_PADDING = " " * max(_GRAM_LENGTHS)
+_STRETCH_CHARS = 1 << 20
 _LETTER = r"\p{L}"
 _SPACE = ord(" ")
 _FOLDED_ASCII = np.array([code if chr(code).isalpha() else _SPACE for code in range(128)], "<u4")
@@ -179,28 +181,45 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _vectorize(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
     """Each text's features and their values: the roots of their shares, a vector of length 1."""
-    padding = " " * max(_GRAM_LENGTHS)
-    padded = pc.binary_join_element_wise(" ", pc.utf8_lower(texts.cast(pa.string())), padding, "")
-    characters = np.frombuffer("".join([*padded.to_pylist(), padding]).encode("utf-32-le"), "<u4")
-    characters = np.where(characters < 128, _FOLDED_ASCII.take(characters, mode="clip"), characters)
+    padded = pc.binary_join_element_wise(" ", pc.utf8_lower(texts.cast(pa.string())), _PADDING, "")
+    joined = "".join([*padded.to_pylist(), _PADDING])
+    starts = np.append(0, np.cumsum(pc.utf8_length(padded).to_numpy()))
     rows = np.arange(len(texts), dtype=np.uint32) << np.uint32(_FEATURE_BITS)
-    row_of = np.repeat(rows, pc.utf8_length(padded).to_numpy())
 
-    gram, has_letter, keys = np.zeros(len(row_of), np.uint32), np.zeros(len(row_of), np.bool_), []
-    within_text = np.roll(row_of, 1 - len(padding)) == row_of
-    for length in range(1, len(padding) + 1):
-        last = characters[length - 1 : length - 1 + len(row_of)]
+    # A long text is counted stretch by stretch, so memory holds little more than the text itself.
+    stretches = []
+    for first in range(0, starts[-1], _STRETCH_CHARS):
+        end = min(first + _STRETCH_CHARS, starts[-1])
+        row_of = np.repeat(rows, np.diff(starts.clip(first, end + len(_PADDING))))
+        stretches.append(_count_grams(joined[first : end + len(_PADDING)], row_of, end - first))
+    keys, counts = map(np.concatenate, zip(*stretches))
+    if len(stretches) > 1:
+        keys, place = np.unique(keys, return_inverse=True)
+        counts = np.bincount(place, counts)
+
+    bounds = np.append(np.searchsorted(keys, rows), len(keys))
+    features = Ragged(keys.astype(np.intp) & ((1 << _FEATURE_BITS) - 1), bounds)
+    counts = counts.astype(np.float32)
+    totals = sum_between(counts, bounds, np.float32)
+    return features, np.sqrt(counts / np.repeat(totals, features.sizes))
+
+
+def _count_grams(text: str, row_of: np.ndarray, places: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys, of row and feature, of the grams at the first places, and their counts."""
+    characters = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    characters = np.where(characters < 128, _FOLDED_ASCII.take(characters, mode="clip"), characters)
+    last_row = np.pad(row_of, (0, len(_PADDING)), "edge")[len(_PADDING) - 1 :]
+    row_of, within_text = row_of[:places], row_of[:places] == last_row[:places]
+    gram, has_letter, keys = np.zeros(places, np.uint32), np.zeros(places, np.bool_), []
+    for length in range(1, len(_PADDING) + 1):
+        last = characters[length - 1 : length - 1 + places]
         gram = (gram + last) * np.uint32(0x9E3779B1)
         has_letter |= last != _SPACE
         if length in _GRAM_LENGTHS:
             keys.append((row_of | gram >> np.uint32(32 - _FEATURE_BITS))[has_letter & within_text])
     ordered = np.sort(np.concatenate(keys))
     firsts = np.flatnonzero(starts_run(ordered))
-    counts = np.diff(firsts, append=len(ordered)).astype(np.float32)
-    bounds = np.append(np.searchsorted(ordered[firsts], rows), len(firsts))
-    features = Ragged(ordered[firsts].astype(np.intp) & ((1 << _FEATURE_BITS) - 1), bounds)
-    totals = sum_between(counts, bounds, np.float32)
-    return features, np.sqrt(counts / np.repeat(totals, features.sizes))
+    return ordered[firsts], np.diff(firsts, append=len(ordered))
 
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
