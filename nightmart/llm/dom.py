@@ -27,7 +27,7 @@ KINDS = {
     "list": "ul ol dl",
     "item": "li dt dd",
     "table": "table thead tbody tfoot tr td th caption",
-    "inset": "blockquote pre figure figcaption",
+    "inset": "blockquote pre figure figcaption details summary",
     "article": "article",
     "main": "main",
     "header": "header",
@@ -41,8 +41,8 @@ HINTS = {
     "side": "aside rail secondary side sidebar widget widgets",
     "menu": "breadcrumb breadcrumbs crumbs links menu nav navbar navigation pager pagination skip",
     "footer": "bottom colophon contentinfo copyright foot footer legal",
-    "advert": "ad ads adsense adslot advert advertisement advertising adverts banner promo "
-    "promotion sponsor sponsored",
+    "advert": "ad ads adsbygoogle adsense adslot advert advertisement advertising adverts banner "
+    "promo promotion sponsor sponsored",
     "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice overlay popup",
     "comment": "comment commentlist comments discussion disqus feedback replies reply respond "
     "responses thread",
@@ -191,7 +191,9 @@ class _Builder:
     def _start_tag(self, tag: str, attributes: str) -> None:
         if tag in _VOID or (tag in _UNREAD and attributes.endswith("/")):
             # One line break is white space. Two in a row part paragraphs, as a rule does.
-            if tag == "hr" or (tag == "br" and self.after_break):
+            if tag == "hr":
+                self._end_paragraph()
+            elif tag == "br" and self.after_break:
                 self._end_block()
             elif tag == "br":
                 self._text(" ")
@@ -203,13 +205,11 @@ class _Builder:
             unread = unread or hidden or tag in _UNREAD
             self._push(_Open(tag, node, level, in_link or is_link, unread, outer | hints))
             return
-        if self.stack[self.stack[-1].block_level].tag == "p":
-            self._close_from(self.stack[-1].block_level)
+        self._end_paragraph()
         if tag in _ENDS:
             ended, limit = (max(self.levels[name][-1] for name in names) for names in _ENDS[tag])
             if ended > limit:
                 self._close_from(ended)
-        self._end_block()
         top = self.stack[-1]
         look = zlib.crc32(f"{tag} {classes}".encode())
         node = self._add_node(top.node, _KIND_OF_TAG.get(tag, KIND["box"]), hints, look)
@@ -222,6 +222,11 @@ class _Builder:
         elif tag == "p":
             self._end_block()
 
+    def _end_paragraph(self) -> None:
+        self._end_block()
+        if self.stack[self.stack[-1].block_level].tag == "p":
+            self._close_from(self.stack[-1].block_level)
+
     def _push(self, element: _Open) -> None:
         self.levels[element.tag].append(len(self.stack))
         self.stack.append(element)

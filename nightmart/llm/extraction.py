@@ -142,7 +142,7 @@ def _examples(
     """The nodes in question whose parent is kept: as they are, and without their cues."""
     holds_article = forest.in_subtree(forest.chars * in_article) > 0
     node = np.arange(len(holds_article))
-    asked = teaches & _is_in_question(forest) & (holds_article | forest.is_root)[forest.parent]
+    teaches = teaches & _is_in_question(forest) & (holds_article | forest.is_root)[forest.parent]
     place = (node - np.searchsorted(forest.page, forest.page)).astype(np.uint64)
     draws = scramble(seeds.view(np.uint64))[forest.page] + place
     plain = np.where(forest.kind >= KIND["article"], KIND["box"], forest.kind)
@@ -153,7 +153,7 @@ def _examples(
         look=np.where(seeds[forest.page] % 2 == 0, forest.look, plain),
     )
     for shown in (forest, without_cues):
-        draws = scramble(draws)
+        asked, draws = teaches & ~_passes_for_article(shown, holds_article), scramble(draws)
         features = node_features(shown)[:, asked]
         offsets = np.arange(features.shape[1] + 1, dtype=np.int32) * len(features)
         yield pa.record_batch(
@@ -163,3 +163,20 @@ def _examples(
                 "features": pa.ListArray.from_arrays(offsets, features.T.ravel()),
             }
         )
+
+
+def _passes_for_article(forest: Forest, holds_article: np.ndarray) -> np.ndarray:
+    """Furniture that nothing gives away, among the article's blocks or on a page without one.
+
+    Learning from it would only teach the trees to drop real text at random.
+    """
+    marked = looks_like_furniture(forest) | (forest.hints & HINT["copyright"] > 0)
+    is_plain = forest.in_subtree(marked + forest.link_chars + forest.controls) == 0
+    node, kept = np.arange(len(marked)), holds_article & ~forest.is_root
+    first_kept = np.full(len(node), len(node))
+    np.minimum.at(first_kept, forest.parent[kept], node[kept])
+    kept_siblings = np.bincount(forest.parent, kept)[forest.parent]
+    among = (kept_siblings > 1) & (node > first_kept[forest.parent])
+    is_small = forest.in_subtree(forest.chars > 0) <= 3
+    is_alone = np.bincount(forest.page, holds_article)[forest.page] == 0
+    return ~holds_article & is_plain & ((among & is_small) | is_alone)

@@ -30,20 +30,25 @@ class _Composer(Random):
     def __init__(self, seed: int) -> None:
         super().__init__(seed)
         self.semantic, self.named = self.choice((0, 0.7, 1, 1)), self.choice((0, 0.7, 1, 1))
+        self.boxed, self.clutter = self.choices((0.95, 0), (9, 1))[0], self.choice((0, 0.3, 0.4))
         shells = ("<p>{}</p>", "<div>{}</div>", "<div><p>{}</p></div>", "{}<br><br>")
         (self.paragraph_shell,) = self.choices(shells, (6, 1, 1, 1))
 
     def page(self) -> str:
+        if self.chance(0.03):
+            return self.choice((self.flow(), self.loose(self.prose(_ARTICLE, 20))))
         title = self.link(_ARTICLE, 8) if self.chance(0.1) else self.title(_ARTICLE)
         headline = self.tagged(self.choices(("h1", "h2"), (9, 1))[0], title)
-        above, inside = "", self.maybe(0.92, headline)
+        above, inside = "", self.maybe(0.85, headline)
         if self.chance(0.2):
             above, inside = self.choice((headline, self.box("header", headline, "header"))), ""
         after = self.some(self.comments, self.comments, self.related, self.advert, self.form)
         after += self.maybe(0.1, self.notice())
         tail, after = (after, "") if self.chance(0.25) else ("", after)
-        middle = self.maybe(0.96, above + self.article(inside, tail)) + after
-        if self.chance(0.5):
+        middle = self.maybe(0.98, above + self.article(inside, tail)) + after
+        if self.chance(0.1):
+            middle = self.box("content", self.loose(self.prose(_ARTICLE, 15)), "article")
+        if self.chance(self.boxed / 2):
             middle = self.box("content", self.some(self.menu, self.advert) + middle, "main")
         left, right = self.choices((self.sidebar, self.menu, self.advert), (4, 1, 1), k=2)
         columns = [self.maybe(0.3, left()), middle, self.maybe(0.55, right())]
@@ -72,7 +77,7 @@ class _Composer(Random):
         else:
             body = self.flow()
         body = headline + (self.box("content", body) if self.chance(0.35) else body) + tail
-        return self.box("content", body, "article") if self.chance(0.88) else body
+        return self.box("content", body, "article") if self.chance(self.boxed) else body
 
     def section(self, shell: str) -> str:
         inner = self.maybe(0.6, self.heading(_ARTICLE))
@@ -95,14 +100,15 @@ class _Composer(Random):
         text = self.prose(_ARTICLE, 50)
         if self.chance(0.25):
             text += f" {self.link(_ARTICLE)} {self.prose(_ARTICLE, 15)}"
-        if self.chance(0.02):
-            return self.tagged("p", self.choice((self.link(_ARTICLE), f"<a href>{text}</a>")))
+        if self.chance(0.05):
+            return self.tagged("p", self.choice((self.remark(_ARTICLE), f"<a href>{text}</a>")))
         return text if self.chance(0.02) else self.paragraph_shell.format(text)
 
     def inset(self) -> str:
-        entry = self.choice((self.title, self.title, partial(self.prose, typical_words=40)))
+        entry = self.choice((self.title, self.remark, partial(self.prose, typical_words=40)))
         entries = [entry(_ARTICLE) for _ in range(self.randint(2, 6))]
         rows = "".join(f"<tr><td>{cell}<td>{_ARTICLE}" for cell in entries)
+        group = "".join(self.paragraph() for _ in range(self.randint(1, 3)))
         table, code = self.tagged("table", rows), self.tagged("pre", entries[0])
         return self.choice(
             (
@@ -111,6 +117,8 @@ class _Composer(Random):
                 self.listed(entries),
                 self.choice((table, code)),
                 self.box("", self.choice((table, code))),
+                self.box("", self.prose(_ARTICLE, 40)),
+                self.box("", self.maybe(0.3, self.tagged("div", entries[0])) + group),
                 self.tagged("blockquote", self.tagged("p", self.prose(_ARTICLE, 25))),
                 self.tagged("blockquote", entries[0]),
                 self.tagged("figure", self.tagged("figcaption", self.title(_ARTICLE))),
@@ -126,7 +134,7 @@ class _Composer(Random):
     def menu(self) -> str:
         links = [self.link() for _ in range(self.randint(2, 9))]
         entries = self.listed(links) if self.chance(0.6) else " | ".join(links)
-        return self.box("menu", entries, "nav")
+        return self.box("menu", entries, "nav") if self.chance(self.boxed) else f"<hr>{entries}<hr>"
 
     def advert(self) -> str:
         text = self.prose(_OTHER, 12)
@@ -138,9 +146,10 @@ class _Composer(Random):
         return self.aside("notice", f"{self.prose(_OTHER, 22)} {action}")
 
     def aside(self, hint: str, text: str, semantic_tag: str = "div") -> str:
-        """A short text in a box or, if its class gives it away, in a paragraph like any other."""
+        """A short text in a box or, if its class gives it away, among the other paragraphs."""
         if self.chance(0.25 * self.named):
-            return f"<p class={self.choice(HINTS[hint].split())}>{text}</p>"
+            marked = f"class={self.choice(HINTS[hint].split())}>{text}"
+            return self.choice((f"<p {marked}</p>", f"<hr><span {marked}</span><hr>"))
         return self.box(hint, self.loose(text), semantic_tag)
 
     def form(self) -> str:
@@ -163,7 +172,9 @@ class _Composer(Random):
 
     def comments(self) -> str:
         shell = self.box("comment", "{}", self.choice(("article", "div", "li")))
-        author = self.choice(("<div>{}</div>", "{} ", "<p><a href>{}</a></p>", "<h4>{}</h4>", ""))
+        author = self.choice(("<div>{}</div>", "{}<br><br>", "<a href>{}</a>", "<h4>{}</h4>"))
+        # A thread can do without names only if its markup says what it is.
+        author = "" if self.named == 1 and self.chance(0.4) else author
         body = self.choice(("<p>{}</p>", "<p>{}</p>", "{}", "<p>{}</p><a href>z</a>"))
         thread = "".join(
             shell.format(author.format(self.words(_OTHER, 2)) + body.format(self.prose(_OTHER, 35)))
@@ -176,6 +187,8 @@ class _Composer(Random):
 
     def footer(self) -> str:
         text = self.loose(self.maybe(0.7, "© ") + self.prose(_OTHER, 12))
+        if not self.chance(self.boxed):
+            return f"<hr>© {self.prose(_OTHER, 8)}<hr>"
         return self.box("footer", self.some(self.menu) + text, "footer")
 
     def wrapped(self, inner: str) -> str:
@@ -192,7 +205,8 @@ class _Composer(Random):
         return f'<{tag} class="x{hint}" id="{name}{also}">{inner}</{tag}>'
 
     def some(self, *parts) -> str:
-        return "".join(part() for part in dict.fromkeys(p for p in parts if self.chance(0.3)))
+        chosen = dict.fromkeys(part for part in parts if self.chance(self.clutter))
+        return "".join(part() for part in chosen)
 
     def listed(self, entries: list[str]) -> str:
         return self.tagged("ul", "".join(f"<li>{entry}" for entry in entries))
@@ -206,6 +220,9 @@ class _Composer(Random):
     def link(self, letter: str = _OTHER, most_words: int = 3) -> str:
         return f"<a href>{self.words(letter, self.randint(1, most_words))}</a>"
 
+    def remark(self, letter: str) -> str:
+        return f"{self.maybe(0.6, self.link(letter, 8))} {self.prose(letter, 8)}"
+
     def title(self, letter: str = _OTHER) -> str:
         return self.prose(letter, 7) if self.chance(0.4) else self.words(letter, self.randint(1, 9))
 

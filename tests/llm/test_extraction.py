@@ -46,6 +46,9 @@ LAYOUTS = {
         <p>{1}</p></section><section><ul><li>{2}<li>{3}</ul></section><form><label>{x}</label>
         <textarea>{x}</textarea></form><section class=comments><p>{xx}</p><p>{xx}</p></section>
         </article>""",
+    "boxes in the article": """<nav>{menu}</nav><article><h1><a href=/>{title}</a></h1>
+        <div class=lead>{0}</div><span class=ad>{x}</span><div><p>{1}</p><p>{2}</p></div>
+        <div><pre>{3}</pre></div></article><footer>{xx}</footer>""",
     "bare": "<h1>{title}</h1><p>{0}</p><p>{1}</p><p>{2}</p><p>{3}</p>",
 }
 
@@ -75,6 +78,12 @@ def test_only_the_article_is_left(spark, trees, name):
     assert sum(map(eq, texts_of(spark, trees, pages), articles)) >= 38
 
 
+def test_an_article_of_one_sentence_is_kept_and_a_menu_alone_is_not(spark, trees):
+    sentence, menu = "Only this is said.", "<nav><a href=/>Home</a> <a href=/a>About</a></nav>"
+    framed = f"{menu}<article><p>{sentence}</p></article><footer>{prose(Random(1), 90)}</footer>"
+    assert texts_of(spark, trees, [sentence, framed, menu]) == [sentence, sentence, ""]
+
+
 def test_held_out_composed_pages(spark, trees):
     pages = [compose_page(seed) for seed in range(10**6, 10**6 + 400)]
     wanted = sum(len(block) for block in parse_pages(pages).texts if is_article_text(block))
