@@ -207,7 +207,7 @@ def _with_scorecard(inputs: Inputs, run: Run) -> StoredMarts:
     spans = calendar.window_spans(clients)
     daily = inputs.daily().each(lambda rows: spans.observed.cut(rows, "source_date"))
     platforms = (
-        performance.daily_performance(daily.ads, daily.web)
+        performance.daily_performance(daily.ads, daily.web.where("purchases != 0"))
         .groupBy(*CLIENT, F.col("date").alias("source_date"), "platform")
         .agg(*sums(*scorecard.DELIVERY, "ga4_purchases", spend=money("spend")))
     )
