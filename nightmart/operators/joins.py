@@ -13,13 +13,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS_SETTING = "spark.nightmart.maxBroadcastRows"
 # Rows of a few numbers or short strings: some tens of megabytes as a hash table.
-MAX_BROADCAST_ROWS = 1_000_000
+DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
 
 
-def broadcast_if_few(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_few(stored: DataFrame) -> DataFrame:
     """Count stored, narrow rows and broadcast them if they are few. More are joined by shuffle."""
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    most = stored.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, str(DEFAULT_MAX_BROADCAST_ROWS))
+    return F.broadcast(stored) if stored.count() <= int(most) else stored
 
 
 def join_on(

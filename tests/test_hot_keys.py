@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 
 from nightmart.catalog import named_queries
 from nightmart.marts.performance import daily_performance
-from nightmart.operators.joins import with_group_totals
+from nightmart.operators.joins import (
+    MAX_BROADCAST_ROWS_SETTING,
+    broadcast_if_few,
+    with_group_totals,
+)
 from nightmart.operators.ordering import MAX_GROUP_ROWS_SETTING
 from nightmart.session import in_parallel
 from nightmart.sources.inputs import Inputs
@@ -84,6 +88,12 @@ def test_a_match_key_that_a_third_of_all_ads_share_is_split(spark):
         assert "skew=true" in final_plan(daily_performance(ads, web))
 
 
+@pytest.mark.parametrize(("ids", "join"), [(5, "BroadcastHashJoin"), (6, "SortMergeJoin")])
+def test_a_list_is_broadcast_only_while_it_is_short(spark, ids, join):
+    with session_settings(spark, SMALL_SKEW_COUNTS | {MAX_BROADCAST_ROWS_SETTING: 5}):
+        assert join in plan_of(spark.range(100).join(broadcast_if_few(spark.range(ids)), "id"))
+
+
 def test_counting_the_performance_mart_reads_no_web_rows(spark, folders):
     inputs = Inputs(spark, str(folders["sample"]))
     counted = daily_performance(inputs[ADS], inputs[WEB]).groupBy("client_id").count()
