@@ -15,6 +15,7 @@ from nightmart.llm.jaccard import (
     similar_pairs,
 )
 from nightmart.llm.statements import plain_sql
+from nightmart.operators.joins import MAX_BROADCAST_ROWS_SETTING
 from tests.llm.corpus import (
     ODD_TEXTS,
     ascii_lower,
@@ -62,11 +63,11 @@ def all_links(texts: list, threshold: Fraction, width: int = 5) -> dict[tuple[in
 
 
 @pytest.mark.parametrize(
-    ("settings", "batch_rows"),
+    ("settings", "most_rows"),
     [(JaccardSettings(), 10_000), (JaccardSettings(strip_rows=7, strip_entries=20_000), 3)],
     ids=["whole groups", "many strips and pieces"],
 )
-def test_groups_and_link_counts(spark, settings, batch_rows):
+def test_groups_and_link_counts(spark, settings, most_rows):
     texts = awkward_corpus()
     links = all_links(texts, Fraction(3, 4))
     groups = [{number} for number in range(len(texts))]
@@ -83,7 +84,8 @@ def test_groups_and_link_counts(spark, settings, batch_rows):
         for number, text in enumerate(texts)
     ]
 
-    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+    limits = ("spark.sql.execution.arrow.maxRecordsPerBatch", MAX_BROADCAST_ROWS_SETTING)
+    with session_settings(spark, dict.fromkeys(limits, most_rows)):
         assert_same_rows(near_duplicate_groups(documents(spark, texts), settings), expected)
         kept = drop_near_duplicates(documents(spark, texts), settings)
     assert rows_of(kept, "doc_id") == sorted({(min(group),) for group in groups})
