@@ -34,9 +34,13 @@ class Ledger:
     schema: str
     day: str | None = None
     slots: int = 32
+    gathers: bool = True
+    """Whether entries are shuffled into few, sorted files, or else written as they come."""
 
     def record(self, rows: DataFrame, batch: int) -> None:
         slot = self._table(f"{self.name}/slot={batch % self.slots}")
+        if not self.gathers:
+            slot = slot.unshuffled()
         entries = conform(rows, self.schema).withColumn("batch", F.lit(batch).cast("long"))
         if not slot.exists():
             slot.replace(entries)

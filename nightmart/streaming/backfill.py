@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightmart.session import in_parallel
+from nightmart.session import in_parallel, written_unsorted
 from nightmart.sources.inputs import Inputs
 from nightmart.streaming.job import StreamJob
 
@@ -36,7 +36,8 @@ def backfill(job: StreamJob, inputs: Inputs, deliveries: int = 3) -> DataFrame:
 
     def prepare(feed: str) -> None:
         numbered = _number_deliveries(inputs[feed], ARRIVAL_ORDER[feed], deliveries)
-        numbered.write.parquet(warehouse.path(f"{_WAITING}/{feed}"), partitionBy="delivery")
+        with written_unsorted(numbered) as rows:
+            rows.write.parquet(warehouse.path(f"{_WAITING}/{feed}"), partitionBy="delivery")
         warehouse.mark(f"{INBOX}/{feed}/_OPEN")
 
     in_parallel(inputs.spark, *(partial(prepare, feed) for feed in job.feeds))

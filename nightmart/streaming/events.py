@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from nightmart.functions.dates import MICROS_PER_DAY, MICROS_PER_MINUTE, compact_date, utc_day
 from nightmart.functions.measures import sums
 from nightmart.operators.combine import stack
-from nightmart.operators.joins import restrict_to_keys, without_keys
+from nightmart.operators.joins import broadcast_if_few, restrict_to_keys, without_keys
 from nightmart.operators.ranking import top_rows
 from nightmart.plans.web_refresh import DailyWebTable
 from nightmart.sources.ledger import Ledger
@@ -48,8 +48,10 @@ class DailyWebStream(StreamJob):
 class EventDedupStream(StreamJob):
     """Passes each event on once, however often and however late it is delivered.
 
-    Deliveries of one event share their day, so a batch is compared only with the fingerprints
-    that earlier batches stored for its own days.
+    Deliveries of one event share their day, so a batch is compared only with what earlier batches
+    stored for its own days. They also share a `tag`, a hash of visitor, time and name. A delivery
+    whose tag occurs once is therefore new, and is stored without being shuffled. Only the others
+    are brought together and compared by the fingerprint of their whole content.
     """
 
     name = "event_dedup"
@@ -58,16 +60,20 @@ class EventDedupStream(StreamJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         schema = f"{INPUT_SCHEMAS['web_events']}, fingerprint BINARY, day DATE"
-        self.events = Ledger(warehouse, "live/unique_events", schema, day="day")
+        self.events = Ledger(warehouse, "live/unique_events", schema, day="day", gathers=False)
 
     def prepare(self, deliveries: DataFrame) -> DataFrame:
         return deliveries.withColumn("day", compact_date("event_date"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        seen = self.events.near(batch).where(F.col("batch") < batch_id)
-        marked = batch.withColumn("fingerprint", _fingerprint(batch))
-        first_deliveries = top_rows(marked, ["fingerprint"], ["exported_at"], 1, "delivery")
-        self.events.record(first_deliveries.join(seen, "fingerprint", "left_anti"), batch_id)
+        tag = F.xxhash64(*VISITOR, "event_date", "event_timestamp", "event_name")
+        arrived = batch.withColumn("tag", tag)
+        # Every pass over a batch reads all its columns, so the two narrow ones are kept.
+        with cached(arrived.select("day", "tag")) as outline:
+            seen = self.events.near(outline).where(F.col("batch") < batch_id).withColumn("tag", tag)
+            tags = stack([outline.select("tag"), seen.select("tag")]).groupBy("tag").count()
+            with cached(tags.where("count > 1").select("tag")) as repeated:
+                self.events.record(_new_events(arrived, seen, broadcast_if_few(repeated)), batch_id)
 
     def result(self) -> DataFrame:
         return self.events.read().select(
@@ -154,6 +160,16 @@ class VisitStream(StreamJob):
         )
 
 
+def _new_events(arrived: DataFrame, seen: DataFrame, repeated_tags: DataFrame) -> DataFrame:
+    """The first delivery of each event that was not seen before, with its `fingerprint`."""
+    fingerprint = _fingerprint(arrived.drop("tag"))
+    alone = without_keys(arrived, repeated_tags, ["tag"]).withColumn("fingerprint", fingerprint)
+    alike = restrict_to_keys(arrived, repeated_tags, ["tag"]).withColumn("fingerprint", fingerprint)
+    first = top_rows(alike, ["fingerprint"], ["exported_at"], 1, "delivery").drop("delivery")
+    seen_alike = restrict_to_keys(seen, repeated_tags, ["tag"])
+    return alone.unionByName(first.join(seen_alike, "fingerprint", "left_anti"))
+
+
 def _fingerprint(deliveries: DataFrame) -> Column:
     """SHA-256 of all that makes an event, as JSON, which keeps null, empty and order apart."""
     params = F.col("event_params")

@@ -1,9 +1,13 @@
 """Building small tables, running plain SQL on them and comparing results."""
 
+import json
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from random import Random
 from unittest.mock import patch
 
 import duckdb
@@ -28,6 +32,22 @@ def frame(spark: SparkSession, name: str, *rows: Mapping, **shared) -> DataFrame
     return spark.createDataFrame(arrow_table(name, filled))
 
 
+def bulky_events(count: int, size: int) -> list[dict]:
+    """Events of two months, each with `size` characters of made-up text that does not compress."""
+    random, start = Random(0), datetime(2021, 1, 1, tzinfo=timezone.utc)
+    times = (start + timedelta(days=n % 59, seconds=n) for n in range(count))
+    return [
+        {
+            "client_id": "c",
+            "event_date": f"{time:%Y%m%d}",
+            "event_timestamp": time,
+            "exported_at": time,
+            "event_params": [{"value": {"string_value": random.randbytes(size // 2).hex()}}],
+        }
+        for time in times
+    ]
+
+
 def write_inputs(folder: Path, tables: Mapping[str, list[dict]]) -> Path:
     """Write a folder of all input tables; those that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -98,6 +118,37 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def task_costs(spark: SparkSession, folder: Path) -> Iterator[Counter]:
+    """The bytes that the block's tasks `shuffled`, and `buffered` in sorts and hash tables.
+
+    They are read from an event log in the new `folder` once the block has ended.
+    """
+    folder.mkdir()
+    jvm, context, costs = spark._jvm, spark._jsc.sc(), Counter()
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "log",
+        jvm.scala.Option.empty(),
+        jvm.java.net.URI(folder.as_uri()),
+        settings.set("spark.eventLog.rolling.enabled", "false"),
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield costs
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for line in (folder / "log").read_bytes().splitlines():
+        if task := json.loads(line).get("Task Metrics"):
+            costs["tasks"] += 1
+            costs["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+            costs["buffered"] += task["Peak Execution Memory"]
+
+
 class Stop(Exception):
     """A simulated crash."""
 

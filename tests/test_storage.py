@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nightmart.functions.dates import month_of
+from nightmart.session import written_unsorted
 from nightmart.sources.deliveries import FORMATS, Delivery, read_delivery, write_delivery
 from nightmart.sources.inputs import Inputs
 from nightmart.sources.ledger import Ledger
@@ -110,6 +111,19 @@ def test_a_table_is_complete_even_where_success_markers_are_off(spark, warehouse
     assert numbers.is_complete() and not absent.is_complete()
 
 
+def test_an_unsorted_write_keeps_the_settings_of_its_session(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.parquet.compression.codec", "gzip")
+    # A builder leaves start-up settings like this one in the session, past the check of `conf.set`.
+    session._jsparkSession.sessionState().conf().setConfString("spark.driver.memory", "7g")
+    with written_unsorted(session.range(4).selectExpr("id", "id % 2 AS odd")) as rows:
+        rows.write.parquet(str(tmp_path / "numbers"), partitionBy="odd")
+
+    chunks = (pq.read_metadata(file).row_group(0).column(0) for file in files_of(str(tmp_path)))
+    assert {chunk.compression for chunk in chunks} == {"GZIP"}
+    assert rows_of(pq.read_table(tmp_path / "numbers")) == [(n, n % 2) for n in range(4)]
+
+
 @pytest.mark.parametrize("name", ["", "..", "raw/../..", "/raw"])
 def test_a_table_cannot_lie_outside_its_warehouse(spark, warehouse, name):
     with pytest.raises(ValueError):

@@ -3,6 +3,7 @@
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 from random import Random
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,13 +11,24 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from nightmart.cli import STREAMS, main
+from nightmart.operators.joins import MAX_BROADCAST_ROWS_SETTING
 from nightmart.sources.inputs import Inputs
 from nightmart.sources.schemas import ADS
 from nightmart.streaming.backfill import INBOX, backfill
 from nightmart.streaming.events import EventDedupStream, VisitStream
 from nightmart.streaming.feeds import AdUpsertStream, FeedIngestStream
 from nightmart.streaming.incidents import IncidentStream
-from tests.support import arrow_table, assert_matches_sql, files_of, rows_of, stop_after
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    bulky_events,
+    files_of,
+    rows_of,
+    session_settings,
+    stop_after,
+    task_costs,
+    write_inputs,
+)
 
 PLAIN_SQL = {
     "daily_web": "stream_web_analytics",
@@ -146,3 +158,37 @@ def test_events_differ_in_anything_but_their_arrival(spark, warehouse, tmp_path)
     job.catch_up(str(tmp_path))
 
     assert job.result().count() == len(distinct)
+
+
+def test_events_that_come_once_are_stored_whole_without_a_shuffle(spark, warehouse, tmp_path):
+    count, size = 400, 8_000
+    events, job = bulky_events(count, size), EventDedupStream(warehouse)
+    again = [row | {"exported_at": row["exported_at"] + timedelta(days=9)} for row in events[::100]]
+    with task_costs(spark, tmp_path / "costs") as costs:
+        for rows in (again[:1] + events[:200], again + events[200:]):
+            deliver(tmp_path, "web_events", arrow_table("web_events", rows))
+            job.catch_up(str(tmp_path))
+
+    given = spark.createDataFrame(arrow_table("web_events", events))
+    stored = job.events.read().select(given.columns)
+    assert stored.count() == count and given.exceptAll(stored).isEmpty()
+    assert 0 < costs["shuffled"] < count * size / 10
+
+
+def test_more_repeated_events_than_can_be_broadcast(spark, folders, warehouse):
+    settings = {MAX_BROADCAST_ROWS_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with session_settings(spark, settings):
+        result = backfill(EventDedupStream(warehouse), Inputs(spark, str(folders["awkward"])))
+    assert_matches_sql(result, PLAIN_SQL["event_dedup"], folders["awkward"])
+
+
+def test_history_is_cut_into_deliveries_without_a_sort(spark, warehouse, tmp_path):
+    folder = write_inputs(tmp_path / "data", {"web_events": bulky_events(90, 10)})
+    job, settings = EventDedupStream(warehouse), spark.conf.getAll
+    with patch.object(job, "catch_up"), task_costs(spark, tmp_path / "costs") as costs:
+        backfill(job, Inputs(spark, str(folder)))
+
+    sizes = [pq.read_metadata(file).num_rows for file in files_of(warehouse.path(INBOX))]
+    assert len(sizes) == 3 and sum(sizes) == 90
+    assert costs["tasks"] and not costs["buffered"]
+    assert spark.conf.getAll == settings
