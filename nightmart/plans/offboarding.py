@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from nightmart.marts.calendar import CLIENT
 from nightmart.marts.store import MART_SCHEMAS, StoredMarts
 from nightmart.operators.combine import stack
-from nightmart.operators.joins import restrict_to_keys, without_keys
+from nightmart.operators.joins import broadcast_if_few, restrict_to_keys, without_keys
 from nightmart.session import in_parallel
 from nightmart.sources.namespaces import Namespaces
 from nightmart.sources.raw import raw_table
@@ -32,7 +32,7 @@ def offboard(warehouse: Warehouse, deployments: DataFrame) -> None:
 
     Rows are archived before they are removed, and only those that the archive still lacks are
     added to it. So the job can be stopped anywhere and run again. Only the partitions that hold
-    such rows are rewritten.
+    such rows are rewritten, and the rows that stay in them are not shuffled or sorted again.
     """
     marts = StoredMarts(warehouse)
     tables = [raw_table(warehouse, name) for name in CLIENT_DATA]
@@ -66,6 +66,7 @@ def _move_out(table: Table, deployments: DataFrame) -> None:
     former = materialize(without_keys(clients, deployments, CLIENT))
     if former.isEmpty():
         return
+    former = broadcast_if_few(former)
     partitions = table.partitions_of(restrict_to_keys(table.read(), former, CLIENT))
     leaving = restrict_to_keys(table.read(partitions), former, CLIENT)
 
@@ -75,4 +76,4 @@ def _move_out(table: Table, deployments: DataFrame) -> None:
         return held.unionByName(leaving if earlier.isEmpty() else leaving.exceptAll(earlier))
 
     archive_of(table).revise(complete, partitions)
-    table.revise(lambda stored: without_keys(stored, former, CLIENT), partitions)
+    table.unshuffled().revise(lambda stored: without_keys(stored, former, CLIENT), partitions)

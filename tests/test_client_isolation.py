@@ -28,10 +28,13 @@ from tests.awkward_data import awkward_tables
 from tests.support import (
     Stop,
     assert_same_rows,
+    bulky_events,
     failing_writes,
     rows_of,
     run_sql,
+    session_settings,
     stop_after,
+    task_costs,
     write_inputs,
 )
 
@@ -189,3 +192,24 @@ def test_offboarding_loses_and_doubles_no_row_after_a_stop(spark, folders, wareh
         assert rows_of(archived.select("client_id").distinct()) == [("former",)]
         both = table.read().select(given.columns).union(archived)
         assert both.count() == given.count() and both.exceptAll(given).isEmpty()
+
+
+def test_events_that_stay_are_never_shuffled(spark, warehouse, tmp_path):
+    count, size = 400, 8_000
+    events = bulky_events(count, size)
+    leaving = [event | {"client_id": "former"} for event in events[:59:7]]
+    leaving.append(leaving[0] | {"exported_at": leaving[0]["exported_at"].replace(year=2019)})
+    tables = {"web_events": events + leaving, "deployments": [{"client_id": "c"}]}
+    inputs = Inputs(spark, str(write_inputs(tmp_path / "data", tables)))
+    given, table = inputs["web_events"], raw_table(warehouse, "web_events")
+    with (
+        session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}),
+        task_costs(spark, tmp_path / "costs") as costs,
+    ):
+        land_unchanged(warehouse, "web_events", given)
+        offboard(warehouse, inputs["deployments"])
+
+    for place, client in ((table, "c"), (archive_of(table), "former")):
+        held, wanted = place.read().select(given.columns), given.where(given.client_id == client)
+        assert held.count() == wanted.count() and wanted.exceptAll(held).isEmpty()
+    assert 0 < costs["shuffled"] < count * size / 10
